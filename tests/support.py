@@ -2,7 +2,8 @@
 
 import math
 import os
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterator, Mapping, Sequence
+from contextlib import contextmanager
 from datetime import datetime
 from decimal import Decimal
 from pathlib import Path
@@ -10,7 +11,7 @@ from pathlib import Path
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 
 from tillwise.plans.statements import statement
@@ -23,6 +24,26 @@ def supplied(scale: str) -> str:
     return str(Path(os.environ["TEST_DATA_DIR"]) / scale)
 
 
+@contextmanager
+def configured(spark: SparkSession, settings: Mapping[str, object]) -> Iterator[None]:
+    """Change some SQL settings for the length of a block."""
+    before = {key: spark.conf.get(key, None) for key in settings}
+    for key, value in settings.items():
+        spark.conf.set(key, value)
+    try:
+        yield
+    finally:
+        for key, value in before.items():
+            if value is None:
+                spark.conf.unset(key)
+            else:
+                spark.conf.set(key, value)
+
+
+def erp_frame(spark: SparkSession, table: str, records: Sequence[Mapping]) -> DataFrame:
+    return spark.createDataFrame(erp_rows(table, records), as_struct(SCHEMAS[table]))
+
+
 def rows(frame: DataFrame, *columns: str) -> list[tuple]:
     """The rows of a frame, or of some of its columns, in a fixed order."""
     found = (frame.select(*columns) if columns else frame).collect()
@@ -30,7 +51,7 @@ def rows(frame: DataFrame, *columns: str) -> list[tuple]:
 
 
 def erp_rows(table: str, records: Sequence[Mapping]) -> pa.Table:
-    """Rows of an ERP table. Columns that a record leaves out get a bland value, ids a running one."""
+    """Rows of an ERP table. Columns left out of a record get a bland value, ids a running one."""
     schema = to_arrow_schema(as_struct(SCHEMAS[table]))
     assert all(set(record) <= set(schema.names) for record in records)
 

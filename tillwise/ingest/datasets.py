@@ -4,11 +4,14 @@ import logging
 from collections.abc import Mapping
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from tillwise.concurrency import concurrently
+from tillwise.defaults import BASELINE_EXPORT
 from tillwise.ingest.definitions import ColumnDefinition, TableDefinition, table_definitions
 from tillwise.ingest.inference import infer_profile
 from tillwise.ingest.loader import Contents, LoadRejected, load_files
+from tillwise.operators.profiling import table_volumes
 from tillwise.sources.exports import Exports
 from tillwise.sources.scratch import literal_table
 from tillwise.sources.warehouse import Warehouse
@@ -20,12 +23,13 @@ _log = logging.getLogger(__name__)
 
 
 def load_exports(exports: Exports, targets: Mapping[int, Warehouse]) -> DataFrame:
-    """Infer each export's schema and load it, all tables or none, into its own warehouse.
+    """Infer the schema of each export in ``targets`` and load it there, all tables or none.
 
     Returns one row per file, reconciling its records with what was read back from its table. A
     rejected export leaves its warehouse as it was and has its ``problems`` listed.
     """
-    profile = infer_profile(exports, exports.files).collect()
+    files = [file for file in exports.files if file.export_no in targets]
+    profile = infer_profile(exports, files).collect()
 
     def load(export_no: int) -> list[tuple]:
         columns = [row for row in profile if row.export_no == export_no]
@@ -46,7 +50,7 @@ def load_exports(exports: Exports, targets: Mapping[int, Warehouse]) -> DataFram
             report.append((*source, *loaded, problems))
         return report
 
-    reports = concurrently(exports.spark, load, exports.numbers)
+    reports = concurrently(exports.spark, load, targets)
     return literal_table(
         exports.spark,
         [row for report in reports for row in report],
@@ -57,7 +61,7 @@ def load_exports(exports: Exports, targets: Mapping[int, Warehouse]) -> DataFram
 
 
 def freeze_schema(
-    exports: Exports, warehouse: Warehouse, baseline: int
+    exports: Exports, warehouse: Warehouse, baseline: int = BASELINE_EXPORT
 ) -> dict[str, TableDefinition]:
     """The warehouse's definitions by table. The first call infers them and creates the tables."""
     with warehouse.transaction() as transaction:
@@ -74,7 +78,9 @@ def freeze_schema(
     }
 
 
-def reload_exports(exports: Exports, warehouse: Warehouse, baseline: int = 1) -> DataFrame:
+def reload_exports(
+    exports: Exports, warehouse: Warehouse, baseline: int = BASELINE_EXPORT
+) -> DataFrame:
     """Apply exports in order under the schema of ``baseline``; each file replaces its table's rows.
 
     An export goes in whole or changes no table. A rerun resumes after the last export that went
@@ -118,6 +124,29 @@ def load_history(warehouse: Warehouse) -> DataFrame:
     )
 
 
+def reconcile(exports: Exports, export_no: int, warehouse: Warehouse) -> DataFrame:
+    """Count each file's records and its table's rows afresh; a side that is missing gives null."""
+    files, snapshot = exports.files_of(export_no), warehouse.snapshot()
+    records = exports.headed_records(files).groupBy("file_id").count()
+    sources = (
+        literal_table(
+            exports.spark,
+            [(file.file_id, file.table_name) for file in files],
+            "file_id bigint, table_name string",
+        )
+        .join(records, "file_id", "left")
+        .selectExpr("table_name", "coalesce(count, 0) AS source_rows")
+    )
+    names = [name for name in snapshot.table_names if not name.startswith("_")]
+    loaded = literal_table(exports.spark, [], "table_name string, loaded_rows bigint")
+    if names:
+        volumes = table_volumes({name: snapshot.read(name) for name in names})
+        loaded = loaded.union(volumes.drop("column_count"))
+    return sources.join(loaded, "table_name", "full").withColumn(
+        "matches", F.expr("source_rows <=> loaded_rows")
+    )
+
+
 def _reported(export_no: int, rejection: LoadRejected) -> list[str]:
     _log.warning("export %s was not loaded: %s", export_no, rejection)
     return rejection.problems

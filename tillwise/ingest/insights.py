@@ -1,14 +1,15 @@
 """The whole way from raw CSV folders to the findings for the board."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame
 
 from tillwise.ingest.datasets import PROFILE_TABLE, reload_exports
 from tillwise.ingest.ddl import write_scripts
 from tillwise.operators.reporting import board_findings, headline_analyses
 from tillwise.operators.sales import sales_lines
-from tillwise.sources.erp import SCHEMAS
+from tillwise.sources.erp import read_loaded
 from tillwise.sources.exports import Exports
-from tillwise.sources.scratch import as_struct, literal_table
 from tillwise.sources.warehouse import Warehouse
 
 # No file's table can have this name.
@@ -26,19 +27,8 @@ def exports_to_insights(
     reload_exports(exports, warehouse)
     snapshot = warehouse.snapshot()
     write_scripts(snapshot.read(PROFILE_TABLE), (warehouse.root / "schema.sql").path)
-
-    def table(loaded_name: str, erp_name: str | None = None) -> DataFrame:
-        """A loaded table in the ERP's types, which inference may have narrowed; empty if absent."""
-        schema = as_struct(SCHEMAS[erp_name or loaded_name])
-        if loaded_name not in snapshot:
-            return literal_table(warehouse.spark, [], schema)
-        rows = snapshot.read(loaded_name)
-        present = [field for field in schema if field.name in rows.columns]
-        return rows.selectExpr(
-            *(f"cast({f.name} AS {f.dataType.simpleString()}) AS {f.name}" for f in present)
-        )
-
-    orders, products = table("orders", "sales_orders"), table("products")
+    table = partial(read_loaded, warehouse.spark, snapshot)
+    orders, products = table("sales_orders"), table("products")
     lines = sales_lines(orders, table("order_items"), table("product_variants"), products)
     findings = board_findings(headline_analyses(orders, lines, products, name), table("categories"))
     return warehouse.publish(FINDINGS_TABLE, findings)

@@ -14,6 +14,8 @@ from tillwise.sources.scratch import materialize
 # Stock is kept per variant and location.
 SHELF = ["product_variant_id", "location_id"]
 
+_IN_TIME = ["occurred_at"]
+
 
 def latest_counts(levels: DataFrame) -> DataFrame:
     """The most recent count of each variant and location; of simultaneous ones, the lowest."""
@@ -44,18 +46,22 @@ def ledger_mismatches(levels: DataFrame, movements: DataFrame) -> DataFrame:
     )
 
 
-def stockout_periods(movements: DataFrame) -> DataFrame:
-    """The unbroken periods in which a shelf's running balance was zero or less.
+def running_balances(movements: DataFrame, *also_summed: str) -> DataFrame:
+    """Each shelf's net ``quantity`` at every instant with movements, and its ``balance`` after."""
+    sums = (F.sum(column).alias(column) for column in ("quantity", *also_summed))
+    instants = materialize(movements.groupBy(*SHELF, *_IN_TIME).agg(*sums))
+    ledger = slice_hot_groups(instants, SHELF, _IN_TIME)
+    return running(ledger, SHELF, _IN_TIME, "balance", "sum", F.col("quantity"))
+
+
+def empty_periods(balances: DataFrame) -> DataFrame:
+    """The unbroken periods in which :func:`running_balances` are zero or less.
 
     The empty instants that wait for the same restocking make up one period.
     """
-    order = ["occurred_at"]
-    instants = materialize(movements.groupBy(*SHELF, *order).agg(F.sum("quantity").alias("change")))
-    ledger = slice_hot_groups(instants, SHELF, order)
-    ledger = running(ledger, SHELF, order, "balance", "sum", F.col("change"))
     stocked_at = F.when(F.col("balance") > 0, F.col("occurred_at"))
     return (
-        running(ledger, SHELF, order, "ended_at", "min", stocked_at, backward=True)
+        running(balances, SHELF, _IN_TIME, "ended_at", "min", stocked_at, backward=True)
         .where("balance <= 0")
         .groupBy(*SHELF, "ended_at")
         .agg(
@@ -66,6 +72,11 @@ def stockout_periods(movements: DataFrame) -> DataFrame:
     )
 
 
+def stockout_periods(movements: DataFrame) -> DataFrame:
+    """When each shelf was out of stock; ``ended_at`` is null while it still is."""
+    return empty_periods(running_balances(movements))
+
+
 def stock_cover(
     products: DataFrame,
     variants: DataFrame,

@@ -1,6 +1,6 @@
 """Ready-to-run jobs. Each takes ``(spark, data_dir)`` and returns its result as a DataFrame.
 
-``data_dir`` holds the ERP's tables as ``<table>.parquet``. A job that publishes tables also takes
+``data_dir`` holds the tables of :mod:`tillwise.sources.erp`. A job that publishes tables also takes
 ``output_dir``; without one it publishes to a scratch folder that lasts as long as the application.
 The folder ``sql`` beside the jobs restates their results in plain DuckDB SQL.
 """

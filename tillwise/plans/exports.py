@@ -8,6 +8,20 @@ from tillwise.ingest.definitions import ORDERS_FILE, table_definitions
 from tillwise.sources.archive import ExportArchive
 
 
+def csv_scan_raw(
+    spark: SparkSession,
+    data_dir: str,
+    file_name: str = ORDERS_FILE,
+    export_no: int = BASELINE_EXPORT,
+) -> DataFrame:
+    """One CSV file as a table of untouched text under its own column names."""
+    archive = ExportArchive(spark, data_dir)
+    folders = archive.restored([f for f in archive.files_of(export_no) if f.name == file_name])
+    if not folders.files:
+        raise FileNotFoundError(f"export {export_no} has no {file_name}")
+    return raw.text_table(folders, folders.files[0])
+
+
 def scan_export_records(spark: SparkSession, data_dir: str) -> DataFrame:
     """Read every CSV file as raw text, and offer each to SQL as ``export_<number>_<table>``."""
     folders = ExportArchive(spark, data_dir).restored()

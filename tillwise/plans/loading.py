@@ -4,8 +4,10 @@ import logging
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tillwise.defaults import BASELINE_EXPORT
 from tillwise.ingest import datasets, insights, quarantine
-from tillwise.ingest.definitions import ORDERS, ORDERS_FILE
+from tillwise.ingest.definitions import ORDERS, ORDERS_FILE, table_definitions
+from tillwise.ingest.inference import infer_profile
 from tillwise.ingest.loader import LoadRejected, load_files
 from tillwise.sources.archive import FOLDER_PREFIX, ExportArchive
 from tillwise.sources.scratch import literal_table
@@ -14,6 +16,24 @@ from tillwise.sources.warehouse import Warehouse
 _log = logging.getLogger(__name__)
 
 
+def table_create(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Drop and create an empty typed table for each file of the baseline, and list their columns."""
+    archive = ExportArchive(spark, data_dir)
+    profile = infer_profile(archive, archive.files_of(BASELINE_EXPORT))
+    tables = table_definitions(profile.collect()).values()
+    with Warehouse(spark, output_dir).transaction() as transaction:
+        for table in tables:
+            transaction.create(table.name, table.schema)
+    columns = [
+        (table.name, ordinal, field.name, field.dataType.simpleString())
+        for table in tables
+        for ordinal, field in enumerate(transaction.schema(table.name), 1)
+    ]
+    return literal_table(
+        spark, columns, "table_name string, ordinal int, column_name string, data_type string"
+    )
+
+
 def load_orders_typed(
     spark: SparkSession, data_dir: str, export_no: int = 2, output_dir: str | None = None
 ) -> DataFrame:
@@ -55,6 +75,16 @@ def load_export_dataset(
     return datasets.load_exports(folders, targets).drop("problems")
 
 
+def load_reconcile(
+    spark: SparkSession, data_dir: str, export_no: int = 2, output_dir: str | None = None
+) -> DataFrame:
+    """Compare one export's records with a warehouse's rows, loading it first if that is empty."""
+    archive, warehouse = ExportArchive(spark, data_dir), Warehouse(spark, output_dir)
+    if not warehouse.snapshot().table_names:
+        datasets.load_exports(archive, {export_no: warehouse})
+    return datasets.reconcile(archive, export_no, warehouse)
+
+
 def reload_exports_atomic(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:

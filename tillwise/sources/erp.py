@@ -1,8 +1,14 @@
-"""The ERP's tables, kept as ``<table>.parquet`` files or folders in one directory."""
+"""The ERP's tables.
+
+A data folder holds them as ``<table>.parquet`` files or folders, or is a warehouse that exports
+were loaded into.
+"""
 
 from pyspark.sql import DataFrame, SparkSession
 
 from tillwise.sources.filesystem import Location
+from tillwise.sources.scratch import as_struct, literal_table
+from tillwise.sources.warehouse import Snapshot, Warehouse
 
 _ORDER_COLUMNS = """
     id bigint, order_number string, channel string, customer_id bigint, salesperson_id bigint,
@@ -48,27 +54,54 @@ SCHEMAS = {
     "export_records": "record_id bigint, file_id bigint, record_text string",
 }
 
-
-def table_location(spark: SparkSession, data_dir: str, table: str) -> Location:
-    return Location(spark, data_dir) / f"{table}.parquet"
+# The tables whose CSV file has another name.
+_EXPORTED_AS = {"sales_orders": "orders"}
 
 
 def read_table(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
     """Read a table under its declared schema."""
-    return spark.read.schema(SCHEMAS[table]).parquet(table_location(spark, data_dir, table).pattern)
+    location = _location(spark, data_dir, table)
+    if loaded := _warehouse_instead(location, data_dir):
+        return read_loaded(spark, loaded, table)
+    return spark.read.schema(SCHEMAS[table]).parquet(location.pattern)
 
 
 def read_as_stored(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
     """Read a table with the columns that its files really have, for audits."""
-    return spark.read.parquet(table_location(spark, data_dir, table).pattern)
+    location = _location(spark, data_dir, table)
+    if loaded := _warehouse_instead(location, data_dir):
+        return loaded.read(_EXPORTED_AS.get(table, table))
+    return spark.read.parquet(location.pattern)
+
+
+def read_loaded(spark: SparkSession, snapshot: Snapshot, table: str) -> DataFrame:
+    """A table loaded from exports, in the declared types; empty if the exports did not have it."""
+    schema, name = as_struct(SCHEMAS[table]), _EXPORTED_AS.get(table, table)
+    if name not in snapshot:
+        return literal_table(spark, [], schema)
+    rows = snapshot.read(name)
+    types = {field.name: field.dataType.simpleString() for field in schema}
+    known = (column for column in rows.columns if column in types)
+    return rows.selectExpr(*(f"cast({column} AS {types[column]}) AS {column}" for column in known))
 
 
 def stream_table(
     spark: SparkSession, data_dir: str, table: str, batch_bytes: int | None = None
 ) -> DataFrame:
     """Read a table as a stream of its present and future files, ``batch_bytes`` at a time."""
-    location = table_location(spark, data_dir, table)
+    location = _location(spark, data_dir, table)
     # The file source insists on a folder or a wildcard, so a lone file is named by a wildcard.
     path = location.pattern if location.is_folder() else f"{location.pattern[:-1]}[t]"
     limits = {"maxBytesPerTrigger": batch_bytes} if batch_bytes else {}
     return spark.readStream.schema(SCHEMAS[table]).options(**limits).parquet(path)
+
+
+def _location(spark: SparkSession, data_dir: str, table: str) -> Location:
+    return Location(spark, data_dir) / f"{table}.parquet"
+
+
+def _warehouse_instead(location: Location, data_dir: str) -> Snapshot | None:
+    if location.exists():
+        return None
+    snapshot = Warehouse(location.spark, data_dir).snapshot()
+    return snapshot if snapshot.version else None

@@ -10,7 +10,7 @@ from functools import cached_property
 
 from pyspark.sql import SparkSession
 
-_READ_BYTES = 64 * 1024
+_READ_BYTES = 2048
 
 
 class Location:

@@ -60,9 +60,11 @@ class Snapshot:
     def table_names(self) -> list[str]:
         return sorted(self._tables)
 
+    def schema(self, name: str) -> StructType:
+        return StructType.fromJson(self._tables[name]["schema"])
+
     def read(self, name: str) -> DataFrame:
-        table = self._tables[name]
-        schema = StructType.fromJson(table["schema"])
+        table, schema = self._tables[name], self.schema(name)
         rows = self._scan(table["folders"], schema)
         if not table["upserts"]:
             return rows
