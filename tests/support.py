@@ -80,11 +80,12 @@ def records(columns: str, *values: tuple) -> list[dict]:
 
 
 def deliver(folder: Path, table: str, data: pa.Table | Sequence[Mapping]) -> None:
-    """Add one more file to a table."""
+    """Add one more file to a table, whole, as a running stream needs it."""
     target = folder / f"{table}.parquet"
     target.mkdir(parents=True, exist_ok=True)
     data = data if isinstance(data, pa.Table) else erp_rows(table, data)
-    pq.write_table(data, target / f"part-{len(list(target.iterdir()))}.parquet")
+    pq.write_table(data, target / "_draft")
+    (target / "_draft").rename(target / f"part-{len(list(target.iterdir()))}.parquet")
 
 
 def write_shop(folder: Path, **tables: pa.Table | Sequence[Mapping]) -> str:
