@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame
 
 from tests.support import configured, supplied
 from tillwise.operators import inventory, payments
+from tillwise.operators.joins import join_summary
 from tillwise.operators.sales import sales_lines
 from tillwise.plans.registry import jobs
 
@@ -91,12 +92,19 @@ def test_the_lines_of_a_best_seller_are_split(spark, splits_a_join):
     lines = sales_lines(
         facts(spark, "id", "1 customer_id", "1 location_id", "'' channel", "now() placed_at"),
         facts(spark, "id", "id order_id", "key product_variant_id", "id quantity", "0 line_total"),
-        spark.range(500).selectExpr("id", "id AS product_id"),
+        spark.range(500).selectExpr("id", "id DIV 2 AS product_id"),
         spark.range(500).selectExpr("id", "'' AS name", "1 AS category_id"),
     )
     assert splits_a_join(lines.groupBy("product_id").sum("quantity"))
 
 
+def test_a_hot_key_is_split_when_it_meets_its_own_summary(spark, splits_a_join):
+    rows = facts(spark, "key", "id")
+    summary = rows.groupBy("key").count()
+    assert not splits_a_join(rows.join(summary, "key"))
+    assert splits_a_join(join_summary(rows, summary, "key"))
+
+
 def test_the_ledger_of_a_best_seller_is_split(spark, splits_a_join):
     shelf = ["key AS product_variant_id", "key % 2 AS location_id"]
     levels = facts(spark, *shelf, "1 AS quantity_on_hand", "id AS updated_at")

@@ -10,6 +10,7 @@ from tillwise.concurrency import concurrently
 from tillwise.ingest.conversion import FAULT, convert
 from tillwise.ingest.definitions import TableDefinition
 from tillwise.ingest.loader import LoadRejected
+from tillwise.operators.joins import join_summary
 from tillwise.sources.exports import ExportFile, Exports, with_fields
 from tillwise.sources.scratch import materialize
 from tillwise.sources.warehouse import Warehouse
@@ -33,7 +34,7 @@ def judge_records(
         .where("_copies > 1")
     )
     verdict = f"coalesce({FAULT}, if(record_id > _first, 'duplicate_key', 'loaded'))"
-    return checked.join(repeated, ["export_no", table.key], "left").select(
+    return join_summary(checked, repeated, ["export_no", table.key], "left").select(
         *_SOURCE, *table.column_names, F.expr(verdict).alias("verdict")
     )
 

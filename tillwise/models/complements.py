@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from tillwise.defaults import SHELF_SIZE
 from tillwise.operators.cooccurrence import both_directions, overlaps
+from tillwise.operators.joins import join_summary
 from tillwise.operators.ranking import top_per_group
 from tillwise.sources.scratch import materialize
 
@@ -87,7 +88,7 @@ def learn_complements(
     promising = kind_lifts(kinds, baskets, all_baskets).join(leaders, "complement_kind")
     gain = F.expr("base * (prior_lift - 1)")
     suggested = top_per_group(promising, ["trait"], [gain.desc(), "complement_id"], 2 * n)
-    from_text = _traits(kinds, "product_id", "kind").join(suggested, "trait")
+    from_text = join_summary(_traits(kinds, "product_id", "kind"), suggested, "trait")
     from_baskets = both_directions(overlaps(baskets, "order_id", "product_id", MIN_SHARED_BASKETS))
     candidates = (
         from_text.selectExpr("product_id", "complement_id", "prior_lift", "trait = kind AS by_kind")

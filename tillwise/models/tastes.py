@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from tillwise.defaults import SHELF_SIZE
 from tillwise.operators.cooccurrence import nearest
+from tillwise.operators.joins import join_summary
 from tillwise.operators.ranking import top_per_group
 
 NEIGHBOURS = 20
@@ -37,7 +38,7 @@ def recommend(
     """
     customers = pairs.agg(F.count_distinct("customer_id")).scalar()
     votes = (
-        pairs.join(chances, "product_id")
+        join_summary(pairs, chances, "product_id")
         .select("customer_id", "offered_id", "chance")
         .union(popular.select("customer_id", "product_id", F.col("buyer_count") / customers))
     )

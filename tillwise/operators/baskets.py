@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillwise.operators.cooccurrence import both_directions, overlaps
+from tillwise.operators.joins import join_summary
 from tillwise.sources.scratch import materialize
 
 # Up to this length a basket is searched from within; a longer one is probed with known pairs.
@@ -77,17 +78,22 @@ def _pair_occurrences(baskets: DataFrame, pairs: DataFrame) -> DataFrame:
     """The baskets in which each frequent pair occurs."""
     wanted = pairs.selectExpr("stem[0] AS first", "last")
     paired = wanted.selectExpr("explode(array(first, last)) AS product_id").distinct()
-    rows = baskets.join(paired, "product_id", "left_semi").select("order_id", "product_id")
-    long_orders = rows.groupBy("order_id").count().where(F.col("count") > SHORT_BASKET)
-    firsts, lasts = rows.toDF("order_id", "first"), rows.toDF("order_id", "last")
+    relevant = join_summary(baskets, paired, "product_id", "left_semi")
+    long_orders = baskets.groupBy("order_id").count().where(F.col("count") > SHORT_BASKET)
+    rows = materialize(join_summary(relevant, long_orders, "order_id", "left"))
+
+    def products(orders: str, role: str) -> DataFrame:
+        return rows.where(orders).selectExpr("order_id", f"product_id AS {role}")
+
+    short, long = "count IS NULL", "count IS NOT NULL"
     in_short = (
-        firsts.join(long_orders, "order_id", "left_anti")
-        .join(lasts, "order_id")
+        products(short, "first")
+        .join(products(short, "last"), "order_id")
         .join(wanted, ["first", "last"], "left_semi")
     )
     in_long = (
-        firsts.join(long_orders, "order_id", "left_semi")
+        products(long, "first")
         .join(wanted, "first")
-        .join(lasts, ["order_id", "last"], "left_semi")
+        .join(products(long, "last"), ["order_id", "last"], "left_semi")
     )
     return in_short.unionByName(in_long).selectExpr("order_id", "array(first) AS stem", "last")

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from tillwise.functions import money
 from tillwise.functions.text import identifier
+from tillwise.operators.joins import join_summary
 from tillwise.operators.lists import sorted_lists
 from tillwise.operators.ordered import running, slice_hot_groups
 from tillwise.sources.scratch import materialize
@@ -15,7 +16,7 @@ def duplicate_names(products: DataFrame, prefix: str | None = None) -> DataFrame
     if prefix is not None:
         products = products.where(F.col("name").startswith(prefix))
     shared = _shared_names(products)
-    ids = sorted_lists(products.join(shared, "name", "left_semi"), ["name"], "id", "product_ids")
+    ids = sorted_lists(products, ["name"], "id", "product_ids")
     return shared.join(ids, "name").selectExpr(
         "name AS product_name", "product_count", "product_ids", "category_count"
     )
@@ -28,7 +29,7 @@ def namesake_activity(products: DataFrame, lines: DataFrame) -> DataFrame:
     their start, that holds if an earlier one ends late enough or a later one starts early enough,
     so namesakes are never compared two by two.
     """
-    namesakes = products.join(_shared_names(products), "name", "left_semi").selectExpr(
+    namesakes = join_summary(products, _shared_names(products), "name", "left_semi").selectExpr(
         "id AS product_id", "name AS product_name", "brand_id", "category_id"
     )
     history = lines.groupBy("product_id").agg(
@@ -59,7 +60,7 @@ def normalize_identifiers(frame: DataFrame, column: str) -> DataFrame:
     clashes = named.groupBy("normal_name").agg(
         F.count("*").alias("row_count"), F.count_distinct(column).alias("spelling_count")
     )
-    return named.join(clashes, "normal_name")
+    return join_summary(named, clashes, "normal_name")
 
 
 def category_families(categories: DataFrame) -> DataFrame:

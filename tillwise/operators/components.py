@@ -13,6 +13,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tillwise.operators.joins import join_summary
 from tillwise.sources.scratch import materialize
 
 # A task links up this many Arrow batches of edges at a time, which bounds its memory.
@@ -40,7 +41,7 @@ def connected_components(nodes: DataFrame, edges: DataFrame) -> DataFrame:
         )
     roots = materialize(roots)
     names = roots.groupBy("root").agg(F.min("node").alias("component"), F.count("*").alias("size"))
-    return roots.join(names, "root").select("node", "component", "size")
+    return join_summary(roots, names, "root").select("node", "component", "size")
 
 
 def _simplified(edges: DataFrame) -> DataFrame:

@@ -18,6 +18,7 @@ from fractions import Fraction
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tillwise.operators.joins import join_summary
 from tillwise.operators.ranking import top_per_group
 from tillwise.sources.scratch import materialize
 
@@ -95,7 +96,8 @@ def added_overlaps(known: DataFrame, added: DataFrame, group: str, item: str) ->
     Only pairs with a new member are formed, so the work follows ``added`` and not ``known``.
     """
     new = _renamed(added, group, item).withColumn("is_new", F.lit(True))
-    old = _renamed(known, group, item).join(new, "group", "left_semi")
+    groups = new.select("group").distinct()
+    old = join_summary(_renamed(known, group, item), groups, "group", "left_semi")
     touched = materialize(new.unionByName(old.withColumn("is_new", F.lit(False))))
     sizes = touched.groupBy("group").agg((F.count_if("is_new") * F.count("*")).alias("pairs"))
     pair_count = sizes.agg(F.sum("pairs")).first()[0] or 0
@@ -181,7 +183,7 @@ def _prepare(
         .agg(F.count("*").alias("support"), F.bit_or(bit).alias("mask"))
         .where(F.col("support") >= min_support)
     )
-    light = rows.where(bit == 0).join(items, "item")
+    light = join_summary(rows.where(bit == 0), items, "item")
     return _Matrix(items, light, len(heavy), pair_count)
 
 

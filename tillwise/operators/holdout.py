@@ -4,11 +4,12 @@ from collections.abc import Mapping
 from datetime import date
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillwise.defaults import TEST_START
 from tillwise.functions.dates import before
+from tillwise.operators.joins import join_summary
 from tillwise.sources.scratch import materialize
 
 
@@ -22,13 +23,17 @@ def split_purchases(lines: DataFrame, test_start: date = TEST_START) -> tuple[Da
     return firsts.where("known").drop("known"), firsts.where("NOT known").drop("known")
 
 
+def of_returning_customers(known: DataFrame, later: DataFrame) -> DataFrame:
+    """The known pairs of the customers who later bought something new, and so can be judged."""
+    return join_summary(known, _customers(later), "customer_id", "left_semi")
+
+
 def score_offers(offers: Mapping[str, DataFrame], known: DataFrame, later: DataFrame) -> DataFrame:
     """One row per method: how many of its offers the customers bought later.
 
     Only customers who have both ``known`` and ``later`` purchases can be judged.
     """
-    judged = later.select("customer_id").distinct().join(known, "customer_id", "left_semi")
-    judged = materialize(judged)
+    judged = materialize(_customers(known).join(_customers(later), "customer_id"))
     labelled = (
         rows.select(F.lit(method).alias("method"), "customer_id", "product_id")
         for method, rows in offers.items()
@@ -41,8 +46,8 @@ def score_offers(offers: Mapping[str, DataFrame], known: DataFrame, later: DataF
         .join(judged, "customer_id", "left_semi")
     )
 
-    def score(method: str):
-        def total(value):
+    def score(method: str) -> Column:
+        def total(value: Column) -> Column:
             return F.coalesce(F.sum(F.when(F.col("method") == method, value)), F.lit(0))
 
         return F.struct(
@@ -64,3 +69,7 @@ def score_offers(offers: Mapping[str, DataFrame], known: DataFrame, later: DataF
             "try_divide(served, customer_count) AS hit_rate",
         )
     )
+
+
+def _customers(pairs: DataFrame) -> DataFrame:
+    return pairs.select("customer_id").distinct()

@@ -4,6 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillwise.operators.components import connected_components
+from tillwise.operators.joins import join_summary
 
 
 def identity_clusters(customers: DataFrame) -> DataFrame:
@@ -21,7 +22,7 @@ def identity_clusters(customers: DataFrame) -> DataFrame:
         .agg(F.min("id").alias("first_holder"), F.count("*").alias("holders"))
         .where("holders > 1")
     )
-    links = contacts.join(shared, ["kind", "value"]).select("id", "first_holder")
+    links = join_summary(contacts, shared, ["kind", "value"]).select("id", "first_holder")
     clusters = connected_components(customers.select("id"), links)
     return clusters.toDF("customer_id", "cluster_id", "cluster_size")
 

@@ -11,6 +11,7 @@ from decimal import Decimal
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tillwise.operators.joins import join_summary
 from tillwise.session import shuffle_partitions
 from tillwise.sources.scratch import materialize
 
@@ -101,7 +102,7 @@ def exact_quantiles(
         slice_hot_groups(histogram, keys, [value]), keys, [value], "through", "sum", F.col("copies")
     )
     sizes = histogram.groupBy(*keys).agg(F.sum("copies").alias("size"))
-    placed = placed.join(sizes, list(keys)) if keys else placed.withColumn("size", sizes.scalar())
+    sized = join_summary(placed, sizes, keys) if keys else placed.withColumn("size", sizes.scalar())
 
     def holds(position: Column) -> Column:
         return position.between(F.col("through") - F.col("copies"), F.col("through") - 1)
@@ -113,7 +114,7 @@ def exact_quantiles(
         weights[name] = F.when(holds(below), 1 - fraction).otherwise(0) + F.when(
             holds(below + 1), fraction
         ).otherwise(0)
-    weighted = placed.select(*keys, value, *(w.alias(name) for name, w in weights.items()))
+    weighted = sized.select(*keys, value, *(w.alias(name) for name, w in weights.items()))
     return (
         weighted.where(" OR ".join(f"{name} > 0" for name in shares))
         .groupBy(*keys)

@@ -16,6 +16,7 @@ from tillwise.operators import cooccurrence
 from tillwise.operators.components import connected_components
 from tillwise.operators.cooccurrence import cosine
 from tillwise.operators.interactions import buyer_counts, product_names
+from tillwise.operators.joins import join_summary
 from tillwise.operators.ordered import running, slice_hot_groups
 from tillwise.operators.ranking import top_per_group
 from tillwise.sources.scratch import materialize
@@ -174,7 +175,7 @@ def customer_recommendations(pairs: DataFrame, shelves: DataFrame, n: int = SHEL
     which they were added up cannot decide a tie.
     """
     candidates = (
-        pairs.join(shelves, "product_id")
+        join_summary(pairs, shelves, "product_id")
         .groupBy("customer_id", F.col("similar_id").alias("product_id"))
         .agg(F.sum("similarity").alias("score"))
         .join(pairs, ["customer_id", "product_id"], "left_anti")
@@ -227,9 +228,10 @@ def cold_start_recommendations(
     )
     most_bought = [F.desc("buyer_count"), "recommended_id"]
     brand = ["category_id", "brand_id"]
-    of_brand = unsold.join(top_per_group(sold, brand, most_bought, n), brand)
-    leaders = top_per_group(sold, ["category_id"], most_bought, n)
-    of_category = unsold.join(leaders.withColumnRenamed("brand_id", "other_brand"), "category_id")
+    of_brand = join_summary(unsold, top_per_group(sold, brand, most_bought, n), brand)
+    others = sold.withColumnRenamed("brand_id", "other_brand")
+    leaders = top_per_group(others, ["category_id"], most_bought, n)
+    of_category = join_summary(unsold, leaders, "category_id")
 
     def offers(rows: DataFrame, same_brand: bool) -> DataFrame:
         flag = F.lit(same_brand).alias("same_brand")

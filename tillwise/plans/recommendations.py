@@ -102,7 +102,7 @@ def recommender_holdout(
 ) -> DataFrame:
     """Test on later purchases whether similarity beats simply offering the best sellers."""
     known, later = holdout.split_purchases(Shop(spark, data_dir).lines, test_start)
-    judged = materialize(known.join(later.select("customer_id").distinct(), "customer_id"))
+    judged = materialize(holdout.of_returning_customers(known, later))
     offers = {
         "similarity": recommend.customer_recommendations(judged, recommend.neighbours(known)),
         "popularity": recommend.popular_recommendations(judged, interactions.buyer_counts(known)),

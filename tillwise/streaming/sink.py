@@ -5,6 +5,7 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
+from tillwise.operators.joins import join_summary
 from tillwise.sources.filesystem import Location
 from tillwise.sources.warehouse import Snapshot, Transaction, Warehouse
 
@@ -59,7 +60,7 @@ def keep_upserted(
 
 def stored_for(snapshot: Snapshot, table: str, touched: DataFrame, key: str) -> DataFrame:
     """The stored rows of the keys that a micro-batch touches."""
-    return snapshot.read(table).join(touched.select(key).distinct(), key, "left_semi")
+    return join_summary(snapshot.read(table), touched.select(key).distinct(), key, "left_semi")
 
 
 def run_to_end(*queries: StreamingQuery) -> None:
