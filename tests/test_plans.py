@@ -43,7 +43,7 @@ def splits_a_join(spark):
 
 def facts(spark, *columns: str) -> DataFrame:
     """Rows of which a third have the same ``key``."""
-    keyed = spark.range(60_000, numPartitions=8).selectExpr("*", "if(id % 3 = 0, 0, id % 500) key")
+    keyed = spark.range(600_000, numPartitions=8).selectExpr("*", "if(id % 3 = 0, 0, id % 500) key")
     return keyed.selectExpr(*columns)
 
 
@@ -76,15 +76,15 @@ def test_rankings_are_cut_short_before_the_shuffle(plan):
 
 
 def test_product_pairs_are_counted_where_they_are_formed(plan):
-    above_the_pairs = plan("product_cosine_similarity").partition("Generate inline")[0]
-    assert "HashAggregate" in above_the_pairs and "Exchange" not in above_the_pairs
+    above_the_tiles, kernel, _ = plan("product_cosine_similarity").partition("MapInArrow")
+    assert kernel and "Exchange" not in above_the_tiles
 
 
 @pytest.mark.parametrize(
     "job",
     ["customer_recommendations", "recommender_holdout", "basket_complements", "loyal_lookalikes"],
 )
-def test_nothing_is_joined_with_everything_or_sent_to_python(plan, job):
+def test_nothing_is_joined_with_everything_or_sent_to_python_row_by_row(plan, job):
     assert not re.search("CartesianProduct|NestedLoopJoin|EvalPython", plan(job))
 
 

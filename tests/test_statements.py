@@ -15,16 +15,17 @@ from tillwise.plans.statements import stated_jobs
 JOBS = jobs()
 
 
-def checker(request, spark, data_dir: str) -> Iterator[Callable[[str], None]]:
-    """Run the selected tests' jobs side by side, since each spends most of its time being planned."""
+def checker(request, spark, data_dir: str) -> Iterator[Callable[[str], pa.Table]]:
+    """Run the selected tests' jobs side by side, since each mostly waits to be planned."""
 
     def run(job: str) -> pa.Table:
         return JOBS[job](spark, data_dir).toArrow()
 
-    def check(job: str) -> None:
+    def check(job: str) -> pa.Table:
         result = running[job].result()
         if job in stated_jobs():
             assert_matches_statement(result, job, data_dir)
+        return result
 
     selected = [item for item in request.session.items if request.fixturename in item.fixturenames]
     pool = ThreadPoolExecutor(4)
@@ -41,7 +42,7 @@ class TestSuppliedTables:
 
     @pytest.mark.parametrize("job", stated_jobs())
     def test_result_matches(self, check_supplied, job):
-        check_supplied(job)
+        assert check_supplied(job).num_rows > 0
 
 
 class TestAwkwardTables:
@@ -66,7 +67,7 @@ class TestAwkwardTables:
 
     @pytest.mark.parametrize("job", JOBS)
     def test_job_copes(self, check_awkward, job):
-        check_awkward(job)
+        assert check_awkward(job).num_rows > 0
 
 
 class TestEmptyTables:

@@ -29,7 +29,9 @@ _TIME = "(?:[01]?[0-9]|2[0-3]):[0-5]?[0-9]:[0-5]?[0-9]"
 def trimmed(cell: str) -> str:
     """The cell without outer white space, and null if nothing is left."""
     characters = "".join(f"\\u{ord(character):04x}" for character in WHITE_SPACE)
-    return f"nullif(btrim({cell}, '{characters}'), '')"
+    # Most cells start and end in visible ASCII, which is far quicker to see than to trim.
+    plain = f"{cell} >= '!' AND {cell} < '~' AND ascii(right({cell}, 1)) BETWEEN 33 AND 126"
+    return f"if({plain}, {cell}, nullif(btrim({cell}, '{characters}'), ''))"
 
 
 def as_boolean(text: str) -> str:

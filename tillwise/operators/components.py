@@ -6,14 +6,13 @@ connected component analysis", 2020). Chains of any length thus take a logarithm
 passes. No step gathers the neighbours of a node, so a hub does no harm.
 """
 
-import itertools
+from functools import partial
 
-import numpy as np
-import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillwise.operators.joins import join_summary
+from tillwise.operators.kernels import link_locally
 from tillwise.sources.scratch import materialize
 
 # A task links up this many Arrow batches of edges at a time, which bounds its memory.
@@ -21,7 +20,7 @@ BATCHES_AT_ONCE = 100
 
 
 def connected_components(nodes: DataFrame, edges: DataFrame) -> DataFrame:
-    """Give each ``node`` its ``component``, named by its lowest node, and that component's ``size``.
+    """Give each ``node`` its ``component``, named by its lowest node, and the ``size`` of that.
 
     ``nodes`` has one column of distinct bigint ids, and ``edges`` two columns of such ids.
     """
@@ -51,30 +50,13 @@ def _simplified(edges: DataFrame) -> DataFrame:
 
 def _representatives(edges: DataFrame, seed: int) -> DataFrame:
     """For each node, the lowest-priority node that some task can reach from it by its own edges."""
-    batches_at_once = BATCHES_AT_ONCE
 
-    # Nested, so that it is shipped by value and workers need not import this package.
-    def link_locally(batches):
-        for chunk in itertools.batched(batches, batches_at_once):
-            a, b, priority_a, priority_b = map(np.asarray, pa.Table.from_batches(chunk).columns)
-            ids, seen_at, ends = np.unique(np.append(a, b), return_index=True, return_inverse=True)
-            by_priority = np.argsort(np.append(priority_a, priority_b)[seen_at])
-            ids, ends = ids[by_priority], np.argsort(by_priority)[ends].reshape(2, -1)
-            root = np.arange(len(ids))
-            while ends.size:
-                np.minimum.at(root, ends.max(axis=0), ends.min(axis=0))
-                while (root[root] != root).any():
-                    root = root[root]
-                ends = root[ends]
-                ends = ends[:, ends[0] != ends[1]]
-            yield pa.record_batch({"node": ids, "root": ids[root]})
-
-    def priority(node: str):
+    def priority(node: str) -> Column:
         return F.xxhash64(node, F.lit(seed))
 
     return (
         edges.select("a", "b", priority("a").alias("priority_a"), priority("b").alias("priority_b"))
-        .mapInArrow(link_locally, "node bigint, root bigint")
+        .mapInArrow(partial(link_locally, batches_at_once=BATCHES_AT_ONCE), "node long, root long")
         .groupBy("node")
         .agg(F.min_by("root", priority("root")).alias("root"))
     )

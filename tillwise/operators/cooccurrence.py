@@ -14,11 +14,13 @@ count is the number of bits that two masks have in common. No group is capped or
 import math
 from dataclasses import dataclass
 from fractions import Fraction
+from functools import partial
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
 from tillwise.operators.joins import join_summary
+from tillwise.operators.kernels import count_tile
 from tillwise.operators.ranking import top_per_group
 from tillwise.sources.scratch import materialize
 
@@ -26,10 +28,10 @@ from tillwise.sources.scratch import materialize
 HEAVY_GROUP_ITEMS = 1_000
 MAX_HEAVY_GROUPS = 10
 
-# Tiles are sized to count between these numbers of pairs; past MAX_BLOCKS they grow and spill.
-MIN_TILE_PAIRS = 100_000
+# Tiles are sized to count between these numbers of pairs, with up to half a million tiles.
+MIN_TILE_PAIRS = 500_000
 MAX_TILE_PAIRS = 4_000_000
-MAX_BLOCKS = 512
+MAX_BLOCKS = 1_024
 
 
 @dataclass(frozen=True)
@@ -39,7 +41,7 @@ class _Matrix:
     items: DataFrame
     light: DataFrame
     heavy_groups: int
-    pair_count: float
+    blocks: int
 
 
 def cosine(shared: str, support_a: str, support_b: str) -> Column:
@@ -65,14 +67,13 @@ def overlaps(members: DataFrame, group: str, item: str, min_shared: int = 1) ->
     """
     # With fewer heavy groups than min_shared, every wanted pair also meets in a light group.
     matrix = _prepare(members, group, item, min_shared, max_heavy=min_shared - 1)
-    pairs = _with_heavy_share(_count_in_tiles(matrix.light, None, matrix.pair_count))
-    return _lower_item_first(pairs.where(F.col("shared") >= min_shared))
+    return _lower_item_first(_count_all(matrix, min_shared=min_shared))
 
 
 def nearest(members: DataFrame, group: str, item: str, k: int) -> DataFrame:
     """For each ``item_a``, the ``k`` other items of highest positive cosine, ranked exactly."""
     matrix = _prepare(members, group, item, 1, MAX_HEAVY_GROUPS)
-    pairs = _with_heavy_share(_count_in_tiles(matrix.light, None, matrix.pair_count))
+    pairs = _count_all(matrix, nearest=k)
     best = top_per_group(both_directions(pairs), ["item_a"], _closest_first(), k)
     return merge_neighbours(best, _heavy_neighbours(matrix, k), k) if matrix.heavy_groups else best
 
@@ -95,23 +96,21 @@ def added_overlaps(known: DataFrame, added: DataFrame, group: str, item: str) ->
 
     Only pairs with a new member are formed, so the work follows ``added`` and not ``known``.
     """
-    new = _renamed(added, group, item).withColumn("is_new", F.lit(True))
+    new = _renamed(added, group, item)
     groups = new.select("group").distinct()
     old = join_summary(_renamed(known, group, item), groups, "group", "left_semi")
-    touched = materialize(new.unionByName(old.withColumn("is_new", F.lit(False))))
+    touched = materialize(new.selectExpr("*", "true AS is_new").union(old.selectExpr("*", "false")))
     sizes = touched.groupBy("group").agg((F.count_if("is_new") * F.count("*")).alias("pairs"))
-    pair_count = sizes.agg(F.sum("pairs")).first()[0] or 0
-    once = F.expr("NOT is_new_b OR item_a < item_b")
-    return (
-        _count_in_tiles(new, touched, pair_count, once)
-        .groupBy(
-            "tile",
-            F.least("item_a", "item_b").alias("item_a"),
-            F.greatest("item_a", "item_b").alias("item_b"),
-        )
-        .agg(F.sum("shared").alias("shared"))
-        .drop("tile")
-    )
+    blocks = _block_count(touched, sizes.agg(F.sum("pairs")).first()[0] or 0)
+
+    def strips(condition: str) -> DataFrame:
+        rows = touched.where(condition).selectExpr("*", "0L AS support", "0 AS mask")
+        return _strips(rows, blocks)
+
+    # A pair gains a group if its first item is new there, or else its second.
+    fresh = strips("is_new")
+    meetings = _meetings(fresh, strips("true")).union(_meetings(strips("NOT is_new"), fresh))
+    return _lower_item_first(_count(meetings, blocks)).select("item_a", "item_b", "shared")
 
 
 def sampled_strong_pairs(
@@ -126,21 +125,16 @@ def sampled_strong_pairs(
     least_shared = math.ceil(threshold * min_support)
     matrix = _prepare(members, group, item, min_support, max_heavy=least_shared - 1)
     sample_size = 12 / threshold
-
-    def rate(support: str) -> Column:
-        return F.least(F.lit(1.0), sample_size / F.col(support))
-
+    rate, rate_a = (F.least(F.lit(1.0), sample_size / F.col(n)) for n in ("support", "support_a"))
     draw = F.pmod(F.xxhash64("group", "item"), F.lit(2**40)) / 2**40
-    probes = matrix.light.where(draw < rate("support"))
-    from_rarer = F.expr("support_a < support_b OR support_a = support_b AND item_a < item_b")
-    seen = _count_in_tiles(probes, matrix.light, matrix.pair_count, from_rarer)
-    estimated = _with_heavy_share(seen.withColumn("shared", F.col("shared") / rate("support_a")))
-    sampled = rate("support_a") < 1
-    bar = F.when(sampled, threshold / 3).otherwise(threshold - 1e-9)
+    probes = _strips(matrix.light.where(draw < rate), matrix.blocks)
+    seen = _count(_meetings(probes, _strips(matrix.light, matrix.blocks)), matrix.blocks, False)
+    estimated = seen.withColumn("estimate", F.col("shared") + F.col("met") * (1 / rate_a - 1))
+    sampled = rate_a < 1
+    strong = reaches_cosine("shared", "support_a", "support_b", threshold)
+    bar = F.when(sampled, threshold / 3).otherwise(threshold * 0.999)
     candidates = materialize(
-        estimated.where(cosine("shared", "support_a", "support_b") >= bar).select(
-            "item_a", "item_b", "support_a", "support_b", F.col("shared").cast("long")
-        )
+        estimated.where(cosine("estimate", "support_a", "support_b") >= bar).drop("met", "estimate")
     )
     rows = _renamed(members, group, item)
     verified = (
@@ -150,9 +144,7 @@ def sampled_strong_pairs(
         .groupBy("item_a", "item_b", "support_a", "support_b")
         .agg(F.count("*").alias("shared"))
     )
-    counted = candidates.where(~sampled).unionByName(verified)
-    strong = counted.where(reaches_cosine("shared", "support_a", "support_b", threshold))
-    return _lower_item_first(strong)
+    return _lower_item_first(candidates.where(~sampled).unionByName(verified).where(strong))
 
 
 def both_directions(pairs: DataFrame) -> DataFrame:
@@ -164,61 +156,78 @@ def _prepare(
     members: DataFrame, group: str, item: str, min_support: int, max_heavy: int
 ) -> _Matrix:
     rows = _renamed(members, group, item)
-    sizes = rows.groupBy("group").agg(F.count("*").cast("double").alias("size"))
-    all_pairs = sizes.agg(F.sum(F.col("size") * F.col("size") / 2)).scalar()
+    work = Observation()
     largest = (
-        sizes.orderBy(F.desc("size"), "group")
-        .limit(MAX_HEAVY_GROUPS)
-        .withColumn("all_pairs", all_pairs)
-        .collect()
+        rows.groupBy("group")
+        .agg(F.count("*").alias("size"))
+        .observe(work, F.expr("sum(size / 2 * size) AS pairs"))
+        .orderBy(F.desc("size"), "group")
+        .take(MAX_HEAVY_GROUPS)
     )
     heavy = [row for row in largest if row["size"] > HEAVY_GROUP_ITEMS][:max_heavy]
-    pair_count = largest[0]["all_pairs"] if largest else 0.0
+    pair_count = work.get["pairs"] if largest else 0
     bit = F.lit(0)
     for position, row in enumerate(heavy):
         bit = F.when(F.col("group") == row["group"], 1 << position).otherwise(bit)
         pair_count -= row["size"] ** 2 / 2
-    items = (
+    items = materialize(
         rows.groupBy("item")
         .agg(F.count("*").alias("support"), F.bit_or(bit).alias("mask"))
         .where(F.col("support") >= min_support)
     )
-    light = join_summary(rows.where(bit == 0), items, "item")
-    return _Matrix(items, light, len(heavy), pair_count)
+    light = rows.where(bit == 0).join(items, "item")
+    return _Matrix(items, light, len(heavy), _block_count(rows, pair_count))
+
+
+def _block_count(rows: DataFrame, pair_count: float) -> int:
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    tiles = max(1, pair_count / MAX_TILE_PAIRS, min(cores, pair_count / MIN_TILE_PAIRS))
+    return min(MAX_BLOCKS, round(math.sqrt(2 * tiles)))
 
 
-def _count_in_tiles(
-    left: DataFrame, right: DataFrame | None, pair_count: float, keep: Column | None = None
+def _strips(rows: DataFrame, blocks: int) -> DataFrame:
+    """The items that each group has in each block."""
+    block = F.pmod(F.xxhash64("item"), F.lit(blocks)).cast("int")
+    # No pre-aggregation: a strip is short, and gathering scattered rows first would save nothing.
+    placed = rows.withColumn("block", block).repartition("group", "block")
+    return placed.groupBy("group", "block").agg(F.collect_list(F.struct("item", "support", "mask")))
+
+
+def _meetings(left: DataFrame, right: DataFrame) -> DataFrame:
+    return left.toDF("group", "block_a", "a").join(right.toDF("group", "block_b", "b"), "group")
+
+
+def _count_all(matrix: _Matrix, **selection: int) -> DataFrame:
+    strips = _strips(matrix.light, matrix.blocks)
+    meetings = _meetings(strips, strips).where("block_a != block_b OR size(a) > 1")
+    return _count(meetings, matrix.blocks, **selection)
+
+
+def _count(
+    meetings: DataFrame,
+    blocks: int,
+    symmetric: bool = True,
+    min_shared: int = 1,
+    nearest: int | None = None,
 ) -> DataFrame:
-    """Count the groups in which a row of ``left`` meets one of ``right``, where ``keep`` holds.
+    """Send each meeting of two strips to its tile; of a ``symmetric`` product, half will do.
 
-    Both have ``group``, ``item`` and the same facts about the item, which come back with the
-    suffixes ``_a`` and ``_b``. Without ``right``, ``left`` meets itself, each pair once.
+    A pair ``met`` in some of the meetings, and has ``shared`` groups with the heavy ones added.
     """
-    cores = left.sparkSession.sparkContext.defaultParallelism
-    tiles = max(1, pair_count / MAX_TILE_PAIRS, min(cores, pair_count / MIN_TILE_PAIRS))
-    blocks = min(MAX_BLOCKS, round(math.sqrt(2 * tiles)))
-    facts = [column for column in left.columns if column != "group"]
-
-    def strips(rows: DataFrame, side: str) -> DataFrame:
-        block = F.pmod(F.xxhash64("item"), F.lit(blocks)).cast("int").alias(f"block_{side}")
-        return rows.groupBy("group", block).agg(F.collect_list(F.struct(*facts)).alias(side))
-
-    meetings = strips(left, "a").join(strips(left if right is None else right, "b"), "group")
-    if right is None:
-        meetings = meetings.where("block_a < block_b OR block_a = block_b AND size(a) > 1")
-        keep = F.expr("block_a < block_b OR item_a < item_b")
-    low, high = F.least("block_a", "block_b"), F.greatest("block_a", "block_b")
-    tile = F.shiftright(high * (high + 1), 1) + low
-    facts_a, facts_b = ([f"{fact}_{side}" for fact in facts] for side in "ab")
+    tile, tiles, two_way = f"block_a * {blocks} + block_b", blocks**2, "true"
+    if symmetric:
+        meetings = meetings.where("block_a <= block_b")
+        tile, tiles = "shiftright(block_b * (block_b + 1), 1) + block_a", math.comb(blocks + 1, 2)
+        two_way = "block_a = block_b"
+    item = meetings.schema["a"].dataType.elementType["item"].dataType.simpleString()
+    kernel = partial(count_tile, min_shared=min_shared, nearest=nearest, buffer_pairs=MAX_TILE_PAIRS)
     return (
-        meetings.select(tile.alias("tile"), "block_a", "block_b", "a", "b")
-        .repartitionById(blocks * (blocks + 1) // 2, "tile")
-        .select("tile", "block_a", "block_b", F.inline("a").alias(*facts_a), "b")
-        .select("tile", "block_a", "block_b", *facts_a, F.inline("b").alias(*facts_b))
-        .where(keep)
-        .groupBy("tile", *facts_a, *facts_b)
-        .agg(F.count("*").alias("shared"))
+        meetings.selectExpr(f"{tile} AS tile", f"{two_way} AS two_way", "a", "b")
+        .repartitionById(tiles, "tile")
+        .mapInArrow(
+            kernel,
+            f"item_a {item}, item_b {item}, support_a long, support_b long, shared long, met long",
+        )
     )
 
 
@@ -251,10 +260,6 @@ def _closest_first() -> list[Column]:
     return [(F.col("shared") * F.col("shared") / F.col("support_b")).desc(), F.col("item_b")]
 
 
-def _with_heavy_share(pairs: DataFrame) -> DataFrame:
-    return pairs.withColumn("shared", F.expr("shared + bit_count(mask_a & mask_b)"))
-
-
 def _lower_item_first(pairs: DataFrame) -> DataFrame:
     def oriented(fact: str, own: str, other: str) -> str:
         return f"if(item_a < item_b, {fact}_{own}, {fact}_{other}) AS {fact}_{own}"

@@ -1,17 +1,17 @@
 """Joins in which one key may have a third of the rows."""
 
-from collections.abc import Sequence
-
 from pyspark.sql import DataFrame
 
+from tillwise.sources.scratch import materialize
+
 
 def join_summary(
-    facts: DataFrame, summary: DataFrame, on: str | Sequence[str], how: str = "inner"
+    facts: DataFrame, summary: DataFrame, on: str | list[str], how: str = "inner"
 ) -> DataFrame:
     """Join facts with a table that was grouped or ranked by the join key.
 
     Spark splits a hot join partition only if both sides come straight from a shuffle, and such a
-    table would skip its shuffle, being partitioned by the key already. Rebalancing it restores the
-    split, and also shows Spark its true size, so that it is broadcast if it is small.
+    table would skip its shuffle, being partitioned by the key already. Writing it down restores the
+    split. It also shows Spark its true size, so that a small one spares the facts their shuffle.
     """
-    return facts.join(summary.hint("rebalance"), on if isinstance(on, str) else list(on), how)
+    return facts.join(materialize(summary), on, how)

@@ -101,23 +101,27 @@ def exact_quantiles(
     placed = running(
         slice_hot_groups(histogram, keys, [value]), keys, [value], "through", "sum", F.col("copies")
     )
-    sizes = histogram.groupBy(*keys).agg(F.sum("copies").alias("size"))
-    sized = join_summary(placed, sizes, keys) if keys else placed.withColumn("size", sizes.scalar())
-
-    def holds(position: Column) -> Column:
-        return position.between(F.col("through") - F.col("copies"), F.col("through") - 1)
-
-    weights = {}
+    places = {}
     for name, share in shares.items():
-        position = (F.col("size") - 1) * F.lit(Decimal(share))
-        below, fraction = F.floor(position), position % 1
-        weights[name] = F.when(holds(below), 1 - fraction).otherwise(0) + F.when(
-            holds(below + 1), fraction
-        ).otherwise(0)
-    weighted = sized.select(*keys, value, *(w.alias(name) for name, w in weights.items()))
+        position = (F.sum("copies") - 1) * F.lit(Decimal(share))
+        below = F.floor(position).cast("long").alias("below")
+        places[name] = F.struct(below, (position % 1).alias("fraction")).alias(name)
+    wanted = histogram.groupBy(*keys).agg(F.struct(*places.values()).alias("wanted"))
+    if keys:
+        placed = join_summary(placed, wanted, list(keys))
+    else:
+        placed = placed.withColumn("wanted", wanted.scalar())
+
+    def holds(name: str, offset: int) -> str:
+        return f"wanted.{name}.below + {offset} BETWEEN through - copies AND through - 1"
+
+    def interpolated(name: str) -> Column:
+        low, high = (f"max(if({holds(name, offset)}, {value}, NULL))" for offset in (0, 1))
+        return F.expr(f"{low} + max(wanted.{name}.fraction) * coalesce({high} - {low}, 0) AS {name}")
+
     return (
-        weighted.where(" OR ".join(f"{name} > 0" for name in shares))
+        placed.where(" OR ".join(holds(name, offset) for name in shares for offset in (0, 1)))
         .groupBy(*keys)
-        .agg(*(F.sum(F.col(name) * F.col(value)).alias(name) for name in shares))
+        .agg(*map(interpolated, shares))
         .dropna(subset=list(shares))
     )
