@@ -62,7 +62,7 @@ def awkward_shop(seed: int = 5) -> dict[str, list[dict]]:
         return hot if between(1, 3) == 1 else between(-2, last)
 
     def moment(first_year: int = 2022) -> datetime:
-        # A wall-clock time that daylight saving skips in New York, and the edges of the test months.
+        # A time that daylight saving skips in New York, and the edges of the test months.
         edges = ["2025-03-09 02:30", "2025-12-31 23:59:59.999999", "2026-01-01", "2026-04-01"]
         if between(1, 6) == 1:
             return datetime.fromisoformat(pick([*edges, "2026-08-11 23:59:59", "2026-08-12"]))

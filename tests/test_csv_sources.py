@@ -50,9 +50,9 @@ def assert_round_trip(exports) -> None:
 @pytest.fixture
 def archive(spark, tmp_path) -> ExportArchive:
     tables = archived({1: {"t.csv": LINES, "old/t.csv": ["a", "1"]}})
-    tables["export_records"] = [
-        record | {"record_id": number * 10**9} for number, record in enumerate(tables["export_records"])
-    ][::-1] + [{"record_id": -1, "file_id": 99, "record_text": "of no file"}]
+    sparse = [row | {"record_id": n * 10**9} for n, row in enumerate(tables["export_records"])]
+    stray = {"record_id": -1, "file_id": 99, "record_text": "of no file"}
+    tables["export_records"] = [*reversed(sparse), stray]
     return ExportArchive(spark, write_shop(tmp_path / "tables", **tables))
 
 

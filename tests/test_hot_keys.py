@@ -58,8 +58,9 @@ def test_components_follow_a_long_chain_and_a_hub_across_tasks(spark, monkeypatc
     chain = random.Random(4).sample(range(-100, 200), 300)
     links = [*zip(chain, chain[1:]), *((450, leaf) for leaf in range(400, 500)), (600, 600)]
     nodes = literal_table(spark, [(n,) for n in [*chain, *range(400, 500), 600, 601]], "id bigint")
+    edges = literal_table(spark, links, "a bigint, b bigint")
     with configured(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": 25}):
-        found = components.connected_components(nodes, literal_table(spark, links, "a long, b long"))
+        found = components.connected_components(nodes, edges)
     assert rows(found) == [
         *((node, -100, 300) for node in range(-100, 200)),
         *((node, 400, 100) for node in range(400, 500)),

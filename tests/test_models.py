@@ -62,7 +62,8 @@ def test_learned_tastes_get_more_hits_than_the_best_sellers(spark, tmp_path):
         offered[customer].append((product, score))
     lines = lines_of(data_dir)
     early = lines.placed_at < "2026-01-01"
-    known, later = (lines[part].groupby("customer_id").product_id.agg(set) for part in (early, ~early))
+    known = lines[early].groupby("customer_id").product_id.agg(set)
+    later = lines[~early].groupby("customer_id").product_id.agg(set)
     buyers = Counter(product for products in known for product in products)
     chart = sorted(buyers, key=lambda product: (-buyers[product], product))
     hits = Counter()
@@ -123,7 +124,7 @@ def test_repurchasers_outrank_the_others_and_later_orders_change_no_probability(
     assert report.auc == pytest.approx(auc, abs=0.001)
     past = Shop(spark, data_dir).orders.where("placed_at < '2026-01-01'")
     blind = repurchase.repurchase_propensity(past)
-    assert rows(blind, "customer_id", "probability") == rows(predictions, "customer_id", "probability")
+    assert rows(blind.drop("repurchased")) == rows(predictions.drop("repurchased"))
 
 
 def test_an_unsold_product_gets_the_complements_of_its_kind_and_never_a_substitute(spark):
@@ -171,7 +172,9 @@ def test_sales_hidden_by_a_stockout_are_recovered(spark, tmp_path):
     data_dir = write_shop(
         tmp_path,
         products=[{}, {}, {}],
-        product_variants=[{"product_id": n, "sale_price": 10, "is_active": n < 3} for n in (1, 2, 3)],
+        product_variants=records(
+            "product_id sale_price is_active", (1, 10, True), (2, 10, True), (3, 10, False)
+        ),
         sales_orders=[{"id": n, "placed_at": str(day)} for n, day in enumerate(days)],
         order_items=records("order_id product_variant_id", *sold),
         stock_movements=records("product_variant_id quantity occurred_at", *movements),

@@ -15,7 +15,7 @@ from tillwise.sources.warehouse import Warehouse
 
 
 def pairs_of(spark, matrix: np.ndarray):
-    return literal_table(spark, np.argwhere(matrix).tolist(), "customer_id bigint, product_id bigint")
+    return literal_table(spark, np.argwhere(matrix).tolist(), "customer_id long, product_id long")
 
 
 def purchases(seed: int, heavy: int) -> np.ndarray:
@@ -27,8 +27,9 @@ def purchases(seed: int, heavy: int) -> np.ndarray:
 
 def test_purchases_in_different_orders_count_and_variants_collapse(spark, miniature):
     assert rows(jobs.interaction_shape(spark, miniature)) == [(6, 3, 4, 0.5)]
+    similarities = jobs.product_cosine_similarity(spark, miniature)
     assert_same_rows(
-        rows(jobs.product_cosine_similarity(spark, miniature), "product_a", "product_b", "similarity"),
+        rows(similarities, "product_a", "product_b", "similarity"),
         [(10, 11, 1.0), (10, 12, math.sqrt(0.5)), (11, 12, math.sqrt(0.5))],
     )
 
@@ -53,7 +54,7 @@ def test_an_unsold_or_unknown_name_is_refused(spark, miniature, name):
 
 
 @pytest.mark.parametrize("heavy", [0, 1, 4, 14])
-def test_neighbours_equal_the_dense_ranking_however_many_buyers_are_heavy(spark, monkeypatch, heavy):
+def test_neighbours_equal_the_dense_ranking_with_any_heavy_buyers(spark, monkeypatch, heavy):
     monkeypatch.setattr(cooccurrence, "HEAVY_GROUP_ITEMS", 15)
     monkeypatch.setattr(cooccurrence, "MAX_TILE_PAIRS", 200)
     matrix = purchases(heavy, heavy)
@@ -92,7 +93,7 @@ def test_sampling_finds_nearly_all_strong_pairs_and_no_others(spark):
 
 def test_a_kit_bought_again_and_again_yields_only_its_small_subsets(spark):
     kit = spark.range(10 * 14).selectExpr("id DIV 14 AS order_id", "id % 14 AS product_id")
-    expected = [(list(ids), size, 10) for size in (2, 3, 4) for ids in combinations(range(14), size)]
+    expected = [(list(ids), n, 10) for n in (2, 3, 4) for ids in combinations(range(14), n)]
     assert rows(baskets.frequent_bundles(kit)) == sorted(expected)
 
 

@@ -13,7 +13,8 @@ from tillwise.functions.text import WHITE_SPACE, identifier, identifier_of
 from tillwise.sources.scratch import literal_table
 
 EDGES = [
-    *"true YES t 1 0 F no y n 01 +1 -0 007 4d 1,5 1_000 nan inf NULL ٣ . - e3 1e .5 2. 2.e1".split(),
+    *"true YES t 1 0 F no y n 01 +1 -0 007 4d 1,5 1_000 nan inf NULL ٣".split(),
+    *". - e3 1e .5 2. 2.e1".split(),
     *"2147483647 2147483648 -2147483648 9223372036854775807 9223372036854775808".split(),
     *"0.00005 -0.00005 0.000049999 99999999999999.99994 99999999999999.99995 1e13 1e14".split(),
     *"1.5E-3 1e400 0e400 1e-400 1e-99999999999 1e99999999999 1e+0002".split(),
@@ -25,7 +26,9 @@ EDGES = [
 
 NEAR_MISSES = st.one_of(
     st.text("0123456789+-.eE ", max_size=7),
-    st.from_regex(r"(20[0-9]{2}-1?[0-9]-[0-3]?[0-9])([ T][0-2]?[0-9](:[0-6]?[0-9]){2})?", fullmatch=True),
+    st.from_regex(
+        r"20[0-9]{2}-1?[0-9]-[0-3]?[0-9]([ T][0-2]?[0-9](:[0-6]?[0-9]){2})?", fullmatch=True
+    ),
     st.from_regex(r"[0-3]?[0-9]/1?[0-9]/[0-9]{4}( [0-2][0-9]:[0-6][0-9]:[0-6]0)?", fullmatch=True),
 )
 
@@ -50,7 +53,7 @@ def readings(cell: str) -> tuple:
     text = cell.strip(WHITE_SPACE)
     whole = int(text) if re.fullmatch(r"[+-]?[0-9]+", text) else 2**64
     day = moment(text, "%Y-%m-%d", "%d/%m/%Y")
-    truth = dict.fromkeys(["true", "yes", "t", "1"], True) | dict.fromkeys("false no f 0".split(), False)
+    truth = dict(zip("true yes t 1 false no f 0".split(), [True] * 4 + [False] * 4))
     return (
         truth.get(text.lower()),
         whole if -(2**31) <= whole < 2**31 else None,

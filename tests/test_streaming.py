@@ -1,5 +1,6 @@
 """However rows are batched, and wherever a stream is stopped, its table ends up the same."""
 
+import os
 import time
 from datetime import date
 from pathlib import Path
@@ -81,8 +82,9 @@ def test_a_running_stream_moves_a_corrected_order_to_its_new_day(spark, tmp_path
 
 
 def test_invalid_deliveries_are_quarantined_once_with_what_they_lack(spark, tmp_path):
+    valid = {"salesperson_id": None}
     invalid = {"feed_id": 9, "id": 1, "total": None, "status": None}
-    data_dir = write_shop(tmp_path / "data", order_feed=[{"salesperson_id": None}, invalid, invalid])
+    data_dir = write_shop(tmp_path / "data", order_feed=[valid, invalid, invalid])
     warehouse = Warehouse(spark, str(tmp_path / "out"))
     assert rows(live.stream_order_upsert(spark, data_dir, warehouse.root.path), "feed_id") == [(1,)]
     live.merge_order_feed(spark, data_dir, warehouse.root.path)
@@ -103,11 +105,12 @@ def test_a_stopped_merge_leaves_the_old_orders_and_reruns_finish_it_once(spark,
 def test_order_files_land_exactly_once_in_whatever_order_they_come(spark, tmp_path):
     inbox, landing = tmp_path / "inbox", str(tmp_path / "landing")
 
-    def land(folder: Path, *records: str) -> list[tuple]:
+    def land(folder: Path, written_at: int, *records: str) -> list[tuple]:
         folder.mkdir(parents=True)
         (folder / "orders.csv").write_text("\n".join([ORDERS_HEADER, *records]))
+        os.utime(folder / "orders.csv", (written_at, written_at))
         order_files.land_order_files(spark, str(inbox), landing).awaitTermination()
         return rows(order_files.landed_orders(spark, landing), "export_no", "order_id", "ragged")
 
-    assert land(inbox / "export_7", order_record(1), order_record(1)) == [(7, 1, False)] * 2
-    assert land(inbox / "export_2", "x,y") == [(2, None, True)] + [(7, 1, False)] * 2
+    assert land(inbox / "export_7", 10**9, order_record(1), order_record(1)) == [(7, 1, False)] * 2
+    assert land(inbox / "export_2", 10**8, "x,y") == [(2, None, True)] + [(7, 1, False)] * 2

@@ -28,12 +28,14 @@ def check(spark: SparkSession, input_dirs: Sequence[str]) -> DataFrame:
 
 def load(spark: SparkSession, input_dir: str, target: str) -> DataFrame:
     """Load a folder of CSV files into the warehouse ``target``, all tables or none."""
-    return _accepted(datasets.load_exports(_numbered(spark, [input_dir]), {1: Warehouse(spark, target)}))
+    exports = _numbered(spark, [input_dir])
+    return _accepted(datasets.load_exports(exports, {1: Warehouse(spark, target)}))
 
 
 def reload(spark: SparkSession, input_dirs: Sequence[str], target: str) -> DataFrame:
     """Apply all exports so far, oldest first, to ``target`` under the schema of the first."""
-    return _accepted(datasets.reload_exports(_numbered(spark, input_dirs), Warehouse(spark, target)))
+    exports = _numbered(spark, input_dirs)
+    return _accepted(datasets.reload_exports(exports, Warehouse(spark, target)))
 
 
 def insights(
@@ -80,7 +82,8 @@ def _add_parameters(parser: argparse.ArgumentParser, command: Callable[..., Data
         if parameter.default is parameter.empty:
             parser.add_argument(name, **settings)
         else:
-            parser.add_argument(f"--{name.replace('_', '-')}", default=parameter.default, **settings)
+            option = f"--{name.replace('_', '-')}"
+            parser.add_argument(option, default=parameter.default, **settings)
     parser.add_argument("--show", type=int, default=20, metavar="ROWS", help="rows to print")
     parser.add_argument("--save", metavar="NEW_DIR", help="also write the result as plain Parquet")
     parser.set_defaults(command=command)

@@ -8,13 +8,13 @@ from pyspark.sql import functions as F
 
 from tillwise.concurrency import concurrently
 from tillwise.defaults import BASELINE_EXPORT
-from tillwise.ingest.definitions import ColumnDefinition, TableDefinition, table_definitions
+from tillwise.ingest.definitions import TableDefinition, table_definitions
 from tillwise.ingest.inference import infer_profile
 from tillwise.ingest.loader import Contents, LoadRejected, load_files
 from tillwise.operators.profiling import table_volumes
 from tillwise.sources.exports import Exports
 from tillwise.sources.scratch import literal_table
-from tillwise.sources.warehouse import Warehouse
+from tillwise.sources.warehouse import Snapshot, Warehouse
 
 # The inferred profile, kept beside the tables. No file's table can have this name.
 PROFILE_TABLE = "_profile"
@@ -63,19 +63,24 @@ def load_exports(exports: Exports, targets: Mapping[int, Warehouse]) -> DataFram
 def freeze_schema(
     exports: Exports, warehouse: Warehouse, baseline: int = BASELINE_EXPORT
 ) -> dict[str, TableDefinition]:
-    """The warehouse's definitions by table. The first call infers them and creates the tables."""
+    """The definitions of the warehouse's tables, which the first call creates.
+
+    They come from the profile saved in the warehouse; without one, ``baseline`` is inferred now.
+    """
     with warehouse.transaction() as transaction:
-        if "definitions" not in transaction.notes:
+        if PROFILE_TABLE not in transaction:
             transaction.replace(PROFILE_TABLE, infer_profile(exports, exports.files_of(baseline)))
-            tables = table_definitions(transaction.read(PROFILE_TABLE).collect()).values()
+        tables = table_definitions(frozen_profile(transaction, baseline).collect()).values()
+        if "attempts" not in transaction.notes:
             for table in tables:
-                transaction.create(table.name, table.schema)
-            transaction.notes["definitions"] = {table.name: table.columns for table in tables}
-            transaction.notes["attempts"] = {}
-    return {
-        name: TableDefinition(name, tuple(ColumnDefinition(*column) for column in columns))
-        for name, columns in transaction.notes["definitions"].items()
-    }
+                if table.name not in transaction:
+                    transaction.create(table.name, table.schema)
+            transaction.notes.update(attempts={}, frozen=[table.name for table in tables])
+    return {table.name: table for table in tables}
+
+
+def frozen_profile(snapshot: Snapshot, baseline: int = BASELINE_EXPORT) -> DataFrame:
+    return snapshot.read(PROFILE_TABLE).where(F.col("export_no") == baseline)
 
 
 def reload_exports(
@@ -109,7 +114,7 @@ def reload_exports(
 def load_history(warehouse: Warehouse) -> DataFrame:
     """What a reader saw in every table after each attempt to load an export, and any problems."""
     notes = warehouse.snapshot().notes
-    state = dict.fromkeys(notes["definitions"], (None, 0, 0))
+    state = dict.fromkeys(notes["frozen"], (None, 0, 0))
     rows = []
     for export_no in sorted(map(int, notes["attempts"])):
         attempt = notes["attempts"][str(export_no)]

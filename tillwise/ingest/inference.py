@@ -17,8 +17,20 @@ from tillwise.sources.exports import ExportFile, Exports
 from tillwise.sources.scratch import literal_table
 
 # A header that contains one of these names a code, which stays text to keep its leading zeros.
-CODE_HINTS = tuple(
-    "cpf cnpj tax_id phone telefone barcode ean zip postal_code cep document nfe_access_key rg".split()
+CODE_HINTS = (
+    "cpf",
+    "cnpj",
+    "tax_id",
+    "phone",
+    "telefone",
+    "barcode",
+    "ean",
+    "zip",
+    "postal_code",
+    "cep",
+    "document",
+    "nfe_access_key",
+    "rg",
 )
 
 KEY_HEADINGS = ("id",)

@@ -4,7 +4,7 @@ from functools import partial
 
 from pyspark.sql import DataFrame
 
-from tillwise.ingest.datasets import PROFILE_TABLE, reload_exports
+from tillwise.ingest.datasets import frozen_profile, reload_exports
 from tillwise.ingest.ddl import write_scripts
 from tillwise.operators.reporting import board_findings, headline_analyses
 from tillwise.operators.sales import sales_lines
@@ -26,7 +26,7 @@ def exports_to_insights(
     """
     reload_exports(exports, warehouse)
     snapshot = warehouse.snapshot()
-    write_scripts(snapshot.read(PROFILE_TABLE), (warehouse.root / "schema.sql").path)
+    write_scripts(frozen_profile(snapshot), (warehouse.root / "schema.sql").path)
     table = partial(read_loaded, warehouse.spark, snapshot)
     orders, products = table("sales_orders"), table("products")
     lines = sales_lines(orders, table("order_items"), table("product_variants"), products)

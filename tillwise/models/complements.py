@@ -5,7 +5,7 @@ baskets tell which kinds go together, which is all there is to go on for a produ
 As a product sells, its own baskets take over from that prior.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillwise.defaults import SHELF_SIZE
@@ -25,31 +25,32 @@ LEADERS_PER_KIND = 3
 
 
 def product_kinds(products: DataFrame, categories: DataFrame) -> DataFrame:
-    """Each product's ``category`` label and its ``kind``: its word most typical of that category.
+    """Each product's ``category`` label and its ``kind``: the most telling word of its texts.
 
-    A typical word is common in the category and rare elsewhere. That picks the noun out of a name
-    and a description in any language, and passes over colours, sizes and model names.
+    A telling word is common in one category and rare in the others. That picks the noun out of a
+    name and a description in any language, and passes over colours, sizes and model names.
     """
     plain = F.regexp_replace(F.lower(F.concat_ws(" ", "name", "description")), r"\p{M}", "")
-    words = products.select(
-        F.col("id").alias("product_id"),
-        "category_id",
-        F.explode(F.array_distinct(F.regexp_extract_all(plain, F.lit(r"\p{L}{2,}"), 0))).alias("kind"),
-    )
-    uses = materialize(words.groupBy("kind", "category_id").agg(F.count("*").alias("here")))
-    typical = uses.join(uses.groupBy("kind").agg(F.sum("here").alias("anywhere")), "kind")
-    kinds = top_per_group(
-        words.join(typical, ["kind", "category_id"]),
-        ["product_id"],
-        [F.expr("here * pow(here / anywhere, 2)").desc(), "kind"],
-        1,
+    each_word = F.explode(F.array_distinct(F.regexp_extract_all(plain, F.lit(r"\p{L}{2,}"), 0)))
+    words = materialize(products.select("id", "category_id", each_word.alias("kind")))
+    shares = products.groupBy("category_id").count()
+    shares = shares.withColumn("share", F.col("count") / products.agg(F.count("*")).scalar())
+    excess = F.col("uses") / F.sum("uses").over(Window.partitionBy("kind")) - F.col("share")
+    telling = (
+        words.groupBy("kind", "category_id")
+        .agg(F.count("*").alias("uses"))
+        .join(shares, "category_id")
+        .withColumn("telling", F.col("uses") * excess * F.abs(excess))
+        .groupBy("kind")
+        .agg(F.max("telling").alias("telling"))
     )
+    scored = join_summary(words, telling, "kind")
     return (
-        products.selectExpr("id AS product_id", "category_id")
+        products.select("id", "category_id")
         .join(categories.selectExpr("id AS category_id", "name"), "category_id", "left")
-        .selectExpr("product_id", "concat_ws(' ', 'category', category_id, name) AS category")
-        .join(kinds, "product_id", "left")
-        .selectExpr("product_id", "category", "coalesce(kind, category) AS kind")
+        .selectExpr("id", "concat_ws(' ', 'category', category_id, name) AS category")
+        .join(top_per_group(scored, ["id"], [F.desc("telling"), "kind"], 1), "id", "left")
+        .selectExpr("id AS product_id", "category", "coalesce(kind, category) AS kind")
     )
 
 
@@ -82,31 +83,13 @@ def learn_complements(
     offered = kinds.where("support > 0").selectExpr(
         "product_id AS complement_id", "kind AS complement_kind", f"support / {all_baskets} AS base"
     )
-    leaders = top_per_group(
-        offered, ["complement_kind"], [F.desc("base"), "complement_id"], LEADERS_PER_KIND
-    )
-    promising = kind_lifts(kinds, baskets, all_baskets).join(leaders, "complement_kind")
-    gain = F.expr("base * (prior_lift - 1)")
-    suggested = top_per_group(promising, ["trait"], [gain.desc(), "complement_id"], 2 * n)
-    from_text = join_summary(_traits(kinds, "product_id", "kind"), suggested, "trait")
-    from_baskets = both_directions(overlaps(baskets, "order_id", "product_id", MIN_SHARED_BASKETS))
-    candidates = (
-        from_text.selectExpr("product_id", "complement_id", "prior_lift", "trait = kind AS by_kind")
-        .unionByName(
-            from_baskets.selectExpr("item_a AS product_id", "item_b AS complement_id", "shared"),
-            allowMissingColumns=True,
-        )
-        .groupBy("product_id", "complement_id")
-        .agg(
-            F.expr("coalesce(max(shared), 0) AS shared"),
-            F.expr("coalesce(max_by(prior_lift, by_kind), 1) AS prior_lift"),
-        )
-    )
-    attach_rate = f"(shared + {PRIOR_BASKETS} * least(base * prior_lift, 1)) / (support + {PRIOR_BASKETS})"
+    candidates = _candidates(kinds, offered, baskets, all_baskets, n)
+    expected = F.least(F.col("base") * F.col("prior_lift"), F.lit(1.0)) * PRIOR_BASKETS
+    attach_rate = (F.col("shared") + expected) / (F.col("support") + PRIOR_BASKETS)
     scored = (
         candidates.join(kinds, "product_id")
         .join(offered, "complement_id")
-        .withColumn("attach_rate", F.expr(attach_rate))
+        .withColumn("attach_rate", attach_rate)
         .where("kind != complement_kind AND attach_rate > base")
     )
     order = [F.expr("attach_rate - base").desc(), "complement_id"]
@@ -122,5 +105,35 @@ def learn_complements(
     )
 
 
+def _candidates(
+    kinds: DataFrame, offered: DataFrame, baskets: DataFrame, all_baskets: int, n: int
+) -> DataFrame:
+    """The pairs worth scoring: those that share baskets, and those that a product's traits suggest.
+
+    A suggestion by kind is trusted over one by category.
+    """
+    leaders = top_per_group(
+        offered, ["complement_kind"], [F.desc("base"), "complement_id"], LEADERS_PER_KIND
+    )
+    promising = kind_lifts(kinds, baskets, all_baskets).join(leaders, "complement_kind")
+    gain = F.expr("base * (prior_lift - 1)")
+    suggested = top_per_group(promising, ["trait"], [gain.desc(), "complement_id"], 2 * n)
+    from_text = join_summary(_traits(kinds, "product_id", "kind"), suggested, "trait").selectExpr(
+        "product_id", "complement_id", "prior_lift", "trait = kind AS by_kind"
+    )
+    together = overlaps(baskets, "order_id", "product_id", MIN_SHARED_BASKETS)
+    from_baskets = both_directions(together).selectExpr(
+        "item_a AS product_id", "item_b AS complement_id", "shared"
+    )
+    return (
+        from_text.unionByName(from_baskets, allowMissingColumns=True)
+        .groupBy("product_id", "complement_id")
+        .agg(
+            F.expr("coalesce(max(shared), 0) AS shared"),
+            F.expr("coalesce(max_by(prior_lift, by_kind), 1) AS prior_lift"),
+        )
+    )
+
+
 def _traits(kinds: DataFrame, *kept: str) -> DataFrame:
     return kinds.selectExpr(*kept, "explode(array_distinct(array(kind, category))) AS trait")

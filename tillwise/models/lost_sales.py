@@ -37,35 +37,19 @@ def lost_sales(
     end = F.lit(horizon.isoformat()).cast("timestamp_ntz")
     movements = movements.where(before("occurred_at", horizon))
     lines = lines.where(before("placed_at", horizon))
-    catalogue = variants.selectExpr("id AS product_variant_id", "product_id", "sale_price", "is_active")
     shelves = materialize(movements.groupBy(*SHELF).agg(F.min("occurred_at").alias("started_at")))
     clock = materialize(_store_clock(orders, shelves, horizon))
-
-    sales = lines.join(shelves, SHELF).where("placed_at > started_at")
-    events = movements.selectExpr(*SHELF, "occurred_at", "quantity", "0 AS sold").union(
-        sales.selectExpr(*SHELF, "placed_at", "0", "quantity")
-    )
-    ledger = materialize(running_balances(events, "sold"))
-    spells = _by_month(empty_periods(ledger), end)
-    spells = materialize(
-        _with_exposure(spells, clock)
-        .join(catalogue, "product_variant_id")
-        .groupBy("product_variant_id", "product_id", "sale_price", "sale_month")
-        .agg(
-            F.sum("exposure").alias("exposure_out"),
-            F.expr("sum(exposure) FILTER (WHERE is_active OR restocked) AS exposure_short"),
-            F.expr("sum(days) FILTER (WHERE is_active OR restocked) AS days"),
-        )
-    )
+    ledger = materialize(_ledger_with_sales(movements, lines, shelves))
+    stockouts = materialize(_monthly_stockouts(empty_periods(ledger), end, clock, variants))
     tracked = _with_exposure(shelves.withColumn("ended_at", end), clock)
     lost = F.col("exposure_short") * F.col("loss_rate")
     sold = lines.groupBy("product_id", "sale_month").agg(F.sum("quantity").alias("sold_units"))
     return (
-        spells.where("days IS NOT NULL")
-        .join(_loss_rates(ledger, tracked, spells), "product_variant_id")
+        stockouts.where("days_short IS NOT NULL")
+        .join(_loss_rates(ledger, tracked, stockouts), "product_variant_id")
         .groupBy("product_id", "sale_month")
         .agg(
-            F.round(F.sum("days"), 4).alias("stockout_days"),
+            F.round(F.sum("days_short"), 4).alias("stockout_days"),
             F.round(F.sum(lost), 4).alias("lost_units"),
             F.round(F.sum(lost * F.col("sale_price")), 2).alias("lost_revenue"),
         )
@@ -75,6 +59,15 @@ def lost_sales(
     )
 
 
+def _ledger_with_sales(movements: DataFrame, lines: DataFrame, shelves: DataFrame) -> DataFrame:
+    """Running balances, with the units ``sold`` at each instant since the shelf's ledger began."""
+    sales = lines.join(shelves, SHELF).where("placed_at > started_at")
+    events = movements.selectExpr(*SHELF, "occurred_at", "quantity", "0 AS sold").unionByName(
+        sales.selectExpr(*SHELF, "placed_at AS occurred_at", "0 AS quantity", "quantity AS sold")
+    )
+    return running_balances(events, "sold")
+
+
 def _store_clock(orders: DataFrame, shelves: DataFrame, horizon: date) -> DataFrame:
     """For each store and day: the orders of that ``day``, and those of all ``earlier`` days."""
     days = calendar_dimension(shelves, "started_at", ["location_id"], end=horizon)
@@ -88,10 +81,12 @@ def _store_clock(orders: DataFrame, shelves: DataFrame, horizon: date) -> DataFr
     )
 
 
-def _by_month(periods: DataFrame, end: Column) -> DataFrame:
-    """Periods cut at the turn of each month; those still open are closed at ``end``."""
+def _monthly_stockouts(
+    periods: DataFrame, end: Column, clock: DataFrame, variants: DataFrame
+) -> DataFrame:
+    """Per variant and month: its exposure while out of stock, and the part that was a shortage."""
     months = F.sequence(month_of("started_at"), month_of("ended_at"), F.expr("INTERVAL 1 MONTH"))
-    return (
+    pieces = (
         periods.withColumn("restocked", F.isnotnull("ended_at"))
         .withColumn("ended_at", F.coalesce("ended_at", end))
         .withColumn("sale_month", F.explode(months))
@@ -105,37 +100,50 @@ def _by_month(periods: DataFrame, end: Column) -> DataFrame:
         .where("started_at < ended_at")
         .withColumn("days", _days_between("started_at", "ended_at"))
     )
+    return (
+        _with_exposure(pieces, clock)
+        .join(variants.withColumnRenamed("id", "product_variant_id"), "product_variant_id")
+        .groupBy("product_variant_id", "product_id", "sale_price", "sale_month")
+        .agg(
+            F.sum("exposure").alias("exposure_out"),
+            F.expr("sum(exposure) FILTER (WHERE is_active OR restocked) AS exposure_short"),
+            F.expr("sum(days) FILTER (WHERE is_active OR restocked) AS days_short"),
+        )
+    )
 
 
 def _with_exposure(spans: DataFrame, clock: DataFrame) -> DataFrame:
     """Add the store's orders from ``started_at`` to ``ended_at``, spread evenly over each day."""
     for moment in ("started_at", "ended_at"):
         elapsed = _days_between("cast(calendar_date AS timestamp_ntz)", moment)
+        reading = F.col("earlier") + F.col("day") * elapsed
         spans = (
             spans.withColumn("calendar_date", day_of(moment))
             .join(clock, ["location_id", "calendar_date"])
-            .select(*spans.columns, (F.col("earlier") + F.col("day") * elapsed).alias(f"by_{moment}"))
+            .select(*spans.columns, reading.alias(f"by_{moment}"))
         )
     return spans.withColumn("exposure", F.col("by_ended_at") - F.col("by_started_at"))
 
 
-def _loss_rates(ledger: DataFrame, tracked: DataFrame, spells: DataFrame) -> DataFrame:
+def _loss_rates(ledger: DataFrame, tracked: DataFrame, stockouts: DataFrame) -> DataFrame:
     """The units that each variant loses per store order while it is out of stock."""
     variant = "product_variant_id"
-    totals = (
+    sold, sold_out = F.sum("sold"), F.sum("sold_out")
+    exposure, exposure_out = F.sum("exposure"), F.sum("exposure_out")
+
+    def rate(units: Column, orders: Column) -> Column:
+        return (units + PRIOR_UNITS) / (orders + PRIOR_UNITS * exposure / sold)
+
+    gap = rate(sold - sold_out, exposure - exposure_out) - rate(sold_out, exposure_out)
+    loss = F.greatest(F.when((sold > 0) & (exposure > 0), gap), F.lit(0.0))
+    return (
         ledger.selectExpr(variant, "sold", "if(balance - quantity > 0, 0, sold) AS sold_out")
         .unionByName(tracked.select(variant, "exposure"), allowMissingColumns=True)
-        .unionByName(spells.select(variant, "exposure_out"), allowMissingColumns=True)
+        .unionByName(stockouts.select(variant, "exposure_out"), allowMissingColumns=True)
         .groupBy(variant)
-        .agg(*(F.sum(name).alias(name) for name in ("sold", "sold_out", "exposure", "exposure_out")))
+        .agg(loss.alias("loss_rate"))
     )
 
-    def rate(units: str, exposure: str) -> str:
-        return f"({units} + {PRIOR_UNITS}) / ({exposure} + {PRIOR_UNITS} * exposure / sold)"
-
-    gap = f"{rate('sold - sold_out', 'exposure - exposure_out')} - {rate('sold_out', 'exposure_out')}"
-    return totals.selectExpr(variant, f"if(sold > 0 AND exposure > 0, greatest({gap}, 0), 0) AS loss_rate")
-
 
 def _days_between(start: str, end: str) -> Column:
     return F.expr(f"(({end} - {start}) DIV INTERVAL 1 SECOND) / 86400")

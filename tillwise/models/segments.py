@@ -64,13 +64,13 @@ def segment_profiles(assigned: DataFrame) -> DataFrame:
 def distances(assigned: DataFrame, profiles: DataFrame) -> DataFrame:
     """The squared distance from each customer's mix to the mean mix of their segment."""
     # Start from the distance of an empty mix, and correct it for the categories that were bought.
-    from_empty = profiles.groupBy("segment").agg(F.expr("sum(mean_share * mean_share) AS from_empty"))
+    per_segment = profiles.groupBy("segment").agg(F.expr("sum(pow(mean_share, 2)) AS from_empty"))
     return (
         assigned.select("customer_id", "line_count", "segment", F.inline("mix"))
         .join(profiles, ["segment", "category_id"])
         .groupBy("customer_id", "line_count", "segment")
         .agg(F.expr("sum(share * (share - 2 * mean_share)) AS correction"))
-        .join(F.broadcast(from_empty), "segment")
+        .join(F.broadcast(per_segment), "segment")
         .selectExpr(
             "customer_id",
             "line_count",

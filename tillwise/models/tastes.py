@@ -34,7 +34,7 @@ def recommend(
     """Each customer's ``n`` new products with the highest summed chance.
 
     ``popular`` is :func:`~tillwise.operators.recommend.popular_recommendations`. Those products
-    also get the chance that anybody buys them, which fills the list of a customer we know little of.
+    also get the chance that anybody buys them, which fills any list that is short.
     """
     customers = pairs.agg(F.count_distinct("customer_id")).scalar()
     votes = (

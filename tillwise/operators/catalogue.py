@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from tillwise.functions import money
 from tillwise.functions.text import identifier
-from tillwise.operators.joins import join_summary
+from tillwise.operators.joins import aggregate_joined, join_summary
 from tillwise.operators.lists import sorted_lists
 from tillwise.operators.ordered import running, slice_hot_groups
 from tillwise.sources.scratch import materialize
@@ -32,13 +32,21 @@ def namesake_activity(products: DataFrame, lines: DataFrame) -> DataFrame:
     namesakes = join_summary(products, _shared_names(products), "name", "left_semi").selectExpr(
         "id AS product_id", "name AS product_name", "brand_id", "category_id"
     )
-    history = lines.groupBy("product_id").agg(
-        F.count_distinct("product_variant_id").alias("variants_sold"),
+    by_variant = aggregate_joined(
+        lines,
+        ["product_variant_id", "product_id"],
         F.count("*").alias("line_count"),
         F.sum("quantity").alias("units"),
         F.min("placed_at").alias("first_sale"),
         F.max("placed_at").alias("last_sale"),
     )
+    history = by_variant.groupBy("product_id").agg(
+        F.count("*").alias("variants_sold"),
+        F.sum("line_count").alias("line_count"),
+        F.sum("units").alias("units"),
+        F.min("first_sale").alias("first_sale"),
+        F.max("last_sale").alias("last_sale"),
+    )
     activity = materialize(
         namesakes.join(history, "product_id", "left").fillna(
             0, ["variants_sold", "line_count", "units"]

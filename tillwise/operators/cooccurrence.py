@@ -220,12 +220,11 @@ def _count(
         tile, tiles = "shiftright(block_b * (block_b + 1), 1) + block_a", math.comb(blocks + 1, 2)
         two_way = "block_a = block_b"
     item = meetings.schema["a"].dataType.elementType["item"].dataType.simpleString()
-    kernel = partial(count_tile, min_shared=min_shared, nearest=nearest, buffer_pairs=MAX_TILE_PAIRS)
     return (
         meetings.selectExpr(f"{tile} AS tile", f"{two_way} AS two_way", "a", "b")
         .repartitionById(tiles, "tile")
         .mapInArrow(
-            kernel,
+            partial(count_tile, min_shared=min_shared, nearest=nearest, buffer=MAX_TILE_PAIRS),
             f"item_a {item}, item_b {item}, support_a long, support_b long, shared long, met long",
         )
     )
@@ -251,6 +250,7 @@ def _heavy_neighbours(matrix: _Matrix, k: int) -> DataFrame:
         .groupBy("mask", "item_b", "support_b")
         .agg(F.count("*").alias("shared"))
     )
+    # At most k + 1 rows for each of 1,024 masks, however large the catalogue.
     best = top_per_group(scored, ["mask"], _closest_first(), k + 1)
     return matrix.items.toDF("item_a", "support_a", "mask").join(F.broadcast(best), "mask")
 

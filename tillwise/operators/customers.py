@@ -1,6 +1,6 @@
 """Customer value, loyalty and retention."""
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillwise.defaults import LOYAL_CUSTOMERS, LOYAL_MIN_CATEGORIES
@@ -39,7 +39,7 @@ def customer_metrics(orders: DataFrame, lines: DataFrame) -> DataFrame:
 def loyal_customers(
     metrics: DataFrame, min_categories: int = LOYAL_MIN_CATEGORIES, k: int = LOYAL_CUSTOMERS
 ) -> DataFrame:
-    """The ``k`` highest rounded tickets among the customers who buy widely; ties to the lower id."""
+    """The ``k`` highest rounded tickets among customers who buy widely; ties to the lower id."""
     diverse = metrics.where(F.col("category_count") >= min_categories)
     return top_rows(diverse, [F.desc("ticket"), "customer_id"], k).select(
         "customer_id", "rank_no", "revenue", "frequency", "ticket", "category_count"
@@ -75,7 +75,7 @@ def loyal_category_mix(loyal: DataFrame, lines: DataFrame, categories: DataFrame
         .join(_category_names(categories), "category_id")
     )
 
-    def share(column: str):
+    def share(column: str) -> Column:
         return money.ratio(F.col(column), units.agg(F.sum(column)).scalar())
 
     return units.where("loyal_units IS NOT NULL").select(

@@ -8,7 +8,7 @@ import math
 from collections.abc import Sequence
 from datetime import date
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillwise.defaults import BASELINE_WINDOW, TEST_MONTHS, TEST_START
@@ -99,6 +99,7 @@ def seasonal_forecast(
     seasons = F.col("sale_month").between(
         add_months(test_start, -12 * season_years), add_months(test_start, -1)
     )
+    # How long before the target a month of the year comes, and how often the window holds it.
     lead = F.pmod(F.month("target") - F.col("month_of_year"), F.lit(12))
     times_in_window = F.floor((window - F.pmod(lead - 1, F.lit(12)) + 11) / 12)
     usual = F.sum(F.col("units") * times_in_window) / window
@@ -169,7 +170,7 @@ def smoothed_forecast(
         renewed = blend(season_gain, units - level, season)
         return state(level, trend, F.array_append(F.slice(old["seasons"], 2, 11), renewed))
 
-    first_year = F.slice("history", 1, 12)
+    first_year, later_months = F.slice("history", 1, 12), F.slice("history", 13, F.size("history"))
     first_mean = F.aggregate(first_year, F.lit(0.0), lambda total, units: total + units) / 12
     initial = state(
         F.col("first_mean"),
@@ -179,7 +180,7 @@ def smoothed_forecast(
     final = (
         _histories(demand, months, min_months=24)
         .withColumn("first_mean", first_mean)
-        .withColumn("final", F.aggregate(F.slice("history", 13, F.size("history")), initial, advance))
+        .withColumn("final", F.aggregate(later_months, initial, advance))
     )
     projected = F.expr("final.level + ahead * final.trend + final.seasons[(ahead - 1) % 12]")
     return final.select("product_id", "final", F.inline("targets")).select(

@@ -14,9 +14,8 @@ def identity_clusters(customers: DataFrame) -> DataFrame:
     a third of all customers gave costs one edge each rather than one for every two.
     """
     email = F.when(F.col("email").contains("@"), F.lower(F.trim("email")))
-    contacts = customers.select(
-        "id", F.posexplode(F.array(_digits("tax_id"), _digits("phone"), email)).alias("kind", "value")
-    ).where("value != ''")
+    details = F.posexplode(F.array(_digits("tax_id"), _digits("phone"), email))
+    contacts = customers.select("id", details.alias("kind", "value")).where("value != ''")
     shared = (
         contacts.groupBy("kind", "value")
         .agg(F.min("id").alias("first_holder"), F.count("*").alias("holders"))

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from tillwise.defaults import AS_OF, BASELINE_WINDOW
 from tillwise.functions import money
 from tillwise.functions.dates import add_months, before
+from tillwise.operators.joins import aggregate_joined
 from tillwise.operators.ordered import running, slice_hot_groups
 from tillwise.sources.scratch import materialize
 
@@ -28,15 +29,10 @@ def latest_counts(levels: DataFrame) -> DataFrame:
 def ledger_mismatches(levels: DataFrame, movements: DataFrame) -> DataFrame:
     """The shelves that were never counted, or whose count differs from the ledger at that time."""
     counts = materialize(latest_counts(levels))
-    # Grouping by a struct keeps the sum from leaning on the join's partitioning, which leaves
-    # Spark free to split the join partition of a best seller.
-    ledger = (
-        movements.join(counts, SHELF, "left")
-        .where("counted_at IS NULL OR occurred_at <= counted_at")
-        .groupBy(F.struct(*SHELF).alias("shelf"))
-        .agg(F.sum("quantity").alias("ledger_quantity"))
-        .select("shelf.*", "ledger_quantity")
+    counted = movements.join(counts, SHELF, "left").where(
+        "counted_at IS NULL OR occurred_at <= counted_at"
     )
+    ledger = aggregate_joined(counted, SHELF, F.sum("quantity").alias("ledger_quantity"))
     difference = F.col("counted_quantity") - F.col("ledger_quantity")
     return (
         counts.join(ledger, SHELF, "full")

@@ -1,6 +1,7 @@
 """Joins in which one key may have a third of the rows."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
 from tillwise.sources.scratch import materialize
 
@@ -15,3 +16,13 @@ def join_summary(
     split. It also shows Spark its true size, so that a small one spares the facts their shuffle.
     """
     return facts.join(materialize(summary), on, how)
+
+
+def aggregate_joined(joined: DataFrame, keys: list[str], *aggregates: Column) -> DataFrame:
+    """``groupBy(keys).agg(...)`` right after a join on those keys.
+
+    A plain grouping would lean on the join's partitioning, which stops Spark from splitting a hot
+    partition. Grouping by a struct does not, and shuffles only the partial aggregates.
+    """
+    grouped = joined.groupBy(F.struct(*keys).alias("_keys")).agg(*aggregates)
+    return grouped.select("_keys.*", *grouped.columns[1:])

@@ -18,13 +18,14 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 
 def count_tile(
-    meetings: Iterable[pa.RecordBatch], min_shared: int, nearest: int | None, buffer_pairs: int
+    meetings: Iterable[pa.RecordBatch], min_shared: int, nearest: int | None, buffer: int
 ) -> Iterator[pa.RecordBatch]:
     """Count how often an item of a list ``a`` meets one of the list ``b`` beside it.
 
-    List entries are (item, support, mask). Where ``two_way`` says that pairs occur both ways round,
-    the way with the rarer item first is kept. With ``nearest``, only the pairs that can be among so
-    many nearest of either item are returned. Memory follows the distinct pairs, not the meetings.
+    List entries are (item, support, mask). Where ``two_way`` says that pairs occur in both orders,
+    the one with the rarer item first is kept. With ``nearest``, only the pairs that can be among so
+    many nearest of either item are returned. Pairs are tallied ``buffer`` at a time, so memory
+    follows the distinct pairs and not the meetings.
     """
     items, pending = None, []
     codes = counts = np.zeros(0, np.int64)
@@ -32,7 +33,7 @@ def count_tile(
         items, a = _numbered(items, batch["a"].flatten())
         items, b = _numbered(items, batch["b"].flatten())
         pending.append(_pair_codes(a, batch["a"].value_lengths(), b, batch["b"].value_lengths()))
-        if sum(map(len, pending)) > max(buffer_pairs, len(codes)):
+        if sum(map(len, pending)) > max(buffer, len(codes)):
             (codes, counts), pending = _tallied(codes, counts, pending), []
     if items is None:
         return
@@ -42,7 +43,8 @@ def count_tile(
     shared = counts + np.bitwise_count(mask[a] & mask[b])
     wanted = shared >= min_shared
     if batch["two_way"][0].as_py():
-        rarity = np.argsort(pc.sort_indices(items, [("support", "ascending"), ("item", "ascending")]))
+        rarest_first = pc.sort_indices(items, [("support", "ascending"), ("item", "ascending")])
+        rarity = np.argsort(rarest_first)
         wanted &= rarity[a] < rarity[b]
     a, b, shared, counts = (column[wanted] for column in (a, b, shared, counts))
     if nearest:

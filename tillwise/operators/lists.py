@@ -25,4 +25,5 @@ def sorted_lists(frame: DataFrame, keys: Sequence[str], value: str, name: str) -
     into the output row, which takes 8 bytes per id; for longer lists use :func:`paged_lists`.
     """
     pages = F.sort_array(F.collect_list(F.struct("page", name)))
-    return paged_lists(frame, keys, value, name).groupBy(*keys).agg(F.flatten(pages[name]).alias(name))
+    paged = paged_lists(frame, keys, value, name)
+    return paged.groupBy(*keys).agg(F.flatten(pages[name]).alias(name))

@@ -8,7 +8,7 @@ carried in from a table with one row per slice.
 from collections.abc import Mapping, Sequence
 from decimal import Decimal
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Observation, Window
 from pyspark.sql import functions as F
 
 from tillwise.operators.joins import join_summary
@@ -21,7 +21,7 @@ MIN_HOT_ROWS = 50_000
 SLICE = "_slice"
 
 _WHOLE = -1
-_SKETCH_SIZE = 100_000
+_SAMPLED_PER_HOT_GROUP = 100
 _MERGE = {
     "sum": lambda a, b: F.coalesce(a + b, a, b),
     "min": F.least,
@@ -32,17 +32,22 @@ _MERGE = {
 def slice_hot_groups(frame: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
     """Add the column :data:`SLICE` that :func:`running` needs.
 
-    A fixed-size frequency sketch finds the hot groups. It decides only which rows pay for a range
-    partitioning, never what the result is.
+    The hot groups are found in a sample. It decides only which rows pay for a range partitioning,
+    never what the result is.
     """
     group = F.xxhash64(F.lit(0), *keys)
-    rows, frequent = (
-        frame.select(group.alias("group"))
-        .selectExpr("count(*)", f"approx_top_k(group, {_SKETCH_SIZE // 100}, {_SKETCH_SIZE})")
-        .first()
-    )
     partitions = shuffle_partitions(frame.sparkSession)
-    hot = [item for item, count in frequent if count >= max(MIN_HOT_ROWS, rows / partitions)]
+    rate, sample = min(1.0, _SAMPLED_PER_HOT_GROUP / MIN_HOT_ROWS), Observation()
+    largest = (
+        frame.sample(rate, seed=0)
+        .groupBy(group)
+        .count()
+        .observe(sample, F.sum("count").alias("rows"))
+        .orderBy(F.desc("count"))
+        .take(partitions)
+    )
+    fair_share = sample.get["rows"] / partitions if largest else 0
+    hot = [key for key, rows in largest if rows >= max(MIN_HOT_ROWS * rate, fair_share)]
     whole = frame.withColumn(SLICE, F.lit(_WHOLE))
     if not hot:
         return whole
@@ -95,18 +100,17 @@ def exact_quantiles(
     ``shares`` maps each output column to its share, such as ``{"median": "0.5"}``. Only distinct
     values are sorted, and no task ever holds a whole group.
     """
-    histogram = materialize(
-        frame.where(F.col(value).isNotNull()).groupBy(*keys, value).agg(F.count("*").alias("copies"))
-    )
+    present = frame.where(F.col(value).isNotNull())
+    histogram = materialize(present.groupBy(*keys, value).agg(F.count("*").alias("copies")))
     placed = running(
         slice_hot_groups(histogram, keys, [value]), keys, [value], "through", "sum", F.col("copies")
     )
-    places = {}
+    places = []
     for name, share in shares.items():
         position = (F.sum("copies") - 1) * F.lit(Decimal(share))
         below = F.floor(position).cast("long").alias("below")
-        places[name] = F.struct(below, (position % 1).alias("fraction")).alias(name)
-    wanted = histogram.groupBy(*keys).agg(F.struct(*places.values()).alias("wanted"))
+        places.append(F.struct(below, (position % 1).alias("fraction")).alias(name))
+    wanted = histogram.groupBy(*keys).agg(F.struct(*places).alias("wanted"))
     if keys:
         placed = join_summary(placed, wanted, list(keys))
     else:
@@ -117,7 +121,8 @@ def exact_quantiles(
 
     def interpolated(name: str) -> Column:
         low, high = (f"max(if({holds(name, offset)}, {value}, NULL))" for offset in (0, 1))
-        return F.expr(f"{low} + max(wanted.{name}.fraction) * coalesce({high} - {low}, 0) AS {name}")
+        step = f"coalesce({high} - {low}, 0)"
+        return F.expr(f"{low} + max(wanted.{name}.fraction) * {step}").alias(name)
 
     return (
         placed.where(" OR ".join(holds(name, offset) for name in shares for offset in (0, 1)))

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillwise.functions import money
+from tillwise.operators.joins import aggregate_joined
 
 SETTLEMENT_HOURS = 168
 
@@ -19,18 +20,13 @@ def settlements(
 ) -> DataFrame:
     """For every order, what was paid within ``hours`` of its sale and whether that covers it."""
     due = orders.selectExpr("id AS order_id", "placed_at", "total")
-    # Grouping by a struct keeps the sum from leaning on the join's partitioning, which leaves
-    # Spark free to split the join partition of an order with very many payments.
-    paid = (
-        completed.join(due, "order_id")
-        .where(f"paid_at BETWEEN placed_at AND placed_at + INTERVAL {hours} HOURS")
-        .groupBy(F.struct("order_id").alias("order"))
-        .agg(
-            F.count("*").alias("payments"),
-            F.sum("amount").alias("paid"),
-            F.max("paid_at").alias("last_paid_at"),
-        )
-        .withColumn("order_id", F.col("order.order_id"))
+    in_time = f"paid_at BETWEEN placed_at AND placed_at + INTERVAL {hours} HOURS"
+    paid = aggregate_joined(
+        completed.join(due, "order_id").where(in_time),
+        ["order_id"],
+        F.count("*").alias("payments"),
+        F.sum("amount").alias("paid"),
+        F.max("paid_at").alias("last_paid_at"),
     )
     return due.join(paid, "order_id", "left").select(
         "order_id",

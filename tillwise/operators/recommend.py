@@ -8,7 +8,7 @@ import warnings
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillwise.defaults import SHELF_SIZE
@@ -168,7 +168,9 @@ def recommend_for(
     )
 
 
-def customer_recommendations(pairs: DataFrame, shelves: DataFrame, n: int = SHELF_SIZE) -> DataFrame:
+def customer_recommendations(
+    pairs: DataFrame, shelves: DataFrame, n: int = SHELF_SIZE
+) -> DataFrame:
     """Each customer's ``n`` best new products, by summed similarity to what they bought.
 
     ``shelves`` is :func:`neighbours`. Scores are compared to nine places, so that the order in
@@ -184,9 +186,7 @@ def customer_recommendations(pairs: DataFrame, shelves: DataFrame, n: int = SHEL
     return best.select("customer_id", "rank_no", "product_id", "score")
 
 
-def popular_recommendations(
-    pairs: DataFrame, counts: DataFrame, n: int = SHELF_SIZE
-) -> DataFrame:
+def popular_recommendations(pairs: DataFrame, counts: DataFrame, n: int = SHELF_SIZE) -> DataFrame:
     """Each customer's ``n`` new products with the most buyers in ``counts``; ties to the lower id.
 
     A customer who owns ``m`` products finds ``n`` new ones among the first ``m + n`` best sellers,
@@ -256,7 +256,7 @@ def _bought_with(pairs: DataFrame, product_ids: Sequence[int]) -> DataFrame:
     )
 
 
-def _best_namesake() -> list:
+def _best_namesake() -> list[Column]:
     rank = F.when(F.col("buyer_count") > 0, F.struct(-F.col("buyer_count"), "product_id"))
     return [
         F.min(rank)["product_id"].alias("product_id"),

@@ -28,7 +28,7 @@ class Analyses:
 def headline_analyses(
     orders: DataFrame, lines: DataFrame, products: DataFrame, name: str | None = None
 ) -> Analyses:
-    """Loyalty and weekdays, with the forecast and recommendations for one name or the best seller."""
+    """Loyalty, weekdays, and the forecast and neighbours of one name or of the best seller."""
     purchases = materialize(purchase_summary(lines))
     target = recommend.resolve_target(purchases, products, name)
     series = demand.monthly_demand(

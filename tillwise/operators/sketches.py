@@ -13,22 +13,32 @@ from tillwise.operators.profiling import per_column
 # 2 ** 14 HyperLogLog buckets give a standard error of 0.8%.
 HLL_BITS = 14
 
-# A KLL sketch of this size places a quantile within about 0.1% of its true rank.
-KLL_SIZE = 4096
+# A KLL sketch of this size places a quantile within about 0.15% of its true rank.
+KLL_SIZE = 2048
 
 # Counters in the frequent-items sketch; counts are off by under 0.03% of all rows.
 FREQUENT_ITEM_COUNTERS = 10_000
 
+MERGERS = 500
+
 
 def column_cardinality(frame: DataFrame) -> DataFrame:
     """The exact number of values and the estimated number of distinct values of every column."""
 
-    def measures(name: str) -> list[Column]:
+    def sketch(name: str) -> Column:
         hashed = f"if(`{name}` IS NULL, NULL, xxhash64(`{name}`))"
-        estimate = F.expr(f"hll_sketch_estimate(hll_sketch_agg({hashed}, {HLL_BITS}))")
-        return [F.count(name).alias("value_count"), estimate.alias("distinct_estimate")]
+        parts = f"count(`{name}`) AS count, hll_sketch_agg({hashed}, {HLL_BITS}) AS sketch"
+        return F.expr(f"struct({parts})").alias(name)
+
+    def measures(name: str) -> list[Column]:
+        estimate = f"hll_sketch_estimate(hll_union_agg(`{name}`.sketch))"
+        return [
+            F.expr(f"coalesce(sum(`{name}`.count), 0) AS value_count"),
+            F.expr(f"{estimate} AS distinct_estimate"),
+        ]
 
-    return per_column(frame, frame.columns, measures)
+    merged = frame.groupBy(_merger()).agg(*map(sketch, frame.columns))
+    return per_column(merged, frame.columns, measures)
 
 
 def monthly_total_quantiles(orders: DataFrame) -> DataFrame:
@@ -72,9 +82,19 @@ def dominant_variants(items: DataFrame, share: float = 0.005) -> DataFrame:
     """The variants on at least ``share`` of all order lines, and perhaps some just under it."""
     cutoff = share * 0.9
     counters = max(FREQUENT_ITEM_COUNTERS, math.ceil(50 / share))
-    leaders = f"approx_top_k(product_variant_id, {math.ceil(2 / share)}, {counters})"
+    sketch = F.expr(f"approx_top_k_accumulate(product_variant_id, {counters}) AS sketch")
+    merged = f"approx_top_k_combine(sketch, {counters}) AS sketch"
     return (
-        items.selectExpr("count(*) AS total_lines", f"{leaders} AS leaders")
+        items.groupBy(_merger())
+        .agg(F.count("*").alias("lines"), sketch)
+        .groupBy(F.lit("all"))
+        .agg(F.sum("lines").alias("total_lines"), F.expr(merged))
+        .withColumn("leaders", F.expr(f"approx_top_k_estimate(sketch, {math.ceil(2 / share)})"))
         .selectExpr("inline(leaders) AS (product_variant_id, line_estimate)", "total_lines")
         .where(F.col("line_estimate") >= F.col("total_lines") * cutoff)
     )
+
+
+def _merger() -> Column:
+    """Groups the tasks of a scan, so that no single task has to merge the sketches of them all."""
+    return F.spark_partition_id() % MERGERS

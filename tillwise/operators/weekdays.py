@@ -49,7 +49,9 @@ def daily_sales(
     )
 
 
-def daily_sales_filled(calendar: DataFrame, daily: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
+def daily_sales_filled(
+    calendar: DataFrame, daily: DataFrame, keys: Sequence[str] = ()
+) -> DataFrame:
     """Daily sales on every day of the calendar, with zeros where nothing was sold."""
     days = calendar.select(*keys, F.col("calendar_date").alias("sale_date"))
     return days.join(daily, [*keys, "sale_date"], "left").withColumns(
@@ -90,7 +92,8 @@ def weekday_bias(filled: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
 
 def weekday_report(orders: DataFrame, channel: str = STORE_CHANNEL) -> DataFrame:
     """:func:`weekday_bias` of one channel, on the calendar that the orders of all channels span."""
-    return weekday_bias(daily_sales_filled(calendar_dimension(orders), daily_sales(orders, channel)))
+    filled = daily_sales_filled(calendar_dimension(orders), daily_sales(orders, channel))
+    return weekday_bias(filled)
 
 
 def _rank_means(

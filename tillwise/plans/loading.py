@@ -17,7 +17,7 @@ _log = logging.getLogger(__name__)
 
 
 def table_create(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Drop and create an empty typed table for each file of the baseline, and list their columns."""
+    """Drop and create an empty typed table for each file of the baseline; list their columns."""
     archive = ExportArchive(spark, data_dir)
     profile = infer_profile(archive, archive.files_of(BASELINE_EXPORT))
     tables = table_definitions(profile.collect()).values()

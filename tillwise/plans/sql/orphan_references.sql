@@ -13,7 +13,8 @@ children(child_table, child_column, key) AS (
     UNION ALL SELECT 'order_items', 'order_id', order_id FROM order_items
     UNION ALL SELECT 'payments', 'order_id', order_id FROM payments
     UNION ALL SELECT 'order_items', 'product_variant_id', product_variant_id FROM order_items
-    UNION ALL SELECT 'stock_movements', 'product_variant_id', product_variant_id FROM stock_movements
+    UNION ALL SELECT 'stock_movements', 'product_variant_id', product_variant_id
+        FROM stock_movements
     UNION ALL SELECT 'stock_levels', 'product_variant_id', product_variant_id FROM stock_levels
     UNION ALL SELECT 'product_variants', 'product_id', product_id FROM product_variants
     UNION ALL SELECT 'products', 'category_id', category_id FROM products

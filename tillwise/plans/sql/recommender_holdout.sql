@@ -27,7 +27,9 @@ scored(method, customer_id, product_id, score) AS (
 ),
 offers AS (
     SELECT * FROM scored ANTI JOIN known USING (customer_id, product_id)
-    QUALIFY row_number() OVER (PARTITION BY method, customer_id ORDER BY score DESC, product_id) <= 5
+    QUALIFY row_number() OVER (
+        PARTITION BY method, customer_id ORDER BY score DESC, product_id
+    ) <= 5
 )
 SELECT method, (SELECT count(*) FROM judged) AS customer_count, count(score) AS recommended,
     count(t.product_id) AS hits,

@@ -1,5 +1,5 @@
 -- with: profile
--- Per column, what loading a file would give: under its own definition and under the first export's.
+-- Per column, what loading a file gives under its own definition and under the first export's.
 WITH loads AS (
     SELECT f.file_id, f.export_no, f.file_name, f.record_count, d.export_no AS defined_in,
         d.file_name AS defined_by, d.table_name, d.ordinal, d.column_name, d.width, d.sql_type,

@@ -11,6 +11,8 @@ SETTINGS = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # Keep one sketch per category and month in memory instead of sorting the rows.
+    "spark.sql.objectHashAggregate.sortBased.fallbackThreshold": "2048",
     # No order is ever too late, so streaming state is never evicted and must live off the heap.
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"

@@ -6,7 +6,7 @@ were loaded into.
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tillwise.sources.filesystem import Location
+from tillwise.sources.filesystem import NEVER_TOO_OLD, Location
 from tillwise.sources.scratch import as_struct, literal_table
 from tillwise.sources.warehouse import Snapshot, Warehouse
 
@@ -93,7 +93,7 @@ def stream_table(
     # The file source insists on a folder or a wildcard, so a lone file is named by a wildcard.
     path = location.pattern if location.is_folder() else f"{location.pattern[:-1]}[t]"
     limits = {"maxBytesPerTrigger": batch_bytes} if batch_bytes else {}
-    return spark.readStream.schema(SCHEMAS[table]).options(**limits).parquet(path)
+    return spark.readStream.schema(SCHEMAS[table]).options(**NEVER_TOO_OLD, **limits).parquet(path)
 
 
 def _location(spark: SparkSession, data_dir: str, table: str) -> Location:

@@ -10,6 +10,9 @@ from functools import cached_property
 
 from pyspark.sql import SparkSession
 
+# Unless told otherwise, a file stream silently skips files over a week older than the newest.
+NEVER_TOO_OLD = {"maxFileAge": "36500d"}
+
 _READ_BYTES = 2048
 
 

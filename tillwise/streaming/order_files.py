@@ -8,7 +8,7 @@ from tillwise.ingest.conversion import convert
 from tillwise.ingest.definitions import ORDERS, ORDERS_FILE
 from tillwise.sources.archive import FOLDER_PREFIX
 from tillwise.sources.csv_folders import read_fields
-from tillwise.sources.filesystem import Location
+from tillwise.sources.filesystem import NEVER_TOO_OLD, Location
 from tillwise.streaming.sink import checkpointed
 
 _LANDING_SCHEMA = (
@@ -26,7 +26,7 @@ def land_order_files(
     """
     watched = f"{Location(spark, inbox).pattern}/{FOLDER_PREFIX}*/{ORDERS_FILE}"
     export_no = F.regexp_extract("path", f".*/{FOLDER_PREFIX}([^/]*)/{ORDERS_FILE}", 1)
-    records = read_fields(spark.readStream, watched, len(ORDERS.columns))
+    records = read_fields(spark.readStream.options(**NEVER_TOO_OLD), watched, len(ORDERS.columns))
     numbered = records.withColumn("export_no", export_no.try_cast("int"))
     orders = convert(numbered, ORDERS, "export_no", "ragged").selectExpr(
         "export_no", "id AS order_id", "total", "placed_at", "ragged"
