@@ -8,6 +8,7 @@ from tests.support import assert_same_rows, rows
 from tillwise.defaults import TEST_MONTHS
 from tillwise.functions.dates import add_months
 from tillwise.operators import demand, forecast_models
+from tillwise.operators.sales import sales_lines
 from tillwise.plans import demand as jobs
 from tillwise.plans.shop import Shop
 from tillwise.sources.scratch import literal_table
@@ -39,10 +40,10 @@ def test_a_quarter_worked_by_hand(spark):
 
 
 def test_namesakes_merge_gaps_fill_and_the_cutoff_is_strict(spark, miniature):
-    lines, name = Shop(spark, miniature).lines, ["product_name"]
+    lines, name = sales_lines(*Shop(spark, miniature).sales_tables, "Jib"), ["product_name"]
 
     def filled(before: date) -> list[int]:
-        sold = demand.fill_missing_months(demand.monthly_demand(lines, name, before, "Jib"), name)
+        sold = demand.fill_missing_months(demand.monthly_demand(lines, name, before), name)
         return [units for _, units in rows(sold, "sale_month", "units")]
 
     assert filled(date(2025, 5, 1)) == [6, 0, 0, 4]
@@ -100,7 +101,8 @@ def test_a_straight_line_is_continued_but_not_below_zero(spark):
 def test_a_pure_season_is_repeated(spark):
     year = list(range(1, 13))
     forecast = forecast_models.smoothed_forecast(series(spark, year[7:] + year * 2 + [None] * 3))
-    assert_same_rows(rows(forecast, "sale_month", "forecast"), list(zip(TEST_MONTHS, [1.0, 2.0, 3.0])))
+    expected = list(zip(TEST_MONTHS, [1.0, 2.0, 3.0]))
+    assert_same_rows(rows(forecast, "sale_month", "forecast"), expected)
 
 
 def test_equal_errors_favour_the_shorter_window(spark):

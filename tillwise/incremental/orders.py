@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillwise.operators.feed import best_versions, order_columns, rejected_rows, valid_rows
+from tillwise.operators.joins import join_stored
 from tillwise.sources.warehouse import Warehouse
 
 ORDERS_TABLE = "orders"
@@ -12,9 +13,9 @@ QUARANTINE_TABLE = "feed_quarantine"
 
 def order_changes(stored: DataFrame, feed: DataFrame) -> DataFrame:
     """The feed's best versions of orders that are new, or strictly newer than the stored ones."""
+    stored_versions = stored.selectExpr("id", "updated_at AS stored_at")
     return (
-        best_versions(valid_rows(feed))
-        .join(stored.selectExpr("id", "updated_at AS stored_at"), "id", "left")
+        join_stored(best_versions(valid_rows(feed)), stored_versions, "id")
         .where("stored_at IS NULL OR updated_at > stored_at")
         .selectExpr(*order_columns(feed), "if(stored_at IS NULL, 'inserted', 'updated') AS outcome")
     )

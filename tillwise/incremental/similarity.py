@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame
 from tillwise.concurrency import concurrently
 from tillwise.operators.cooccurrence import added_overlaps, cosine
 from tillwise.operators.interactions import buyer_counts
+from tillwise.operators.joins import join_stored, join_summary
 from tillwise.operators.recommend import product_cosine_similarity
 from tillwise.sources.scratch import materialize
 from tillwise.sources.warehouse import Snapshot, Warehouse
@@ -39,13 +40,14 @@ def merge_purchases(warehouse: Warehouse, pairs: DataFrame) -> DataFrame:
 
     Purchases that the state already has count for nothing, so orders may be merged twice.
     """
+    pairs = materialize(pairs)
     with warehouse.transaction() as transaction:
-        known = transaction.read(PURCHASES_TABLE)
+        customers = pairs.select("customer_id").distinct()
+        known = join_summary(transaction.read(PURCHASES_TABLE), customers, "customer_id")
         new = materialize(pairs.join(known, ["customer_id", "product_id"], "left_anti"))
+        gains = added_overlaps(known, new, "customer_id", "product_id").toDF(*_PAIR, "gained")
         grown = materialize(
-            added_overlaps(known, new, "customer_id", "product_id")
-            .toDF(*_PAIR, "gained")
-            .join(transaction.read(COMMON_TABLE), _PAIR, "left")
+            join_stored(gains, transaction.read(COMMON_TABLE), _PAIR)
             .fillna(0, ["common_buyers"])
             .selectExpr(
                 *_PAIR, "common_buyers AS common_before", "common_buyers + gained AS common_after"

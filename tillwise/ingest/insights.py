@@ -7,7 +7,6 @@ from pyspark.sql import DataFrame
 from tillwise.ingest.datasets import frozen_profile, reload_exports
 from tillwise.ingest.ddl import write_scripts
 from tillwise.operators.reporting import board_findings, headline_analyses
-from tillwise.operators.sales import sales_lines
 from tillwise.sources.erp import read_loaded
 from tillwise.sources.exports import Exports
 from tillwise.sources.warehouse import Warehouse
@@ -28,7 +27,6 @@ def exports_to_insights(
     snapshot = warehouse.snapshot()
     write_scripts(frozen_profile(snapshot), (warehouse.root / "schema.sql").path)
     table = partial(read_loaded, warehouse.spark, snapshot)
-    orders, products = table("sales_orders"), table("products")
-    lines = sales_lines(orders, table("order_items"), table("product_variants"), products)
-    findings = board_findings(headline_analyses(orders, lines, products, name), table("categories"))
+    sales = map(table, ["sales_orders", "order_items", "product_variants", "products"])
+    findings = board_findings(headline_analyses(*sales, name), table("categories"))
     return warehouse.publish(FINDINGS_TABLE, findings)

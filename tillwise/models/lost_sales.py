@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from tillwise.defaults import AS_OF
 from tillwise.functions.dates import before, day_of, month_of
 from tillwise.operators.inventory import SHELF, empty_periods, running_balances
+from tillwise.operators.joins import join_summary
 from tillwise.operators.weekdays import calendar_dimension
 from tillwise.sources.scratch import materialize
 
@@ -45,8 +46,8 @@ def lost_sales(
     lost = F.col("exposure_short") * F.col("loss_rate")
     sold = lines.groupBy("product_id", "sale_month").agg(F.sum("quantity").alias("sold_units"))
     return (
-        stockouts.where("days_short IS NOT NULL")
-        .join(_loss_rates(ledger, tracked, stockouts), "product_variant_id")
+        join_summary(stockouts, _loss_rates(ledger, tracked, stockouts), "product_variant_id")
+        .where("days_short IS NOT NULL")
         .groupBy("product_id", "sale_month")
         .agg(
             F.round(F.sum("days_short"), 4).alias("stockout_days"),

@@ -19,7 +19,6 @@ from functools import partial
 from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
-from tillwise.operators.joins import join_summary
 from tillwise.operators.kernels import count_tile
 from tillwise.operators.ranking import top_per_group
 from tillwise.sources.scratch import materialize
@@ -94,11 +93,10 @@ def merge_neighbours(known: DataFrame, extra: DataFrame, k: int) -> DataFrame:
 def added_overlaps(known: DataFrame, added: DataFrame, group: str, item: str) -> DataFrame:
     """The ``shared`` groups that each pair ``item_a < item_b`` gains from new memberships.
 
-    Only pairs with a new member are formed, so the work follows ``added`` and not ``known``.
+    ``known`` is the earlier members of the groups in ``added``. Only pairs with a new member are
+    formed, so the work follows what was added.
     """
-    new = _renamed(added, group, item)
-    groups = new.select("group").distinct()
-    old = join_summary(_renamed(known, group, item), groups, "group", "left_semi")
+    new, old = _renamed(added, group, item), _renamed(known, group, item)
     touched = materialize(new.selectExpr("*", "true AS is_new").union(old.selectExpr("*", "false")))
     sizes = touched.groupBy("group").agg((F.count_if("is_new") * F.count("*")).alias("pairs"))
     blocks = _block_count(touched, sizes.agg(F.sum("pairs")).first()[0] or 0)

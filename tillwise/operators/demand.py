@@ -8,7 +8,7 @@ much a product sells.
 from collections.abc import Sequence
 from datetime import date
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from tillwise.defaults import BASELINE_WINDOW, TEST_MONTHS, TEST_START
@@ -16,14 +16,10 @@ from tillwise.functions import dates
 from tillwise.functions.dates import month_no
 
 
-def monthly_demand(
-    lines: DataFrame, keys: Sequence[str], before: date | None = None, name: str | None = None
-) -> DataFrame:
-    """Units per key and month with lines, optionally before a day or for one product name."""
+def monthly_demand(lines: DataFrame, keys: Sequence[str], before: date | None = None) -> DataFrame:
+    """Units per key and month with lines, optionally only those sold before a day."""
     if before:
         lines = lines.where(dates.before("placed_at", before))
-    if name is not None:
-        lines = lines.where(F.col("product_name") == name)
     return lines.groupBy(*keys, "sale_month").agg(F.sum("quantity").alias("units"))
 
 
@@ -164,7 +160,7 @@ def forecast_bias(
     )
 
 
-def in_time_order(keys: Sequence[str]):
+def in_time_order(keys: Sequence[str]) -> WindowSpec:
     """The window that walks through one series month by month."""
     return Window.partitionBy(*keys).orderBy("sale_month")
 

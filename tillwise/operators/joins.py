@@ -1,4 +1,4 @@
-"""Joins in which one key may have a third of the rows."""
+"""Joins that stay even when one key has a third of the rows, and cheap when one side is small."""
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -18,6 +18,16 @@ def join_summary(
     return facts.join(materialize(summary), on, how)
 
 
+def join_stored(changes: DataFrame, stored: DataFrame, on: str | list[str]) -> DataFrame:
+    """Left-join some changes with the large table that they are about to change.
+
+    A left join cannot broadcast its left side and would shuffle the whole table. Picking out the
+    matching rows first only scans it, as long as Spark finds the changes small enough.
+    """
+    changes = materialize(changes)
+    return changes.join(stored.join(changes.select(on), on, "left_semi"), on, "left")
+
+
 def aggregate_joined(joined: DataFrame, keys: list[str], *aggregates: Column) -> DataFrame:
     """``groupBy(keys).agg(...)`` right after a join on those keys.
 

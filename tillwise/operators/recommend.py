@@ -88,7 +88,7 @@ def similar_products(
 
     Equal similarities go to the lower id, and products of similarity 0 fill a short list.
     """
-    sold = buyer_counts(pairs)
+    sold = materialize(buyer_counts(pairs))
     subjects = sold.toDF("item_a", "support_a")
     if product_ids is None:
         related = cooccurrence.nearest(pairs, "customer_id", "product_id", n)

@@ -3,7 +3,7 @@
 from dataclasses import dataclass
 from functools import reduce
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillwise.defaults import TEST_MONTHS
@@ -11,6 +11,7 @@ from tillwise.functions import money
 from tillwise.functions.dates import add_months
 from tillwise.operators import customers, demand, recommend, weekdays
 from tillwise.operators.interactions import purchase_summary
+from tillwise.operators.sales import sales_lines
 from tillwise.sources.scratch import materialize
 
 
@@ -26,14 +27,17 @@ class Analyses:
 
 
 def headline_analyses(
-    orders: DataFrame, lines: DataFrame, products: DataFrame, name: str | None = None
+    orders: DataFrame,
+    items: DataFrame,
+    variants: DataFrame,
+    products: DataFrame,
+    name: str | None = None,
 ) -> Analyses:
     """Loyalty, weekdays, and the forecast and neighbours of one name or of the best seller."""
-    purchases = materialize(purchase_summary(lines))
+    purchases = materialize(purchase_summary(sales_lines(orders, items, variants, products)))
     target = recommend.resolve_target(purchases, products, name)
-    series = demand.monthly_demand(
-        lines, ["product_name"], add_months(max(TEST_MONTHS), 1), target and target.name
-    )
+    its_lines = sales_lines(orders, items, variants, products, target and target.name)
+    series = demand.monthly_demand(its_lines, ["product_name"], add_months(max(TEST_MONTHS), 1))
     return Analyses(
         purchases=purchases,
         loyal=customers.loyal_customers(customers.customer_metrics(orders, purchases)),
@@ -120,7 +124,7 @@ def sales_cube(lines: DataFrame) -> DataFrame:
     customer = ["customer_id", "category_id"]
     filters = [[], ["sale_year"], ["channel"], ["sale_year", "channel"]]
 
-    def sums(*columns: str) -> list:
+    def sums(*columns: str) -> list[Column]:
         return [F.sum(column).alias(column) for column in columns]
 
     return (

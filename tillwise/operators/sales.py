@@ -1,31 +1,37 @@
 """Sales lines, the fact table that the customer, demand and product analyses share."""
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from tillwise.functions.dates import month_of
 
 
 def sales_lines(
-    orders: DataFrame, items: DataFrame, variants: DataFrame, products: DataFrame
+    orders: DataFrame,
+    items: DataFrame,
+    variants: DataFrame,
+    products: DataFrame,
+    name: str | None = None,
 ) -> DataFrame:
     """Attach customer, time, product and category to every item whose parents all exist.
 
-    No status is excluded. Catalyst prunes the columns that a caller leaves unused. There are no
-    join hints, since the catalogue grows with the business: Spark broadcasts it while it is small
-    and otherwise splits the partition of a best seller or a giant order at run time.
+    No status is excluded; ``name`` keeps the lines of the products with that name. Catalyst prunes
+    the columns that a caller leaves unused. There are no join hints, since the catalogue grows with
+    the business: Spark broadcasts it while it is small, and otherwise splits the partition of a
+    best seller or a giant order at run time.
     """
     item_facts = items.selectExpr(
         "id AS item_id", "order_id", "product_variant_id", "quantity", "line_total"
     )
     order_facts = orders.selectExpr(
         "id AS order_id", "customer_id", "location_id", "channel", "placed_at"
-    )
+    ).withColumn("sale_month", month_of("placed_at"))
     product_facts = products.selectExpr("id AS product_id", "name AS product_name", "category_id")
     catalogue = variants.selectExpr("id AS product_variant_id", "product_id").join(
         product_facts, "product_id"
     )
-    return (
-        item_facts.join(order_facts, "order_id")
-        .join(catalogue, "product_variant_id")
-        .withColumn("sale_month", month_of("placed_at"))
-    )
+    # The catalogue comes last, so that names are not shuffled, unless it weeds out most items.
+    if name is None:
+        return item_facts.join(order_facts, "order_id").join(catalogue, "product_variant_id")
+    named = catalogue.where(F.col("product_name") == name)
+    return item_facts.join(named, "product_variant_id").join(order_facts, "order_id")

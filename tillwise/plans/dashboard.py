@@ -38,8 +38,7 @@ def dashboard_chart_series(
     spark: SparkSession, data_dir: str, name: str | None = None, output_dir: str | None = None
 ) -> DataFrame:
     """Publish the points of the four report charts, for one product name or the best seller."""
-    shop = Shop(spark, data_dir)
-    analyses = reporting.headline_analyses(shop.orders, shop.lines, shop.products, name)
+    analyses = reporting.headline_analyses(*Shop(spark, data_dir).sales_tables, name)
     return Warehouse(spark, output_dir).publish("chart_series", reporting.report_series(analyses))
 
 

@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from tillwise.defaults import BASELINE_WINDOW, TEST_MONTHS, TEST_START
 from tillwise.functions.dates import add_months
 from tillwise.operators import demand, forecast_models
+from tillwise.operators.sales import sales_lines
 from tillwise.plans.shop import Shop
 from tillwise.sources.warehouse import Warehouse
 
@@ -112,8 +113,8 @@ def _sold(
     months: Sequence[date] = TEST_MONTHS,
     name: str | None = None,
 ) -> DataFrame:
-    lines = Shop(spark, data_dir).lines
-    return demand.monthly_demand(lines, keys, add_months(max(months), 1), name)
+    lines = sales_lines(*Shop(spark, data_dir).sales_tables, name)
+    return demand.monthly_demand(lines, keys, add_months(max(months), 1))
 
 
 def _baseline(spark: SparkSession, data_dir: str) -> DataFrame:

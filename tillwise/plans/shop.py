@@ -34,6 +34,10 @@ class Shop:
     def categories(self) -> DataFrame:
         return self.table("categories")
 
+    @property
+    def sales_tables(self) -> tuple[DataFrame, DataFrame, DataFrame, DataFrame]:
+        return self.orders, self.items, self.variants, self.products
+
     @cached_property
     def lines(self) -> DataFrame:
-        return sales_lines(self.orders, self.items, self.variants, self.products)
+        return sales_lines(*self.sales_tables)
