@@ -1,6 +1,6 @@
 import pytest
 
-from tests.shops import miniature_shop
+from tests.shops import awkward_shop, miniature_shop
 from tests.support import write_shop
 from tillwise.session import build_session
 
@@ -24,3 +24,8 @@ def spark(tmp_path_factory):
 @pytest.fixture(scope="session")
 def miniature(tmp_path_factory) -> str:
     return write_shop(tmp_path_factory.mktemp("miniature"), **miniature_shop())
+
+
+@pytest.fixture(scope="session")
+def awkward(tmp_path_factory) -> str:
+    return write_shop(tmp_path_factory.mktemp("awkward"), **awkward_shop())

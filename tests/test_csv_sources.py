@@ -94,6 +94,8 @@ def test_files_become_text_views_whatever_their_line_breaks(spark, tmp_path):
     (tmp_path / "Price List.csv").write_bytes(b"Code,Cost (R$)\r\n007,1.50\r\n008,2")
     (tmp_path / "unix.csv").write_bytes(b"a,b\n1,2\n")
     (tmp_path / "unix.csv.bak").write_bytes(b"a,b\n3,4\n")
+    (tmp_path / "._unix.csv").write_bytes(b"left by a file manager")
+    (tmp_path / "old.csv").mkdir()
     views = raw.register_text_tables(ExportFolders(spark, {4: str(tmp_path)}))
     assert views == ["export_4_price_list", "export_4_unix"]
     prices = spark.sql("SELECT code, cost_r FROM export_4_price_list")

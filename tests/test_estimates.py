@@ -11,9 +11,9 @@ from tillwise.plans import estimates
 from tillwise.plans.statements import statement
 
 
-@pytest.fixture(scope="module")
-def data_dir() -> str:
-    return supplied("sf0.1")
+@pytest.fixture(params=["supplied", "awkward"])
+def data_dir(request, awkward) -> str:
+    return awkward if request.param == "awkward" else supplied("sf0.1")
 
 
 def about(count: int):

@@ -9,6 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.support import duck, erp_frame, records, rows, supplied, write_shop
+from tillwise.functions.dates import add_months
 from tillwise.models import complements, demand, repurchase, segments
 from tillwise.operators.demand import monthly_demand
 from tillwise.plans import learned
@@ -42,8 +43,20 @@ def test_the_demand_model_beats_the_moving_average(spark, tmp_path):
     )
 
 
-def test_sales_of_a_month_never_change_its_forecast_or_an_earlier_one(spark):
-    sold = monthly_demand(Shop(spark, supplied("sf0.01")).lines, ["product_id", "category_id"])
+def test_a_season_that_the_moving_average_trails_is_learned(spark):
+    season = [9, 6, 3, 2, 2, 2, 2, 2, 2, 2, 3, 5]
+    months = [add_months(date(2021, 1, 1), n) for n in range(63)]
+    sold = [(p, 1, m, 5 * p * season[m.month - 1]) for p in range(1, 9) for m in months]
+    odd = [(20, 9, months[0], -3), (21, 1, months[57], 0), (22, 1, months[58], 50)]
+    columns = "product_id long, category_id long, sale_month date, units long"
+    forecasts = demand.learned_forecast(literal_table(spark, sold + odd, columns))
+    assert Counter(rows(forecasts, "product_id")) == {(p,): 3 for p in [*range(1, 9), 20, 21]}
+    errors = dict(rows(demand.forecast_accuracy(forecasts), "method", "rmse"))
+    assert errors["model"] < 0.1 * errors["baseline"]
+
+
+def test_sales_of_a_month_never_change_its_forecast_or_an_earlier_one(spark, awkward):
+    sold = monthly_demand(Shop(spark, awkward).lines, ["product_id", "category_id"])
     changed = sold.withColumn("units", F.expr("if(sale_month >= '2026-02-01', 900, units)"))
     before, after = (
         rows(demand.learned_forecast(series), "sale_month", "product_id", "forecast")
@@ -84,8 +97,9 @@ def test_later_purchases_are_neither_learned_from_nor_offered(spark, miniature):
     assert rows(offers, "customer_id", "rank_no", "product_id") == [(2, 1, 12)]
 
 
-def test_segments_are_tighter_than_the_whole_and_distances_are_to_their_means(spark, tmp_path):
-    data_dir = supplied("sf0.01")
+@pytest.mark.parametrize("tables", ["supplied", "awkward"])
+def test_segments_are_tight_and_distances_are_to_their_means(spark, awkward, tmp_path, tables):
+    data_dir = awkward if tables == "awkward" else supplied("sf0.01")
     found = learned.customer_segments(spark, data_dir, output_dir=str(tmp_path)).toPandas()
     found = found.set_index("customer_id").sort_index()
     counts = lines_of(data_dir).groupby(["customer_id", "category_id"]).size().unstack(fill_value=0)
@@ -127,6 +141,16 @@ def test_repurchasers_outrank_the_others_and_later_orders_change_no_probability(
     assert rows(blind.drop("repurchased")) == rows(predictions.drop("repurchased"))
 
 
+def test_regulars_are_expected_back_and_the_long_gone_are_not(spark):
+    months = [str(add_months(date(2023, 1, 1), n)) for n in range(38)]
+    placed = [(c, month) for c in range(20) for month in (months if c % 2 else months[: c + 1])]
+    placed += [(50, "2025-12-31 23:59:59.999999"), (50, "2026-04-01"), (51, "2026-01-01")]
+    orders = erp_frame(spark, "sales_orders", records("customer_id placed_at", *placed))
+    *known, newcomer = rows(repurchase.repurchase_propensity(orders))
+    assert [(chance > 0.5, came) for _, _, chance, came in known] == [(0, 0), (1, 1)] * 10
+    assert (newcomer[0], newcomer[1], newcomer[3]) == (50, 1, False)
+
+
 def test_an_unsold_product_gets_the_complements_of_its_kind_and_never_a_substitute(spark):
     partners = {"tent": "peg", "stove": "gas", "lamp": "battery"}
     kinds = [*partners, *partners.values()]

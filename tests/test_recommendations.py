@@ -10,7 +10,7 @@ from tillwise.incremental import similarity
 from tillwise.operators import baskets, cooccurrence, recommend
 from tillwise.plans import recommendations as jobs
 from tillwise.plans.statements import statement
-from tillwise.sources.scratch import literal_table
+from tillwise.sources.scratch import literal_table, materialize
 from tillwise.sources.warehouse import Warehouse
 
 
@@ -91,6 +91,19 @@ def test_sampling_finds_nearly_all_strong_pairs_and_no_others(spark):
     assert expected - sampled <= set(found)
 
 
+def test_sampling_finds_pairs_that_only_just_reach_the_threshold(spark, monkeypatch):
+    """Twins have 400 or 8 buyers each and a quarter in common, one of whom buys everything."""
+    monkeypatch.setattr(cooccurrence, "HEAVY_GROUP_ITEMS", 15)
+    bought = [(-1, product) for product in range(400)]
+    for twin in range(200):
+        buyers = 400 if twin % 2 else 8
+        for side, first in enumerate((1000 * twin, 1000 * twin + buyers * 3 // 4)):
+            bought += [(first + n, 2 * twin + side) for n in range(buyers - 1)]
+    pairs = materialize(literal_table(spark, bought, "customer_id long, product_id long"))
+    found = rows(recommend.strongly_similar_products(pairs), "product_a", "product_b", "similarity")
+    assert set(found) <= {(a, a + 1, 0.25) for a in range(0, 400, 2)} and len(found) >= 198
+
+
 def test_a_kit_bought_again_and_again_yields_only_its_small_subsets(spark):
     kit = spark.range(10 * 14).selectExpr("id DIV 14 AS order_id", "id % 14 AS product_id")
     expected = [(list(ids), n, 10) for n in (2, 3, 4) for ids in combinations(range(14), n)]

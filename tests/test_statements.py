@@ -6,7 +6,7 @@ from concurrent.futures import ThreadPoolExecutor
 import pyarrow as pa
 import pytest
 
-from tests.shops import ORDERS_HEADER, awkward_shop
+from tests.shops import ORDERS_HEADER
 from tests.support import archived, assert_matches_statement, configured, supplied, write_shop
 from tillwise.operators import baskets, components, cooccurrence, lists, ordered
 from tillwise.plans.registry import jobs
@@ -48,9 +48,8 @@ class TestSuppliedTables:
 class TestAwkwardTables:
     @pytest.fixture(scope="class")
     @staticmethod
-    def check_awkward(request, spark, tmp_path_factory):
+    def check_awkward(request, spark, awkward):
         """Thresholds are lowered so that these few rows take the paths meant for hot keys."""
-        data_dir = write_shop(tmp_path_factory.mktemp("awkward"), **awkward_shop())
         settings = {
             "spark.sql.session.timeZone": "America/New_York",
             "spark.sql.autoBroadcastJoinThreshold": -1,
@@ -63,7 +62,7 @@ class TestAwkwardTables:
             patch.setattr(components, "BATCHES_AT_ONCE", 1)
             patch.setattr(baskets, "SHORT_BASKET", 6)
             patch.setattr(lists, "PAGE_BITS", 3)
-            yield from checker(request, spark, data_dir)
+            yield from checker(request, spark, awkward)
 
     @pytest.mark.parametrize("job", JOBS)
     def test_job_copes(self, check_awkward, job):

@@ -92,8 +92,8 @@ def test_invalid_deliveries_are_quarantined_once_with_what_they_lack(spark, tmp_
         assert rows(warehouse.read(table), "feed_id", "missing") == [(9, "status, total")]
 
 
-def test_a_stopped_merge_leaves_the_old_orders_and_reruns_finish_it_once(spark, tmp_path):
-    data_dir, target = write_shop(tmp_path / "data", **awkward_shop()), str(tmp_path / "out")
+def test_a_stopped_merge_leaves_the_old_orders_and_reruns_finish_it_once(spark, awkward, tmp_path):
+    data_dir, target = awkward, str(tmp_path)
     run_and_crash(lambda: live.merge_order_feed(spark, data_dir, target), True, OSError)
     run_and_crash(lambda: live.merge_order_feed(spark, data_dir, target), False, OSError)
     assert set(rows(Warehouse(spark, target).read("orders"), "outcome")) == {("kept",)}

@@ -30,16 +30,31 @@ def test_a_failed_write_publishes_no_table_and_removes_only_its_own_files(spark,
     assert sorted(entry.name[:2] for entry in (tmp_path / "t").iterdir()) == ["un", "v1"]
 
 
-def test_the_latest_upsert_wins_before_and_after_compaction(spark, warehouse, monkeypatch):
+@pytest.mark.parametrize("stored", [3, 20_000])
+def test_the_latest_upsert_wins_and_only_a_small_table_is_rewritten(
+    spark, warehouse, monkeypatch, stored
+):
     monkeypatch.setattr(warehouses, "MAX_FOLDERS", 3)
-    expected = {}
-    for step, keys in enumerate([[1, 2, 3], [2, 4], [2, 3], [5], [1, 4]]):
+    expected = dict.fromkeys(range(stored), -1)
+    first = warehouse.publish("t", literal_table(spark, expected.items(), "k int, v int"))
+    for step, keys in enumerate([[2, -4], [2, 1], [-5], [0, -4]]):
         changes = dict.fromkeys(keys, step)
         with warehouse.transaction() as transaction:
             transaction.upsert("t", literal_table(spark, changes.items(), "k int, v int"), ["k"])
         expected |= changes
         assert rows(warehouse.read("t")) == sorted(expected.items())
-    assert len({path.rpartition("/")[0] for path in warehouse.read("t").inputFiles()}) == 2
+    files = set(warehouse.read("t").inputFiles())
+    assert len({path.rpartition("/")[0] for path in files}) <= 3
+    assert files.issuperset(first.inputFiles()) == (stored > 3)
+
+
+def test_appends_survive_compaction(spark, warehouse, monkeypatch):
+    monkeypatch.setattr(warehouses, "MAX_FOLDERS", 3)
+    warehouse.publish("t", spark.range(20_000, numPartitions=1))
+    with warehouse.transaction() as transaction:
+        for _ in range(4):
+            transaction.append("t", spark.range(2, numPartitions=1))
+    assert warehouse.read("t").count() == 20_008 and len(warehouse.superseded_folders()) == 3
 
 
 def test_writers_of_different_tables_both_succeed_but_not_those_of_the_same(spark, warehouse):

@@ -5,7 +5,7 @@ baskets tell which kinds go together, which is all there is to go on for a produ
 As a product sells, its own baskets take over from that prior.
 """
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillwise.defaults import SHELF_SIZE
@@ -17,12 +17,9 @@ from tillwise.sources.scratch import materialize
 # The prior is worth this many baskets, for a product's own rates and for the lift between kinds.
 PRIOR_BASKETS = 20
 
-# One shared basket is taken for chance.
+# Fewer shared baskets than this say nothing about a pair, for or against.
 MIN_SHARED_BASKETS = 2
 
-# The best sellers that represent a kind among the candidates.
-LEADERS_PER_KIND = 3
-
 
 def product_kinds(products: DataFrame, categories: DataFrame) -> DataFrame:
     """Each product's ``category`` label and its ``kind``: the most telling word of its texts.
@@ -55,9 +52,14 @@ def product_kinds(products: DataFrame, categories: DataFrame) -> DataFrame:
 
 
 def kind_lifts(kinds: DataFrame, baskets: DataFrame, all_baskets: int) -> DataFrame:
-    """How much more often than by chance a basket with one kind or category has another kind."""
-    traits = _traits(baskets.join(kinds, "product_id"), "order_id").distinct()
-    together = overlaps(materialize(traits), "order_id", "trait", MIN_SHARED_BASKETS)
+    """How much more often than by chance a basket with a ``trait`` also has some other kind.
+
+    A trait is a kind or a category.
+    """
+    traits = baskets.join(kinds, "product_id").selectExpr(
+        "order_id", "explode(array(kind, category)) AS trait"
+    )
+    together = overlaps(materialize(traits.distinct()), "order_id", "trait", MIN_SHARED_BASKETS)
     by_chance = f"support_a / {all_baskets} * support_b"
     return both_directions(together).selectExpr(
         "item_a AS trait",
@@ -80,60 +82,57 @@ def learn_complements(
     kinds = materialize(
         product_kinds(products, categories).join(supports, "product_id", "left").fillna(0)
     )
+    lifts = materialize(kind_lifts(kinds, baskets, all_baskets))
+    # A product of a kind that nothing was learned about is judged by its category.
+    learned = lifts.selectExpr("trait AS kind", "trait").distinct()
+    subjects = join_summary(kinds, learned, "kind", "left").selectExpr(
+        "product_id", "kind", "support", "coalesce(trait, category) AS trait"
+    )
     offered = kinds.where("support > 0").selectExpr(
         "product_id AS complement_id", "kind AS complement_kind", f"support / {all_baskets} AS base"
     )
-    candidates = _candidates(kinds, offered, baskets, all_baskets, n)
-    expected = F.least(F.col("base") * F.col("prior_lift"), F.lit(1.0)) * PRIOR_BASKETS
-    attach_rate = (F.col("shared") + expected) / (F.col("support") + PRIOR_BASKETS)
+    observed = F.coalesce(F.col("shared") - F.col("support") * F.col("base"), F.lit(0))
+    gain = (observed + PRIOR_BASKETS * _prior_gain()) / (F.col("support") + PRIOR_BASKETS)
     scored = (
-        candidates.join(kinds, "product_id")
+        _candidates(subjects, offered, lifts, baskets, n)
+        .join(subjects, "product_id")
         .join(offered, "complement_id")
-        .withColumn("attach_rate", attach_rate)
-        .where("kind != complement_kind AND attach_rate > base")
+        .join(lifts, ["trait", "complement_kind"], "left")
+        .withColumn("gain", gain)
+        .where("kind != complement_kind AND gain > 0")
     )
-    order = [F.expr("attach_rate - base").desc(), "complement_id"]
-    return top_per_group(scored, ["product_id"], order, n).selectExpr(
+    return top_per_group(scored, ["product_id"], [F.desc("gain"), "complement_id"], n).selectExpr(
         "product_id",
         "rank_no",
         "complement_id",
         "kind",
         "complement_kind",
-        "attach_rate",
-        "attach_rate / base AS lift",
-        "if(shared > 0, 'baskets', 'text') AS basis",
+        "least(base + gain, 1) AS attach_rate",
+        "least(base + gain, 1) / base AS lift",
+        "if(shared IS NULL, 'text', 'baskets') AS basis",
     )
 
 
 def _candidates(
-    kinds: DataFrame, offered: DataFrame, baskets: DataFrame, all_baskets: int, n: int
+    subjects: DataFrame, offered: DataFrame, lifts: DataFrame, baskets: DataFrame, n: int
 ) -> DataFrame:
-    """The pairs worth scoring: those that share baskets, and those that a product's traits suggest.
+    """The pairs to score: all that share baskets, and the ``n`` best by the prior.
 
-    A suggestion by kind is trusted over one by category.
+    The prior favours the best sellers of a kind, and ranks them alike for all products of a trait.
+    Its first ``2 * n`` leave ``n`` even for a product that must pass over its own kind.
     """
-    leaders = top_per_group(
-        offered, ["complement_kind"], [F.desc("base"), "complement_id"], LEADERS_PER_KIND
-    )
-    promising = kind_lifts(kinds, baskets, all_baskets).join(leaders, "complement_kind")
-    gain = F.expr("base * (prior_lift - 1)")
-    suggested = top_per_group(promising, ["trait"], [gain.desc(), "complement_id"], 2 * n)
-    from_text = join_summary(_traits(kinds, "product_id", "kind"), suggested, "trait").selectExpr(
-        "product_id", "complement_id", "prior_lift", "trait = kind AS by_kind"
-    )
+    leaders = top_per_group(offered, ["complement_kind"], [F.desc("base"), "complement_id"], n)
+    promising = lifts.join(leaders, "complement_kind")
+    suggested = top_per_group(promising, ["trait"], [_prior_gain().desc(), "complement_id"], 2 * n)
     together = overlaps(baskets, "order_id", "product_id", MIN_SHARED_BASKETS)
-    from_baskets = both_directions(together).selectExpr(
-        "item_a AS product_id", "item_b AS complement_id", "shared"
-    )
     return (
-        from_text.unionByName(from_baskets, allowMissingColumns=True)
+        join_summary(subjects, suggested, "trait")
+        .selectExpr("product_id", "complement_id", "bigint(NULL) AS shared")
+        .union(both_directions(together).select("item_a", "item_b", "shared"))
         .groupBy("product_id", "complement_id")
-        .agg(
-            F.expr("coalesce(max(shared), 0) AS shared"),
-            F.expr("coalesce(max_by(prior_lift, by_kind), 1) AS prior_lift"),
-        )
+        .agg(F.max("shared").alias("shared"))
     )
 
 
-def _traits(kinds: DataFrame, *kept: str) -> DataFrame:
-    return kinds.selectExpr(*kept, "explode(array_distinct(array(kind, category))) AS trait")
+def _prior_gain() -> Column:
+    return F.expr("base * (coalesce(prior_lift, 1) - 1)")

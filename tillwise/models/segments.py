@@ -9,7 +9,7 @@ from tillwise.sources.scratch import materialize
 
 SEGMENTS = 5
 
-# k-means works in the space of this many most bought categories. Distances use all of them.
+# k-means gives so many of the most bought categories an axis each, and the rest one together.
 MAX_DIMENSIONS = 256
 
 SEED = 7
@@ -38,12 +38,12 @@ def assign_segments(mixes: DataFrame, k: int = SEGMENTS) -> DataFrame:
     axes = weights.orderBy(F.desc("count"), "category_id").take(MAX_DIMENSIONS)
     if not axes:
         return mixes.withColumn("segment", F.lit(0))
-    point = F.transform(
-        F.lit([axis["category_id"] for axis in axes]),
-        lambda category: F.coalesce(F.try_element_at("shares", category), F.lit(0.0)),
-    )
+    leading = F.lit([axis["category_id"] for axis in axes])
+    shares = F.transform(leading, lambda c: F.coalesce(F.try_element_at("shares", c), F.lit(0.0)))
+    others = F.filter("mix", lambda entry: ~F.array_contains(leading, entry["category_id"]))
+    rest = F.aggregate(others["share"], F.lit(0.0), lambda total, share: total + share)
     points = mixes.withColumn("shares", F.map_from_entries("mix")).withColumn(
-        "features", array_to_vector(point)
+        "features", array_to_vector(F.array_append(shares, rest))
     )
     model = KMeans(k=k, seed=SEED, tol=1e-3, predictionCol="segment").fit(points)
     return _use_all_segments(materialize(model.transform(points).drop("shares", "features")), k)

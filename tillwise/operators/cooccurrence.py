@@ -179,7 +179,7 @@ def _prepare(
 
 def _block_count(rows: DataFrame, pair_count: float) -> int:
     cores = rows.sparkSession.sparkContext.defaultParallelism
-    tiles = max(1, pair_count / MAX_TILE_PAIRS, min(cores, pair_count / MIN_TILE_PAIRS))
+    tiles = max(2, pair_count / MAX_TILE_PAIRS, min(cores, pair_count / MIN_TILE_PAIRS))
     return min(MAX_BLOCKS, round(math.sqrt(2 * tiles)))
 
 

@@ -55,9 +55,9 @@ class ExportArchive(Exports):
             self._csv_lines(list(targets)).write.partitionBy("file_id").text(staging.path)
             for file, target in targets.items():
                 written = staging / f"file_id={file.file_id}"
-                parts = written.children()
+                parts = written.entries()
                 is_plain = len(parts) == 1 and not is_hidden(target.name)
-                (parts[0] if is_plain else written).move_to(target)
+                (written / parts[0].name if is_plain else written).move_to(target)
             staging.remove()
         return {number: folder.path for number, folder in folders.items()}
 

@@ -1,7 +1,7 @@
 """Exports as the ERP hands them over: one folder each, with one UTF-8 CSV file per table.
 
-A large table may come as a folder ``<table>.csv`` of part files that each start with the header,
-which is how Spark writes CSV.
+A large table may come as a folder ``<table>.csv`` of ``part-*`` files that each start with the
+header, which is how Spark writes CSV.
 """
 
 import csv
@@ -69,13 +69,10 @@ class ExportFolders(Exports):
     def __init__(self, spark: SparkSession, folders: Mapping[int, str]):
         self._stored: dict[ExportFile, _Stored] = {}
         for export_no, folder in folders.items():
-            for entry in Location(spark, folder).children():
-                if is_table_file(entry.name):
-                    parts = _parts(entry)
-                    header, line_break = _read_header(parts[0])
-                    file = ExportFile(len(self._stored), export_no, entry.name, header)
-                    is_large = any(part.size() > LARGE_FILE_BYTES for part in parts)
-                    self._stored[file] = _Stored(entry, line_break, is_large)
+            for table, first_part, largest_part in _tables_in(Location(spark, folder)):
+                header, line_break = _read_header(first_part)
+                file = ExportFile(len(self._stored), export_no, table.name, header)
+                self._stored[file] = _Stored(table, line_break, largest_part > LARGE_FILE_BYTES)
         super().__init__(spark, list(folders), list(self._stored))
 
     def texts(self, files: Sequence[ExportFile]) -> DataFrame:
@@ -112,12 +109,19 @@ class ExportFolders(Exports):
         return reduce(DataFrame.union, scans) if scans else literal_table(self.spark, [], schema)
 
 
-def _parts(entry: Location) -> list[Location]:
-    candidates = entry.children() if entry.is_folder() else [entry]
-    parts = [part for part in candidates if not is_hidden(part.name)]
-    if not parts:
-        raise ValueError(f"{entry} has no file that Spark reads; names may not start with _ or .")
-    return parts
+def _tables_in(folder: Location) -> Iterator[tuple[Location, Location, int]]:
+    """Each table of an export, with its first part and the size of its largest."""
+    for name, is_folder, size in folder.entries():
+        table = folder / name
+        if not is_table_file(name):
+            continue
+        if is_folder:
+            if parts := [part for part in table.entries() if part.name.startswith("part-")]:
+                yield table, table / parts[0].name, max(part.size for part in parts)
+        elif not is_hidden(name):
+            yield table, table, size
+        elif not name.startswith("."):
+            raise ValueError(f"Spark would skip {table} because its name starts with an underscore")
 
 
 def _read_header(file: Location) -> tuple[tuple[str, ...], str]:

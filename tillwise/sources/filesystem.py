@@ -7,6 +7,7 @@ import uuid
 from collections.abc import Iterator
 from contextlib import closing
 from functools import cached_property
+from typing import NamedTuple
 
 from pyspark.sql import SparkSession
 
@@ -16,6 +17,12 @@ NEVER_TOO_OLD = {"maxFileAge": "36500d"}
 _READ_BYTES = 2048
 
 
+class Entry(NamedTuple):
+    name: str
+    is_folder: bool
+    size: int
+
+
 class Location:
     """A file or folder, reached through Hadoop. Meant for listings and small metadata files."""
 
@@ -59,12 +66,13 @@ class Location:
         return self._fs.getFileStatus(self._hadoop_path).isDirectory()
 
     def size(self) -> int:
-        return self._fs.getFileStatus(self._hadoop_path).getLen()
+        """The bytes in a file, or in all files below a folder."""
+        return self._fs.getContentSummary(self._hadoop_path).getLength()
 
-    def children(self) -> list[Location]:
-        """The entries of a folder, by name."""
-        names = (status.getPath().getName() for status in self._fs.listStatus(self._hadoop_path))
-        return [self / name for name in sorted(names)]
+    def entries(self) -> list[Entry]:
+        """What a folder holds, by name."""
+        statuses = self._fs.listStatus(self._hadoop_path)
+        return sorted(Entry(s.getPath().getName(), s.isDirectory(), s.getLen()) for s in statuses)
 
     def last_match(self, wildcard: str) -> Location | None:
         """The entry of a folder that sorts last among those that match, if any does."""

@@ -3,12 +3,14 @@
 Rows are only ever written to new folders. A change becomes visible when a numbered manifest, which
 names the folders of every table, is moved into ``_manifests``. A job that stops half way thus
 leaves readers on the previous version, and a rerun doubles nothing. One application at a time may
-write to a warehouse. Earlier versions stay on disk until their owner clears them.
+write to a warehouse. Earlier versions stay on disk until their owner clears
+:meth:`Warehouse.superseded_folders`.
 """
 
 from __future__ import annotations
 
 import json
+import re
 import threading
 from collections.abc import Iterator, Mapping, Sequence
 from contextlib import contextmanager
@@ -22,10 +24,11 @@ from pyspark.sql.types import StructType
 from tillwise.sources.filesystem import Location, OwnLocation
 from tillwise.sources.scratch import as_struct, literal_table, scratch_folder
 
-# A table spread over more folders than this is rewritten as one, which keeps reads cheap.
+# A table spread over more folders than this is compacted, which keeps reads cheap.
 MAX_FOLDERS = 16
 
 _LAYER = "_layer"
+_VERSION_FOLDER = "v[0-9]+-[0-9a-f]{32}"
 _COMMITS = threading.Lock()
 
 
@@ -68,12 +71,16 @@ class Snapshot:
         rows = self._scan(table["folders"], schema)
         if not table["upserts"]:
             return rows
-        changed = self._scan(table["upserts"], StructType([*schema]).add(_LAYER, "integer"))
-        kept = rows.join(changed, table["key"], "left_anti")
+        kept = rows.join(self._scan(table["upserts"], schema), table["key"], "left_anti")
+        return kept.select(*schema.names).union(self._latest_upserts(name))
+
+    def _latest_upserts(self, name: str) -> DataFrame:
+        table = self._tables[name]
+        rows = self._scan(table["upserts"], self.schema(name).add(_LAYER, "integer"))
         if len(table["upserts"]) > 1:
             newest = F.max(_LAYER).over(Window.partitionBy(*table["key"]))
-            changed = changed.withColumn("_newest", newest).where(f"{_LAYER} = _newest")
-        return kept.select(*schema.names).union(changed.select(*schema.names))
+            rows = rows.withColumn("_newest", newest).where(f"{_LAYER} = _newest")
+        return rows.drop(_LAYER, "_newest")
 
     def _scan(self, folders: Sequence[str], schema: StructType) -> DataFrame:
         spark = self._root.spark
@@ -119,7 +126,21 @@ class Transaction(Snapshot):
         table = self._tables[name]
         table[kind].append(f"{name}/{folder.name}")
         if len(table["folders"]) + len(table["upserts"]) > MAX_FOLDERS:
+            self._compact(name)
+
+    def _compact(self, name: str) -> None:
+        """Merge the later folders; rewrite the whole table only once they outweigh the first."""
+        table = self._tables[name]
+        (first, *appended), upserts = table["folders"], table["upserts"]
+        sizes = [(self._root / folder).size() for folder in [first, *appended, *upserts]]
+        if sum(sizes[1:]) > sizes[0]:
             self.replace(name, self.read(name))
+        elif len(appended) > len(upserts):
+            table["folders"] = [first]
+            self.append(name, self._scan(appended, self.schema(name)))
+        else:
+            merged, table["upserts"] = self._latest_upserts(name), []
+            self.upsert(name, merged, table["key"])
 
     def _commit(self) -> None:
         changes = [
@@ -182,3 +203,12 @@ class Warehouse:
         with self.transaction() as transaction:
             transaction.replace(name, rows)
         return transaction.read(name)
+
+    def superseded_folders(self) -> list[str]:
+        """The folders that no table uses any more; clear them while nobody reads or writes."""
+        found = []
+        for name, table in self.snapshot()._tables.items():
+            entries = (self.root / name).entries() if (self.root / name).exists() else []
+            written = {f"{name}/{e.name}" for e in entries if re.fullmatch(_VERSION_FOLDER, e.name)}
+            found += sorted(written - {*table["folders"], *table["upserts"]})
+        return [(self.root / folder).path for folder in found]
