@@ -110,8 +110,9 @@ def test_a_kit_bought_again_and_again_yields_only_its_small_subsets(spark):
     assert rows(baskets.frequent_bundles(kit)) == sorted(expected)
 
 
-def test_merged_similarities_equal_a_rebuild_and_a_repeat_adds_nothing(spark, tmp_path):
-    earlier, later = purchases(1, 2), purchases(2, 1)
+def test_merged_similarities_equal_a_rebuild_and_repeats_add_nothing(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(cooccurrence, "HEAVY_GROUP_ITEMS", 15)
+    earlier, later = purchases(1, 2), purchases(2, 3)
     warehouse = Warehouse(spark, str(tmp_path))
     similarity.build_state(warehouse, pairs_of(spark, earlier))
     assert not similarity.merge_purchases(warehouse, pairs_of(spark, later)).isEmpty()

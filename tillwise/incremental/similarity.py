@@ -1,38 +1,44 @@
 """Stored product similarities that new orders are merged into.
 
-The state is three tables of counts. The cosines themselves are derived on reading, because one new
-buyer of a best seller would change them for the whole catalogue.
+The state is counts. The cosines are derived on reading, because one new buyer of a best seller
+would change them for the whole catalogue. As in :mod:`tillwise.operators.cooccurrence`, the
+heaviest buyers are kept as a mask on each product instead of a count on each pair, so a walk-in
+account does not make the state quadratic.
 """
 
 from operator import call
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from tillwise.concurrency import concurrently
-from tillwise.operators.cooccurrence import added_overlaps, cosine
-from tillwise.operators.interactions import buyer_counts
+from tillwise.operators import cooccurrence
+from tillwise.operators.cooccurrence import cosine, heavy_bit
 from tillwise.operators.joins import join_stored, join_summary
 from tillwise.operators.recommend import product_cosine_similarity
 from tillwise.sources.scratch import materialize
-from tillwise.sources.warehouse import Snapshot, Warehouse
+from tillwise.sources.warehouse import Warehouse
 
 PURCHASES_TABLE = "purchases"
 BUYERS_TABLE = "product_buyers"
-COMMON_TABLE = "common_buyers"
+COMMON_TABLE = "common_light_buyers"
 
+_HEAVY_NOTE = "heavy buyers"
 _PAIR = ["product_a", "product_b"]
 
 
 def build_state(warehouse: Warehouse, pairs: DataFrame) -> None:
     """Replace the state with that of some distinct (customer_id, product_id) pairs."""
-    with warehouse.transaction() as transaction:
-        transaction.replace(PURCHASES_TABLE, pairs)
-        stored = transaction.read(PURCHASES_TABLE)
+    with warehouse.transaction() as state:
+        state.replace(PURCHASES_TABLE, pairs)
+        stored = state.read(PURCHASES_TABLE)
+        heavy, _ = cooccurrence.heavy_groups(stored, "customer_id")
+        state.notes[_HEAVY_NOTE] = heavy
         tables = {
-            BUYERS_TABLE: buyer_counts(stored),
-            COMMON_TABLE: product_cosine_similarity(stored).select(*_PAIR, "common_buyers"),
+            BUYERS_TABLE: _buyers(stored, heavy),
+            COMMON_TABLE: _common_buyers(stored.where(~F.col("customer_id").isin(heavy))),
         }
-        concurrently(warehouse.spark, lambda name: transaction.replace(name, tables[name]), tables)
+        concurrently(warehouse.spark, lambda name: state.replace(name, tables[name]), tables)
 
 
 def merge_purchases(warehouse: Warehouse, pairs: DataFrame) -> DataFrame:
@@ -41,44 +47,76 @@ def merge_purchases(warehouse: Warehouse, pairs: DataFrame) -> DataFrame:
     Purchases that the state already has count for nothing, so orders may be merged twice.
     """
     pairs = materialize(pairs)
-    with warehouse.transaction() as transaction:
-        customers = pairs.select("customer_id").distinct()
-        known = join_summary(transaction.read(PURCHASES_TABLE), customers, "customer_id")
+    customers = pairs.select("customer_id").distinct()
+    with warehouse.transaction() as state:
+        known = join_summary(state.read(PURCHASES_TABLE), customers, "customer_id")
         new = materialize(pairs.join(known, ["customer_id", "product_id"], "left_anti"))
-        gains = added_overlaps(known, new, "customer_id", "product_id").toDF(*_PAIR, "gained")
-        grown = materialize(
-            join_stored(gains, transaction.read(COMMON_TABLE), _PAIR)
-            .fillna(0, ["common_buyers"])
-            .selectExpr(
-                *_PAIR, "common_buyers AS common_before", "common_buyers + gained AS common_after"
-            )
+        products = materialize(
+            state.read(BUYERS_TABLE)
+            .toDF("product_id", "old_buyers", "old_mask")
+            .join(_buyers(new, state.notes[_HEAVY_NOTE]), "product_id", "full")
+            .fillna(0)
+            .withColumn("buyers", F.expr("old_buyers + buyers"))
+            .withColumn("mask", F.expr("old_mask | mask"))
         )
-        buyers = (
-            buyer_counts(new)
-            .toDF("product_id", "gained")
-            .join(transaction.read(BUYERS_TABLE), "product_id", "left")
-            .selectExpr("product_id", "coalesce(buyer_count, 0) + gained AS buyer_count")
-        )
-        common = grown.selectExpr(*_PAIR, "common_after AS common_buyers")
+        grown = materialize(_grown_pairs(known, new, state.read(COMMON_TABLE), products))
+        buyers = products.where("buyers > old_buyers").select("product_id", "buyers", "mask")
+        common = grown.where("common_buyers > 0").select(*_PAIR, "common_buyers")
         writes = [
-            lambda: transaction.append(PURCHASES_TABLE, new),
-            lambda: transaction.upsert(BUYERS_TABLE, buyers, ["product_id"]),
-            lambda: transaction.upsert(COMMON_TABLE, common, _PAIR),
+            lambda: state.append(PURCHASES_TABLE, new),
+            lambda: state.upsert(BUYERS_TABLE, buyers, ["product_id"]),
+            lambda: state.upsert(COMMON_TABLE, common, _PAIR),
         ]
         concurrently(warehouse.spark, call, writes)
-    return _with_similarity(grown, "common_after", transaction)
+    return grown.drop("common_buyers")
 
 
 def stored_similarities(warehouse: Warehouse) -> DataFrame:
-    """The common buyers and the current cosine of every stored pair."""
-    snapshot = warehouse.snapshot()
-    return _with_similarity(snapshot.read(COMMON_TABLE), "common_buyers", snapshot)
+    """The common buyers and the current cosine of every two products that have any."""
+    state = warehouse.snapshot()
+    heavy = state.read(PURCHASES_TABLE).where(F.col("customer_id").isin(state.notes[_HEAVY_NOTE]))
+    common = (
+        state.read(COMMON_TABLE)
+        .union(_common_buyers(heavy))
+        .groupBy(*_PAIR)
+        .agg(F.sum("common_buyers").alias("common_buyers"))
+    )
+    return _with_both_products(common, state.read(BUYERS_TABLE)).select(
+        *common.columns, cosine("common_buyers", "buyers_a", "buyers_b").alias("similarity")
+    )
 
 
-def _with_similarity(pairs: DataFrame, common: str, state: Snapshot) -> DataFrame:
-    buyers = state.read(BUYERS_TABLE)
+def _grown_pairs(
+    known: DataFrame, new: DataFrame, stored: DataFrame, products: DataFrame
+) -> DataFrame:
+    """The pairs that new purchases add to, with the light ``common_buyers`` to store for each."""
+    gains = cooccurrence.added_overlaps(known, new, "customer_id", "product_id")
+    pairs = join_stored(gains.toDF(*_PAIR, "gained"), stored, _PAIR)
+    before = F.expr("coalesce(common_buyers, 0) + bit_count(old_mask_a & old_mask_b)")
     return (
-        pairs.join(buyers.toDF("product_a", "buyers_a"), "product_a")
-        .join(buyers.toDF("product_b", "buyers_b"), "product_b")
-        .select(*pairs.columns, cosine(common, "buyers_a", "buyers_b").alias("similarity"))
+        _with_both_products(pairs, products)
+        .withColumns({"common_before": before, "common_after": before + F.col("gained")})
+        .select(
+            *_PAIR,
+            "common_before",
+            "common_after",
+            cosine("common_after", "buyers_a", "buyers_b").alias("similarity"),
+            F.expr("common_after - bit_count(mask_a & mask_b) AS common_buyers"),
+        )
     )
+
+
+def _buyers(pairs: DataFrame, heavy: list[int]) -> DataFrame:
+    mask = F.bit_or(heavy_bit("customer_id", heavy))
+    return pairs.groupBy("product_id").agg(F.count("*").alias("buyers"), mask.alias("mask"))
+
+
+def _common_buyers(pairs: DataFrame) -> DataFrame:
+    return product_cosine_similarity(pairs).select(*_PAIR, "common_buyers")
+
+
+def _with_both_products(pairs: DataFrame, products: DataFrame) -> DataFrame:
+    for side in "ab":
+        facts = (f"{fact}_{side}" for fact in products.columns[1:])
+        pairs = pairs.join(products.toDF(f"product_{side}", *facts), f"product_{side}")
+    return pairs

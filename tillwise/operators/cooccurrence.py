@@ -2,8 +2,9 @@
 
 This is the product of the sparse group-by-item matrix with its own transpose, and it is computed
 the way block matrices are. Items are hashed into blocks, and each pair of blocks is one tile and
-one task. A group travels to a tile as two short arrays; its pairs are formed and counted inside
-that task and are never shuffled. A large group and a best seller both spread over many tiles.
+one task. A group travels to each tile that it touches as two short arrays, so an item is shuffled
+at most once per block; the pairs are formed and counted inside the task. A large group and a best
+seller both spread over many tiles.
 
 A walk-in account that has bought the whole catalogue would still relate every item to every other.
 Wherever the result does not list all those pairs, the heaviest groups are therefore left out of
@@ -12,6 +13,7 @@ count is the number of bits that two masks have in common. No group is capped or
 """
 
 import math
+from collections.abc import Sequence
 from dataclasses import dataclass
 from fractions import Fraction
 from functools import partial
@@ -39,7 +41,7 @@ class _Matrix:
 
     items: DataFrame
     light: DataFrame
-    heavy_groups: int
+    mask_bits: int
     blocks: int
 
 
@@ -74,7 +76,7 @@ def nearest(members: DataFrame, group: str, item: str, k: int) -> DataFrame:
     matrix = _prepare(members, group, item, 1, MAX_HEAVY_GROUPS)
     pairs = _count_all(matrix, nearest=k)
     best = top_per_group(both_directions(pairs), ["item_a"], _closest_first(), k)
-    return merge_neighbours(best, _heavy_neighbours(matrix, k), k) if matrix.heavy_groups else best
+    return merge_neighbours(best, _heavy_neighbours(matrix, k), k) if matrix.mask_bits else best
 
 
 def merge_neighbours(known: DataFrame, extra: DataFrame, k: int) -> DataFrame:
@@ -150,24 +152,37 @@ def both_directions(pairs: DataFrame) -> DataFrame:
     return pairs.select(F.inline(F.array(_seen_from("a", "b"), _seen_from("b", "a"))), "shared")
 
 
-def _prepare(
-    members: DataFrame, group: str, item: str, min_support: int, max_heavy: int
-) -> _Matrix:
-    rows = _renamed(members, group, item)
+def heavy_groups(
+    members: DataFrame, group: str, limit: int = MAX_HEAVY_GROUPS
+) -> tuple[list, float]:
+    """Up to ``limit`` groups worth leaving out of the tiles, and the pairs that the rest form."""
     work = Observation()
     largest = (
-        rows.groupBy("group")
+        members.groupBy(group)
         .agg(F.count("*").alias("size"))
         .observe(work, F.expr("sum(size / 2 * size) AS pairs"))
-        .orderBy(F.desc("size"), "group")
+        .orderBy(F.desc("size"), group)
         .take(MAX_HEAVY_GROUPS)
     )
-    heavy = [row for row in largest if row["size"] > HEAVY_GROUP_ITEMS][:max_heavy]
-    pair_count = work.get["pairs"] if largest else 0
+    sizes = {key: size for key, size in largest[:limit] if size > HEAVY_GROUP_ITEMS}
+    all_pairs = work.get["pairs"] if largest else 0
+    return list(sizes), all_pairs - sum(size**2 / 2 for size in sizes.values())
+
+
+def heavy_bit(group: str, heavy: Sequence) -> Column:
+    """The bit that stands for a row's group in a mask; 0 for a light group."""
     bit = F.lit(0)
-    for position, row in enumerate(heavy):
-        bit = F.when(F.col("group") == row["group"], 1 << position).otherwise(bit)
-        pair_count -= row["size"] ** 2 / 2
+    for position, key in enumerate(heavy):
+        bit = F.when(F.col(group) == key, 1 << position).otherwise(bit)
+    return bit
+
+
+def _prepare(
+    members: DataFrame, group: str, item: str, min_support: int, max_heavy: int
+) -> _Matrix:
+    rows = _renamed(members, group, item)
+    heavy, pair_count = heavy_groups(rows, "group", max_heavy)
+    bit = heavy_bit("group", heavy)
     items = materialize(
         rows.groupBy("item")
         .agg(F.count("*").alias("support"), F.bit_or(bit).alias("mask"))
@@ -235,7 +250,7 @@ def _heavy_neighbours(matrix: _Matrix, k: int) -> DataFrame:
     ``k + 1`` items stand in for each of at most ``2 ** MAX_HEAVY_GROUPS`` masks, and any neighbour
     that shares no light group with an item is among the stand-ins ranked best for its mask.
     """
-    bits = F.lit([1 << position for position in range(matrix.heavy_groups)])
+    bits = F.lit([1 << position for position in range(matrix.mask_bits)])
     each_bit = F.explode(F.filter(bits, lambda bit: bit.bitwiseAND(F.col("mask")) != 0))
     stand_ins = top_per_group(matrix.items, ["mask"], ["support", "item"], k + 1).select(
         F.col("item").alias("item_b"), F.col("support").alias("support_b"), each_bit.alias("bit")
