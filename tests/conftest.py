@@ -22,10 +22,10 @@ def spark(tmp_path_factory):
 
 
 @pytest.fixture(scope="session")
-def miniature(tmp_path_factory) -> str:
+def miniature(spark, tmp_path_factory) -> str:
     return write_shop(tmp_path_factory.mktemp("miniature"), **miniature_shop())
 
 
 @pytest.fixture(scope="session")
-def awkward(tmp_path_factory) -> str:
+def awkward(spark, tmp_path_factory) -> str:
     return write_shop(tmp_path_factory.mktemp("awkward"), **awkward_shop())

@@ -185,7 +185,7 @@ def awkward_exports() -> dict[int, dict[str, list[str]]]:
     return {
         1: {
             "orders.csv": [ORDERS_HEADER, *sound],
-            "Sheet [1] {a}.csv": sheet,
+            "Sheet [1] {a} 9:30.csv": sheet,
             "_pairs 100%.csv": ["x,y,z", "1,a,1", "1,b,2", "2,a,3", "2, b ,4"],
             "notes.csv": ["note", "#1", "\\", " ", '"' + "long, " * 500 + '"', "#1"],
             "empty.csv": ["id,name"],

@@ -10,7 +10,7 @@ from tillwise.plans.registry import jobs
 
 
 @pytest.fixture
-def export(tmp_path) -> Path:
+def export(spark, tmp_path) -> Path:
     """The miniature shop as a folder of CSV files."""
     folder = tmp_path / "export"
     folder.mkdir()

@@ -104,5 +104,5 @@ def test_files_become_text_views_whatever_their_line_breaks(spark, tmp_path):
 
 def test_an_archived_name_cannot_escape_its_folder(spark, tmp_path):
     archive = ExportArchive(spark, write_shop(tmp_path, **archived({1: {"../t.csv": ["a"]}})))
-    with pytest.raises(ValueError, match="outside its export"):
-        archive.restore()
+    folders = archive.restore(root=Location(spark, tmp_path / "restored"))
+    assert list(tmp_path.glob("**/t.csv")) == [Path(folders[1]) / "%2E." / "t.csv"]

@@ -112,11 +112,11 @@ def test_segments_are_tight_and_distances_are_to_their_means(spark, awkward, tmp
     assert dict(rows(profiles, "segment", "segment_size")) == Counter(found.segment)
 
 
-@pytest.mark.parametrize("mixes", [1, 3, 6])
-def test_equal_mixes_share_a_segment_and_no_segment_is_wasted(spark, monkeypatch, mixes):
+@pytest.mark.parametrize(("size", "mixes"), [(1, 1), (90, 3), (90, 6)])
+def test_equal_mixes_share_a_segment_and_no_segment_is_wasted(spark, monkeypatch, size, mixes):
     # With one dimension k-means can tell only two of these mixes apart.
     monkeypatch.setattr(segments, "MAX_DIMENSIONS", 1)
-    lines = spark.range(90).selectExpr("id % 60 AS customer_id", f"id % {mixes} AS category_id")
+    lines = spark.range(size).selectExpr("id % 60 AS customer_id", f"id % {mixes} AS category_id")
     assigned = segments.assign_segments(segments.customer_mixes(lines))
     by_mix = set(rows(assigned.selectExpr(f"customer_id % {mixes}", "segment")))
     assert len(by_mix) == mixes and len({segment for _, segment in by_mix}) == min(mixes, 5)

@@ -33,20 +33,14 @@ def customer_mixes(lines: DataFrame) -> DataFrame:
 
 def assign_segments(mixes: DataFrame, k: int = SEGMENTS) -> DataFrame:
     """Add a ``segment`` from 0 to ``k - 1``. All are used if there are ``k`` different mixes."""
-    mixes = materialize(mixes)
-    weights = mixes.select(F.inline("mix")).groupBy("category_id").count()
-    axes = weights.orderBy(F.desc("count"), "category_id").take(MAX_DIMENSIONS)
-    if not axes:
-        return mixes.withColumn("segment", F.lit(0))
-    leading = F.lit([axis["category_id"] for axis in axes])
-    shares = F.transform(leading, lambda c: F.coalesce(F.try_element_at("shares", c), F.lit(0.0)))
-    others = F.filter("mix", lambda entry: ~F.array_contains(leading, entry["category_id"]))
-    rest = F.aggregate(others["share"], F.lit(0.0), lambda total, share: total + share)
-    points = mixes.withColumn("shares", F.map_from_entries("mix")).withColumn(
-        "features", array_to_vector(F.array_append(shares, rest))
-    )
-    model = KMeans(k=k, seed=SEED, tol=1e-3, predictionCol="segment").fit(points)
-    return _use_all_segments(materialize(model.transform(points).drop("shares", "features")), k)
+    points = _with_points(materialize(mixes))
+    assigned = points.withColumn("segment", F.lit(0))
+    # k-means fails on fewer than two different points.
+    if points.agg(F.min(F.xxhash64("point")) != F.max(F.xxhash64("point"))).first()[0]:
+        vectors = points.withColumn("features", array_to_vector("point"))
+        model = KMeans(k=k, seed=SEED, tol=1e-3, predictionCol="segment").fit(vectors)
+        assigned = model.transform(vectors)
+    return _use_all_segments(materialize(assigned.drop("point", "features")), k)
 
 
 def segment_profiles(assigned: DataFrame) -> DataFrame:
@@ -80,6 +74,18 @@ def distances(assigned: DataFrame, profiles: DataFrame) -> DataFrame:
     )
 
 
+def _with_points(mixes: DataFrame) -> DataFrame:
+    """Add each mix as a ``point``, an array of shares of one length for all."""
+    weights = mixes.select(F.inline("mix")).groupBy("category_id").count()
+    leading = weights.orderBy(F.desc("count"), "category_id").take(MAX_DIMENSIONS)
+    axes = F.lit([row["category_id"] for row in leading]).cast("array<bigint>")
+    shares = F.transform(axes, lambda axis: F.coalesce(F.try_element_at("by_id", axis), F.lit(0.0)))
+    others = F.filter("mix", lambda entry: ~F.array_contains(axes, entry["category_id"]))
+    rest = F.aggregate(others["share"], F.lit(0.0), lambda total, share: total + share)
+    point = F.array_append(shares, rest).alias("point")
+    return mixes.withColumn("by_id", F.map_from_entries("mix")).select(*mixes.columns, point)
+
+
 def _use_all_segments(assigned: DataFrame, k: int) -> DataFrame:
     """k-means can leave a segment empty; give it one mix from a segment that has several."""
     signature = F.xxhash64("mix")

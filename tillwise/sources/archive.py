@@ -1,12 +1,14 @@
 """Exports kept as two Parquet tables: ``export_files`` and their raw ``export_records``."""
 
+import re
 from collections.abc import Sequence
+from urllib.parse import unquote
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillwise.functions.csv_fields import split_record
-from tillwise.sources.csv_folders import ExportFolders, is_hidden
+from tillwise.sources.csv_folders import ExportFolders
 from tillwise.sources.erp import read_table
 from tillwise.sources.exports import ExportFile, Exports, is_table_file
 from tillwise.sources.filesystem import Location
@@ -46,9 +48,7 @@ class ExportArchive(Exports):
             folder.make_folder()
         targets = {}
         for file in self._all_files if files is None else files:
-            if ".." in file.name.split("/"):
-                raise ValueError(f"{file.name!r} would lie outside its export")
-            if not (target := folders[file.export_no] / file.name).exists():
+            if not (target := folders[file.export_no] / _on_disk(file.name)).exists():
                 targets[file] = target
         if targets:
             staging = root.fresh_child("_staging")
@@ -56,14 +56,13 @@ class ExportArchive(Exports):
             for file, target in targets.items():
                 written = staging / f"file_id={file.file_id}"
                 parts = written.entries()
-                is_plain = len(parts) == 1 and not is_hidden(target.name)
-                (written / parts[0].name if is_plain else written).move_to(target)
+                (written / parts[0].name if len(parts) == 1 else written).move_to(target)
             staging.remove()
         return {number: folder.path for number, folder in folders.items()}
 
     def restored(self, files: Sequence[ExportFile] | None = None) -> ExportFolders:
         """The given files, or all, restored to scratch folders and opened from there."""
-        return ExportFolders(self.spark, self.restore(files))
+        return ExportFolders(self.spark, self.restore(files), name_of=unquote)
 
     def _csv_lines(self, files: Sequence[ExportFile]) -> DataFrame:
         """Headers and records in order, in even ranges that each open with a header."""
@@ -84,5 +83,10 @@ class ExportArchive(Exports):
         )
 
 
+def _on_disk(name: str) -> str:
+    """Percent-encode what Hadoop refuses, Spark would skip, or could lead out of the folder."""
+    return re.sub("[%:]|(?<![^/])[._]", lambda found: f"%{ord(found[0]):02X}", name)
+
+
 def _among(files: Sequence[ExportFile]) -> Column:
     return F.expr(f"file_id IN ({', '.join(f'{file.file_id}L' for file in files) or 'NULL'})")

@@ -6,7 +6,7 @@ header, which is how Spark writes CSV.
 
 import csv
 from collections import defaultdict
-from collections.abc import Iterator, Mapping, Sequence
+from collections.abc import Callable, Iterator, Mapping, Sequence
 from dataclasses import dataclass
 from functools import reduce
 
@@ -34,11 +34,6 @@ _READER_OPTIONS = {
 }
 
 
-def is_hidden(name: str) -> bool:
-    """Whether Spark's readers skip a file of this name."""
-    return name.startswith(("_", "."))
-
-
 def read_fields(
     reader: DataFrameReader | DataStreamReader,
     paths: str | list[str],
@@ -64,14 +59,19 @@ class _Stored:
 
 
 class ExportFolders(Exports):
-    """The top-level CSV files of some folders, keyed by export number. Finding none is no error."""
+    """The top-level CSV files of some folders, keyed by export number. Finding none is no error.
+
+    ``name_of`` gives a file's name from its name on disk, where the two differ.
+    """
 
-    def __init__(self, spark: SparkSession, folders: Mapping[int, str]):
+    def __init__(
+        self, spark: SparkSession, folders: Mapping[int, str], name_of: Callable[[str], str] = str
+    ):
         self._stored: dict[ExportFile, _Stored] = {}
         for export_no, folder in folders.items():
-            for table, first_part, largest_part in _tables_in(Location(spark, folder)):
+            for table, first_part, largest_part in _tables_in(Location(spark, folder), name_of):
                 header, line_break = _read_header(first_part)
-                file = ExportFile(len(self._stored), export_no, table.name, header)
+                file = ExportFile(len(self._stored), export_no, name_of(table.name), header)
                 self._stored[file] = _Stored(table, line_break, largest_part > LARGE_FILE_BYTES)
         super().__init__(spark, list(folders), list(self._stored))
 
@@ -109,19 +109,21 @@ class ExportFolders(Exports):
         return reduce(DataFrame.union, scans) if scans else literal_table(self.spark, [], schema)
 
 
-def _tables_in(folder: Location) -> Iterator[tuple[Location, Location, int]]:
+def _tables_in(
+    folder: Location, name_of: Callable[[str], str]
+) -> Iterator[tuple[Location, Location, int]]:
     """Each table of an export, with its first part and the size of its largest."""
     for name, is_folder, size in folder.entries():
         table = folder / name
-        if not is_table_file(name):
+        if name.startswith(".") or not is_table_file(name_of(name)):
             continue
         if is_folder:
             if parts := [part for part in table.entries() if part.name.startswith("part-")]:
                 yield table, table / parts[0].name, max(part.size for part in parts)
-        elif not is_hidden(name):
-            yield table, table, size
-        elif not name.startswith("."):
+        elif name.startswith("_"):
             raise ValueError(f"Spark would skip {table} because its name starts with an underscore")
+        else:
+            yield table, table, size
 
 
 def _read_header(file: Location) -> tuple[tuple[str, ...], str]:
