@@ -36,12 +36,13 @@ def test_running_aggregates_carry_across_slices(
         group = [row for row in data if row[0] == key][:: -1 if backward else 1]
         totals = list(accumulate((value for _, _, value in group), combine))
         expected += [(*row, total) for row, total in zip(group, [None] * (not inclusive) + totals)]
-    frame = literal_table(spark, data, "key string, step int, value bigint")
+    frame = literal_table(spark, data, "key string, step int, value bigint").replace("a", None)
     sliced = ordered.slice_hot_groups(frame, ["key"], ["step"])
     result = ordered.running(
         sliced, ["key"], ["step"], "total", aggregate, F.col("value"), inclusive, backward
     )
-    assert rows(result, "key", "step", "value", "total") == sorted(expected, key=lambda r: r[:2])
+    found = rows(result.fillna("a"), "key", "step", "value", "total")
+    assert found == sorted(expected, key=lambda row: row[:2])
 
 
 @pytest.mark.parametrize("values", [[5], [1, 2], [3] * 70 + list(range(-40, 61))])

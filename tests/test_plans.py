@@ -6,7 +6,7 @@ import pytest
 from pyspark.sql import DataFrame
 
 from tests.support import configured, supplied
-from tillwise.operators import inventory, payments
+from tillwise.operators import baskets, inventory, payments
 from tillwise.operators.joins import join_summary
 from tillwise.operators.sales import sales_lines
 from tillwise.plans.registry import jobs
@@ -98,6 +98,12 @@ def test_the_lines_of_a_best_seller_are_split(spark, splits_a_join):
     assert splits_a_join(lines.groupBy("product_id").sum("quantity"))
 
 
+def test_the_items_of_a_giant_order_are_split(spark, splits_a_join):
+    items = facts(spark, "key AS order_id", "hash(id) % 50 AS product_id")
+    lines = items.join(spark.range(500).toDF("order_id"), "order_id")
+    assert splits_a_join(baskets.order_baskets(lines))
+
+
 def test_a_hot_key_is_split_when_it_meets_its_own_summary(spark, splits_a_join):
     rows = facts(spark, "key", "id")
     summary = rows.groupBy("key").count()

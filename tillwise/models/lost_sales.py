@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from tillwise.defaults import AS_OF
 from tillwise.functions.dates import before, day_of, month_of
 from tillwise.operators.inventory import SHELF, empty_periods, running_balances
-from tillwise.operators.joins import join_summary
+from tillwise.operators.joins import aggregate_joined, join_summary
 from tillwise.operators.weekdays import calendar_dimension
 from tillwise.sources.scratch import materialize
 
@@ -101,15 +101,13 @@ def _monthly_stockouts(
         .where("started_at < ended_at")
         .withColumn("days", _days_between("started_at", "ended_at"))
     )
-    return (
-        _with_exposure(pieces, clock)
-        .join(variants.withColumnRenamed("id", "product_variant_id"), "product_variant_id")
-        .groupBy("product_variant_id", "product_id", "sale_price", "sale_month")
-        .agg(
-            F.sum("exposure").alias("exposure_out"),
-            F.expr("sum(exposure) FILTER (WHERE is_active OR restocked) AS exposure_short"),
-            F.expr("sum(days) FILTER (WHERE is_active OR restocked) AS days_short"),
-        )
+    catalogue = variants.withColumnRenamed("id", "product_variant_id")
+    return aggregate_joined(
+        _with_exposure(pieces, clock).join(catalogue, "product_variant_id"),
+        ["product_variant_id", "product_id", "sale_price", "sale_month"],
+        F.sum("exposure").alias("exposure_out"),
+        F.expr("sum(exposure) FILTER (WHERE is_active OR restocked) AS exposure_short"),
+        F.expr("sum(days) FILTER (WHERE is_active OR restocked) AS days_short"),
     )
 
 

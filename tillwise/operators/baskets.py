@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillwise.operators.cooccurrence import both_directions, overlaps
-from tillwise.operators.joins import join_summary
+from tillwise.operators.joins import aggregate_joined, join_summary
 from tillwise.sources.scratch import materialize
 
 # Up to this length a basket is searched from within; a longer one is probed with known pairs.
@@ -18,7 +18,8 @@ SHORT_BASKET = 64
 
 def order_baskets(lines: DataFrame) -> DataFrame:
     """The distinct products of each order."""
-    return lines.select("order_id", "product_id").distinct()
+    keys = ["order_id", "product_id"]
+    return aggregate_joined(lines, keys, F.count("*").alias("lines")).select(*keys)
 
 
 def basket_complements(baskets: DataFrame, min_baskets: int = 5) -> DataFrame:

@@ -10,6 +10,7 @@ from tillwise.functions.dates import day_of
 
 _DELIVERY_COLUMNS = ("feed_id", "received_at")
 _OPTIONAL_COLUMNS = ("salesperson_id",)
+_SALTS = 1_000
 
 
 def order_columns(feed: DataFrame) -> list[str]:
@@ -27,6 +28,16 @@ def rejected_rows(feed: DataFrame) -> DataFrame:
     return feed.where(~_is_complete(feed)).withColumn("missing", F.expr(f"concat_ws(', ', {gaps})"))
 
 
+def distinct_deliveries(feed: DataFrame) -> DataFrame:
+    """Each delivery once.
+
+    A stream does not deduplicate before its shuffle, so a first, salted pass keeps a flood of
+    copies of one delivery from meeting in one task.
+    """
+    salted = feed.withColumn("_salt", F.spark_partition_id() % _SALTS)
+    return salted.dropDuplicates(["feed_id", "_salt"]).drop("_salt").dropDuplicates(["feed_id"])
+
+
 def best_versions(valid: DataFrame) -> DataFrame:
     """Each order's latest version, ties to the later delivery, and its ``version_count`` in rows.
 
@@ -58,7 +69,7 @@ def hourly_quality(feed: DataFrame) -> DataFrame:
     )
     # A stream allows one aggregation only, so all rows and distinct rows enter it side by side.
     arrivals = flagged.selectExpr("hour_start", "false AS is_distinct")
-    deliveries = flagged.dropDuplicates(["feed_id"]).withColumn("is_distinct", F.lit(True))
+    deliveries = distinct_deliveries(flagged).withColumn("is_distinct", F.lit(True))
     rows, distinct = F.count_if(~F.col("is_distinct")), F.count_if("is_distinct")
     return (
         arrivals.unionByName(deliveries, allowMissingColumns=True)

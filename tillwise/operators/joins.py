@@ -29,10 +29,12 @@ def join_stored(changes: DataFrame, stored: DataFrame, on: str | list[str]) -> D
 
 
 def aggregate_joined(joined: DataFrame, keys: list[str], *aggregates: Column) -> DataFrame:
-    """``groupBy(keys).agg(...)`` right after a join on those keys.
+    """``groupBy(keys).agg(...)`` right after a join on some of those keys.
 
-    A plain grouping would lean on the join's partitioning, which stops Spark from splitting a hot
-    partition. Grouping by a struct does not, and shuffles only the partial aggregates.
+    A plain grouping leans on the join's partitioning, and Spark then splits a hot partition only if
+    the session forces it to. Grouping by a struct does not, and shuffles the partial aggregates.
     """
+    if joined.sparkSession.conf.get("spark.sql.adaptive.forceOptimizeSkewedJoin") == "true":
+        return joined.groupBy(*keys).agg(*aggregates)
     grouped = joined.groupBy(F.struct(*keys).alias("_keys")).agg(*aggregates)
     return grouped.select("_keys.*", *grouped.columns[1:])

@@ -78,17 +78,20 @@ def running(
             window.rowsBetween(Window.unboundedPreceding, last_row)
         )
 
+    # Fewer than two rows per shuffle partition. As a struct, the join key also matches null keys.
+    place = F.struct(*keys, SLICE).alias("_place")
     carried = (
         sliced.where(F.col(SLICE) != _WHOLE)
         .groupBy(*keys, SLICE)
-        .agg(F.call_function(aggregate, value).alias("_carried"))
-        .withColumn("_carried", so_far(F.col("_carried"), keys, [SLICE], -1))
+        .agg(F.call_function(aggregate, value).alias("_part"))
+        .select(place, so_far(F.col("_part"), keys, [SLICE], -1).alias("_carried"))
     )
     return (
         sliced.withColumn(name, so_far(value, [*keys, SLICE], order, 0 if inclusive else -1))
-        .join(carried, [*keys, SLICE], "left")
+        .select("*", place)
+        .join(F.broadcast(carried), "_place", "left")
         .withColumn(name, _MERGE[aggregate](F.col(name), F.col("_carried")))
-        .drop("_carried")
+        .drop("_place", "_carried")
     )
 
 

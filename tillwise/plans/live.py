@@ -20,8 +20,8 @@ from tillwise.sources.warehouse import Warehouse
 from tillwise.streaming import order_feed, order_files, sales
 from tillwise.streaming.sink import run_to_end
 
-# Copies of one delivery meet in one task; the size of a micro-batch bounds how many at a time.
-FEED_BATCH_BYTES = 2 * 1024**3
+# A backlog of feed files is worked off in steps of this size, so that a failure repeats little.
+FEED_BATCH_BYTES = 256 * 1024**3
 
 
 def merge_order_feed(

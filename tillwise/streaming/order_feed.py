@@ -5,7 +5,13 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tillwise.functions import money
-from tillwise.operators.feed import best_versions, hourly_quality, rejected_rows, valid_rows
+from tillwise.operators.feed import (
+    best_versions,
+    distinct_deliveries,
+    hourly_quality,
+    rejected_rows,
+    valid_rows,
+)
 from tillwise.operators.weekdays import daily_sales
 from tillwise.sources.scratch import materialize
 from tillwise.sources.warehouse import Transaction, Warehouse
@@ -23,7 +29,7 @@ def keep_current_orders(
     feed: DataFrame, warehouse: Warehouse, every: str | None = None
 ) -> StreamingQuery:
     """Keep the latest valid version of every order, and the number of its distinct versions."""
-    current = best_versions(valid_rows(feed).dropDuplicates(["feed_id"]))
+    current = best_versions(distinct_deliveries(valid_rows(feed)))
     return keep_upserted(current, warehouse, CURRENT_ORDERS, ["id"], every)
 
 
