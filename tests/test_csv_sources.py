@@ -1,12 +1,15 @@
 """Every way of reading CSV returns exactly what was written."""
 
 import random
+from collections import Counter
 from pathlib import Path
 
 import pytest
+from pyspark.sql import functions as F
 
-from tests.support import archived, configured, rows, write_shop
+from tests.support import archived, assert_matches_statement, configured, rows, supplied, write_shop
 from tillwise.ingest import raw
+from tillwise.plans.registry import jobs
 from tillwise.sources import csv_folders
 from tillwise.sources.archive import ExportArchive
 from tillwise.sources.csv_folders import ExportFolders
@@ -14,6 +17,11 @@ from tillwise.sources.filesystem import Location
 
 HEADER = 'a,"b\n2",c'
 
+AS_IF_LARGE = {
+    "spark.sql.files.maxPartitionBytes": 250,
+    "spark.sql.adaptive.coalescePartitions.enabled": False,
+}
+
 
 def random_records() -> list[list[str | None]]:
     """Records of one to four fields, made up to trip a CSV reader."""
@@ -68,7 +76,7 @@ def test_a_restored_file_has_the_original_bytes(spark, archive, tmp_path):
 
 
 def test_a_large_file_is_restored_by_many_tasks_as_parts_in_order(spark, archive, tmp_path):
-    with configured(spark, {"spark.sql.adaptive.coalescePartitions.enabled": False}):
+    with configured(spark, AS_IF_LARGE):
         folders = archive.restore(root=Location(spark, tmp_path / "restored"))
     assert len(list((Path(folders[1]) / "t.csv").glob("part-*"))) > 4
     exports = ExportFolders(spark, folders)
@@ -79,10 +87,36 @@ def test_a_large_file_is_restored_by_many_tasks_as_parts_in_order(spark, archive
 def test_a_large_file_is_read_in_blocks_that_cut_through_quotes(spark, tmp_path, monkeypatch):
     monkeypatch.setattr(csv_folders, "LARGE_FILE_BYTES", 1000)
     (tmp_path / "t.csv").write_bytes(CONTENT)
-    with configured(spark, {"spark.sql.files.maxPartitionBytes": 250}):
+    with configured(spark, AS_IF_LARGE):
         assert_round_trip(ExportFolders(spark, {1: str(tmp_path)}))
 
 
+@pytest.mark.parametrize("line_break", ["\n", "\r\n"])
+@pytest.mark.parametrize("odd", ["a,b", " "])
+def test_a_large_file_of_single_lines_is_split_too(spark, tmp_path, monkeypatch, line_break, odd):
+    monkeypatch.setattr(csv_folders, "LARGE_FILE_BYTES", 100)
+    lines = ["a,b", *['"1,""2",', '"",x,surplus', odd] * 50]
+    (tmp_path / "t.csv").write_bytes(line_break.join(lines).encode())
+    exports = ExportFolders(spark, {1: str(tmp_path)})
+    with configured(spark, AS_IF_LARGE):
+        records = exports.headed_records(exports.files).withColumn("task", F.spark_partition_id())
+        found = records.collect()
+    assert len({record.task for record in found}) > 1
+    assert Counter((*record.fields, record.ragged) for record in found) == {
+        ('1,"2', None, False): 50,
+        ("", "x", True): 50,
+        (" ", None, True) if odd == " " else ("a", "b", False): 50,
+    }
+
+
+@pytest.mark.parametrize(
+    "job", ["orders_quality_report", "export_snapshot_diff", "stream_export_ingest"]
+)
+def test_jobs_take_folders_as_well_as_an_archive(spark, tmp_path, job):
+    ExportArchive(spark, supplied("sf0.001")).restore(root=Location(spark, tmp_path))
+    assert_matches_statement(jobs()[job](spark, str(tmp_path)), job, supplied("sf0.001"))
+
+
 def test_an_unclosed_quote_is_an_error_rather_than_one_endless_record(spark, tmp_path):
     (tmp_path / "t.csv").write_text('a,b\n1,"x\n2,y\n')
     exports = ExportFolders(spark, {1: str(tmp_path)})

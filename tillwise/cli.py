@@ -49,8 +49,10 @@ def main(arguments: Sequence[str] | None = None) -> int:
     """Run one command and show its result. The exit status is 1 if the input was refused."""
     options = vars(_parser().parse_args(arguments))
     command, shown, save_to = options.pop("command"), options.pop("show"), options.pop("save")
+    spark = SparkSession.getActiveSession() or build_session()
+    spark.sparkContext.setLogLevel(options.pop("log_level"))
     try:
-        result = command(SparkSession.getActiveSession() or build_session(), **options)
+        result = command(spark, **options)
     except (LoadRejected, UnknownProductError) as refusal:
         print(f"tillwise: {refusal}", file=sys.stderr)
         return 1
@@ -86,6 +88,7 @@ def _add_parameters(parser: argparse.ArgumentParser, command: Callable[..., Data
             parser.add_argument(option, default=parameter.default, **settings)
     parser.add_argument("--show", type=int, default=20, metavar="ROWS", help="rows to print")
     parser.add_argument("--save", metavar="NEW_DIR", help="also write the result as plain Parquet")
+    parser.add_argument("--log-level", default="ERROR", help="of Spark's own messages")
     parser.set_defaults(command=command)
 
 

@@ -1,11 +1,11 @@
-"""Look at the archived CSV exports without loading them: contents, keys and changes."""
+"""Look at the CSV exports without loading them: contents, keys and changes."""
 
 from pyspark.sql import DataFrame, SparkSession
 
 from tillwise.defaults import BASELINE_EXPORT
 from tillwise.ingest import changes, conversion, inference, keys, raw
 from tillwise.ingest.definitions import ORDERS_FILE, table_definitions
-from tillwise.sources.archive import ExportArchive
+from tillwise.sources.archive import open_exports
 
 
 def csv_scan_raw(
@@ -15,8 +15,8 @@ def csv_scan_raw(
     export_no: int = BASELINE_EXPORT,
 ) -> DataFrame:
     """One CSV file as a table of untouched text under its own column names."""
-    archive = ExportArchive(spark, data_dir)
-    folders = archive.restored([f for f in archive.files_of(export_no) if f.name == file_name])
+    exports = open_exports(spark, data_dir)
+    folders = exports.as_folders([f for f in exports.files_of(export_no) if f.name == file_name])
     if not folders.files:
         raise FileNotFoundError(f"export {export_no} has no {file_name}")
     return raw.text_table(folders, folders.files[0])
@@ -24,52 +24,52 @@ def csv_scan_raw(
 
 def scan_export_records(spark: SparkSession, data_dir: str) -> DataFrame:
     """Read every CSV file as raw text, and offer each to SQL as ``export_<number>_<table>``."""
-    folders = ExportArchive(spark, data_dir).restored()
+    folders = open_exports(spark, data_dir).as_folders()
     raw.register_text_tables(folders)
     return raw.text_records(folders, folders.files)
 
 
 def orders_quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether each raw orders file can be trusted: size, range, nulls, negatives, future dates."""
-    archive = ExportArchive(spark, data_dir)
-    folders = archive.restored(archive.files_named(ORDERS_FILE))
+    exports = open_exports(spark, data_dir)
+    folders = exports.as_folders(exports.files_named(ORDERS_FILE))
     return raw.orders_quality(folders, folders.files)
 
 
 def constraint_violations(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count per column what in the later exports would break the baseline's schema."""
-    archive = ExportArchive(spark, data_dir)
-    later = [file for file in archive.files if file.export_no > BASELINE_EXPORT]
+    exports = open_exports(spark, data_dir)
+    later = [file for file in exports.files if file.export_no > BASELINE_EXPORT]
     names = {file.name for file in later}
-    originals = [file for file in archive.files_of(BASELINE_EXPORT) if file.name in names]
-    frozen = table_definitions(inference.infer_profile(archive, originals).collect())
+    originals = [file for file in exports.files_of(BASELINE_EXPORT) if file.name in names]
+    frozen = table_definitions(inference.infer_profile(exports, originals).collect())
     return conversion.constraint_violations(
-        archive, {file: frozen[file.name] for file in later if file.name in frozen}
+        exports, {file: frozen[file.name] for file in later if file.name in frozen}
     )
 
 
 def schema_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     """How the inferred schema of each file changes from one export to the next."""
-    archive = ExportArchive(spark, data_dir)
-    names = {file.name for file in archive.files if file.export_no > BASELINE_EXPORT}
-    files = [file for file in archive.files if file.name in names]
-    return changes.schema_drift(inference.infer_profile(archive, files), files, BASELINE_EXPORT)
+    exports = open_exports(spark, data_dir)
+    names = {file.name for file in exports.files if file.export_no > BASELINE_EXPORT}
+    files = [file for file in exports.files if file.name in names]
+    return changes.schema_drift(inference.infer_profile(exports, files), files, BASELINE_EXPORT)
 
 
 def export_snapshot_diff(
     spark: SparkSession, data_dir: str, earlier: int = 1, later: int = 2
 ) -> DataFrame:
     """The records that were inserted, deleted or changed between two full exports."""
-    return changes.snapshot_diff(ExportArchive(spark, data_dir), earlier, later)
+    return changes.snapshot_diff(open_exports(spark, data_dir), earlier, later)
 
 
 def composite_key_discovery(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keys of one or two columns for the exported tables that have no usable id."""
-    archive = ExportArchive(spark, data_dir)
-    return keys.composite_keys(archive, archive.files_of(BASELINE_EXPORT))
+    exports = open_exports(spark, data_dir)
+    return keys.composite_keys(exports, exports.files_of(BASELINE_EXPORT))
 
 
 def foreign_key_discovery(spark: SparkSession, data_dir: str) -> DataFrame:
     """The likely relations between exported tables, from how their values contain each other."""
-    archive = ExportArchive(spark, data_dir)
-    return keys.foreign_keys(archive, archive.files_of(BASELINE_EXPORT))
+    exports = open_exports(spark, data_dir)
+    return keys.foreign_keys(exports, exports.files_of(BASELINE_EXPORT))

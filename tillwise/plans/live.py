@@ -14,7 +14,7 @@ from tillwise.ingest.definitions import ORDERS_FILE
 from tillwise.operators.interactions import customer_product_pairs
 from tillwise.operators.sales import sales_lines
 from tillwise.plans.shop import Shop
-from tillwise.sources.archive import ExportArchive
+from tillwise.sources.archive import ExportArchive, open_exports
 from tillwise.sources.erp import stream_table
 from tillwise.sources.warehouse import Warehouse
 from tillwise.streaming import order_feed, order_files, sales
@@ -58,12 +58,13 @@ def incremental_similarity_refresh(
 def stream_export_ingest(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """Deliver the archived order files to an inbox, and land each exactly once in a typed table."""
-    root = Warehouse(spark, output_dir).root
-    inbox, landing = root / "inbox", root / "landed_orders"
-    archive = ExportArchive(spark, data_dir)
-    archive.restore(archive.files_named(ORDERS_FILE), inbox)
-    run_to_end(order_files.land_order_files(spark, inbox.path, landing.path))
+    """Land each order file exactly once in a typed table; archived ones are delivered first."""
+    root, exports = Warehouse(spark, output_dir).root, open_exports(spark, data_dir)
+    inbox, landing = data_dir, root / "landed_orders"
+    if isinstance(exports, ExportArchive):
+        exports.restore(exports.files_named(ORDERS_FILE), root / "inbox")
+        inbox = (root / "inbox").path
+    run_to_end(order_files.land_order_files(spark, inbox, landing.path))
     return order_files.landed_orders(spark, landing.path)
 
 

@@ -1,4 +1,4 @@
-"""Load the archived CSV exports into typed tables."""
+"""Load the CSV exports into typed tables."""
 
 import logging
 
@@ -9,7 +9,7 @@ from tillwise.ingest import datasets, insights, quarantine
 from tillwise.ingest.definitions import ORDERS, ORDERS_FILE, table_definitions
 from tillwise.ingest.inference import infer_profile
 from tillwise.ingest.loader import LoadRejected, load_files
-from tillwise.sources.archive import FOLDER_PREFIX, ExportArchive
+from tillwise.sources.archive import FOLDER_PREFIX, open_exports
 from tillwise.sources.scratch import literal_table
 from tillwise.sources.warehouse import Warehouse
 
@@ -18,8 +18,8 @@ _log = logging.getLogger(__name__)
 
 def table_create(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Drop and create an empty typed table for each file of the baseline; list their columns."""
-    archive = ExportArchive(spark, data_dir)
-    profile = infer_profile(archive, archive.files_of(BASELINE_EXPORT))
+    exports = open_exports(spark, data_dir)
+    profile = infer_profile(exports, exports.files_of(BASELINE_EXPORT))
     tables = table_definitions(profile.collect()).values()
     with Warehouse(spark, output_dir).transaction() as transaction:
         for table in tables:
@@ -41,8 +41,8 @@ def load_orders_typed(
 
     One bad record rejects the file: the table stays as it was, and no rows are returned.
     """
-    archive = ExportArchive(spark, data_dir)
-    folders = archive.restored([f for f in archive.files_of(export_no) if f.name == ORDERS_FILE])
+    exports = open_exports(spark, data_dir)
+    folders = exports.as_folders([f for f in exports.files_of(export_no) if f.name == ORDERS_FILE])
     try:
         if not folders.files:
             raise LoadRejected([f"export {export_no} has no {ORDERS_FILE}"])
@@ -58,9 +58,9 @@ def load_with_quarantine(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
     """Load the sound records of every orders file, and quarantine the others with a reason."""
-    archive = ExportArchive(spark, data_dir)
+    exports = open_exports(spark, data_dir)
     landed = quarantine.load_with_quarantine(
-        archive, archive.files_named(ORDERS_FILE), ORDERS, Warehouse(spark, output_dir)
+        exports, exports.files_named(ORDERS_FILE), ORDERS, Warehouse(spark, output_dir)
     )
     return landed.withColumnRenamed("id", "order_id")
 
@@ -69,7 +69,7 @@ def load_export_dataset(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
     """Load each export under its own inferred schema, all or nothing, and reconcile the rows."""
-    folders = ExportArchive(spark, data_dir).restored()
+    folders = open_exports(spark, data_dir).as_folders()
     root = Warehouse(spark, output_dir).root
     targets = {n: Warehouse(spark, (root / f"{FOLDER_PREFIX}{n}").path) for n in folders.numbers}
     return datasets.load_exports(folders, targets).drop("problems")
@@ -79,17 +79,17 @@ def load_reconcile(
     spark: SparkSession, data_dir: str, export_no: int = 2, output_dir: str | None = None
 ) -> DataFrame:
     """Compare one export's records with a warehouse's rows, loading it first if that is empty."""
-    archive, warehouse = ExportArchive(spark, data_dir), Warehouse(spark, output_dir)
+    exports, warehouse = open_exports(spark, data_dir), Warehouse(spark, output_dir)
     if not warehouse.snapshot().table_names:
-        datasets.load_exports(archive, {export_no: warehouse})
-    return datasets.reconcile(archive, export_no, warehouse)
+        datasets.load_exports(exports, {export_no: warehouse})
+    return datasets.reconcile(exports, export_no, warehouse)
 
 
 def reload_exports_atomic(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
     """Apply the exports in turn under the first one's schema, showing the tables after each."""
-    folders = ExportArchive(spark, data_dir).restored()
+    folders = open_exports(spark, data_dir).as_folders()
     return datasets.reload_exports(folders, Warehouse(spark, output_dir)).drop("problems")
 
 
@@ -97,5 +97,5 @@ def exports_to_insights(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
     """Run everything from the raw CSV files to the findings for the board."""
-    folders = ExportArchive(spark, data_dir).restored()
+    folders = open_exports(spark, data_dir).as_folders()
     return insights.exports_to_insights(folders, Warehouse(spark, output_dir))

@@ -1,4 +1,4 @@
-"""Infer the schema of the archived exports, as a whole or one decision at a time."""
+"""Infer the schema of the exports, as a whole or one decision at a time."""
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -6,7 +6,7 @@ from tillwise.defaults import BASELINE_EXPORT
 from tillwise.ingest import ddl, inference
 from tillwise.ingest.datasets import PROFILE_TABLE
 from tillwise.ingest.inference import COLUMN
-from tillwise.sources.archive import ExportArchive
+from tillwise.sources.archive import open_exports
 from tillwise.sources.scratch import scratch_folder
 from tillwise.sources.warehouse import Warehouse
 
@@ -15,7 +15,7 @@ def infer_export_schema(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
     """Infer names, types, required columns and keys of all exports, and save the definitions."""
-    folders = ExportArchive(spark, data_dir).restored()
+    folders = open_exports(spark, data_dir).as_folders()
     profile = inference.infer_profile(folders, folders.files)
     return Warehouse(spark, output_dir).publish(PROFILE_TABLE, profile).drop("record_count")
 
@@ -24,8 +24,8 @@ def generate_schema_ddl(
     spark: SparkSession, data_dir: str, output_file: str | None = None, dialect: str = "postgres"
 ) -> DataFrame:
     """Write one script that drops and creates all tables of the baseline export."""
-    archive = ExportArchive(spark, data_dir)
-    folders = archive.restored(archive.files_of(BASELINE_EXPORT))
+    exports = open_exports(spark, data_dir)
+    folders = exports.as_folders(exports.files_of(BASELINE_EXPORT))
     output_file = output_file or (scratch_folder(spark, "ddl") / "schema.sql").path
     return ddl.write_scripts(inference.infer_profile(folders, folders.files), output_file, dialect)
 
@@ -98,5 +98,5 @@ def infer_primary_key(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _evidence(spark: SparkSession, data_dir: str) -> DataFrame:
-    archive = ExportArchive(spark, data_dir)
-    return inference.type_evidence(archive, archive.files)
+    exports = open_exports(spark, data_dir)
+    return inference.type_evidence(exports, exports.files)

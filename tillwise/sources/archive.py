@@ -60,7 +60,7 @@ class ExportArchive(Exports):
             staging.remove()
         return {number: folder.path for number, folder in folders.items()}
 
-    def restored(self, files: Sequence[ExportFile] | None = None) -> ExportFolders:
+    def as_folders(self, files: Sequence[ExportFile] | None = None) -> ExportFolders:
         """The given files, or all, restored to scratch folders and opened from there."""
         return ExportFolders(self.spark, self.restore(files), name_of=unquote)
 
@@ -83,6 +83,15 @@ class ExportArchive(Exports):
         )
 
 
+def open_exports(spark: SparkSession, data_dir: str) -> Exports:
+    """The exports in a data folder: its subfolders ``export_<number>``, or else its archive."""
+    root, folders = Location(spark, data_dir), {}
+    for entry in root.entries():
+        if found := re.fullmatch(f"{FOLDER_PREFIX}([0-9]+)", entry.name):
+            folders[int(found[1])] = (root / entry.name).path
+    return ExportFolders(spark, folders) if folders else ExportArchive(spark, data_dir)
+
+
 def _on_disk(name: str) -> str:
     """Percent-encode what Hadoop refuses, Spark would skip, or could lead out of the folder."""
     return re.sub("[%:]|(?<![^/])[._]", lambda found: f"%{ord(found[0]):02X}", name)

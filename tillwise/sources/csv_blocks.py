@@ -13,6 +13,13 @@ from tillwise.sources.filesystem import Location
 from tillwise.sources.scratch import materialize
 
 _BLOCK = ["part", "block"]
+_ODD_QUOTES = """(octet_length(value) - octet_length(replace(value, '"'))) % 2 = 1"""
+
+
+def has_plain_lines(location: Location, line_break: str) -> bool:
+    """Whether Spark's line-by-line reader will do: no record spans lines or is only white space."""
+    lines = location.spark.read.text(location.pattern, lineSep=line_break)
+    return lines.where(rf"{_ODD_QUOTES} OR value < '!' AND value RLIKE r'^[\x00- ]+$'").isEmpty()
 
 
 def record_texts(location: Location, line_break: str) -> DataFrame:
@@ -47,7 +54,7 @@ def _lines_in_blocks(location: Location, line_break: str) -> DataFrame:
             "_metadata.file_block_start AS block",
             "monotonically_increasing_id() AS read_order",
             "value AS line",
-            """(octet_length(value) - octet_length(replace(value, '"'))) % 2 = 1 AS toggles""",
+            f"{_ODD_QUOTES} AS toggles",
         )
         .withColumn("line_no", F.row_number().over(in_block) - 1)
         .withColumn("balanced", F.count_if("toggles").over(through) % 2 == 0)

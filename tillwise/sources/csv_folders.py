@@ -4,27 +4,30 @@ A large table may come as a folder ``<table>.csv`` of ``part-*`` files that each
 header, which is how Spark writes CSV.
 """
 
+from __future__ import annotations
+
 import csv
 from collections import defaultdict
 from collections.abc import Callable, Iterator, Mapping, Sequence
-from dataclasses import dataclass
-from functools import reduce
+from copy import copy
+from functools import cached_property, reduce
 
 from pyspark.sql import DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 
-from tillwise.sources.csv_blocks import record_texts
+from tillwise.sources import csv_blocks
 from tillwise.sources.exports import ExportFile, Exports, is_table_file
 from tillwise.sources.filesystem import Location
 from tillwise.sources.scratch import literal_table
 
-# A file beyond this size is read in blocks instead of by one task.
+# A file beyond this size is split between tasks.
 LARGE_FILE_BYTES = 256 * 1024**2
 
 _READER_OPTIONS = {
     "header": True,
     "multiLine": True,
+    "lineSep": "\n",
     "escape": '"',
     # No text is spelled like these two non-characters, so only an unquoted empty field is null.
     "nullValue": chr(0xFFFE) + chr(0xFFFF),
@@ -35,15 +38,12 @@ _READER_OPTIONS = {
 
 
 def read_fields(
-    reader: DataFrameReader | DataStreamReader,
-    paths: str | list[str],
-    width: int,
-    line_break: str = "\n",
+    reader: DataFrameReader | DataStreamReader, paths: str | list[str], width: int, **options
 ) -> DataFrame:
     """(path, fields, ragged) of CSV files of one width, as a batch or as a stream."""
     names = [f"field_{position}" for position in range(width)]
     schema = ", ".join(f"{name} string" for name in [*names, "misfit"])
-    rows = reader.schema(schema).options(**_READER_OPTIONS, lineSep=line_break).csv(paths)
+    rows = reader.schema(schema).options(**_READER_OPTIONS | options).csv(paths)
     return rows.selectExpr(
         "_metadata.file_path AS path",
         f"array({', '.join(names)}) AS fields",
@@ -51,11 +51,22 @@ def read_fields(
     )
 
 
-@dataclass(frozen=True)
-class _Stored:
-    location: Location
-    line_break: str
-    is_large: bool
+class _CsvTable:
+    """A CSV file, or a folder of parts, and what decides how it is read."""
+
+    def __init__(self, location: Location, first_part: Location, largest_part: int):
+        self.location = location
+        self.header, self.line_break = _read_header(first_part)
+        self.is_large = largest_part > LARGE_FILE_BYTES
+
+    @cached_property
+    def needs_blocks(self) -> bool:
+        """Whether it is too large for one task, and Spark's own reader cannot split it."""
+        return self.is_large and not csv_blocks.has_plain_lines(self.location, self.line_break)
+
+    @cached_property
+    def texts(self) -> DataFrame:
+        return csv_blocks.record_texts(self.location, self.line_break)
 
 
 class ExportFolders(Exports):
@@ -67,63 +78,61 @@ class ExportFolders(Exports):
     def __init__(
         self, spark: SparkSession, folders: Mapping[int, str], name_of: Callable[[str], str] = str
     ):
-        self._stored: dict[ExportFile, _Stored] = {}
+        self._tables: dict[ExportFile, _CsvTable] = {}
         for export_no, folder in folders.items():
-            for table, first_part, largest_part in _tables_in(Location(spark, folder), name_of):
-                header, line_break = _read_header(first_part)
-                file = ExportFile(len(self._stored), export_no, name_of(table.name), header)
-                self._stored[file] = _Stored(table, line_break, largest_part > LARGE_FILE_BYTES)
-        super().__init__(spark, list(folders), list(self._stored))
+            for table in _tables_in(Location(spark, folder), name_of):
+                name = name_of(table.location.name)
+                self._tables[ExportFile(len(self._tables), export_no, name, table.header)] = table
+        super().__init__(spark, list(folders), list(self._tables))
+
+    def as_folders(self, files: Sequence[ExportFile] | None = None) -> ExportFolders:
+        chosen = copy(self)
+        chosen.files = self.files if files is None else list(files)
+        return chosen
 
     def texts(self, files: Sequence[ExportFile]) -> DataFrame:
-        scans = [
-            record_texts(self._stored[file].location, self._stored[file].line_break).selectExpr(
-                f"{file.file_id}L AS file_id", "*"
-            )
-            for file in files
-        ]
+        scans = [self._tables[f].texts.selectExpr(f"{f.file_id}L AS file_id", "*") for f in files]
         return self._union(scans, "file_id bigint, record_id bigint, record_text string")
 
     def records(self, widths: Mapping[ExportFile, int]) -> DataFrame:
-        large, alike = {}, defaultdict(list)
+        in_blocks, alike = {}, defaultdict(list)
         for file, width in widths.items():
-            if self._stored[file].is_large:
-                large[file] = width
+            if (table := self._tables[file]).needs_blocks:
+                in_blocks[file] = width
             else:
-                alike[width, self._stored[file].line_break].append(file)
+                alike[width, table.line_break, table.is_large].append(file)
         scans = [self._scan(files, *shape) for shape, files in alike.items()]
-        if large:
-            scans.append(super().records(large))
+        if in_blocks:
+            scans.append(super().records(in_blocks))
         return self._union(scans, "file_id bigint, fields array<string>, ragged boolean")
 
-    def _scan(self, files: Sequence[ExportFile], width: int, line_break: str) -> DataFrame:
+    def _scan(
+        self, files: Sequence[ExportFile], width: int, line_break: str, split: bool
+    ) -> DataFrame:
         file_id = F.lit(files[0].file_id)
         for file in files[1:]:
-            inside = F.concat("path", F.lit("/")).startswith(self._stored[file].location.uri + "/")
+            inside = F.concat("path", F.lit("/")).startswith(self._tables[file].location.uri + "/")
             file_id = F.when(inside, file.file_id).otherwise(file_id)
-        paths = [self._stored[file].location.pattern for file in files]
-        rows = read_fields(self.spark.read, paths, width, line_break)
+        paths = [self._tables[file].location.pattern for file in files]
+        rows = read_fields(self.spark.read, paths, width, lineSep=line_break, multiLine=not split)
         return rows.select(file_id.cast("long").alias("file_id"), "fields", "ragged")
 
     def _union(self, scans: Sequence[DataFrame], schema: str) -> DataFrame:
         return reduce(DataFrame.union, scans) if scans else literal_table(self.spark, [], schema)
 
 
-def _tables_in(
-    folder: Location, name_of: Callable[[str], str]
-) -> Iterator[tuple[Location, Location, int]]:
-    """Each table of an export, with its first part and the size of its largest."""
+def _tables_in(folder: Location, name_of: Callable[[str], str]) -> Iterator[_CsvTable]:
     for name, is_folder, size in folder.entries():
         table = folder / name
         if name.startswith(".") or not is_table_file(name_of(name)):
             continue
         if is_folder:
             if parts := [part for part in table.entries() if part.name.startswith("part-")]:
-                yield table, table / parts[0].name, max(part.size for part in parts)
+                yield _CsvTable(table, table / parts[0].name, max(part.size for part in parts))
         elif name.startswith("_"):
             raise ValueError(f"Spark would skip {table} because its name starts with an underscore")
         else:
-            yield table, table, size
+            yield _CsvTable(table, table, size)
 
 
 def _read_header(file: Location) -> tuple[tuple[str, ...], str]:

@@ -1,5 +1,7 @@
 """Numbered exports of CSV files, whether they lie in folders or in an archive."""
 
+from __future__ import annotations
+
 from abc import ABC, abstractmethod
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
@@ -50,6 +52,10 @@ class Exports(ABC):
     def files_named(self, name: str) -> list[ExportFile]:
         return [file for file in self.files if file.name == name]
 
+    @abstractmethod
+    def as_folders(self, files: Sequence[ExportFile] | None = None) -> Exports:
+        """The given files, or all, as CSV files in folders."""
+
     @abstractmethod
     def texts(self, files: Sequence[ExportFile]) -> DataFrame:
         """(file_id, record_id, record_text): the records as written, their ids in file order."""
