@@ -50,7 +50,7 @@ CONTENT = "".join(f"{line}\n" for line in LINES).encode()
 
 def assert_round_trip(exports) -> None:
     assert [file.header for file in exports.files] == [("a", "b\n2", "c")]
-    found = exports.headed_records(exports.files).select("fields", "ragged").collect()
+    found = exports.records({exports.files[0]: 3}).select("fields", "ragged").collect()
     expected = [([*record, None, None][:3], len(record) != 3) for record in RECORDS]
     assert sorted(map(tuple, found), key=repr) == sorted(expected, key=repr)
 
@@ -99,7 +99,7 @@ def test_a_large_file_of_single_lines_is_split_too(spark, tmp_path, monkeypatch,
     (tmp_path / "t.csv").write_bytes(line_break.join(lines).encode())
     exports = ExportFolders(spark, {1: str(tmp_path)})
     with configured(spark, AS_IF_LARGE):
-        records = exports.headed_records(exports.files).withColumn("task", F.spark_partition_id())
+        records = exports.records({exports.files[0]: 2}).withColumn("task", F.spark_partition_id())
         found = records.collect()
     assert len({record.task for record in found}) > 1
     assert Counter((*record.fields, record.ragged) for record in found) == {

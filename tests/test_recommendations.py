@@ -9,6 +9,7 @@ from tests.support import assert_same_rows, duck, rows, supplied
 from tillwise.incremental import similarity
 from tillwise.operators import baskets, cooccurrence, recommend
 from tillwise.plans import recommendations as jobs
+from tillwise.plans.shop import Shop
 from tillwise.plans.statements import statement
 from tillwise.sources.scratch import literal_table, materialize
 from tillwise.sources.warehouse import Warehouse
@@ -47,6 +48,15 @@ def test_an_ambiguous_name_warns_picks_most_buyers_and_zeros_fill_the_list(spark
     )
 
 
+def test_shelves_of_chosen_products_are_those_of_the_whole_catalogue(spark, awkward):
+    pairs = materialize(jobs.customer_product_pairs(spark, awkward))
+    products, chosen = Shop(spark, awkward).products, [1, 75, 85]
+    whole = recommend.similar_products(pairs, products, n=60)
+    expected = [row for row in rows(whole) if row[0] in chosen]
+    assert {row[0] for row in expected} == {1, 75}
+    assert rows(recommend.similar_products(pairs, products, chosen, n=60)) == expected
+
+
 @pytest.mark.parametrize("name", ["Unsold", "jib"])
 def test_an_unsold_or_unknown_name_is_refused(spark, miniature, name):
     with pytest.raises(recommend.UnknownProductError, match=name):

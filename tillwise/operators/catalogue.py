@@ -81,8 +81,7 @@ def category_families(categories: DataFrame) -> DataFrame:
     steps = categories.selectExpr(
         "id AS category_id", "explode(array(id, parent_category_id)) AS ancestor_id"
     ).join(known, "ancestor_id", "left_semi")
-    reach = materialize(steps.select("category_id", "ancestor_id").distinct())
-    size = reach.count()
+    reach, size = steps.select("category_id", "ancestor_id"), None
     while True:
         doubled = reach.toDF("category_id", "via").join(reach.toDF("via", "ancestor_id"), "via")
         reach = materialize(doubled.drop("via").distinct())

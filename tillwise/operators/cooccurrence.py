@@ -60,6 +60,11 @@ def reaches_cosine(shared: str, support_a: str, support_b: str, threshold: float
     )
 
 
+def closest_first() -> list[Column]:
+    """The order of an item's neighbours: one division of integers, so that equal cosines tie."""
+    return [(F.col("shared") * F.col("shared") / F.col("support_b")).desc(), F.col("item_b")]
+
+
 def overlaps(members: DataFrame, group: str, item: str, min_shared: int = 1) -> DataFrame:
     """Every pair ``item_a < item_b`` in at least ``min_shared`` common groups.
 
@@ -75,7 +80,7 @@ def nearest(members: DataFrame, group: str, item: str, k: int) -> DataFrame:
     """For each ``item_a``, the ``k`` other items of highest positive cosine, ranked exactly."""
     matrix = _prepare(members, group, item, 1, MAX_HEAVY_GROUPS)
     pairs = _count_all(matrix, nearest=k)
-    best = top_per_group(both_directions(pairs), ["item_a"], _closest_first(), k)
+    best = top_per_group(both_directions(pairs), ["item_a"], closest_first(), k)
     return merge_neighbours(best, _heavy_neighbours(matrix, k), k) if matrix.mask_bits else best
 
 
@@ -89,7 +94,7 @@ def merge_neighbours(known: DataFrame, extra: DataFrame, k: int) -> DataFrame:
         .groupBy("item_a", "item_b")
         .agg(*(F.max(count).alias(count) for count in counts))
     )
-    return top_per_group(merged, ["item_a"], _closest_first(), k)
+    return top_per_group(merged, ["item_a"], closest_first(), k)
 
 
 def added_overlaps(known: DataFrame, added: DataFrame, group: str, item: str) -> DataFrame:
@@ -264,15 +269,10 @@ def _heavy_neighbours(matrix: _Matrix, k: int) -> DataFrame:
         .agg(F.count("*").alias("shared"))
     )
     # At most k + 1 rows for each of 1,024 masks, however large the catalogue.
-    best = top_per_group(scored, ["mask"], _closest_first(), k + 1)
+    best = top_per_group(scored, ["mask"], closest_first(), k + 1)
     return matrix.items.toDF("item_a", "support_a", "mask").join(F.broadcast(best), "mask")
 
 
-def _closest_first() -> list[Column]:
-    # One division of two integers, so that mathematically equal cosines tie and the id decides.
-    return [(F.col("shared") * F.col("shared") / F.col("support_b")).desc(), F.col("item_b")]
-
-
 def _lower_item_first(pairs: DataFrame) -> DataFrame:
     def oriented(fact: str, own: str, other: str) -> str:
         return f"if(item_a < item_b, {fact}_{own}, {fact}_{other}) AS {fact}_{own}"

@@ -7,8 +7,9 @@ more than once, so pass it materialized.
 import warnings
 from collections.abc import Sequence
 from dataclasses import dataclass
+from functools import reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillwise.defaults import SHELF_SIZE
@@ -18,7 +19,7 @@ from tillwise.operators.cooccurrence import cosine
 from tillwise.operators.interactions import buyer_counts, product_names
 from tillwise.operators.joins import join_summary
 from tillwise.operators.ordered import running, slice_hot_groups
-from tillwise.operators.ranking import top_per_group
+from tillwise.operators.ranking import top_per_group, top_rows
 from tillwise.sources.scratch import materialize
 
 _AS_PRODUCTS = {
@@ -88,25 +89,14 @@ def similar_products(
 
     Equal similarities go to the lower id, and products of similarity 0 fill a short list.
     """
-    sold = materialize(buyer_counts(pairs))
-    subjects = sold.toDF("item_a", "support_a")
     if product_ids is None:
-        related = cooccurrence.nearest(pairs, "customer_id", "product_id", n)
+        ranked = _all_shelves(pairs, n)
     else:
-        subjects = subjects.where(F.col("item_a").isin(list(product_ids)))
-        related = (
-            _bought_with(pairs, product_ids)
-            .join(subjects, "item_a")
-            .join(sold.toDF("item_b", "support_b"), "item_b")
-        )
-    # Zeros tie, so only the lowest ids can ever fill a list. Their buyer count does not matter.
-    lowest_ids = sold.orderBy("product_id").limit(n + 1).agg(F.collect_list("product_id"))
-    fillers = subjects.withColumn("lowest_ids", lowest_ids.scalar()).selectExpr(
-        "item_a", "support_a", "explode(lowest_ids) AS item_b", "1L AS support_b", "0L AS shared"
-    )
+        shelves = [_one_shelf(pairs, product_id, n) for product_id in product_ids or [None]]
+        ranked = reduce(DataFrame.union, shelves)
     names = product_names(products).toDF("similar_id", "similar_name")
     return (
-        _as_shelf(cooccurrence.merge_neighbours(related, fillers, n))
+        _as_shelf(ranked)
         .join(names, "similar_id")
         .select("product_id", "rank_no", "similar_id", "similar_name", "similarity")
     )
@@ -244,15 +234,32 @@ def cold_start_recommendations(
     return best.select("product_id", "rank_no", "recommended_id", "same_brand", "buyer_count")
 
 
-def _bought_with(pairs: DataFrame, product_ids: Sequence[int]) -> DataFrame:
-    """The common buyers of a few products with every product."""
-    rows = pairs.select("customer_id", "product_id")
-    buyers = rows.where(F.col("product_id").isin(list(product_ids))).toDF("customer_id", "item_a")
+def _all_shelves(pairs: DataFrame, n: int) -> DataFrame:
+    # Zeros tie, so only the lowest ids can ever fill a list. Buyer counts do not matter to a zero.
+    sold = pairs.selectExpr("product_id AS item_a").distinct()
+    lowest_ids = [row["item_a"] for row in sold.orderBy("item_a").take(n + 1)]
+    fillers = sold.withColumn("item_b", F.explode(F.lit(lowest_ids).cast("array<bigint>")))
+    zeros = fillers.selectExpr("*", "1L AS support_a", "1L AS support_b", "0L AS shared")
+    related = cooccurrence.nearest(pairs, "customer_id", "product_id", n)
+    return cooccurrence.merge_neighbours(related, zeros, n)
+
+
+def _one_shelf(pairs: DataFrame, product_id: int | None, n: int) -> DataFrame:
+    """One product's row of the similarity matrix takes a single join, and no pairs of others."""
+    subject = F.lit(product_id).cast("long")
+    buyers = pairs.where(F.col("product_id") == subject).selectExpr("customer_id", "true AS both")
+    counts = (
+        pairs.join(buyers, "customer_id", "left")
+        .groupBy(F.col("product_id").alias("item_b"))
+        .agg(F.count("*").alias("support_b"), F.count("both").alias("shared"))
+    )
+    # The product itself is put first, to read its number of buyers from, and then left out.
+    order = [F.col("item_b") != subject, *cooccurrence.closest_first()]
     return (
-        rows.toDF("customer_id", "item_b")
-        .join(buyers, "customer_id")
-        .groupBy("item_a", "item_b")
-        .agg(F.count("*").alias("shared"))
+        top_rows(counts, order, n + 1)
+        .withColumns({"item_a": subject, "support_a": F.max("shared").over(Window.partitionBy())})
+        .where("rank_no > 1 AND support_a > 0")
+        .withColumn("rank_no", F.col("rank_no") - 1)
     )
 
 

@@ -1,5 +1,6 @@
 """Exports kept as two Parquet tables: ``export_files`` and their raw ``export_records``."""
 
+import csv
 import re
 from collections.abc import Sequence
 from urllib.parse import unquote
@@ -7,12 +8,11 @@ from urllib.parse import unquote
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillwise.functions.csv_fields import split_record
 from tillwise.sources.csv_folders import ExportFolders
 from tillwise.sources.erp import read_table
 from tillwise.sources.exports import ExportFile, Exports, is_table_file
 from tillwise.sources.filesystem import Location
-from tillwise.sources.scratch import scratch_folder
+from tillwise.sources.scratch import literal_table, scratch_folder
 
 FOLDER_PREFIX = "export_"
 
@@ -21,15 +21,14 @@ class ExportArchive(Exports):
     """Reads archived records in place, or restores them as folders of CSV files."""
 
     def __init__(self, spark: SparkSession, data_dir: str):
-        self._headers = read_table(spark, data_dir, "export_files")
         self._records = read_table(spark, data_dir, "export_records")
-        listed = self._headers.withColumn("header_text", split_record(F.col("header_text")))
-        self._all_files = [
-            ExportFile(file_id, export_no, name, tuple(field or "" for field in header))
-            for file_id, export_no, name, header in listed.collect()
-        ]
-        tables = [file for file in self._all_files if is_table_file(file.name)]
-        super().__init__(spark, list({file.export_no for file in self._all_files}), tables)
+        listed = read_table(spark, data_dir, "export_files").collect()
+        self._header_texts = {
+            ExportFile(file_id, export_no, name, tuple(next(csv.reader([header])))): header
+            for file_id, export_no, name, header in listed
+        }
+        tables = [file for file in self._header_texts if is_table_file(file.name)]
+        super().__init__(spark, list({file.export_no for file in self._header_texts}), tables)
 
     def texts(self, files: Sequence[ExportFile]) -> DataFrame:
         return self._records.where(_among(files)).select("file_id", "record_id", "record_text")
@@ -47,7 +46,7 @@ class ExportArchive(Exports):
         for folder in folders.values():
             folder.make_folder()
         targets = {}
-        for file in self._all_files if files is None else files:
+        for file in self._header_texts if files is None else files:
             if not (target := folders[file.export_no] / _on_disk(file.name)).exists():
                 targets[file] = target
         if targets:
@@ -66,17 +65,16 @@ class ExportArchive(Exports):
 
     def _csv_lines(self, files: Sequence[ExportFile]) -> DataFrame:
         """Headers and records in order, in even ranges that each open with a header."""
-        headers = self._headers.where(_among(files))
-        header_rows = headers.selectExpr("file_id", "NULL", "header_text")
-        header_of = headers.selectExpr("map_from_entries(collect_list((file_id, header_text)))")
+        headers = {file.file_id: self._header_texts[file] for file in files}
+        header_rows = literal_table(self.spark, headers.items(), "file_id long, record_text string")
+        ids = F.lit(list(headers)).cast("array<bigint>")
+        header = F.map_from_arrays(ids, F.lit(list(headers.values())))
         # The low 33 bits of this id count the rows of a partition.
         opens_range = F.monotonically_increasing_id() % 2**33 == 0
-        repeated_header = F.when(
-            opens_range & F.col("record_id").isNotNull(), header_of.scalar()[F.col("file_id")]
-        )
+        repeated_header = F.when(opens_range & F.isnotnull("record_id"), header[F.col("file_id")])
         return (
             self.texts(files)
-            .union(header_rows)
+            .unionByName(header_rows, allowMissingColumns=True)
             .repartitionByRange("file_id", "record_id")
             .sortWithinPartitions("file_id", "record_id")
             .select("file_id", F.concat_ws("\n", repeated_header, "record_text").alias("line"))

@@ -21,7 +21,8 @@ from tillwise.sources.exports import ExportFile, Exports, is_table_file
 from tillwise.sources.filesystem import Location
 from tillwise.sources.scratch import literal_table
 
-# A file beyond this size is split between tasks.
+# Tables below the first size share a scan where they can; a file beyond the second is split.
+SMALL_TABLE_BYTES = 4 * 1024**2
 LARGE_FILE_BYTES = 256 * 1024**2
 
 _READER_OPTIONS = {
@@ -54,10 +55,11 @@ def read_fields(
 class _CsvTable:
     """A CSV file, or a folder of parts, and what decides how it is read."""
 
-    def __init__(self, location: Location, first_part: Location, largest_part: int):
+    def __init__(self, location: Location, first_part: Location, part_sizes: Sequence[int]):
         self.location = location
         self.header, self.line_break = _read_header(first_part)
-        self.is_large = largest_part > LARGE_FILE_BYTES
+        self.is_small = sum(part_sizes) < SMALL_TABLE_BYTES
+        self.is_large = max(part_sizes) > LARGE_FILE_BYTES
 
     @cached_property
     def needs_blocks(self) -> bool:
@@ -106,6 +108,14 @@ class ExportFolders(Exports):
             scans.append(super().records(in_blocks))
         return self._union(scans, "file_id bigint, fields array<string>, ragged boolean")
 
+    def headed_records(self, files: Sequence[ExportFile]) -> DataFrame:
+        # Padding a record costs a little, but for a small table far less than a scan of its own.
+        small = [file for file in files if self._tables[file].is_small]
+        widest = max((len(file.header) for file in small), default=0)
+        widths = {file: len(file.header) for file in files} | dict.fromkeys(small, widest)
+        padded = self.records(widths).join(self.listing(files), "file_id")
+        return padded.selectExpr("file_id", "slice(fields, 1, column_count) AS fields")
+
     def _scan(
         self, files: Sequence[ExportFile], width: int, line_break: str, split: bool
     ) -> DataFrame:
@@ -128,11 +138,11 @@ def _tables_in(folder: Location, name_of: Callable[[str], str]) -> Iterator[_Csv
             continue
         if is_folder:
             if parts := [part for part in table.entries() if part.name.startswith("part-")]:
-                yield _CsvTable(table, table / parts[0].name, max(part.size for part in parts))
+                yield _CsvTable(table, table / parts[0].name, [part.size for part in parts])
         elif name.startswith("_"):
             raise ValueError(f"Spark would skip {table} because its name starts with an underscore")
         else:
-            yield _CsvTable(table, table, size)
+            yield _CsvTable(table, table, [size])
 
 
 def _read_header(file: Location) -> tuple[tuple[str, ...], str]:

@@ -74,8 +74,8 @@ class Exports(ABC):
         return with_fields(texts, "width").select("file_id", "fields", "ragged")
 
     def headed_records(self, files: Sequence[ExportFile]) -> DataFrame:
-        """:meth:`records`, each as wide as its own header."""
-        return self.records({file: len(file.header) for file in files})
+        """(file_id, fields): each record padded with nulls, or cut, to the width of its header."""
+        return self.records({file: len(file.header) for file in files}).drop("ragged")
 
     def cells(self, files: Sequence[ExportFile]) -> DataFrame:
         """(file_id, ordinal, text): every cell under a header field, trimmed; null if blank."""
