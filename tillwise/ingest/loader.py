@@ -7,7 +7,6 @@ staged tables are then read back to check keys and row counts, and published onl
 from collections import Counter
 from collections.abc import Iterable, Mapping
 from decimal import Decimal
-from functools import reduce
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, Observation
@@ -17,7 +16,7 @@ from tillwise.concurrency import concurrently
 from tillwise.ingest.conversion import FAULT, FAULTS, convert
 from tillwise.ingest.definitions import NUMERIC, TableDefinition
 from tillwise.sources.exports import ExportFile, Exports
-from tillwise.sources.warehouse import Snapshot, Transaction
+from tillwise.sources.warehouse import Transaction
 
 
 class LoadRejected(ValueError):
@@ -48,65 +47,49 @@ def load_files(
     if problems := _definition_problems(tables):
         raise LoadRejected(problems)
 
-    def stage(file: ExportFile) -> dict[str, int]:
-        table, seen = tables[file], Observation()
-        tallies = [F.expr(f"count_if({FAULT} = '{fault}') AS {fault}") for fault in FAULTS]
-        rows = convert(exports.records({file: len(table.columns)}), table)
-        transaction.create(table.name, table.schema)
-        transaction.append(
-            table.name, rows.observe(seen, F.expr("count(*) AS records"), *tallies).drop(FAULT)
-        )
-        return seen.get
-
-    tallies = concurrently(exports.spark, stage, tables)
-    contents = table_contents(transaction, tables.values())
-    for (file, table), tally in zip(tables.items(), tallies):
-        loaded = contents[table.name]
-        for fault, meaning in FAULTS.items():
-            if tally[fault]:
-                problems.append(f"{file.name}: {tally[fault]} records have {meaning}")
-        if loaded.repeated_keys:
-            problems.append(f"{file.name}: {loaded.repeated_keys} records repeat a key")
-        if loaded.rows != tally["records"]:
-            problems.append(f"{file.name}: {tally['records']} records became {loaded.rows} rows")
-    if problems:
+    def stage(file: ExportFile) -> tuple[Contents, list[str]]:
+        return _load_file(exports, file, tables[file], transaction)
+
+    outcomes = concurrently(exports.spark, stage, tables)
+    if problems := [problem for _, found in outcomes for problem in found]:
         raise LoadRejected(problems)
-    return contents
-
-
-def table_contents(snapshot: Snapshot, tables: Iterable[TableDefinition]) -> dict[str, Contents]:
-    """The control totals of several tables, from one job."""
-    measures = {table.name: _row_measures(snapshot.read(table.name), table) for table in tables}
-    if not measures:
-        return {}
-    totals = (
-        reduce(DataFrame.union, measures.values())
-        .groupBy("table_name")
-        .agg(
-            F.count("*"),
-            *map(F.sum, ["null_cells", "text_chars", "numeric_sum"]),
-            F.count("key") - F.count_distinct("key"),
-        )
+    return {table.name: contents for table, (contents, _) in zip(tables.values(), outcomes)}
+
+
+def table_contents(rows: DataFrame, table: TableDefinition) -> Contents:
+    """The control totals of a table's rows."""
+
+    def added(terms: Iterable[str]) -> str:
+        return " + ".join(f"coalesce({term}, 0)" for term in terms) or "0"
+
+    columns = table.columns
+    totals = rows.selectExpr(
+        "count(*)",
+        added(f"count(*) - count(`{column.name}`)" for column in columns),
+        added(f"sum(length(`{column.name}`))" for column in columns if column.is_text),
+        added(f"sum(`{column.name}`)" for column in columns if column.sql_type == NUMERIC),
+        f"count(`{table.key}`) - count(DISTINCT `{table.key}`)" if table.key else "0",
     )
-    found = {name: Contents(*figures) for name, *figures in totals.collect()}
-    return dict.fromkeys(measures, Contents()) | found
-
-
-def _row_measures(rows: DataFrame, table: TableDefinition) -> DataFrame:
-    def added(terms: Iterable[str], kind: str) -> str:
-        return f"cast({' + '.join(f'coalesce({term}, 0)' for term in terms) or 0} AS {kind})"
-
-    nulls = (f"int(`{column.name}` IS NULL)" for column in table.columns)
-    lengths = (f"length(`{column.name}`)" for column in table.columns if column.is_text)
-    amounts = (f"`{column.name}`" for column in table.columns if column.sql_type == NUMERIC)
-    key = f"`{table.key}`" if table.key else "NULL"
-    return rows.selectExpr(
-        f"'{table.name}' AS table_name",
-        f"string({key}) AS key",
-        f"{added(nulls, 'bigint')} AS null_cells",
-        f"{added(lengths, 'bigint')} AS text_chars",
-        f"{added(amounts, 'decimal(28,4)')} AS numeric_sum",
+    return Contents(*totals.first())
+
+
+def _load_file(
+    exports: Exports, file: ExportFile, table: TableDefinition, transaction: Transaction
+) -> tuple[Contents, list[str]]:
+    """Stage one file, and return its table's control totals and what is wrong with it."""
+    seen = Observation()
+    tallies = [F.expr(f"count_if({FAULT} = '{fault}') AS {fault}") for fault in FAULTS]
+    rows = convert(exports.records({file: len(table.columns)}), table)
+    transaction.replace(
+        table.name, rows.observe(seen, F.expr("count(*) AS records"), *tallies).drop(FAULT)
     )
+    tally, loaded = seen.get, table_contents(transaction.read(table.name), table)
+    problems = [f"{tally[fault]} records have {FAULTS[fault]}" for fault in FAULTS if tally[fault]]
+    if loaded.repeated_keys:
+        problems.append(f"{loaded.repeated_keys} records repeat a key")
+    if loaded.rows != tally["records"]:
+        problems.append(f"{tally['records']} records became {loaded.rows} rows")
+    return loaded, [f"{file.name}: {problem}" for problem in problems]
 
 
 def _definition_problems(tables: Mapping[ExportFile, TableDefinition | None]) -> list[str]:

@@ -12,7 +12,7 @@ from collections.abc import Callable, Iterator, Mapping, Sequence
 from copy import copy
 from functools import cached_property, reduce
 
-from pyspark.sql import DataFrame, DataFrameReader, SparkSession
+from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 
@@ -57,10 +57,15 @@ class _CsvTable:
 
     def __init__(self, location: Location, first_part: Location, part_sizes: Sequence[int]):
         self.location = location
+        self._has_parts = first_part.path != location.path
         self.header, self.line_break = _read_header(first_part)
         self.is_small = sum(part_sizes) < SMALL_TABLE_BYTES
         self.is_large = max(part_sizes) > LARGE_FILE_BYTES
 
+    def holds(self, path: Column) -> Column:
+        uri = self.location.uri
+        return path.startswith(f"{uri}/") if self._has_parts else path == uri
+
     @cached_property
     def needs_blocks(self) -> bool:
         """Whether it is too large for one task, and Spark's own reader cannot split it."""
@@ -113,16 +118,16 @@ class ExportFolders(Exports):
         small = [file for file in files if self._tables[file].is_small]
         widest = max((len(file.header) for file in small), default=0)
         widths = {file: len(file.header) for file in files} | dict.fromkeys(small, widest)
-        padded = self.records(widths).join(self.listing(files), "file_id")
+        padded = self.records(widths).join(self.listing(files), "file_id", "left")
         return padded.selectExpr("file_id", "slice(fields, 1, column_count) AS fields")
 
     def _scan(
         self, files: Sequence[ExportFile], width: int, line_break: str, split: bool
     ) -> DataFrame:
-        file_id = F.lit(files[0].file_id)
-        for file in files[1:]:
-            inside = F.concat("path", F.lit("/")).startswith(self._tables[file].location.uri + "/")
-            file_id = F.when(inside, file.file_id).otherwise(file_id)
+        file_id = F.when(F.lit(len(files) == 1), files[0].file_id)
+        for file in files:
+            file_id = file_id.when(self._tables[file].holds(F.col("path")), file.file_id)
+        file_id = file_id.otherwise(F.raise_error(F.concat(F.lit("unexpected file "), "path")))
         paths = [self._tables[file].location.pattern for file in files]
         rows = read_fields(self.spark.read, paths, width, lineSep=line_break, multiLine=not split)
         return rows.select(file_id.cast("long").alias("file_id"), "fields", "ragged")
