@@ -59,29 +59,33 @@ def snapshot_diff(exports: Exports, earlier: int, later: int) -> DataFrame:
     files = [f for f in exports.files if f.name in names and f.export_no in (earlier, later)]
 
     def last_text(export_no: int) -> Column:
-        return F.max_by("record_text", F.when(F.col("export_no") == export_no, F.col("record_id")))
+        counts = (F.col("export_no") == export_no) & F.isnotnull("record_key")
+        return F.max_by("record_text", F.when(counts, F.col("record_id")))
 
-    def cell(side: str) -> str:
-        return f"coalesce(try_element_at({side}, ordinal), '')"
-
-    changed = f"""filter(sequence(1, greatest(size(old), size(new))),
-        ordinal -> ordinal > 1 AND {cell("old")} != {cell("new")})"""
+    difference = F.when(F.isnull("old"), "inserted").when(F.isnull("new"), "deleted")
     return (
         exports.texts(files)
         .join(exports.listing(files), "file_id")
         .withColumn("first_field", first_field(F.col("record_text")))
         .withColumn("record_key", F.expr(trimmed("first_field")))
-        .where("record_key IS NOT NULL")
         .groupBy("file_name", "record_key")
         .agg(last_text(earlier).alias("old"), last_text(later).alias("new"))
         .where("old IS DISTINCT FROM new")
-        .withColumns({side: split_record(F.col(side)) for side in ("old", "new")})
-        .selectExpr(
+        .select(
             "file_name",
             "record_key",
-            "CASE WHEN old IS NULL THEN 'inserted' WHEN new IS NULL THEN 'deleted'"
-            " ELSE 'changed' END AS difference",
-            f"if(old IS NULL OR new IS NULL, array(), {changed}) AS changed_ordinals",
+            difference.otherwise("changed").alias("difference"),
+            F.coalesce(_changed_ordinals("old", "new"), F.array()).alias("changed_ordinals"),
         )
         .where("difference != 'changed' OR size(changed_ordinals) > 0")
     )
+
+
+def _changed_ordinals(old: str, new: str) -> Column:
+    """Where two records differ after their first field; a missing field equals an empty one."""
+    differs = F.zip_with(
+        split_record(F.col(old)),
+        split_record(F.col(new)),
+        lambda one, other: F.coalesce(one, F.lit("")) != F.coalesce(other, F.lit("")),
+    )
+    return F.array_compact(F.transform(differs, lambda here, n: F.when(here & (n > 0), n + 1)))

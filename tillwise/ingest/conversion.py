@@ -1,5 +1,6 @@
 """Convert records to a table's types by position, and find what would break the table's rules."""
 
+from collections import defaultdict
 from collections.abc import Mapping
 
 from pyspark.sql import DataFrame
@@ -27,25 +28,31 @@ def convert(records: DataFrame, table: TableDefinition, *carried: str) -> DataFr
 
     Text is kept exactly. Other cells are trimmed, and become null if blank or unreadable.
     """
-    texts, values = [], []
-    tests = {fault: [] for fault in FAULTS} | {"ragged": ["_ragged"]}
+    values, cells_by_type = [], defaultdict(list)
+    tests = {fault: [] for fault in FAULTS} | {"ragged": ["ragged"]}
     for position, column in enumerate(table.columns):
-        cell, text, value = f"fields[{position}]", f"_text_{position}", f"`{column.name}`"
-        read = SQL_TYPES[column.sql_type].read
-        texts.append(f"{trimmed(cell) if read else cell} AS {text}")
-        values.append(f"{read(text) if read else text} AS {value}")
-        if read:
-            tests["type"].append(f"{text} IS NOT NULL AND {value} IS NULL")
+        given = value = f"fields[{position}]"
+        if not column.is_text:
+            alike = cells_by_type[column.sql_type]
+            given, value = f"texts[{position}]", f"`{column.sql_type}`[{len(alike)}]"
+            alike.append(given)
+            tests["type"].append(f"{given} IS NOT NULL AND {value} IS NULL")
         if not column.nullable:
-            tests["missing"].append(f"{text} IS NULL")
+            tests["missing"].append(f"{given} IS NULL")
         if column.sql_type == VARCHAR:
-            tests["length"].append(f"length({text}) > {VARCHAR_LENGTH}")
+            tests["length"].append(f"length({given}) > {VARCHAR_LENGTH}")
+        values.append(f"{value} AS `{column.name}`")
+    # The cells of one type are read as one array. Code generated for each column on its own would
+    # grow past the size that the JVM compiles, and run at half the speed.
+    readings = (
+        f"transform(array({', '.join(cells)}), text -> {SQL_TYPES[name].read('text')}) AS `{name}`"
+        for name, cells in cells_by_type.items()
+    )
     cases = (f"WHEN {' OR '.join(found)} THEN '{fault}'" for fault, found in tests.items() if found)
-    names = (f"`{name}`" for name in table.column_names)
     return (
-        records.selectExpr(*carried, "ragged AS _ragged", *texts)
-        .selectExpr("*", *values)
-        .selectExpr(*carried, *names, f"CASE {' '.join(cases)} END AS {FAULT}")
+        records.withColumn("texts", F.expr(f"transform(fields, cell -> {trimmed('cell')})"))
+        .selectExpr("*", *readings)
+        .selectExpr(*carried, *values, f"CASE {' '.join(cases)} END AS {FAULT}")
     )
 
 
@@ -73,7 +80,7 @@ def constraint_violations(
         "null_errors": "count_if(NOT nullable AND NOT ragged AND text IS NULL)",
         "type_errors": "count(text) - count(value)",
         "length_errors": f"count_if(sql_type = '{VARCHAR}' AND length(text) > {VARCHAR_LENGTH})",
-        "key_errors": "count(if(is_key, value, NULL)) - count(DISTINCT if(is_key, value, NULL))",
+        "key_errors": "if(any(is_key), count(value) - count(DISTINCT if(is_key, value, '')), 0)",
     }
     text = f"CASE WHEN ragged THEN NULL WHEN is_text THEN cell ELSE {trimmed('cell')} END"
     found = (

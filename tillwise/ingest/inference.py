@@ -37,6 +37,22 @@ KEY_HEADINGS = ("id",)
 
 COLUMN = ["export_no", "file_name", "ordinal"]
 
+_COUNTS = {
+    "record_count": "count(*)",
+    "blank_count": "count(*) - count(text)",
+    "boolean_count": "count(truth)",
+    "integer_count": "count(whole)",
+    "number_count": "count(whole) + count_if(is_fraction)",
+    "date_count": "count(day)",
+    "timestamp_count": "count(moment)",
+    # The other columns count '' rather than null, which Spark's fast hash table does not take.
+    "distinct_keys": "count(DISTINCT if(key_candidate, text, ''))",
+}
+_EXTREMES = {
+    "max_magnitude": "greatest(max(whole), -cast(min(whole) AS decimal(20, 0)))",
+    "max_length": "max(length(text))",
+}
+
 _INTEGER_TYPE = f"if(max_magnitude > {2**31 - 1}, 'BIGINT', 'INTEGER')"
 _TEXT_TYPE = f"if(max_length <= {VARCHAR_LENGTH}, '{VARCHAR}', 'TEXT')"
 
@@ -62,35 +78,13 @@ def type_evidence(
         "file_id bigint, export_no int, file_name string, ordinal int, table_name string,"
         " source_name string, column_name string, name_hint boolean, key_candidate boolean",
     )
-    # Apart from 0 and 1 the spellings exclude each other, so the first that fits settles a cell.
-    kind = f"""CASE WHEN text IS NULL THEN 'blank' WHEN whole IS NOT NULL THEN 'integer'
-        WHEN {spellings.is_fraction("text")} THEN 'fraction'
-        WHEN {spellings.as_timestamp("text")} IS NOT NULL THEN 'timestamp'
-        WHEN {spellings.as_date("text")} IS NOT NULL THEN 'date'
-        WHEN {spellings.as_boolean("text")} IS NOT NULL THEN 'boolean' END"""
-    counts = {
-        "record_count": "count(*)",
-        "blank_count": "count_if(kind = 'blank')",
-        "boolean_count": "count_if(kind = 'boolean' OR text IN ('0', '1'))",
-        "integer_count": "count(whole)",
-        "number_count": "count_if(kind IN ('integer', 'fraction'))",
-        "date_count": "count_if(kind = 'date')",
-        "timestamp_count": "count_if(kind = 'timestamp')",
-        "distinct_keys": "count(DISTINCT if(key_candidate, text, NULL))",
-    }
-    extremes = {
-        "max_magnitude": "greatest(max(whole), -cast(min(whole) AS decimal(20, 0)))",
-        "max_length": "max(length(text))",
-    }
+    cells = exports.cells(files).join(headers, ["file_id", "ordinal"])
     measured = (
-        exports.cells(files)
-        .join(headers.select("file_id", "ordinal", "key_candidate"), ["file_id", "ordinal"])
-        .withColumn("whole", F.expr(spellings.as_bigint("text")))
-        .withColumn("kind", F.expr(kind))
+        _with_readings(cells)
         .groupBy("file_id", "ordinal")
-        .agg(*(F.expr(f"{sql} AS {name}") for name, sql in (counts | extremes).items()))
+        .agg(*(F.expr(f"{sql} AS {name}") for name, sql in (_COUNTS | _EXTREMES).items()))
     )
-    return headers.join(measured, ["file_id", "ordinal"], "left").fillna(0, list(counts))
+    return headers.join(measured, ["file_id", "ordinal"], "left").fillna(0, list(_COUNTS))
 
 
 def infer_blanks(evidence: DataFrame) -> DataFrame:
@@ -140,7 +134,7 @@ def infer_nullability(evidence: DataFrame) -> DataFrame:
 
 def infer_primary_key(evidence: DataFrame) -> DataFrame:
     """Add ``is_primary_key``: a file's first candidate that is always filled and never repeats."""
-    unique = F.expr("record_count > 0 AND distinct_keys = record_count")
+    unique = F.expr("key_candidate AND record_count > 0 AND distinct_keys = record_count")
     first = F.min(F.when(unique, F.col("ordinal"))).over(Window.partitionBy("file_id"))
     return evidence.withColumn("is_primary_key", F.col("ordinal").eqNullSafe(first))
 
@@ -162,6 +156,23 @@ def infer_profile(exports: Exports, files: Sequence[ExportFile], **rules) -> Dat
     )
 
 
+def _with_readings(cells: DataFrame) -> DataFrame:
+    """Read each cell as every type. Its size rules most types out faster than a pattern can."""
+    size = "octet_length(text)"
+    moment = f"if({size} BETWEEN 14 AND 19, {spellings.as_timestamp('text')}, NULL) AS moment"
+    day = f"if({size} BETWEEN 8 AND 10, {spellings.as_date('text')}, NULL) AS day"
+    truth = f"if({size} = 1 OR {size} <= 5 AND text > 'A', {spellings.as_boolean('text')}, NULL)"
+    numeric = "moment IS NULL AND text < 'A'"
+    return (
+        cells.selectExpr("*", moment, day, f"{truth} AS truth")
+        .withColumn("whole", F.expr(f"if({numeric}, {spellings.as_bigint('text')}, NULL)"))
+        .withColumn(
+            "is_fraction",
+            F.expr(f"{numeric} AND whole IS NULL AND {spellings.is_fraction('text')}"),
+        )
+    )
+
+
 def _all_spell(spelling: str) -> str:
     return f"({spelling}_count > 0 AND {spelling}_count = record_count - blank_count)"
 
