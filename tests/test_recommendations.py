@@ -89,19 +89,30 @@ def test_a_buyer_of_a_whole_large_catalogue_forms_no_pairs(spark):
     assert rows(strong) == [(500, 501, 4, 4, 4, 1.0)]
 
 
-def test_sampling_finds_nearly_all_strong_pairs_and_no_others(spark):
+def test_strong_pairs_of_products_with_few_buyers_are_exact(spark):
     data_dir = supplied("sf0.1")
     exact = duck(data_dir).sql(statement("product_cosine_similarity"))
     strong = exact.filter("least(buyers_a, buyers_b) >= 5 AND similarity >= 0.25")
-    expected = set(strong.select("* EXCLUDE (common_buyers)").fetchall())
-    found = rows(jobs.approx_similar_products(spark, data_dir))
-    sampled = {pair for pair in expected if min(pair[2:4]) > 48}
-    assert set(found) <= expected and len(found) == len(set(found))
-    assert len(sampled) > 100 and len(sampled & set(found)) >= 0.98 * len(sampled)
-    assert expected - sampled <= set(found)
-
-
-def test_sampling_finds_pairs_that_only_just_reach_the_threshold(spark, monkeypatch):
+    expected = sorted(strong.select("* EXCLUDE (common_buyers)").fetchall())
+    assert rows(jobs.approx_similar_products(spark, data_dir)) == expected
+
+
+def test_strong_pairs_of_sampled_products_are_found_and_closely_estimated(spark):
+    """Each product is bought by a range of customers, of up to eight times the sample's size."""
+    ranges = [(9_000 * n, 9_000 * n + size) for n, size in enumerate([160_000, 10_000, 60_000] * 5)]
+    spans = literal_table(spark, [(n, *r) for n, r in enumerate(ranges)], "p long, a int, b int")
+    pairs = spans.selectExpr("explode(sequence(a, b - 1L)) AS customer_id", "p AS product_id")
+    true = {
+        (p, q): max(0, min(b, d) - max(a, c)) / math.sqrt((b - a) * (d - c))
+        for (p, (a, b)), (q, (c, d)) in combinations(enumerate(ranges), 2)
+    }
+    found = {row[:2]: row[-1] for row in rows(recommend.strongly_similar_products(pairs))}
+    assert {pair for pair, cosine in true.items() if cosine >= 0.25} <= set(found)
+    errors = [abs(estimate - true[pair]) for pair, estimate in found.items()]
+    assert 0 < max(errors) < 0.02 and min(true[pair] for pair in found) > 0.22
+
+
+def test_pairs_that_only_just_reach_the_threshold_are_strong(spark, monkeypatch):
     """Twins have 400 or 8 buyers each and a quarter in common, one of whom buys everything."""
     monkeypatch.setattr(cooccurrence, "HEAVY_GROUP_ITEMS", 15)
     bought = [(-1, product) for product in range(400)]
@@ -111,7 +122,7 @@ def test_sampling_finds_pairs_that_only_just_reach_the_threshold(spark, monkeypa
             bought += [(first + n, 2 * twin + side) for n in range(buyers - 1)]
     pairs = materialize(literal_table(spark, bought, "customer_id long, product_id long"))
     found = rows(recommend.strongly_similar_products(pairs), "product_a", "product_b", "similarity")
-    assert set(found) <= {(a, a + 1, 0.25) for a in range(0, 400, 2)} and len(found) >= 198
+    assert found == [(a, a + 1, 0.25) for a in range(0, 400, 2)]
 
 
 def test_a_kit_bought_again_and_again_yields_only_its_small_subsets(spark):

@@ -14,14 +14,14 @@ count is the number of bits that two masks have in common. No group is capped or
 
 import math
 from collections.abc import Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from fractions import Fraction
 from functools import partial
 
 from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
-from tillwise.operators.kernels import count_tile
+from tillwise.operators.kernels import Selection, count_tile
 from tillwise.operators.ranking import top_per_group
 from tillwise.sources.scratch import materialize
 
@@ -34,6 +34,9 @@ MIN_TILE_PAIRS = 500_000
 MAX_TILE_PAIRS = 4_000_000
 MAX_BLOCKS = 1_024
 
+# A cosine estimated from so many groups per item has a standard error of at most 0.007.
+SAMPLE_SIZE = 20_000
+
 
 @dataclass(frozen=True)
 class _Matrix:
@@ -73,13 +76,13 @@ def overlaps(members: DataFrame, group: str, item: str, min_shared: int = 1) ->
     """
     # With fewer heavy groups than min_shared, every wanted pair also meets in a light group.
     matrix = _prepare(members, group, item, min_shared, max_heavy=min_shared - 1)
-    return _lower_item_first(_count_all(matrix, min_shared=min_shared))
+    return _lower_item_first(_count_all(matrix, Selection(min_shared=min_shared)))
 
 
 def nearest(members: DataFrame, group: str, item: str, k: int) -> DataFrame:
     """For each ``item_a``, the ``k`` other items of highest positive cosine, ranked exactly."""
     matrix = _prepare(members, group, item, 1, MAX_HEAVY_GROUPS)
-    pairs = _count_all(matrix, nearest=k)
+    pairs = _count_all(matrix, Selection(nearest=k))
     best = top_per_group(both_directions(pairs), ["item_a"], closest_first(), k)
     return merge_neighbours(best, _heavy_neighbours(matrix, k), k) if matrix.mask_bits else best
 
@@ -115,41 +118,31 @@ def added_overlaps(known: DataFrame, added: DataFrame, group: str, item: str) ->
     # A pair gains a group if its first item is new there, or else its second.
     fresh = strips("is_new")
     meetings = _meetings(fresh, strips("true")).union(_meetings(strips("NOT is_new"), fresh))
-    return _lower_item_first(_count(meetings, blocks)).select("item_a", "item_b", "shared")
+    return _lower_item_first(_count(meetings, blocks, Selection())).drop("support_a", "support_b")
 
 
 def sampled_strong_pairs(
     members: DataFrame, group: str, item: str, threshold: float, min_support: int
 ) -> DataFrame:
-    """Nearly all pairs whose cosine reaches ``threshold``, with exact counts and no false ones.
+    """The pairs whose cosine reaches ``threshold``, from a bounded sample of each item's groups.
 
-    The rarer item of a pair looks for partners through a hashed sample of its groups, of the same
-    size however popular it is. A pair on the threshold is expected in 12 sampled groups. Pairs
-    seen in a third of that are counted exactly, which misses under 1 in 300.
+    As in a theta sketch, an item keeps the groups of lowest hash. All items thus keep the same
+    groups, and a pair is seen at the rate of its more popular item. The work follows the number of
+    items, no longer that of groups. Items with few groups keep them all and are counted exactly.
     """
     least_shared = math.ceil(threshold * min_support)
     matrix = _prepare(members, group, item, min_support, max_heavy=least_shared - 1)
-    sample_size = 12 / threshold
-    rate, rate_a = (F.least(F.lit(1.0), sample_size / F.col(n)) for n in ("support", "support_a"))
-    draw = F.pmod(F.xxhash64("group", "item"), F.lit(2**40)) / 2**40
-    probes = _strips(matrix.light.where(draw < rate), matrix.blocks)
-    seen = _count(_meetings(probes, _strips(matrix.light, matrix.blocks)), matrix.blocks, False)
-    estimated = seen.withColumn("estimate", F.col("shared") + F.col("met") * (1 / rate_a - 1))
-    sampled = rate_a < 1
-    strong = reaches_cosine("shared", "support_a", "support_b", threshold)
-    bar = F.when(sampled, threshold / 3).otherwise(threshold * 0.999)
-    candidates = materialize(
-        estimated.where(cosine("estimate", "support_a", "support_b") >= bar).drop("met", "estimate")
-    )
-    rows = _renamed(members, group, item)
-    verified = (
-        candidates.where(sampled)
-        .join(rows.toDF("group", "item_a"), "item_a")
-        .join(rows.toDF("group", "item_b"), ["group", "item_b"], "left_semi")
-        .groupBy("item_a", "item_b", "support_a", "support_b")
-        .agg(F.count("*").alias("shared"))
+    draw = F.pmod(F.xxhash64("group"), F.lit(2**50)) / 2**50
+    sample = replace(matrix, light=matrix.light.where(draw * F.col("support") < SAMPLE_SIZE))
+    # An estimate may fall two standard errors short, so that few true pairs are missed.
+    bar = threshold - 2 / math.sqrt(SAMPLE_SIZE)
+    found = _count_all(sample, Selection(min_cosine=bar, sample_size=SAMPLE_SIZE))
+    estimated = F.greatest("support_a", "support_b") > SAMPLE_SIZE
+    return (
+        _lower_item_first(found)
+        .where(estimated | reaches_cosine("shared", "support_a", "support_b", threshold))
+        .withColumn("shared", F.least("shared", "support_a", "support_b"))
     )
-    return _lower_item_first(candidates.where(~sampled).unionByName(verified).where(strong))
 
 
 def both_directions(pairs: DataFrame) -> DataFrame:
@@ -215,35 +208,23 @@ def _meetings(left: DataFrame, right: DataFrame) -> DataFrame:
     return left.toDF("group", "block_a", "a").join(right.toDF("group", "block_b", "b"), "group")
 
 
-def _count_all(matrix: _Matrix, **selection: int) -> DataFrame:
+def _count_all(matrix: _Matrix, selection: Selection) -> DataFrame:
     strips = _strips(matrix.light, matrix.blocks)
     meetings = _meetings(strips, strips).where("block_a != block_b OR size(a) > 1")
-    return _count(meetings, matrix.blocks, **selection)
-
+    return _count(meetings, matrix.blocks, selection)
 
-def _count(
-    meetings: DataFrame,
-    blocks: int,
-    symmetric: bool = True,
-    min_shared: int = 1,
-    nearest: int | None = None,
-) -> DataFrame:
-    """Send each meeting of two strips to its tile; of a ``symmetric`` product, half will do.
 
-    A pair ``met`` in some of the meetings, and has ``shared`` groups with the heavy ones added.
-    """
-    tile, tiles, two_way = f"block_a * {blocks} + block_b", blocks**2, "true"
-    if symmetric:
-        meetings = meetings.where("block_a <= block_b")
-        tile, tiles = "shiftright(block_b * (block_b + 1), 1) + block_a", math.comb(blocks + 1, 2)
-        two_way = "block_a = block_b"
+def _count(meetings: DataFrame, blocks: int, selection: Selection) -> DataFrame:
+    """Send each meeting of two strips to its tile. The product is symmetric, so half will do."""
+    tile = "shiftright(block_b * (block_b + 1), 1) + block_a AS tile"
     item = meetings.schema["a"].dataType.elementType["item"].dataType.simpleString()
     return (
-        meetings.selectExpr(f"{tile} AS tile", f"{two_way} AS two_way", "a", "b")
-        .repartitionById(tiles, "tile")
+        meetings.where("block_a <= block_b")
+        .selectExpr(tile, "block_a = block_b AS diagonal", "a", "b")
+        .repartitionById(math.comb(blocks + 1, 2), "tile")
         .mapInArrow(
-            partial(count_tile, min_shared=min_shared, nearest=nearest, buffer=MAX_TILE_PAIRS),
-            f"item_a {item}, item_b {item}, support_a long, support_b long, shared long, met long",
+            partial(count_tile, selection=selection, buffer=MAX_TILE_PAIRS),
+            f"item_a {item}, item_b {item}, support_a bigint, support_b bigint, shared bigint",
         )
     )
 

@@ -7,24 +7,31 @@ what the tasks return.
 import itertools
 import sys
 from collections.abc import Iterable, Iterator
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark import cloudpickle
 
 # Shipped to the workers by value, so that they need not have this package installed.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 
+class Selection(NamedTuple):
+    """Which pairs a tile returns, and the ``sample_size`` that popular items were cut down to."""
+
+    min_shared: int = 1
+    min_cosine: float = 0.0
+    nearest: int | None = None
+    sample_size: int | None = None
+
+
 def count_tile(
-    meetings: Iterable[pa.RecordBatch], min_shared: int, nearest: int | None, buffer: int
+    meetings: Iterable[pa.RecordBatch], selection: Selection, buffer: int
 ) -> Iterator[pa.RecordBatch]:
     """Count how often an item of a list ``a`` meets one of the list ``b`` beside it.
 
-    List entries are (item, support, mask). Where ``two_way`` says that pairs occur in both orders,
-    the one with the rarer item first is kept. With ``nearest``, only the pairs that can be among so
-    many nearest of either item are returned. Pairs are tallied ``buffer`` at a time, so memory
+    List entries are (item, support, mask). Pairs are tallied ``buffer`` at a time, so memory
     follows the distinct pairs and not the meetings.
     """
     items, pending = None, []
@@ -32,29 +39,14 @@ def count_tile(
     for batch in meetings:
         items, a = _numbered(items, batch["a"].flatten())
         items, b = _numbered(items, batch["b"].flatten())
-        pending.append(_pair_codes(a, batch["a"].value_lengths(), b, batch["b"].value_lengths()))
+        a, b = _paired(a, batch["a"].value_lengths(), b, batch["b"].value_lengths())
+        # A tile on the diagonal sees every pair in both orders.
+        pending.append((a << 32 | b)[a < b] if batch["diagonal"][0].as_py() else a << 32 | b)
         if sum(map(len, pending)) > max(buffer, len(codes)):
             (codes, counts), pending = _tallied(codes, counts, pending), []
-    if items is None:
-        return
-    codes, counts = _tallied(codes, counts, pending)
-    a, b = codes >> 32, codes & 0xFFFFFFFF
-    support, mask = (items.field(name).to_numpy() for name in ("support", "mask"))
-    shared = counts + np.bitwise_count(mask[a] & mask[b])
-    wanted = shared >= min_shared
-    if batch["two_way"][0].as_py():
-        rarest_first = pc.sort_indices(items, [("support", "ascending"), ("item", "ascending")])
-        rarity = np.argsort(rarest_first)
-        wanted &= rarity[a] < rarity[b]
-    a, b, shared, counts = (column[wanted] for column in (a, b, shared, counts))
-    if nearest:
-        wanted = _leading(a, shared**2 / support[b], nearest)
-        wanted |= _leading(b, shared**2 / support[a], nearest)
-        a, b, shared, counts = (column[wanted] for column in (a, b, shared, counts))
-    ids = items.field("item")
-    columns = [ids.take(a), ids.take(b), support[a], support[b], shared, counts]
-    names = ["item_a", "item_b", "support_a", "support_b", "shared", "met"]
-    yield from pa.table(columns, names).to_batches(100_000)
+    if items is not None:
+        codes, counts = _tallied(codes, counts, pending)
+        yield from _selected(items, codes, counts, selection).to_batches(100_000)
 
 
 def link_locally(edges: Iterable[pa.RecordBatch], batches_at_once: int) -> Iterator[pa.RecordBatch]:
@@ -86,12 +78,14 @@ def _numbered(
     return both.take(seen_at), positions[len(both) - len(entries) :]
 
 
-def _pair_codes(a: np.ndarray, sizes_a: pa.Array, b: np.ndarray, sizes_b: pa.Array) -> np.ndarray:
-    """Every entry of each list in ``a`` with every entry of its list in ``b``, as one integer."""
+def _paired(
+    a: np.ndarray, sizes_a: pa.Array, b: np.ndarray, sizes_b: pa.Array
+) -> tuple[np.ndarray, np.ndarray]:
+    """Every entry of each list in ``a`` with every entry of the list in ``b`` beside it."""
     sizes_a, sizes_b = sizes_a.to_numpy(), sizes_b.to_numpy()
     partners = np.repeat(sizes_b, sizes_a)
     shift = np.repeat(np.cumsum(sizes_b), sizes_a) - np.cumsum(partners)
-    return np.repeat(a << 32, partners) | b[np.arange(partners.sum()) + np.repeat(shift, partners)]
+    return np.repeat(a, partners), b[np.arange(partners.sum()) + np.repeat(shift, partners)]
 
 
 def _tallied(
@@ -102,6 +96,27 @@ def _tallied(
     return merged, totals
 
 
+def _selected(
+    items: pa.StructArray, codes: np.ndarray, counts: np.ndarray, selection: Selection
+) -> pa.Table:
+    a, b = codes >> 32, codes & 0xFFFFFFFF
+    support, mask = (items.field(name).to_numpy() for name in ("support", "mask"))
+    if selection.sample_size:
+        thinning = np.maximum(support / selection.sample_size, 1)
+        counts = np.rint(counts * np.maximum(thinning[a], thinning[b])).astype(np.int64)
+    shared = counts + np.bitwise_count(mask[a] & mask[b])
+    wanted = shared >= selection.min_shared
+    if selection.min_cosine:
+        wanted &= shared >= selection.min_cosine * np.sqrt(support)[a] * np.sqrt(support)[b]
+    if k := selection.nearest:
+        wanted &= _leading(a, shared**2 / support[b], k) | _leading(b, shared**2 / support[a], k)
+    a, b, ids = a[wanted], b[wanted], items.field("item")
+    return pa.table(
+        [ids.take(a), ids.take(b), support[a], support[b], shared[wanted]],
+        ["item_a", "item_b", "support_a", "support_b", "shared"],
+    )
+
+
 def _leading(owner: np.ndarray, score: np.ndarray, k: int) -> np.ndarray:
     """Which positive scores are among their owner's ``k`` highest, ties and near ties included."""
     keys = owner << 32 | score.astype(np.float32).view(np.uint32)

@@ -57,7 +57,7 @@ def product_cosine_similarity(pairs: DataFrame, min_common: int = 1) -> DataFram
 def strongly_similar_products(
     pairs: DataFrame, threshold: float = 0.25, min_buyers: int = 5
 ) -> DataFrame:
-    """Nearly all pairs that reach ``threshold``, found from a sample of each product's buyers."""
+    """The pairs that reach ``threshold``, estimated from a sample of each product's buyers."""
     found = cooccurrence.sampled_strong_pairs(
         pairs, "customer_id", "product_id", threshold, min_buyers
     )

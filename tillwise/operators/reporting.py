@@ -11,6 +11,7 @@ from tillwise.functions import money
 from tillwise.functions.dates import add_months
 from tillwise.operators import customers, demand, recommend, weekdays
 from tillwise.operators.interactions import purchase_summary
+from tillwise.operators.joins import aggregate_joined
 from tillwise.operators.sales import sales_lines
 from tillwise.sources.scratch import materialize
 
@@ -120,22 +121,30 @@ def sales_cube(lines: DataFrame) -> DataFrame:
     channel and customer, so orders add up once they are counted per category, and only the far
     smaller figures per customer need the full cube.
     """
-    order = ["order_id", "customer_id", "sale_year", "channel"]
-    customer = ["customer_id", "category_id"]
-    filters = [[], ["sale_year"], ["channel"], ["sale_year", "channel"]]
+    filters = ["sale_year", "channel", "category_id"]
+
+    def or_all(column: str) -> Column:
+        return F.explode(F.array(column, F.lit(None)))
 
     def sums(*columns: str) -> list[Column]:
         return [F.sum(column).alias(column) for column in columns]
 
+    dated = lines.withColumn("sale_year", F.year("sale_month"))
+    per_order = aggregate_joined(
+        dated.withColumn("category_id", or_all("category_id")),
+        ["order_id", "customer_id", *filters],
+        F.sum("quantity").alias("units"),
+        F.sum("line_total").alias("line_revenue"),
+    )
     return (
-        lines.withColumn("sale_year", F.year("sale_month"))
-        .groupingSets([order, [*order, "category_id"]], *order, "category_id")
-        .agg(F.sum("quantity").alias("units"), F.sum("line_total").alias("line_revenue"))
-        .groupBy(*customer, "sale_year", "channel")
+        per_order.groupBy("customer_id", *filters)
         .agg(*sums("units", "line_revenue"), F.count("*").alias("order_count"))
-        .groupingSets([[*customer, *kept] for kept in filters], *customer, "sale_year", "channel")
+        .repartition("customer_id", "category_id")
+        .withColumn("sale_year", or_all("sale_year"))
+        .withColumn("channel", or_all("channel"))
+        .groupBy("customer_id", *filters)
         .agg(*sums("units", "line_revenue", "order_count"))
-        .groupBy("sale_year", "channel", "category_id")
+        .groupBy(*filters)
         .agg(*sums("units", "line_revenue", "order_count"), F.count("*").alias("customer_count"))
         .withColumn("line_revenue", F.col("line_revenue").cast(money.TOTAL))
     )

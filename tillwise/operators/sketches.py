@@ -19,6 +19,7 @@ KLL_SIZE = 2048
 # Counters in the frequent-items sketch; counts are off by under 0.03% of all rows.
 FREQUENT_ITEM_COUNTERS = 10_000
 
+# The sketches of a scan's tasks are first merged in this many groups, then those into one.
 MERGERS = 500
 
 
@@ -96,5 +97,4 @@ def dominant_variants(items: DataFrame, share: float = 0.005) -> DataFrame:
 
 
 def _merger() -> Column:
-    """Groups the tasks of a scan, so that no single task has to merge the sketches of them all."""
     return F.spark_partition_id() % MERGERS
