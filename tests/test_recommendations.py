@@ -1,13 +1,15 @@
 import math
+import re
 from fractions import Fraction
 from itertools import combinations
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from tests.support import assert_same_rows, duck, rows, supplied
 from tillwise.incremental import similarity
-from tillwise.operators import baskets, cooccurrence, recommend
+from tillwise.operators import baskets, cooccurrence, kernels, recommend
 from tillwise.plans import recommendations as jobs
 from tillwise.plans.shop import Shop
 from tillwise.plans.statements import statement
@@ -67,6 +69,7 @@ def test_an_unsold_or_unknown_name_is_refused(spark, miniature, name):
 def test_neighbours_equal_the_dense_ranking_with_any_heavy_buyers(spark, monkeypatch, heavy):
     monkeypatch.setattr(cooccurrence, "HEAVY_GROUP_ITEMS", 15)
     monkeypatch.setattr(cooccurrence, "MAX_TILE_PAIRS", 200)
+    monkeypatch.setattr(cooccurrence, "POPULAR_ITEM_GROUPS", 2)
     matrix = purchases(heavy, heavy)
     common = (matrix.T @ matrix).tolist()
     expected = []
@@ -89,6 +92,29 @@ def test_a_buyer_of_a_whole_large_catalogue_forms_no_pairs(spark):
     assert rows(strong) == [(500, 501, 4, 4, 4, 1.0)]
 
 
+def test_two_products_that_everybody_buys_reach_their_tile_as_one_row(spark):
+    pairs = spark.range(600_000).selectExpr("id DIV 2 AS customer_id", "id % 2 AS product_id")
+    similarities = recommend.product_cosine_similarity(pairs)
+    assert rows(similarities) == [(0, 1, 300_000, 300_000, 300_000, 1.0)]
+    plan = similarities._jdf.queryExecution().executedPlan().toString()
+    assert re.search(r"HashAggregate\(keys=\[block_a.*partial_count", plan)
+
+
+def test_a_tile_counts_the_same_however_small_its_buffer():
+    def strip(*ids: int) -> list[dict]:
+        return [{"item": item, "support": 9, "mask": 0} for item in ids]
+
+    meetings = [([1, 2], [7, 8], 1), ([2], [8], 5), ([3, 2], [8], 1), ([2], [8, 7], 2)]
+    batches = [
+        pa.RecordBatch.from_pylist([dict(diagonal=False, a=strip(*a), b=strip(*b), copies=copies)])
+        for a, b, copies in meetings
+    ]
+    for buffer in (0, 100):
+        [counted] = kernels.count_tile(batches, kernels.Selection(), buffer)
+        found = {(row["item_a"], row["item_b"]): row["shared"] for row in counted.to_pylist()}
+        assert found == {(1, 7): 1, (1, 8): 1, (2, 7): 3, (2, 8): 9, (3, 8): 1}
+
+
 def test_strong_pairs_of_products_with_few_buyers_are_exact(spark):
     data_dir = supplied("sf0.1")
     exact = duck(data_dir).sql(statement("product_cosine_similarity"))

@@ -12,6 +12,7 @@ from tillwise.functions import spellings
 from tillwise.functions.text import WHITE_SPACE, identifier, identifier_of
 from tillwise.sources.scratch import literal_table
 
+# Cells made up to lie on either side of each rule.
 EDGES = [
     *"true YES t 1 0 F no y n 01 +1 -0 007 4d 1,5 1_000 nan inf NULL ٣".split(),
     *". - e3 1e .5 2. 2.e1".split(),

@@ -59,6 +59,7 @@ class TestAwkwardTables:
             patch.setattr(ordered, "MIN_HOT_ROWS", 5)
             patch.setattr(cooccurrence, "HEAVY_GROUP_ITEMS", 10)
             patch.setattr(cooccurrence, "MIN_TILE_PAIRS", 10)
+            patch.setattr(cooccurrence, "POPULAR_ITEM_GROUPS", 10)
             patch.setattr(components, "BATCHES_AT_ONCE", 1)
             patch.setattr(baskets, "SHORT_BASKET", 6)
             patch.setattr(lists, "PAGE_BITS", 3)

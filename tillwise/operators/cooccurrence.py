@@ -29,6 +29,9 @@ from tillwise.sources.scratch import materialize
 HEAVY_GROUP_ITEMS = 1_000
 MAX_HEAVY_GROUPS = 10
 
+# Two items in more groups than this could flood their tile, so their meetings are merged first.
+POPULAR_ITEM_GROUPS = 250_000
+
 # Tiles are sized to count between these numbers of pairs, with up to half a million tiles.
 MIN_TILE_PAIRS = 500_000
 MAX_TILE_PAIRS = 4_000_000
@@ -46,6 +49,7 @@ class _Matrix:
     light: DataFrame
     mask_bits: int
     blocks: int
+    has_popular_pair: bool
 
 
 def cosine(shared: str, support_a: str, support_b: str) -> Column:
@@ -187,7 +191,9 @@ def _prepare(
         .where(F.col("support") >= min_support)
     )
     light = rows.where(bit == 0).join(items, "item")
-    return _Matrix(items, light, len(heavy), _block_count(rows, pair_count))
+    popular = items.where(F.col("support") > POPULAR_ITEM_GROUPS)
+    has_popular_pair = pair_count > POPULAR_ITEM_GROUPS and popular.count() > 1
+    return _Matrix(items, light, len(heavy), _block_count(rows, pair_count), has_popular_pair)
 
 
 def _block_count(rows: DataFrame, pair_count: float) -> int:
@@ -205,12 +211,17 @@ def _strips(rows: DataFrame, blocks: int) -> DataFrame:
 
 
 def _meetings(left: DataFrame, right: DataFrame) -> DataFrame:
-    return left.toDF("group", "block_a", "a").join(right.toDF("group", "block_b", "b"), "group")
+    both = left.toDF("group", "block_a", "a").join(right.toDF("group", "block_b", "b"), "group")
+    return both.selectExpr("block_a", "block_b", "a", "b", "1L AS copies")
 
 
 def _count_all(matrix: _Matrix, selection: Selection) -> DataFrame:
     strips = _strips(matrix.light, matrix.blocks)
     meetings = _meetings(strips, strips).where("block_a != block_b OR size(a) > 1")
+    if matrix.has_popular_pair:
+        popular = F.least(F.array_min("a.support"), F.array_min("b.support")) > POPULAR_ITEM_GROUPS
+        merged = meetings.where(popular).groupBy("block_a", "block_b", "a", "b").count()
+        meetings = meetings.where(~popular).union(merged)
     return _count(meetings, matrix.blocks, selection)
 
 
@@ -220,7 +231,7 @@ def _count(meetings: DataFrame, blocks: int, selection: Selection) -> DataFrame:
     item = meetings.schema["a"].dataType.elementType["item"].dataType.simpleString()
     return (
         meetings.where("block_a <= block_b")
-        .selectExpr(tile, "block_a = block_b AS diagonal", "a", "b")
+        .selectExpr(tile, "block_a = block_b AS diagonal", "a", "b", "copies")
         .repartitionById(math.comb(blocks + 1, 2), "tile")
         .mapInArrow(
             partial(count_tile, selection=selection, buffer=MAX_TILE_PAIRS),

@@ -31,17 +31,22 @@ def count_tile(
 ) -> Iterator[pa.RecordBatch]:
     """Count how often an item of a list ``a`` meets one of the list ``b`` beside it.
 
-    List entries are (item, support, mask). Pairs are tallied ``buffer`` at a time, so memory
-    follows the distinct pairs and not the meetings.
+    List entries are (item, support, mask), and a row stands for some ``copies`` of itself. Pairs
+    are tallied ``buffer`` at a time, so memory follows the distinct pairs and not the meetings.
     """
     items, pending = None, []
     codes = counts = np.zeros(0, np.int64)
     for batch in meetings:
         items, a = _numbered(items, batch["a"].flatten())
         items, b = _numbered(items, batch["b"].flatten())
-        a, b = _paired(a, batch["a"].value_lengths(), b, batch["b"].value_lengths())
+        sizes_a, sizes_b = (batch[side].value_lengths().to_numpy() for side in "ab")
+        a, b = _paired(a, sizes_a, b, sizes_b)
+        pairs, copies = a << 32 | b, np.repeat(batch["copies"].to_numpy(), sizes_a * sizes_b)
         # A tile on the diagonal sees every pair in both orders.
-        pending.append((a << 32 | b)[a < b] if batch["diagonal"][0].as_py() else a << 32 | b)
+        once = a < b if batch["diagonal"][0].as_py() else True
+        pending.append(pairs[once & (copies == 1)])
+        if (repeated := once & (copies > 1)).any():
+            codes, counts = np.append(codes, pairs[repeated]), np.append(counts, copies[repeated])
         if sum(map(len, pending)) > max(buffer, len(codes)):
             (codes, counts), pending = _tallied(codes, counts, pending), []
     if items is not None:
@@ -79,10 +84,9 @@ def _numbered(
 
 
 def _paired(
-    a: np.ndarray, sizes_a: pa.Array, b: np.ndarray, sizes_b: pa.Array
+    a: np.ndarray, sizes_a: np.ndarray, b: np.ndarray, sizes_b: np.ndarray
 ) -> tuple[np.ndarray, np.ndarray]:
     """Every entry of each list in ``a`` with every entry of the list in ``b`` beside it."""
-    sizes_a, sizes_b = sizes_a.to_numpy(), sizes_b.to_numpy()
     partners = np.repeat(sizes_b, sizes_a)
     shift = np.repeat(np.cumsum(sizes_b), sizes_a) - np.cumsum(partners)
     return np.repeat(a, partners), b[np.arange(partners.sum()) + np.repeat(shift, partners)]
@@ -91,8 +95,9 @@ def _paired(
 def _tallied(
     codes: np.ndarray, counts: np.ndarray, pending: list[np.ndarray]
 ) -> tuple[np.ndarray, np.ndarray]:
+    """The distinct codes and their totals, where each pending code counts once."""
     merged, totals = np.unique(np.concatenate([codes, *pending]), return_counts=True)
-    totals[np.searchsorted(merged, codes)] += counts - 1
+    np.add.at(totals, np.searchsorted(merged, codes), counts - 1)
     return merged, totals
 
 

@@ -1,4 +1,4 @@
-"""Jobs that learn from the sales. Each publishes its result beside the figures that judge it."""
+"""Jobs that learn from the sales. Those that predict also publish how well they did."""
 
 from datetime import date
 

@@ -80,7 +80,7 @@ def recommend_by_name(
     shop = Shop(spark, data_dir)
     purchases = materialize(interactions.purchase_summary(shop.lines))
     target = recommend.resolve_target(purchases, shop.products, name)
-    return recommend.recommend_for(target, purchases, shop.products, n)
+    return recommend.recommend_for(target, purchases, shop.products, n).sort("rank_no")
 
 
 def customer_recommendations(spark: SparkSession, data_dir: str, n: int = SHELF_SIZE) -> DataFrame:

@@ -36,14 +36,14 @@ def weekday_average_sales(
 ) -> DataFrame:
     """The stores' mean daily revenue by weekday, worst first."""
     averages = weekdays.weekday_average_sales(daily_sales_filled(spark, data_dir, channel))
-    return averages.select("rank_no", "weekday_no", "weekday_name", "mean_revenue")
+    return averages.select("rank_no", "weekday_no", "weekday_name", "mean_revenue").sort("rank_no")
 
 
 def weekday_sales_report(
     spark: SparkSession, data_dir: str, channel: str = STORE_CHANNEL
 ) -> DataFrame:
     """Rank the weekdays by mean store revenue, beside the ranking that ignores idle days."""
-    return weekdays.weekday_report(Shop(spark, data_dir).orders, channel)
+    return weekdays.weekday_report(Shop(spark, data_dir).orders, channel).sort("rank_no")
 
 
 def weekday_bias_by_store(
