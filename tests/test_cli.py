@@ -38,6 +38,13 @@ def test_one_command_leads_from_files_to_findings(spark, export, tmp_path, capsy
     assert "CREATE TABLE order_items (" in (tmp_path / "warehouse" / "schema.sql").read_text()
 
 
+def test_a_folder_can_be_checked_and_scripted_before_it_is_loaded(spark, export, tmp_path, capsys):
+    assert main(["check", str(export)]) == 0
+    assert "|1|6|13|" in capsys.readouterr().out.replace(" ", "")
+    assert main(["schema", str(export), str(tmp_path / "schema.sql"), "--dialect", "spark"]) == 0
+    assert (tmp_path / "schema.sql").read_text().count("USING parquet;") == 5
+
+
 def test_a_rejected_load_fails_with_its_reason(spark, tmp_path, capsys):
     (tmp_path / "t.csv").write_text("a,b\n1\n")
     assert main(["reload", str(tmp_path), str(tmp_path / "warehouse")]) == 1

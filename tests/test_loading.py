@@ -11,6 +11,7 @@ from tests.support import archived, assert_same_rows, duck, rows, supplied, writ
 from tillwise.ingest import datasets, loader, quarantine
 from tillwise.ingest.definitions import ORDERS
 from tillwise.plans import loading as jobs
+from tillwise.plans.schemas import infer_export_schema
 from tillwise.plans.statements import statement
 from tillwise.sources.csv_folders import ExportFolders
 from tillwise.sources.erp import read_table
@@ -110,6 +111,13 @@ def test_a_stopped_reload_shows_no_half_and_a_restart_finishes_it(
     ]
 
 
+def test_saved_definitions_govern_later_loads(spark, tmp_path, warehouse):
+    data_dir = write_shop(tmp_path / "tables", **archived({1: {"t.csv": ["code", "A7"]}}))
+    infer_export_schema(spark, data_dir, warehouse.root.path)
+    datasets.reload_exports(folders(spark, tmp_path, {"t.csv": "code\n007\n"}), warehouse)
+    assert rows(warehouse.read("t")) == [("007",)]
+
+
 def test_loading_orders_again_adds_none_and_a_bad_file_changes_nothing(spark, tmp_path, warehouse):
     exports = {
         2: {"orders.csv": [ORDERS_HEADER, order_record(1), order_record(2)]},

@@ -33,8 +33,10 @@ CODE_HINTS = (
     "rg",
 )
 
+# A column headed like this may be the primary key.
 KEY_HEADINGS = ("id",)
 
+# What identifies a column in the results.
 COLUMN = ["export_no", "file_name", "ordinal"]
 
 _COUNTS = {
@@ -64,17 +66,16 @@ def type_evidence(
     key_headings: Sequence[str] = KEY_HEADINGS,
 ) -> DataFrame:
     """For every column: its names, and how many of its cells are blank or spell each type."""
+    columns = []
+    for file in files:
+        for ordinal, (field, name) in enumerate(zip(file.header, file.column_names), 1):
+            place = (file.file_id, file.export_no, file.name, ordinal)
+            hinted = any(hint in field.lower() for hint in hints)
+            candidate = heading_of(field) in key_headings
+            columns.append((*place, file.table_name, field, name, hinted, candidate))
     headers = literal_table(
         exports.spark,
-        [
-            (
-                *(file.file_id, file.export_no, file.name, ordinal, file.table_name, field, name),
-                any(hint in field.lower() for hint in hints),
-                heading_of(field) in key_headings,
-            )
-            for file in files
-            for ordinal, (field, name) in enumerate(zip(file.header, file.column_names), 1)
-        ],
+        columns,
         "file_id bigint, export_no int, file_name string, ordinal int, table_name string,"
         " source_name string, column_name string, name_hint boolean, key_candidate boolean",
     )
