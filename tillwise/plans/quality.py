@@ -2,9 +2,11 @@
 
 from collections.abc import Sequence
 from datetime import date
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tillwise.concurrency import concurrently
 from tillwise.defaults import AS_OF
 from tillwise.operators import integrity, profiling
 from tillwise.operators.integrity import Reference
@@ -72,9 +74,10 @@ def total_row_count(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def table_volumes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rows and columns of every loaded table, with the control total of the core tables."""
-    tables = {name: read_as_stored(spark, data_dir, name) for name in LOADED_TABLES}
-    core = profiling.total_row_count({name: tables[name] for name in CORE_TABLES})
-    return profiling.table_volumes(tables).union(core.selectExpr("'core_total'", "*", "NULL"))
+    opened = concurrently(spark, partial(read_as_stored, spark, data_dir), LOADED_TABLES)
+    volumes = profiling.table_volumes(dict(zip(LOADED_TABLES, opened)))
+    core = volumes.where(volumes["table_name"].isin(*CORE_TABLES))
+    return volumes.union(core.selectExpr("'core_total'", "sum(row_count)", "NULL"))
 
 
 def orders_preview(spark: SparkSession, data_dir: str, n: int = 3) -> DataFrame:
