@@ -81,7 +81,8 @@ def redact_secrets(
     return (
         _with_spans(docs, rules)
         .withColumn("text", F.when(is_clean, original).otherwise(_cut(original, spans, marker)))
-        .select(F.inline(F.array(document)))
+        .select(document.alias("document"))
+        .select("document.*")
     )
 
 
