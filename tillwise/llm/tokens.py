@@ -2,7 +2,8 @@
 
 import json
 import os
-from itertools import batched, chain
+import string
+from itertools import batched
 from pathlib import Path
 
 import numpy as np
@@ -12,12 +13,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
+from tillwise.llm.chunks import offsets
 from tillwise.llm.corpus import or_empty
 
 ID_TYPE = np.dtype("<u4")
 
 # Each chunk is looked up among all remembered words, so larger chunks are cheaper.
-CHUNK_BYTES = 4 * 2**20
+CHUNK_BYTES = 6 * 2**20
 
 # How much a worker remembers. Frequent words come early, so nothing is ever evicted.
 MEMORY_BYTES = 48 * 2**20
@@ -28,19 +30,14 @@ _WORDWISE_NORMALIZERS = (
     {"type": "Lowercase"},
     {"type": "Replace", "pattern": {"Regex": r"\s+"}, "content": " "},
 )
-_WORDWISE_SPLITTERS = (
-    {"type": "Whitespace"},
-    {"type": "WhitespaceSplit"},
-    {
-        "type": "Split",
-        "pattern": {"Regex": r"'s|'t|'re|'ve|'m|'ll|'d|[\p{L}]+|[\p{N}]|[^\s\p{L}\p{N}]+"},
-        "behavior": "Removed",
-        "invert": True,
-    },
-)
-
-_WORDS_PER_CALL = 100
-_DIVIDER = "^"
+_WORDWISE_SPLITTER = {
+    "type": "Split",
+    "pattern": {"Regex": r"'s|'t|'re|'ve|'m|'ll|'d|[\p{L}]+|[\p{N}]|[^\s\p{L}\p{N}]+"},
+    "behavior": "Removed",
+    "invert": True,
+}
+
+_WORDS_PER_CALL = 128
 _ID_LISTS = pa.list_(pa.uint32())
 
 
@@ -67,7 +64,8 @@ class Encoder:
         self.wordwise = _is_wordwise(json.loads(definition))
         # A worker keeps its copy of a broadcast between tasks, and with it the words it has met.
         memory = {"words": pa.array([], pa.string()), "ids": pa.array([], _ID_LISTS)}
-        self._shared = spark.sparkContext.broadcast((tokenizer, memory))
+        word_ends = _word_ends(tokenizer) if self.wordwise else None
+        self._shared = spark.sparkContext.broadcast((tokenizer, word_ends, memory))
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of some texts without nulls, one after another, and the offsets of the texts."""
@@ -77,41 +75,42 @@ class Encoder:
             lists = self._look_up(coded.dictionary.cast(pa.string())).take(coded.indices)
             bounds = lists.offsets.to_numpy()[words.offsets.to_numpy()]
         else:
-            lists = pa.array([self._ids(text) for text in texts.to_pylist()], _ID_LISTS)
+            lists = self._one_by_one(texts)
             bounds = lists.offsets.to_numpy()
         ids = np.insert(lists.flatten().to_numpy(), bounds[1:], self.end_id)
         return ids.astype(ID_TYPE, copy=False), bounds + np.arange(len(bounds))
 
     def _ids(self, text: str) -> list[int]:
-        tokenizer, _ = self._shared.value
+        tokenizer, _, _ = self._shared.value
         return tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids
 
+    def _one_by_one(self, texts: pa.Array) -> pa.ListArray:
+        return pa.array([self._ids(text) for text in texts.to_pylist()], _ID_LISTS)
+
     def _look_up(self, words: pa.Array) -> pa.ListArray:
-        _, memory = self._shared.value
+        _, _, memory = self._shared.value
         places = pc.index_in(memory["words"], value_set=words)
         known = places.drop_null().to_numpy()
         new = np.delete(np.arange(len(words)), known)
-        found = {"words": words.take(new)}
-        found["ids"] = self._encode_words(found["words"].to_numpy(zero_copy_only=False))
+        parts = _plain_parts(words.take(new))
+        plain, other = new[parts > 0], new[parts == 0]
+        encoded = self._together(words.take(plain), parts[parts > 0]), self._one_by_one(words.take(other))
+        found = {"words": words.take(np.append(plain, other)), "ids": pa.concat_arrays(encoded)}
         lists = pa.concat_arrays([memory["ids"].filter(places.is_valid()), found["ids"]])
         if sum(part.nbytes for part in (*memory.values(), *found.values())) <= MEMORY_BYTES:
             memory.update({name: pa.concat_arrays([memory[name], found[name]]) for name in found})
-        return lists.take(np.argsort(np.append(known, new)))
-
-    def _encode_words(self, words: np.ndarray) -> pa.ListArray:
-        """A call costs more than a word, so words are encoded together, with a divider between."""
-        divider, ids = self._ids(_DIVIDER)[-1:], []
-        for group in batched(words, _WORDS_PER_CALL):
-            joint = np.array(self._ids(f" {_DIVIDER} ".join([*group, ""])), np.int64)
-            divides = joint == divider[0] if divider else np.zeros(len(joint), bool)
-            if np.count_nonzero(divides) == len(group):
-                ids.append(np.where(divides, -1, joint))
-            else:
-                ids.append(list(chain.from_iterable([*self._ids(word), -1] for word in group)))
-        flat = np.concatenate([[-1], *ids])
-        marks = np.flatnonzero(flat < 0)
-        bounds = pa.array(marks - np.arange(len(marks)), pa.int32())
-        return pa.ListArray.from_arrays(bounds, pa.array(flat[flat >= 0], pa.uint32()))
+        return lists.take(np.argsort(np.concatenate([known, plain, other])))
+
+    def _together(self, words: pa.Array, parts: np.ndarray) -> pa.ListArray:
+        """A call costs more than a word, so encode many at once and cut after their last parts."""
+        _, word_ends, _ = self._shared.value
+        groups = batched(words.to_numpy(zero_copy_only=False), _WORDS_PER_CALL)
+        ids = pa.array((self._ids(" ".join(group)) for group in groups), _ID_LISTS).flatten()
+        cuts = np.append(0, np.flatnonzero(word_ends[ids.to_numpy()]) + 1)
+        # No word has fewer parts than expected, so if the total is right, each number is.
+        if len(cuts) - 1 != parts.sum():
+            return self._one_by_one(words)
+        return pa.ListArray.from_arrays(pa.array(cuts[offsets(parts)], pa.int32()), ids)
 
 
 def encodable(docs: DataFrame) -> DataFrame:
@@ -127,6 +126,20 @@ def as_binaries(ids: np.ndarray, bounds: np.ndarray) -> pa.Array:
     return pa.Array.from_buffers(pa.binary(), len(bounds) - 1, buffers)
 
 
+def _plain_parts(words: pa.Array) -> np.ndarray:
+    """1 for a run of letters, 2 for one that is followed by punctuation, 0 for any other word."""
+    stems = pc.ascii_rtrim(words, string.punctuation)
+    parts = pc.if_else(pc.equal(stems, words), 1, 2)
+    return pc.if_else(pc.utf8_is_alpha(stems), parts, 0).to_numpy()
+
+
+def _word_ends(tokenizer: Tokenizer) -> np.ndarray:
+    """By id: whether a token is the last one of a run of letters or of punctuation."""
+    vocabulary, suffix = tokenizer.get_vocab(), tokenizer.model.end_of_word_suffix
+    ends = [number for token, number in vocabulary.items() if token.endswith(suffix)]
+    return np.isin(np.arange(max(vocabulary.values()) + 1), ends)
+
+
 def _is_wordwise(definition: dict) -> bool:
     def steps(name: str) -> list[dict]:
         step = definition.get(name)
@@ -135,8 +148,9 @@ def _is_wordwise(definition: dict) -> bool:
     splitter, *later = steps("pre_tokenizer") or [None]
     return (
         all(step in _WORDWISE_NORMALIZERS for step in steps("normalizer"))
-        and splitter in _WORDWISE_SPLITTERS
+        and splitter == _WORDWISE_SPLITTER
         and all(step["type"] == "ByteLevel" and not step["add_prefix_space"] for step in later)
         and all(t["content"].split() == [t["content"]] for t in definition.get("added_tokens", []))
+        and bool(definition["model"].get("end_of_word_suffix"))
         and not definition["model"].get("dropout")
     )
