@@ -51,6 +51,28 @@ def test_a_rejected_load_fails_with_its_reason(spark, tmp_path, capsys):
     assert "t.csv: 1 records have another number of fields" in capsys.readouterr().err
 
 
+def test_a_rejected_orders_file_fails_the_command(spark, tmp_path, capsys):
+    (tmp_path / "export_2").mkdir()
+    (tmp_path / "export_2" / "orders.csv").write_text("id\n1\n")
+    assert main(["load_orders_typed", str(tmp_path)]) == 1
+    assert "orders.csv: 1 records have another number of fields" in capsys.readouterr().err
+
+
+def test_a_refreshed_folder_can_be_queried_by_table_name(spark, export, tmp_path, capsys):
+    target = str(tmp_path / "warehouse")
+    assert main(["refresh", str(export), target]) == 0
+    assert main(["sql", target, "SELECT count(*) AS n, 'orders' FROM orders"]) == 0
+    assert "|6|orders|" in capsys.readouterr().out.replace(" ", "")
+    assert main(["sql", target, "SELECT * FROM invoices"]) == 1
+
+
+def test_a_name_that_cannot_be_forecast_fails_the_command(spark, miniature, capsys):
+    assert main(["demand_forecast_report", miniature, "--name", "Jbi"]) == 1
+    assert "no product is named 'Jbi'" in capsys.readouterr().err
+    assert main(["demand_forecast_report", miniature, "--name", "Unsold", "--strict"]) == 1
+    assert "too few months" in capsys.readouterr().err
+
+
 def test_an_empty_folder_loads_without_error(spark, tmp_path):
     assert main(["load", str(tmp_path), str(tmp_path / "warehouse")]) == 0
 

@@ -1,5 +1,7 @@
 """Every way of reading CSV returns exactly what was written."""
 
+import csv
+import io
 import random
 from collections import Counter
 from pathlib import Path
@@ -140,3 +142,69 @@ def test_an_archived_name_cannot_escape_its_folder(spark, tmp_path):
     archive = ExportArchive(spark, write_shop(tmp_path, **archived({1: {"../t.csv": ["a"]}})))
     folders = archive.restore(root=Location(spark, tmp_path / "restored"))
     assert list(tmp_path.glob("**/t.csv")) == [Path(folders[1]) / "%2E." / "t.csv"]
+
+
+def test_awkward_names_of_files_and_columns_each_keep_a_view(spark, tmp_path):
+    files = {"a b.csv": "x,X\n1,2\n", "a_b.csv": "y\n3\n", "_notes.csv": "z\n4\n"}
+    for name, content in files.items():
+        (tmp_path / name).write_text(content)
+    views = raw.register_text_tables(ExportFolders(spark, {5: str(tmp_path)}))
+    assert {view: spark.table(view).first().asDict() for view in views} == {
+        "export_5_notes": {"z": "4"},
+        "export_5_a_b": {"x": "1", "x__2": "2"},
+        "export_5_a_b__2": {"y": "3"},
+    }
+
+
+def stray_quotes(seed: int) -> list[str]:
+    """Made-up whole records with quotes anywhere, as Python's own reader would delimit them."""
+    source = random.Random(seed)
+    lines = ["".join(source.choices('"""",,a ', k=source.randint(1, 7))) + "\n" for _ in range(400)]
+    reader, ends = csv.reader(lines), [0]
+    ends += (reader.line_num for _ in reader)
+    return ["".join(lines[start:end])[:-1] for start, end in zip(ends, ends[1:-1])]
+
+
+@pytest.mark.parametrize(
+    ("texts", "line_end"),
+    [
+        (['1,5" nail', "2,rope"] + ["3,sail"] * 60, ""),
+        (['1,5" nail', "2,rope", '3,2" pipe', "4,sail"] * 30, "\r"),
+        (['1,5" nail', '2,"two\r\nlines"', '"a,b"c,d', *stray_quotes(1)], "\r"),
+        (stray_quotes(2), ""),
+    ],
+)
+def test_quotes_mean_the_same_at_every_size(spark, tmp_path, monkeypatch, texts, line_end):
+    lines = [text + line_end for text in ["a,b", *texts]]
+    content = "".join(f"{line}\n" for line in lines)
+    _, *parsed = csv.reader(io.StringIO(content, newline=""))
+    expected = sorted(([*record, ""][:2], len(record) != 2) for record in parsed)
+    (tmp_path / "_t.csv").write_bytes(content.encode())
+
+    def read(exports) -> list[tuple]:
+        found = exports.records({exports.files[0]: 2}).collect()
+        return sorted(([field or "" for field in row.fields], row.ragged) for row in found)
+
+    archive = write_shop(tmp_path / "tables", **archived({1: {"t.csv": lines}}))
+    assert read(ExportArchive(spark, archive)) == expected
+    assert read(ExportFolders(spark, {1: str(tmp_path)})) == expected
+    monkeypatch.setattr(csv_folders, "LARGE_FILE_BYTES", 10)
+    with configured(spark, AS_IF_LARGE):
+        assert read(ExportFolders(spark, {1: str(tmp_path)})) == expected
+
+
+def test_a_header_may_span_several_blocks(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(csv_folders, "LARGE_FILE_BYTES", 10)
+    (tmp_path / "t.csv").write_text('"' + "long\n" * 200 + '"\n1\n2\n')
+    exports = ExportFolders(spark, {1: str(tmp_path)})
+    with configured(spark, AS_IF_LARGE):
+        assert rows(exports.texts(exports.files), "record_text") == [("1",), ("2",)]
+
+
+@pytest.mark.parametrize("large_from", [1, 10**6])
+def test_lines_after_an_unclosed_quote_are_ragged(spark, tmp_path, monkeypatch, large_from):
+    monkeypatch.setattr(csv_folders, "LARGE_FILE_BYTES", large_from)
+    (tmp_path / "t.csv").write_text('a,b\n0,w\n1,"x\n2,y\n')
+    exports = ExportFolders(spark, {1: str(tmp_path)})
+    found = rows(exports.records({exports.files[0]: 2}), "fields", "ragged")
+    assert found == [(["0", "w"], False), (["1", "x"], True), (["2", "y"], True)]

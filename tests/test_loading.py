@@ -15,6 +15,7 @@ from tillwise.plans.schemas import infer_export_schema
 from tillwise.plans.statements import statement
 from tillwise.sources.csv_folders import ExportFolders
 from tillwise.sources.erp import read_table
+from tillwise.sources.views import UnknownTableError, run_sql
 from tillwise.sources.warehouse import Warehouse
 
 FIRST = {"people.csv": "id,name,age\n2,Ana,30\n3,Rui,\n", "tags.csv": "tag\na\na\n"}
@@ -111,6 +112,48 @@ def test_a_stopped_reload_shows_no_half_and_a_restart_finishes_it(
     ]
 
 
+def test_a_reload_applies_changed_files_and_never_reports_stale_rows(spark, tmp_path, warehouse):
+    def tags_after(*exports: dict[str, str]) -> list[str]:
+        datasets.reload_exports(folders(spark, tmp_path, *exports), warehouse)
+        return [tag for (tag,) in rows(warehouse.read("tags"))]
+
+    first, edited, later = ({"tags.csv": f"tag\n{tag}\n"} for tag in "abc")
+    assert tags_after(first) == ["a"]
+    assert tags_after(edited) == ["b"]
+    assert tags_after(edited, later) == tags_after(first, later) == ["c"]
+    assert tags_after(first) == ["a"]
+    warehouse.publish("tags", warehouse.read("tags").limit(0))
+    assert tags_after(first) == ["a"]
+
+
+def test_a_refresh_follows_its_folder_and_sql_sees_only_current_rows(spark, tmp_path, warehouse):
+    folder, target = tmp_path / "export", warehouse.root.path
+    folder.mkdir()
+    (folder / "_notes.csv").write_text("note\nhello\n")
+    for age in (30, 31):
+        (folder / "people.csv").write_text(f"id,age\n2,{age}\n")
+        totals = datasets.refresh_folder(spark, str(folder), target)
+    assert rows(totals) == [("notes", 1, 0, 5, 0), ("people", 1, 0, 0, 0)]
+    (folder / "people.csv").write_text("id,age\n2,old\n")
+    with pytest.raises(loader.LoadRejected, match="unreadable"):
+        datasets.refresh_folder(spark, str(folder), target)
+
+    answer = run_sql(spark, target, "SELECT age + 1, (FROM notes) FROM people")
+    assert rows(answer) == [(32, "hello")]
+    spark.range(1).createOrReplaceTempView("elsewhere")
+    with pytest.raises(UnknownTableError, match="no table `elsewhere`.* notes, people"):
+        run_sql(spark, target, "SELECT * FROM elsewhere")
+
+
+def test_tables_with_colliding_names_are_not_created(spark, tmp_path, warehouse):
+    files = {"a b.csv": ["x"], "a_b.csv": ["y"], "c.csv": ["a,A"]}
+    data_dir = write_shop(tmp_path / "tables", **archived({1: files}))
+    assert rows(jobs.table_create(spark, data_dir, warehouse.root.path)) == []
+    with pytest.raises(loader.LoadRejected, match="fill the table a_b; c.csv: several columns"):
+        jobs.table_create(spark, data_dir, warehouse.root.path, must_load=True)
+    assert warehouse.snapshot().table_names == []
+
+
 def test_saved_definitions_govern_later_loads(spark, tmp_path, warehouse):
     data_dir = write_shop(tmp_path / "tables", **archived({1: {"t.csv": ["code", "A7"]}}))
     infer_export_schema(spark, data_dir, warehouse.root.path)

@@ -1,17 +1,21 @@
 """However rows are batched, and wherever a stream is stopped, its table ends up the same."""
 
 import os
+import re
 import time
 from datetime import date
 from pathlib import Path
 
 import pytest
 from pyspark.errors import StreamingQueryException
+from pyspark.sql import DataFrameWriter
 
 from tests.shops import ORDERS_HEADER, awkward_shop, order_record
-from tests.support import assert_matches_statement, deliver, rows, write_shop
+from tests.support import assert_matches_statement, configured, deliver, rows, write_shop
 from tillwise.plans import live
+from tillwise.sources import csv_folders
 from tillwise.sources.erp import stream_table
+from tillwise.sources.scratch import scratch_folder
 from tillwise.sources.warehouse import Transaction, Warehouse
 from tillwise.streaming import order_feed, order_files
 
@@ -114,3 +118,50 @@ def test_order_files_land_exactly_once_in_whatever_order_they_come(spark, tmp_pa
 
     assert land(inbox / "export_7", 10**9, order_record(1), order_record(1)) == [(7, 1, False)] * 2
     assert land(inbox / "export_2", 10**8, "x,y") == [(2, None, True)] + [(7, 1, False)] * 2
+
+
+def test_a_large_arriving_file_is_read_by_several_tasks(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(csv_folders, "LARGE_FILE_BYTES", 100)
+    texts = [order_record(n, status=('5" nail', "paid")[n % 2]) for n in range(40)]
+    texts += [order_record(40, status='"two\r\nlines"'), '41,"never closed']
+    (tmp_path / "export_1").mkdir()
+    (tmp_path / "export_1" / "orders.csv").write_text("\r\n".join([ORDERS_HEADER, *texts]))
+    with configured(spark, {"spark.sql.files.maxPartitionBytes": 1000}):
+        landed = live.stream_export_ingest(spark, str(tmp_path), str(tmp_path / "out"))
+    assert rows(landed, "order_id", "ragged") == [(n, n == 41) for n in range(42)]
+    assert len(landed.inputFiles()) > 2
+
+
+@pytest.mark.parametrize("job", list(STREAMED)[2:])
+def test_a_later_batch_does_not_scan_the_stored_history(spark, tmp_path, monkeypatch, job):
+    data, out, plans = tmp_path / "data", tmp_path / "out", []
+    tables = ("order_feed", "sales_orders", "order_items", "product_variants", "products")
+    write_shop(data, **dict.fromkeys(tables, [{}]))
+    getattr(live, job)(spark, str(data), str(out))
+    deliver(data, STREAMED[job][0], [{"id": 2}])
+    write = DataFrameWriter.parquet
+
+    def watched(writer: DataFrameWriter, *arguments, **options) -> None:
+        plans.append(writer._df._jdf.queryExecution().executedPlan().toString())
+        write(writer, *arguments, **options)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", watched)
+    with configured(spark, {"spark.sql.maxMetadataStringLength": 1000}):
+        getattr(live, job)(spark, str(data), str(out))
+    scans = re.findall(rf"{out}/(\w+)/.*PartitionFilters: \[(.*?)]", "\n".join(plans))
+    # The daily table has a row per store and day, however many orders there are.
+    assert plans and all(pruning or table == order_feed.DAILY_SALES for table, pruning in scans)
+
+
+def test_a_running_stream_keeps_no_scratch_from_its_batches(spark, tmp_path):
+    data, warehouse = tmp_path / "data", Warehouse(spark, str(tmp_path / "out"))
+    scratch = Path(scratch_folder(spark, "probe").path).parent
+    before = set(scratch.iterdir())
+    for number in range(5):
+        deliver(data, "order_feed", [{"id": number, "channel": "pos", "total": 1}])
+    with configured(spark, {"spark.sql.shuffle.partitions": 2}):
+        file_by_file = stream_table(spark, str(data), "order_feed", batch_bytes=1)
+        query = order_feed.keep_daily_sales(file_by_file, warehouse)
+        query.awaitTermination()
+    assert query.lastProgress["batchId"] == 4 and set(scratch.iterdir()) == before
+    assert rows(warehouse.read(order_feed.DAILY_SALES), "order_count") == [(5,)]

@@ -13,10 +13,12 @@ from tillwise.ingest import datasets, ddl, raw
 from tillwise.ingest.definitions import ORDERS_FILE
 from tillwise.ingest.insights import exports_to_insights
 from tillwise.ingest.loader import LoadRejected
+from tillwise.operators.demand import ShortHistoryError
 from tillwise.operators.recommend import UnknownProductError
 from tillwise.plans.registry import jobs
 from tillwise.session import build_session
 from tillwise.sources.csv_folders import ExportFolders
+from tillwise.sources.views import UnknownTableError, run_sql
 from tillwise.sources.warehouse import Warehouse
 
 
@@ -38,6 +40,11 @@ def reload(spark: SparkSession, input_dirs: Sequence[str], target: str) -> DataF
     return _accepted(datasets.reload_exports(exports, Warehouse(spark, target)))
 
 
+def refresh(spark: SparkSession, input_dir: str, target: str) -> DataFrame:
+    """Reload one folder into ``target`` after its files changed, under the first run's schema."""
+    return datasets.refresh_folder(spark, input_dir, target)
+
+
 def insights(
     spark: SparkSession, input_dirs: Sequence[str], target: str, name: str | None = None
 ) -> DataFrame:
@@ -53,7 +60,7 @@ def main(arguments: Sequence[str] | None = None) -> int:
     spark.sparkContext.setLogLevel(options.pop("log_level"))
     try:
         result = command(spark, **options)
-    except (LoadRejected, UnknownProductError) as refusal:
+    except (LoadRejected, ShortHistoryError, UnknownProductError, UnknownTableError) as refusal:
         print(f"tillwise: {refusal}", file=sys.stderr)
         return 1
     if save_to:
@@ -66,8 +73,8 @@ def main(arguments: Sequence[str] | None = None) -> int:
 def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="tillwise")
     commands = parser.add_subparsers(required=True, metavar="command")
-    on_folders = {command.__name__: command for command in (check, load, reload, insights)}
-    for name, command in {"schema": ddl.generate_schema, **on_folders, **jobs()}.items():
+    own = {command.__name__: command for command in (check, load, reload, refresh, insights)}
+    for name, command in {"schema": ddl.generate_schema, **own, "sql": run_sql, **jobs()}.items():
         description = inspect.getdoc(command).replace("``", "")
         summary = description.partition("\n")[0]
         _add_parameters(commands.add_parser(name, help=summary, description=description), command)
@@ -79,9 +86,13 @@ def _add_parameters(parser: argparse.ArgumentParser, command: Callable[..., Data
     for name, parameter in list(inspect.signature(command).parameters.items())[1:]:
         kind = (typing.get_args(parameter.annotation) or [parameter.annotation])[0]
         settings = {"type": date.fromisoformat if kind is date else kind}
+        if kind is bool:
+            settings = {"action": argparse.BooleanOptionalAction}
         if typing.get_origin(parameter.annotation) is Sequence:
             settings["nargs"] = "+"
-        if parameter.default is parameter.empty:
+        if name == "must_load":
+            parser.set_defaults(must_load=True)
+        elif parameter.default is parameter.empty:
             parser.add_argument(name, **settings)
         else:
             option = f"--{name.replace('_', '-')}"

@@ -1,26 +1,58 @@
-"""Fields of CSV records that are held as text."""
+"""The one CSV grammar, for records that are held as text.
+
+A quote opens only at the start of a field. Inside, a doubled quote stands for one and a single one
+closes. Anywhere else a quote is ordinary text, as is whatever follows the closing one.
+"""
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# One field, quoted or not.
-_FIELD = r'("[^"]*+(?:""[^"]*+)*+"(?=,|\z)|[^,]*+)'
+_INSIDE = r'[^"]*+(?:""[^"]*+)*+'
+_FIELD = rf'((?:"{_INSIDE})?+[^,]*+)'
+_FIELD_IN_FILE = rf'(?:"{_INSIDE})?+[^,\n]*+'
+_LEFT_OPEN = rf'^(?:(?:"{_INSIDE}"|(?!"))[^,]*+,)*+"{_INSIDE}\z'
+
 
+def split_file(text: str) -> str:
+    """SQL for the texts of all records in a whole file, empty ones included."""
+    record = rf"({_FIELD_IN_FILE}(?:,{_FIELD_IN_FILE})*+)\n?"
+    quoted = f"regexp_extract_all({text}, r'{record}')"
+    return rf"""if(contains({text}, '"'), {quoted}, split({text}, '\n'))"""
 
-def split_record(text: Column) -> Column:
-    """All fields of a record with quoting undone; an unquoted empty field is null.
+
+def split_record(text: str) -> Column:
+    """All fields of the records in a column, with quoting undone; an unquoted empty one is null.
 
     Unlike ``from_csv`` this needs no schema, so it shows how many fields a record really has.
     """
-    quoted = F.regexp_extract_all(F.concat(F.lit(","), text), F.lit(f",{_FIELD}"), 1)
-    return F.transform(F.when(text.contains('"'), quoted).otherwise(F.split(text, ",")), _unquote)
+    quoted = f"regexp_extract_all(',' || {text}, r',{_FIELD}')"
+    plain = f"split({text}, ',')"
+    return F.expr(
+        f"""CASE WHEN contains({text}, '"') THEN transform({quoted}, field -> {_unquoted("field")})
+        WHEN contains(',' || {text} || ',', ',,') THEN transform({plain}, f -> if(f = '', NULL, f))
+        ELSE {plain} END"""
+    )
 
 
-def first_field(text: Column) -> Column:
+def first_field(text: str) -> Column:
     """The first of :func:`split_record`, without looking at the others."""
-    return _unquote(F.regexp_extract(text, f"^{_FIELD}", 1))
+    return F.expr(_unquoted(f"regexp_extract({text}, r'^{_FIELD}')"))
+
+
+def ends_inside_quotes(line: str, starts_inside: bool = False) -> str:
+    """SQL for whether a quoted field is still open at the end of a line."""
+    if starts_inside:
+        return f"""(NOT contains({line}, '"') OR '"' || {line} RLIKE r'{_LEFT_OPEN}')"""
+    return f"""(contains({line}, '"') AND {line} RLIKE r'{_LEFT_OPEN}')"""
+
+
+def without_carriage_return(record: str) -> str:
+    """SQL for a record without the first half of a Windows line break."""
+    return rf"if(endswith({record}, '\r'), left({record}, length({record}) - 1), {record})"
 
 
-def _unquote(field: Column) -> Column:
-    inside = F.replace(field.substr(F.lit(2), F.length(field) - 2), F.lit('""'), F.lit('"'))
-    return F.when(field.startswith('"') & field.endswith('"'), inside).when(field != "", field)
+def _unquoted(field: str) -> str:
+    parts = rf'(?s)^"({_INSIDE})"?(.*)'
+    inside, after = (f"regexp_extract({field}, r'{parts}', {group})" for group in (1, 2))
+    return f"""CASE WHEN startswith({field}, '"') THEN replace({inside}, '""', '"') || {after}
+        WHEN {field} != '' THEN {field} END"""

@@ -47,3 +47,13 @@ def add_months(month: date, count: int) -> date:
     """The first day of the month ``count`` months later."""
     year, index = divmod(month.year * 12 + month.month - 1 + count, 12)
     return date(year, index + 1, 1)
+
+
+def to_microseconds(moment: str) -> Column:
+    """A timestamp without zone as a number that sorts the same way."""
+    return F.expr(f"({moment} - TIMESTAMP_NTZ '1970-01-01') DIV INTERVAL '0.000001' SECOND")
+
+
+def from_microseconds(number: str) -> Column:
+    """The inverse of :func:`to_microseconds`."""
+    return F.expr(f"TIMESTAMP_NTZ '1970-01-01' + INTERVAL '0.000001' SECOND * {number}")

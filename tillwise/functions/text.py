@@ -1,6 +1,7 @@
 """Trimming, and turning free-form names into database identifiers."""
 
 import re
+from functools import cache
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -13,21 +14,29 @@ WHITE_SPACE = (
 
 
 def identifier(name: Column | str) -> Column:
-    """The lower-cased runs of letters and digits in a name, joined by underscores.
+    """The lower-cased runs of letters and numbers in a name, joined by underscores.
 
-    A name without any becomes ``col``, and one that starts with a digit gains ``col_``.
+    A name without any becomes ``col``, and one that starts with a digit gains ``col_``. Digits
+    are those of Unicode: ``7``, ``²`` and ``①``, but not ``½``.
     """
     words = F.regexp_extract_all(F.lower(name), F.lit(r"[\p{L}\p{N}]+"), 0)
     joined = F.array_join(words, "_")
-    return F.when(joined == "", "col").otherwise(F.regexp_replace(joined, r"^(?=\p{Nd})", "col_"))
+    return F.when(joined == "", "col").otherwise(F.regexp_replace(joined, _before_digit(), "col_"))
 
 
 def identifier_of(name: str) -> str:
     """:func:`identifier` for one header or file name."""
     words = re.findall(r"[^\W_]+", name.lower())
-    return "_".join(words if words and not words[0][0].isdecimal() else ["col", *words])
+    return "_".join(words if words and not words[0][0].isdigit() else ["col", *words])
 
 
 def heading_of(header_field: str) -> str:
     """A header field without outer white space or case, as key conventions see it."""
     return header_field.strip(WHITE_SPACE).lower()
+
+
+@cache
+def _before_digit() -> str:
+    """Java has a class only for the decimal digits; the others all lie in the first two planes."""
+    others = "".join(c for c in map(chr, range(0x20000)) if c.isdigit() and not c.isdecimal())
+    return rf"^(?=[\p{{Nd}}{others}])"

@@ -66,7 +66,7 @@ def snapshot_diff(exports: Exports, earlier: int, later: int) -> DataFrame:
     return (
         exports.texts(files)
         .join(exports.listing(files), "file_id")
-        .withColumn("first_field", first_field(F.col("record_text")))
+        .withColumn("first_field", first_field("record_text"))
         .withColumn("record_key", F.expr(trimmed("first_field")))
         .groupBy("file_name", "record_key")
         .agg(last_text(earlier).alias("old"), last_text(later).alias("new"))
@@ -84,8 +84,8 @@ def snapshot_diff(exports: Exports, earlier: int, later: int) -> DataFrame:
 def _changed_ordinals(old: str, new: str) -> Column:
     """Where two records differ after their first field; a missing field equals an empty one."""
     differs = F.zip_with(
-        split_record(F.col(old)),
-        split_record(F.col(new)),
+        split_record(old),
+        split_record(new),
         lambda one, other: F.coalesce(one, F.lit("")) != F.coalesce(other, F.lit("")),
     )
     return F.array_compact(F.transform(differs, lambda here, n: F.when(here & (n > 0), n + 1)))

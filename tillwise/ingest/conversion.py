@@ -13,7 +13,7 @@ from tillwise.sources.scratch import literal_table
 
 # What can be wrong with a single record, in the order in which it is checked.
 FAULTS = {
-    "ragged": "another number of fields than the table has columns",
+    "ragged": "another number of fields than the table has columns, or an unclosed quote",
     "type": "a value that is unreadable or out of range",
     "missing": "no value in a required column",
     "length": f"a text of over {VARCHAR_LENGTH} characters",

@@ -1,20 +1,22 @@
 """Load whole exports: each under its own schema, or one after another under a frozen one."""
 
 import logging
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping, Sequence
+from decimal import Decimal
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillwise.concurrency import concurrently
 from tillwise.defaults import BASELINE_EXPORT
 from tillwise.ingest.definitions import TableDefinition, table_definitions
 from tillwise.ingest.inference import infer_profile
-from tillwise.ingest.loader import Contents, LoadRejected, load_files
+from tillwise.ingest.loader import Contents, LoadRejected, check_definitions, load_files
 from tillwise.operators.profiling import table_volumes
-from tillwise.sources.exports import Exports
+from tillwise.sources.csv_folders import ExportFolders
+from tillwise.sources.exports import ExportFile, Exports
 from tillwise.sources.scratch import literal_table
-from tillwise.sources.warehouse import Snapshot, Warehouse
+from tillwise.sources.warehouse import Snapshot, Transaction, Warehouse
 
 # The inferred profile, kept beside the tables. No file's table can have this name.
 PROFILE_TABLE = "_profile"
@@ -71,11 +73,11 @@ def freeze_schema(
         if PROFILE_TABLE not in transaction:
             transaction.replace(PROFILE_TABLE, infer_profile(exports, exports.files_of(baseline)))
         tables = table_definitions(frozen_profile(transaction, baseline).collect()).values()
-        if "attempts" not in transaction.notes:
+        if "history" not in transaction.notes:
             for table in tables:
                 if table.name not in transaction:
                     transaction.create(table.name, table.schema)
-            transaction.notes.update(attempts={}, frozen=[table.name for table in tables])
+            transaction.notes.update(history=[], fills={table.name: None for table in tables})
     return {table.name: table for table in tables}
 
 
@@ -88,39 +90,104 @@ def reload_exports(
 ) -> DataFrame:
     """Apply exports in order under the schema of ``baseline``; each file replaces its table's rows.
 
-    An export goes in whole or changes no table. A rerun resumes after the last export that went
-    in, so it adds nothing, never brings old rows back, and retries what may have been repaired.
-    Returns :func:`load_history`.
+    An export goes in whole or changes no table. A rerun starts at the first export that is new or
+    whose records have changed, so with the same files it changes nothing. If instead the tables
+    have since been filled from elsewhere, it starts over. Returns :func:`load_history`.
     """
     definitions = freeze_schema(exports, warehouse, baseline)
-    attempts = warehouse.snapshot().notes["attempts"]
-    loaded = [int(number) for number, attempt in attempts.items() if not attempt["problems"]]
-    for export_no in exports.numbers:
-        if loaded and export_no <= max(loaded):
-            continue
-        tables = {file: definitions.get(file.table_name) for file in exports.files_of(export_no)}
-        try:
-            with warehouse.transaction() as transaction:
-                contents = load_files(exports, tables, transaction)
-                totals = {name: (found.rows, found.null_cells) for name, found in contents.items()}
-                transaction.notes["attempts"][str(export_no)] = {"problems": [], "tables": totals}
-        except LoadRejected as rejection:
-            with warehouse.transaction() as transaction:
-                attempt = {"problems": _reported(export_no, rejection), "tables": {}}
-                transaction.notes["attempts"][str(export_no)] = attempt
+    digests, snapshot = exports.digests(exports.files), warehouse.snapshot()
+    history, done = snapshot.notes["history"], 0
+    for export_no, attempt in zip(exports.numbers, history):
+        files = {file.name: digests[file] for file in exports.files_of(export_no)}
+        if (attempt["export_no"], attempt["files"]) != (export_no, files):
+            break
+        done += 1
+    outlived = done == len(exports.numbers) < len(history)
+    if outlived or not all(_is_current(snapshot, name) for name in definitions):
+        done = 0
+    for export_no in exports.numbers[done:]:
+        apply_export(exports, export_no, definitions, digests, warehouse)
     return load_history(warehouse)
 
 
+def apply_export(
+    exports: Exports,
+    export_no: int,
+    definitions: Mapping[str, TableDefinition],
+    digests: Mapping[ExportFile, str],
+    warehouse: Warehouse,
+) -> list[str]:
+    """Make one attempt, which becomes the last in the history, and return its problems.
+
+    A table that holds just its file's records already is not written again.
+    """
+    files = exports.files_of(export_no)
+    tables = {file: definitions.get(file.table_name) for file in files}
+
+    def record(transaction: Transaction, problems: Sequence[str]) -> None:
+        notes, earlier = transaction.notes, [n for n in exports.numbers if n < export_no]
+        notes["history"] = [past for past in notes["history"] if past["export_no"] in earlier]
+        attempt = {"export_no": export_no, "problems": problems, "fills": notes["fills"]}
+        notes["history"].append(attempt | {"files": {file.name: digests[file] for file in files}})
+
+    def is_loaded(transaction: Transaction, file: ExportFile) -> bool:
+        fill = transaction.notes["fills"][file.table_name] or {}
+        return fill.get("digest") == digests[file] and _is_current(transaction, file.table_name)
+
+    try:
+        check_definitions(tables)
+        with warehouse.transaction() as transaction:
+            changed = {file: tables[file] for file in files if not is_loaded(transaction, file)}
+            contents, fills = load_files(exports, changed, transaction), transaction.notes["fills"]
+            for file in files:
+                name = file.table_name
+                if file in changed:
+                    totals = [*contents[name][:3], str(contents[name].numeric_sum)]
+                    fills[name] = {"revision": transaction.revision(name), "totals": totals}
+                fills[name].update(export_no=export_no, digest=digests[file])
+            record(transaction, [])
+        return []
+    except LoadRejected as rejection:
+        with warehouse.transaction() as transaction:
+            record(transaction, rejection.problems)
+        return _reported(export_no, rejection)
+
+
+def refresh_folder(
+    spark: SparkSession, folder: str, target: str, name_of: Callable[[str], str] = str
+) -> DataFrame:
+    """Make the tables in ``target`` hold what the CSV files in ``folder`` hold now, all or none.
+
+    The first run freezes the definitions. Content alone decides what has changed, and a table whose
+    file is gone stays as it is. Returns :func:`loaded_totals`, or raises :class:`LoadRejected`.
+    """
+    exports = ExportFolders(spark, {BASELINE_EXPORT: folder}, name_of)
+    warehouse = Warehouse(spark, target)
+    definitions, digests = freeze_schema(exports, warehouse), exports.digests(exports.files)
+    if problems := apply_export(exports, BASELINE_EXPORT, definitions, digests, warehouse):
+        raise LoadRejected(problems)
+    return loaded_totals(warehouse)
+
+
+def loaded_totals(warehouse: Warehouse) -> DataFrame:
+    """The control totals of each frozen table, as they were read back when it was last filled."""
+    fills = warehouse.snapshot().notes["fills"]
+    return literal_table(
+        warehouse.spark,
+        [(name, *_totals(fill)[:4]) for name, fill in fills.items()],
+        "table_name string, loaded_rows bigint, null_cells bigint, text_chars bigint,"
+        " numeric_sum decimal(38,4)",
+    )
+
+
 def load_history(warehouse: Warehouse) -> DataFrame:
     """What a reader saw in every table after each attempt to load an export, and any problems."""
-    notes = warehouse.snapshot().notes
-    state = dict.fromkeys(notes["frozen"], (None, 0, 0))
     rows = []
-    for export_no in sorted(map(int, notes["attempts"])):
-        attempt = notes["attempts"][str(export_no)]
-        state |= {name: (export_no, *totals) for name, totals in attempt["tables"].items()}
+    for attempt in warehouse.snapshot().notes["history"]:
         problems = attempt["problems"]
-        rows += [(export_no, name, not problems, *seen, problems) for name, seen in state.items()]
+        for name, fill in attempt["fills"].items():
+            seen = fill and fill["export_no"], *_totals(fill)[:2]
+            rows.append((attempt["export_no"], name, not problems, *seen, problems))
     return literal_table(
         warehouse.spark,
         rows,
@@ -132,7 +199,7 @@ def load_history(warehouse: Warehouse) -> DataFrame:
 def reconcile(exports: Exports, export_no: int, warehouse: Warehouse) -> DataFrame:
     """Count each file's records and its table's rows afresh; a side that is missing gives null."""
     files, snapshot = exports.files_of(export_no), warehouse.snapshot()
-    records = exports.headed_records(files).groupBy("file_id").count()
+    records = exports.unordered_texts(files).groupBy("file_id").count()
     sources = (
         literal_table(
             exports.spark,
@@ -152,6 +219,17 @@ def reconcile(exports: Exports, export_no: int, warehouse: Warehouse) -> DataFra
     )
 
 
+def _is_current(snapshot: Snapshot, name: str) -> bool:
+    """Whether nobody else has written to a table since an export last filled it."""
+    fill = snapshot.notes["fills"][name]
+    return not fill or fill["revision"] == snapshot.revision(name)
+
+
+def _totals(fill: dict | None) -> Contents:
+    totals = Contents(*fill["totals"]) if fill else Contents()
+    return totals._replace(numeric_sum=Decimal(totals.numeric_sum))
+
+
 def _reported(export_no: int, rejection: LoadRejected) -> list[str]:
     _log.warning("export %s was not loaded: %s", export_no, rejection)
     return rejection.problems

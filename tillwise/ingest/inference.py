@@ -6,6 +6,7 @@ from this evidence, which has one row per column.
 """
 
 from collections.abc import Sequence
+from typing import Literal
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -64,22 +65,29 @@ def type_evidence(
     files: Sequence[ExportFile],
     hints: Sequence[str] = CODE_HINTS,
     key_headings: Sequence[str] = KEY_HEADINGS,
+    only: Literal["name_hint", "key_candidate"] | None = None,
 ) -> DataFrame:
-    """For every column: its names, and how many of its cells are blank or spell each type."""
+    """For every column: its names, and how many of its cells are blank or spell each type.
+
+    With ``only``, the columns whose header does not mark them so are not even looked at.
+    """
     columns = []
     for file in files:
         for ordinal, (field, name) in enumerate(zip(file.header, file.column_names), 1):
             place = (file.file_id, file.export_no, file.name, ordinal)
             hinted = any(hint in field.lower() for hint in hints)
             candidate = heading_of(field) in key_headings
-            columns.append((*place, file.table_name, field, name, hinted, candidate))
+            if {"name_hint": hinted, "key_candidate": candidate}.get(only, True):
+                columns.append((*place, file.table_name, field, name, hinted, candidate))
     headers = literal_table(
         exports.spark,
         columns,
         "file_id bigint, export_no int, file_name string, ordinal int, table_name string,"
         " source_name string, column_name string, name_hint boolean, key_candidate boolean",
     )
-    cells = exports.cells(files).join(headers, ["file_id", "ordinal"])
+    file_ids, ordinals = ({column[at] for column in columns} for at in (0, 3))
+    needed = [file for file in files if file.file_id in file_ids]
+    cells = exports.cells(needed, ordinals if only else ()).join(headers, ["file_id", "ordinal"])
     measured = (
         _with_readings(cells)
         .groupBy("file_id", "ordinal")

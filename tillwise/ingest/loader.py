@@ -44,8 +44,7 @@ def load_files(
 
     Raises :class:`LoadRejected`, which abandons the transaction, if anything is wrong.
     """
-    if problems := _definition_problems(tables):
-        raise LoadRejected(problems)
+    check_definitions(tables)
 
     def stage(file: ExportFile) -> tuple[Contents, list[str]]:
         return _load_file(exports, file, tables[file], transaction)
@@ -92,7 +91,9 @@ def _load_file(
     return loaded, [f"{file.name}: {problem}" for problem in problems]
 
 
-def _definition_problems(tables: Mapping[ExportFile, TableDefinition | None]) -> list[str]:
+def check_definitions(tables: Mapping[ExportFile, TableDefinition | None]) -> None:
+    """Raise :class:`LoadRejected` if a file has no table, or if table or column names collide."""
+
     def repeated(names: Iterable[str]) -> list[str]:
         return [name for name, times in Counter(names).items() if times > 1]
 
@@ -103,4 +104,5 @@ def _definition_problems(tables: Mapping[ExportFile, TableDefinition | None]) ->
     for file, table in known.items():
         for name in repeated(table.column_names):
             problems.append(f"{file.name}: several columns would be named {name}")
-    return problems
+    if problems:
+        raise LoadRejected(problems)

@@ -1,6 +1,7 @@
 """A first look at exports, before anything is loaded."""
 
-from collections.abc import Sequence
+from collections import Counter
+from collections.abc import Iterable, Sequence
 from datetime import date
 
 from pyspark.sql import DataFrame
@@ -17,19 +18,24 @@ from tillwise.sources.exports import ExportFile, Exports
 
 def text_table(exports: Exports, file: ExportFile) -> DataFrame:
     """A file as a table of untouched text under its normalized column names."""
-    cells = (f"fields[{position}] AS `{name}`" for position, name in enumerate(file.column_names))
+    names = _told_apart(file.column_names)
+    cells = (f"fields[{position}] AS `{name}`" for position, name in enumerate(names))
     return exports.headed_records([file]).selectExpr(*cells)
 
 
 def register_text_tables(exports: Exports) -> list[str]:
-    """Offer every file to SQL as the view ``export_<number>_<table>``, and return those names."""
+    """Offer every file to SQL as the view ``export_<number>_<table>``, and return those names.
 
-    def register(file: ExportFile) -> str:
-        view = f"export_{file.export_no}_{file.table_name}"
-        text_table(exports, file).createOrReplaceTempView(f"`{view}`")
-        return view
+    Where names of files or of columns collide, the later ones end in ``__2``, ``__3`` and so on.
+    """
+    names = (f"export_{file.export_no}_{file.table_name}" for file in exports.files)
+    views = dict(zip(exports.files, _told_apart(names)))
 
-    return concurrently(exports.spark, register, exports.files)
+    def register(file: ExportFile) -> None:
+        text_table(exports, file).createOrReplaceTempView(f"`{views[file]}`")
+
+    concurrently(exports.spark, register, views)
+    return list(views.values())
 
 
 def text_records(exports: Exports, files: Sequence[ExportFile]) -> DataFrame:
@@ -66,3 +72,12 @@ def orders_quality(exports: Exports, files: Sequence[ExportFile], as_of: date =
         .select("export_no", "row_count", "column_count", *ranges, *faults)
         .fillna(0, ["row_count", *faults])
     )
+
+
+def _told_apart(names: Iterable[str]) -> list[str]:
+    """No normalized name holds two underscores in a row, so the numbered ones are free."""
+    seen, distinct = Counter(), []
+    for name in names:
+        seen[name] += 1
+        distinct.append(name if seen[name] == 1 else f"{name}__{seen[name]}")
+    return distinct

@@ -1,8 +1,8 @@
 """How many groups two items share: common buyers of products, or common baskets.
 
 This is the product of the sparse group-by-item matrix with its own transpose, and it is computed
-the way block matrices are. Items are hashed into blocks, and each pair of blocks is one tile and
-one task. A group travels to each tile that it touches as two short arrays, so an item is shuffled
+the way block matrices are. Items are hashed into blocks, and each pair of blocks is one tile of
+bounded size. A group goes to each tile that it touches as two short arrays, so an item is shuffled
 at most once per block; the pairs are formed and counted inside the task. A large group and a best
 seller both spread over many tiles.
 
@@ -21,24 +21,27 @@ from functools import partial
 from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
-from tillwise.operators.kernels import Selection, count_tile
+from tillwise.operators.kernels import Selection, count_tiles
 from tillwise.operators.ranking import top_per_group
 from tillwise.sources.scratch import materialize
 
 # A group of more items than this is worth leaving out of the tiles, up to so many groups.
 HEAVY_GROUP_ITEMS = 1_000
-MAX_HEAVY_GROUPS = 10
+MAX_HEAVY_GROUPS = 63
+
+# Masks are compared with each other, so only as many groups are left out as make about so many.
+MAX_MASKS = 1_500
 
 # Two items in more groups than this could flood their tile, so their meetings are merged first.
 POPULAR_ITEM_GROUPS = 250_000
 
-# Tiles are sized to count between these numbers of pairs, with up to half a million tiles.
+# Tiles are sized to count between these numbers of pairs. Beyond so many, they share tasks.
 MIN_TILE_PAIRS = 500_000
 MAX_TILE_PAIRS = 4_000_000
-MAX_BLOCKS = 1_024
+MAX_TASKS = 200_000
 
-# A cosine estimated from so many groups per item has a standard error of at most 0.007.
-SAMPLE_SIZE = 20_000
+# The groups in an item's signature. A pair with cosine 0.25 has at least four in common on average.
+SIGNATURE_SIZE = 64
 
 
 @dataclass(frozen=True)
@@ -116,7 +119,7 @@ def added_overlaps(known: DataFrame, added: DataFrame, group: str, item: str) ->
     blocks = _block_count(touched, sizes.agg(F.sum("pairs")).first()[0] or 0)
 
     def strips(condition: str) -> DataFrame:
-        rows = touched.where(condition).selectExpr("*", "0L AS support", "0 AS mask")
+        rows = touched.where(condition).selectExpr("*", "0L AS support", "0L AS mask")
         return _strips(rows, blocks)
 
     # A pair gains a group if its first item is new there, or else its second.
@@ -125,28 +128,44 @@ def added_overlaps(known: DataFrame, added: DataFrame, group: str, item: str) ->
     return _lower_item_first(_count(meetings, blocks, Selection())).drop("support_a", "support_b")
 
 
-def sampled_strong_pairs(
-    members: DataFrame, group: str, item: str, threshold: float, min_support: int
+def strong_pairs(
+    members: DataFrame,
+    group: str,
+    item: str,
+    threshold: float,
+    min_support: int,
+    signature_size: int = SIGNATURE_SIZE,
 ) -> DataFrame:
-    """The pairs whose cosine reaches ``threshold``, from a bounded sample of each item's groups.
+    """Nearly all pairs whose cosine reaches ``threshold``, no others, and all with exact counts.
 
-    As in a theta sketch, an item keeps the groups of lowest hash. All items thus keep the same
-    groups, and a pair is seen at the rate of its more popular item. The work follows the number of
-    items, no longer that of groups. Items with few groups keep them all and are counted exactly.
+    Only the :func:`signatures` go through the tiles, so that work follows the number of items and
+    not that of groups. The pairs whose signatures agree well enough are then counted in full.
     """
     least_shared = math.ceil(threshold * min_support)
     matrix = _prepare(members, group, item, min_support, max_heavy=least_shared - 1)
-    draw = F.pmod(F.xxhash64("group"), F.lit(2**50)) / 2**50
-    sample = replace(matrix, light=matrix.light.where(draw * F.col("support") < SAMPLE_SIZE))
-    # An estimate may fall two standard errors short, so that few true pairs are missed.
-    bar = threshold - 2 / math.sqrt(SAMPLE_SIZE)
-    found = _count_all(sample, Selection(min_cosine=bar, sample_size=SAMPLE_SIZE))
-    estimated = F.greatest("support_a", "support_b") > SAMPLE_SIZE
-    return (
-        _lower_item_first(found)
-        .where(estimated | reaches_cosine("shared", "support_a", "support_b", threshold))
-        .withColumn("shared", F.least("shared", "support_a", "support_b"))
+    signed = materialize(signatures(matrix.light, signature_size))
+    blocks = _block_count(signed, heavy_groups(signed, "group", limit=0)[1])
+    sketch = replace(matrix, light=signed, blocks=blocks, has_popular_pair=False)
+    agreeing = _count_all(sketch, Selection(min_cosine=threshold, signature_size=signature_size))
+    rarer_first = both_directions(agreeing).where("(support_a, item_a) < (support_b, item_b)")
+    candidates, rows = materialize(rarer_first.drop("shared")), _renamed(members, group, item)
+    counted = (
+        candidates.join(rows.toDF("group", "item_a"), "item_a")
+        .join(rows.toDF("group", "item_b"), ["group", "item_b"])
+        .groupBy(*candidates.columns)
+        .agg(F.count("*").alias("shared"))
+        .where(reaches_cosine("shared", "support_a", "support_b", threshold))
     )
+    return _lower_item_first(counted)
+
+
+def signatures(rows: DataFrame, size: int = SIGNATURE_SIZE) -> DataFrame:
+    """Of rows (group, item, support), about ``size`` per item: those of the groups of lowest hash.
+
+    As in a theta sketch all items prefer the same groups, so a pair is seen at the rate of its more
+    popular item.
+    """
+    return rows.where(F.pmod(F.xxhash64("group"), F.lit(2**50)) / 2**50 * F.col("support") < size)
 
 
 def both_directions(pairs: DataFrame) -> DataFrame:
@@ -173,7 +192,7 @@ def heavy_groups(
 
 def heavy_bit(group: str, heavy: Sequence) -> Column:
     """The bit that stands for a row's group in a mask; 0 for a light group."""
-    bit = F.lit(0)
+    bit = F.lit(0).cast("long")
     for position, key in enumerate(heavy):
         bit = F.when(F.col(group) == key, 1 << position).otherwise(bit)
     return bit
@@ -184,13 +203,18 @@ def _prepare(
 ) -> _Matrix:
     rows = _renamed(members, group, item)
     heavy, pair_count = heavy_groups(rows, "group", max_heavy)
-    bit = heavy_bit("group", heavy)
     items = materialize(
         rows.groupBy("item")
-        .agg(F.count("*").alias("support"), F.bit_or(bit).alias("mask"))
+        .agg(F.count("*").alias("support"), F.bit_or(heavy_bit("group", heavy)).alias("mask"))
         .where(F.col("support") >= min_support)
     )
-    light = rows.where(bit == 0).join(items, "item")
+    if 2 ** len(heavy) > MAX_MASKS:
+        narrowed = [F.expr(f"mask & {2**bits - 1}L") for bits in range(len(heavy) + 1)]
+        masks = items.select("mask").distinct().agg(*map(F.approx_count_distinct, narrowed)).first()
+        bits = max(bits for bits, count in enumerate(masks) if count <= MAX_MASKS)
+        heavy, pair_count = heavy_groups(rows, "group", bits)
+        items = items.withColumn("mask", narrowed[bits])
+    light = rows.where(heavy_bit("group", heavy) == 0).join(items, "item")
     popular = items.where(F.col("support") > POPULAR_ITEM_GROUPS)
     has_popular_pair = pair_count > POPULAR_ITEM_GROUPS and popular.count() > 1
     return _Matrix(items, light, len(heavy), _block_count(rows, pair_count), has_popular_pair)
@@ -199,7 +223,7 @@ def _prepare(
 def _block_count(rows: DataFrame, pair_count: float) -> int:
     cores = rows.sparkSession.sparkContext.defaultParallelism
     tiles = max(2, pair_count / MAX_TILE_PAIRS, min(cores, pair_count / MIN_TILE_PAIRS))
-    return min(MAX_BLOCKS, round(math.sqrt(2 * tiles)))
+    return round(math.sqrt(2 * tiles))
 
 
 def _strips(rows: DataFrame, blocks: int) -> DataFrame:
@@ -227,16 +251,17 @@ def _count_all(matrix: _Matrix, selection: Selection) -> DataFrame:
 
 def _count(meetings: DataFrame, blocks: int, selection: Selection) -> DataFrame:
     """Send each meeting of two strips to its tile. The product is symmetric, so half will do."""
-    tile = "shiftright(block_b * (block_b + 1), 1) + block_a AS tile"
+    tile = "shiftright(block_b * (block_b + 1L), 1) + block_a AS tile"
     item = meetings.schema["a"].dataType.elementType["item"].dataType.simpleString()
-    return (
+    tiles = math.comb(blocks + 1, 2)
+    placed = (
         meetings.where("block_a <= block_b")
         .selectExpr(tile, "block_a = block_b AS diagonal", "a", "b", "copies")
-        .repartitionById(math.comb(blocks + 1, 2), "tile")
-        .mapInArrow(
-            partial(count_tile, selection=selection, buffer=MAX_TILE_PAIRS),
-            f"item_a {item}, item_b {item}, support_a bigint, support_b bigint, shared bigint",
-        )
+        .repartitionById(min(tiles, MAX_TASKS), F.expr(f"int(tile % {MAX_TASKS})"))
+    )
+    return (placed.sortWithinPartitions("tile") if tiles > MAX_TASKS else placed).mapInArrow(
+        partial(count_tiles, selection=selection, buffer=MAX_TILE_PAIRS),
+        f"item_a {item}, item_b {item}, support_a bigint, support_b bigint, shared bigint",
     )
 
 
@@ -244,7 +269,7 @@ def _heavy_neighbours(matrix: _Matrix, k: int) -> DataFrame:
     """Each item's best neighbours as far as the heavy groups alone can tell.
 
     Items with the same mask look alike from here, and the rarest of them is the closest. So
-    ``k + 1`` items stand in for each of at most ``2 ** MAX_HEAVY_GROUPS`` masks, and any neighbour
+    ``k + 1`` items stand in for each of up to about ``MAX_MASKS`` masks, and any neighbour
     that shares no light group with an item is among the stand-ins ranked best for its mask.
     """
     bits = F.lit([1 << position for position in range(matrix.mask_bits)])
@@ -260,7 +285,7 @@ def _heavy_neighbours(matrix: _Matrix, k: int) -> DataFrame:
         .groupBy("mask", "item_b", "support_b")
         .agg(F.count("*").alias("shared"))
     )
-    # At most k + 1 rows for each of 1,024 masks, however large the catalogue.
+    # At most k + 1 rows for each of about MAX_MASKS masks, however large the catalogue.
     best = top_per_group(scored, ["mask"], closest_first(), k + 1)
     return matrix.items.toDF("item_a", "support_a", "mask").join(F.broadcast(best), "mask")
 

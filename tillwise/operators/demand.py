@@ -16,6 +16,10 @@ from tillwise.functions import dates
 from tillwise.functions.dates import month_no
 
 
+class ShortHistoryError(ValueError):
+    """A product that was asked for by name has too few months of sales to be forecast."""
+
+
 def monthly_demand(lines: DataFrame, keys: Sequence[str], before: date | None = None) -> DataFrame:
     """Units per key and month with lines, optionally only those sold before a day."""
     if before:
@@ -137,6 +141,12 @@ def forecast_report(
     )
 
 
+def require_forecasts(report: DataFrame, name: str) -> None:
+    """Raise :class:`ShortHistoryError` unless a report on one name forecasts all its months."""
+    if not report.agg(F.expr("every(forecast IS NOT NULL)")).first()[0]:
+        raise ShortHistoryError(f"{name!r} has too few months of sales to be forecast")
+
+
 def forecast_bias(
     forecast: DataFrame, keys: Sequence[str], window: int = BASELINE_WINDOW
 ) -> DataFrame:

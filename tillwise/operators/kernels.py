@@ -18,12 +18,30 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 
 class Selection(NamedTuple):
-    """Which pairs a tile returns, and the ``sample_size`` that popular items were cut down to."""
+    """Which pairs a tile returns. With a ``signature_size``, the counts come from signatures."""
 
     min_shared: int = 1
     min_cosine: float = 0.0
     nearest: int | None = None
-    sample_size: int | None = None
+    signature_size: int | None = None
+
+
+# A count in signatures may fall this many standard errors short, and its pair stays a candidate.
+SLACK_ERRORS = 3
+
+
+def count_tiles(
+    meetings: Iterable[pa.RecordBatch], selection: Selection, buffer: int
+) -> Iterator[pa.RecordBatch]:
+    """:func:`count_tile` for each run of rows with the same ``tile``, one after another."""
+
+    def runs(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
+        starts = np.flatnonzero(np.diff(batch["tile"].to_numpy(), prepend=-1)).tolist()
+        return (batch[start:end] for start, end in itertools.pairwise([*starts, len(batch)]))
+
+    pieces = itertools.chain.from_iterable(map(runs, meetings))
+    for _, tile in itertools.groupby(pieces, key=lambda piece: piece["tile"][0].as_py()):
+        yield from count_tile(tile, selection, buffer)
 
 
 def count_tile(
@@ -106,13 +124,17 @@ def _selected(
 ) -> pa.Table:
     a, b = codes >> 32, codes & 0xFFFFFFFF
     support, mask = (items.field(name).to_numpy() for name in ("support", "mask"))
-    if selection.sample_size:
-        thinning = np.maximum(support / selection.sample_size, 1)
-        counts = np.rint(counts * np.maximum(thinning[a], thinning[b])).astype(np.int64)
-    shared = counts + np.bitwise_count(mask[a] & mask[b])
+    in_heavy = np.bitwise_count(mask[a] & mask[b])
+    shared = counts + in_heavy
     wanted = shared >= selection.min_shared
-    if selection.min_cosine:
-        wanted &= shared >= selection.min_cosine * np.sqrt(support)[a] * np.sqrt(support)[b]
+    if size := selection.signature_size:
+        needed = selection.min_cosine * np.sqrt(support)[a] * np.sqrt(support)[b] * (1 - 1e-9)
+        rate = np.minimum(size / np.maximum(support[a], support[b]), 1)
+        expected = np.maximum(needed - in_heavy, 0) * rate
+        wanted &= needed <= np.minimum(support[a], support[b])
+        # Losing one group is never unlikely, however small the standard error.
+        slack = SLACK_ERRORS * np.sqrt(expected * (1 - rate)) + (rate < 1)
+        wanted &= counts >= expected - slack
     if k := selection.nearest:
         wanted &= _leading(a, shared**2 / support[b], k) | _leading(b, shared**2 / support[a], k)
     a, b, ids = a[wanted], b[wanted], items.field("item")

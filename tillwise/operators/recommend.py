@@ -22,6 +22,9 @@ from tillwise.operators.ordered import running, slice_hot_groups
 from tillwise.operators.ranking import top_per_group, top_rows
 from tillwise.sources.scratch import materialize
 
+# A customer's stretch of the best-seller chart is dealt out to tasks in ranges of this length.
+PLACES_PER_ROW = 10_000
+
 _AS_PRODUCTS = {
     "item_a": "product_a",
     "item_b": "product_b",
@@ -57,10 +60,8 @@ def product_cosine_similarity(pairs: DataFrame, min_common: int = 1) -> DataFram
 def strongly_similar_products(
     pairs: DataFrame, threshold: float = 0.25, min_buyers: int = 5
 ) -> DataFrame:
-    """The pairs that reach ``threshold``, estimated from a sample of each product's buyers."""
-    found = cooccurrence.sampled_strong_pairs(
-        pairs, "customer_id", "product_id", threshold, min_buyers
-    )
+    """The pairs that reach ``threshold``, found by signatures and then counted exactly."""
+    found = cooccurrence.strong_pairs(pairs, "customer_id", "product_id", threshold, min_buyers)
     return _with_similarity(found).withColumnsRenamed(_AS_PRODUCTS)
 
 
@@ -108,6 +109,12 @@ def resolve_product_names(pairs: DataFrame, products: DataFrame) -> DataFrame:
     return named.groupBy("product_name").agg(*_best_namesake())
 
 
+def require_listed(products: DataFrame, name: str | None) -> None:
+    """Raise :class:`UnknownProductError` for a mistyped name, before any sale is looked at."""
+    if name is not None and products.where(F.col("name") == name).isEmpty():
+        raise UnknownProductError(f"no product is named {name!r}")
+
+
 def resolve_target(
     purchases: DataFrame, products: DataFrame, name: str | None = None
 ) -> Target | None:
@@ -192,7 +199,10 @@ def popular_recommendations(pairs: DataFrame, counts: DataFrame, n: int = SHELF_
     places = (
         pairs.groupBy("customer_id")
         .agg(F.count("*").alias("owned"))
-        .selectExpr("customer_id", f"explode(sequence(1L, owned + {n})) AS place")
+        .selectExpr("*", f"explode(sequence(1L, owned + {n}, {PLACES_PER_ROW})) AS first")
+        .repartition("customer_id", "first")
+        .withColumn("last", F.expr(f"least(first + {PLACES_PER_ROW - 1}, owned + {n})"))
+        .selectExpr("customer_id", "explode(sequence(first, last)) AS place")
     )
     unowned = places.join(chart, "place").join(pairs, ["customer_id", "product_id"], "left_anti")
     best = top_per_group(unowned, ["customer_id"], ["place"], n)

@@ -1,5 +1,6 @@
 """The tables behind the dashboard and the report to the board."""
 
+from collections.abc import Mapping
 from dataclasses import dataclass
 from functools import reduce
 
@@ -35,6 +36,7 @@ def headline_analyses(
     name: str | None = None,
 ) -> Analyses:
     """Loyalty, weekdays, and the forecast and neighbours of one name or of the best seller."""
+    recommend.require_listed(products, name)
     purchases = materialize(purchase_summary(sales_lines(orders, items, variants, products)))
     target = recommend.resolve_target(purchases, products, name)
     its_lines = sales_lines(orders, items, variants, products, target and target.name)
@@ -102,6 +104,53 @@ def board_findings(analyses: Analyses, categories: DataFrame) -> DataFrame:
     return reduce(DataFrame.union, findings)
 
 
+def dashboard_tables(
+    analyses: Analyses, kpis: DataFrame, volumes: DataFrame
+) -> dict[str, DataFrame]:
+    """The tables behind the five pages of the dashboard, under the names that SQL knows them by."""
+    return {
+        "kpis": kpis,
+        "table_volumes": volumes,
+        "loyal_customers": analyses.loyal,
+        "weekday_sales": analyses.weekdays,
+        "demand_forecast": analyses.forecast,
+        "recommendations": analyses.similar,
+    }
+
+
+def dashboard_figures(tables: Mapping[str, DataFrame]) -> DataFrame:
+    """Every figure in the :func:`dashboard_tables`, by page, measure and row."""
+
+    def figures(rows: DataFrame, page: str, row_no: str, label: str, *measures: str) -> DataFrame:
+        stacked = ", ".join(f"'{measure}', double({measure})" for measure in measures)
+        return rows.selectExpr(
+            f"'{page}' AS page",
+            f"{row_no} AS row_no",
+            f"string({label}) AS label",
+            f"stack({len(measures)}, {stacked}) AS (measure, amount)",
+        )
+
+    def numbered(table: str, order: str) -> DataFrame:
+        return tables[table].withColumn("rank_no", F.row_number().over(Window.orderBy(order)))
+
+    kpis, volumes = tables["kpis"], numbered("table_volumes", "table_name")
+    forecast, month = numbered("demand_forecast", "sale_month"), "left(string(sale_month), 7)"
+    loyalty = "revenue", "frequency", "ticket", "category_count"
+    pages = [
+        figures(kpis, "overview", "1", "'all'", *kpis.columns),
+        figures(volumes, "overview", "rank_no", "table_name", "row_count"),
+        figures(tables["loyal_customers"], "loyal", "rank_no", "customer_id", *loyalty),
+        figures(tables["weekday_sales"], "weekday", "rank_no", "weekday_name", "mean_revenue"),
+        figures(forecast, "forecast", "rank_no", month, "forecast", "actual"),
+        figures(forecast.where("rank_no = 1"), "forecast", "rank_no", "product_name", "mae"),
+        figures(tables["recommendations"], "similar", "rank_no", "product_name", "similarity"),
+    ]
+    highlight = "page IN ('weekday', 'similar') AND row_no = 1 AS highlight"
+    return reduce(DataFrame.union, pages).selectExpr(
+        "page", "measure", "row_no", "label", "amount", highlight
+    )
+
+
 def kpi_overview(orders: DataFrame, customer_rows: DataFrame, products: DataFrame) -> DataFrame:
     """One row with the numbers of orders, customers and products, revenue and average ticket."""
     sales = orders.agg(F.count("*").alias("order_count"), money.total("total").alias("revenue"))

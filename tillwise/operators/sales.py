@@ -6,6 +6,12 @@ from pyspark.sql import functions as F
 from tillwise.functions.dates import month_of
 
 
+def catalogue(variants: DataFrame, products: DataFrame) -> DataFrame:
+    """The product, with its name and category, of every variant that has one."""
+    facts = products.selectExpr("id AS product_id", "name AS product_name", "category_id")
+    return variants.selectExpr("id AS product_variant_id", "product_id").join(facts, "product_id")
+
+
 def sales_lines(
     orders: DataFrame,
     items: DataFrame,
@@ -26,12 +32,9 @@ def sales_lines(
     order_facts = orders.selectExpr(
         "id AS order_id", "customer_id", "location_id", "channel", "placed_at"
     ).withColumn("sale_month", month_of("placed_at"))
-    product_facts = products.selectExpr("id AS product_id", "name AS product_name", "category_id")
-    catalogue = variants.selectExpr("id AS product_variant_id", "product_id").join(
-        product_facts, "product_id"
-    )
+    listed = catalogue(variants, products)
     # The catalogue comes last, so that names are not shuffled, unless it weeds out most items.
     if name is None:
-        return item_facts.join(order_facts, "order_id").join(catalogue, "product_variant_id")
-    named = catalogue.where(F.col("product_name") == name)
+        return item_facts.join(order_facts, "order_id").join(listed, "product_variant_id")
+    named = listed.where(F.col("product_name") == name)
     return item_facts.join(named, "product_variant_id").join(order_facts, "order_id")

@@ -2,8 +2,11 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tillwise.operators import reporting
+from tillwise.concurrency import concurrently
+from tillwise.operators import demand, profiling, reporting
+from tillwise.plans.quality import LOADED_TABLES
 from tillwise.plans.shop import Shop
+from tillwise.sources.views import register_views
 from tillwise.sources.warehouse import Warehouse
 
 
@@ -42,6 +45,29 @@ def dashboard_chart_series(
     return Warehouse(spark, output_dir).publish("chart_series", reporting.report_series(analyses))
 
 
+def dashboard_refresh(
+    spark: SparkSession, data_dir: str, name: str | None = None, output_dir: str | None = None
+) -> DataFrame:
+    """Publish all five dashboard pages as one version, and list their figures as read back.
+
+    The forecast and the recommendations are for the product ``name``, or for the best seller. If a
+    given name is unknown or cannot be forecast, the run fails and the earlier pages stay. The
+    published tables are offered to SQL by name.
+    """
+    shop, warehouse = Shop(spark, data_dir), Warehouse(spark, output_dir)
+    analyses = reporting.headline_analyses(*shop.sales_tables, name)
+    if name is not None:
+        demand.require_forecasts(analyses.forecast, name)
+    tables = reporting.dashboard_tables(
+        analyses,
+        reporting.kpi_overview(shop.orders, shop.table("customers"), shop.products),
+        profiling.table_volumes({table: shop.table(table) for table in LOADED_TABLES}),
+    )
+    with warehouse.transaction() as pages:
+        concurrently(spark, lambda table: pages.replace(table, tables[table]), tables)
+    return reporting.dashboard_figures(register_views(warehouse))
+
+
 def sales_dashboard_cube(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:

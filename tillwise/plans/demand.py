@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from tillwise.defaults import BASELINE_WINDOW, TEST_MONTHS, TEST_START
 from tillwise.functions.dates import add_months
 from tillwise.operators import demand, forecast_models
+from tillwise.operators.recommend import require_listed
 from tillwise.operators.sales import sales_lines
 from tillwise.plans.shop import Shop
 from tillwise.sources.warehouse import Warehouse
@@ -73,16 +74,24 @@ def demand_forecast_report(
     window: int = BASELINE_WINDOW,
     name: str | None = None,
     output_dir: str | None = None,
+    strict: bool = False,
 ) -> DataFrame:
     """Forecast the test months by a rolling mean and score it, for one product name or all.
 
-    Publishes the filled and labelled series behind the forecast as ``demand_series``.
+    Publishes the filled and labelled series behind the forecast as ``demand_series``. An unknown
+    name is an error. Too short a history gives null forecasts, or if ``strict`` an error.
     """
+    if name is not None:
+        require_listed(Shop(spark, data_dir).products, name)
     months = sorted({month.replace(day=1) for month in months})
     filled = demand.fill_missing_months(_sold(spark, data_dir, _BY_NAME, months, name), _BY_NAME)
     labelled = demand.train_test_split(filled, months[0])
-    series = Warehouse(spark, output_dir).publish("demand_series", labelled)
-    return demand.forecast_report(series, _BY_NAME, months, window)
+    with Warehouse(spark, output_dir).transaction() as tables:
+        tables.replace("demand_series", labelled)
+        series = tables.read("demand_series")
+        if strict and name is not None:
+            demand.require_forecasts(demand.forecast_report(series, _BY_NAME, months, window), name)
+    return demand.forecast_report(series, _BY_NAME, months, window, strict)
 
 
 def forecast_window_backtest(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,45 +1,62 @@
 """Load the CSV exports into typed tables."""
 
 import logging
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 from tillwise.defaults import BASELINE_EXPORT
 from tillwise.ingest import datasets, insights, quarantine
 from tillwise.ingest.definitions import ORDERS, ORDERS_FILE, table_definitions
 from tillwise.ingest.inference import infer_profile
-from tillwise.ingest.loader import LoadRejected, load_files
+from tillwise.ingest.loader import LoadRejected, check_definitions, load_files
 from tillwise.sources.archive import FOLDER_PREFIX, open_exports
+from tillwise.sources.exports import Exports
 from tillwise.sources.scratch import literal_table
 from tillwise.sources.warehouse import Warehouse
 
 _log = logging.getLogger(__name__)
 
 
-def table_create(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Drop and create an empty typed table for each file of the baseline; list their columns."""
-    exports = open_exports(spark, data_dir)
-    profile = infer_profile(exports, exports.files_of(BASELINE_EXPORT))
-    tables = table_definitions(profile.collect()).values()
-    with Warehouse(spark, output_dir).transaction() as transaction:
-        for table in tables:
+def table_create(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, must_load: bool = False
+) -> DataFrame:
+    """Drop and create an empty typed table for each file of the baseline; list their columns.
+
+    If names collide, nothing is created or listed, and with ``must_load`` that is an error.
+    """
+    exports, warehouse = open_exports(spark, data_dir), Warehouse(spark, output_dir)
+    files = exports.files_of(BASELINE_EXPORT)
+    tables = table_definitions(infer_profile(exports, files).collect())
+    listing = "table_name string, ordinal int, column_name string, data_type string"
+    try:
+        check_definitions({file: tables[file.name] for file in files})
+    except LoadRejected as rejection:
+        return _nothing_loaded(spark, listing, rejection, must_load)
+    with warehouse.transaction() as transaction:
+        for table in tables.values():
             transaction.create(table.name, table.schema)
+    stored = warehouse.snapshot()
     columns = [
-        (table.name, ordinal, field.name, field.dataType.simpleString())
-        for table in tables
-        for ordinal, field in enumerate(transaction.schema(table.name), 1)
+        (file.table_name, ordinal, field.name, field.dataType.simpleString())
+        for file in files
+        for ordinal, field in enumerate(stored.schema(file.table_name), 1)
     ]
-    return literal_table(
-        spark, columns, "table_name string, ordinal int, column_name string, data_type string"
-    )
+    return literal_table(spark, columns, listing)
 
 
 def load_orders_typed(
-    spark: SparkSession, data_dir: str, export_no: int = 2, output_dir: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    export_no: int = 2,
+    output_dir: str | None = None,
+    must_load: bool = False,
 ) -> DataFrame:
     """Replace the orders table with one export's orders file, and return the rows loaded.
 
-    One bad record rejects the file: the table stays as it was, and no rows are returned.
+    One bad record rejects the file: the table stays as it was, and no rows are returned. With
+    ``must_load`` that is an error.
     """
     exports = open_exports(spark, data_dir)
     folders = exports.as_folders([f for f in exports.files_of(export_no) if f.name == ORDERS_FILE])
@@ -49,8 +66,7 @@ def load_orders_typed(
         with Warehouse(spark, output_dir).transaction() as transaction:
             load_files(folders, dict.fromkeys(folders.files, ORDERS), transaction)
     except LoadRejected as rejection:
-        _log.error("the orders were not loaded: %s", rejection)
-        return literal_table(spark, [], ORDERS.schema)
+        return _nothing_loaded(spark, ORDERS.schema, rejection, must_load)
     return transaction.read(ORDERS.name)
 
 
@@ -70,19 +86,20 @@ def load_export_dataset(
 ) -> DataFrame:
     """Load each export under its own inferred schema, all or nothing, and reconcile the rows."""
     folders = open_exports(spark, data_dir).as_folders()
-    root = Warehouse(spark, output_dir).root
-    targets = {n: Warehouse(spark, (root / f"{FOLDER_PREFIX}{n}").path) for n in folders.numbers}
-    return datasets.load_exports(folders, targets).drop("problems")
+    return datasets.load_exports(folders, _own_warehouses(folders, output_dir)).drop("problems")
 
 
-def load_reconcile(
-    spark: SparkSession, data_dir: str, export_no: int = 2, output_dir: str | None = None
-) -> DataFrame:
-    """Compare one export's records with a warehouse's rows, loading it first if that is empty."""
-    exports, warehouse = open_exports(spark, data_dir), Warehouse(spark, output_dir)
-    if not warehouse.snapshot().table_names:
-        datasets.load_exports(exports, {export_no: warehouse})
-    return datasets.reconcile(exports, export_no, warehouse)
+def load_reconcile(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Compare the records of every export with the rows loaded from it, loading what is not yet."""
+    exports = open_exports(spark, data_dir)
+    targets = _own_warehouses(exports, output_dir) or {BASELINE_EXPORT: Warehouse(spark)}
+    empty = {number: target for number, target in targets.items() if not target.snapshot().version}
+    datasets.load_exports(exports, empty)
+    reports = (
+        datasets.reconcile(exports, number, target).selectExpr(f"{number} AS export_no", "*")
+        for number, target in targets.items()
+    )
+    return reduce(DataFrame.union, reports)
 
 
 def reload_exports_atomic(
@@ -99,3 +116,17 @@ def exports_to_insights(
     """Run everything from the raw CSV files to the findings for the board."""
     folders = open_exports(spark, data_dir).as_folders()
     return insights.exports_to_insights(folders, Warehouse(spark, output_dir))
+
+
+def _own_warehouses(exports: Exports, output_dir: str | None) -> dict[int, Warehouse]:
+    root = Warehouse(exports.spark, output_dir).root
+    return {n: Warehouse(exports.spark, f"{root}/{FOLDER_PREFIX}{n}") for n in exports.numbers}
+
+
+def _nothing_loaded(
+    spark: SparkSession, schema: str | StructType, rejection: LoadRejected, must_load: bool
+) -> DataFrame:
+    if must_load:
+        raise rejection
+    _log.error("nothing was loaded: %s", rejection)
+    return literal_table(spark, [], schema)

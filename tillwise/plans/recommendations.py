@@ -78,6 +78,7 @@ def recommend_by_name(
     Warns if several sold products have the name, and fails if none has.
     """
     shop = Shop(spark, data_dir)
+    recommend.require_listed(shop.products, name)
     purchases = materialize(interactions.purchase_summary(shop.lines))
     target = recommend.resolve_target(purchases, shop.products, name)
     return recommend.recommend_for(target, purchases, shop.products, n).sort("rank_no")

@@ -46,7 +46,7 @@ def infer_blanks(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def infer_identifier_columns(spark: SparkSession, data_dir: str) -> DataFrame:
     """The code columns that stay text, and which of them would otherwise lose leading zeros."""
-    return inference.infer_identifier_columns(_evidence(spark, data_dir))
+    return inference.infer_identifier_columns(_evidence(spark, data_dir, only="name_hint"))
 
 
 def infer_boolean(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -93,10 +93,10 @@ def infer_nullability(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def infer_primary_key(spark: SparkSession, data_dir: str) -> DataFrame:
     """The primary key of every file that has one."""
-    decided = inference.infer_primary_key(_evidence(spark, data_dir))
+    decided = inference.infer_primary_key(_evidence(spark, data_dir, only="key_candidate"))
     return decided.where("is_primary_key").select(*COLUMN, "column_name")
 
 
-def _evidence(spark: SparkSession, data_dir: str) -> DataFrame:
+def _evidence(spark: SparkSession, data_dir: str, **choices) -> DataFrame:
     exports = open_exports(spark, data_dir)
-    return inference.type_evidence(exports, exports.files)
+    return inference.type_evidence(exports, exports.files, **choices)

@@ -1,6 +1,6 @@
 -- with: file_loads
-SELECT table_name, record_count AS source_rows,
-    if(bool_and(sound) OVER (), record_count, NULL) AS loaded_rows,
+SELECT export_no, table_name, record_count AS source_rows,
+    if(bool_and(sound) OVER (PARTITION BY export_no), record_count, NULL) AS loaded_rows,
     loaded_rows IS NOT NULL AS matches
 FROM file_loads
-WHERE export_no = 2 AND defined_in = 2
+WHERE defined_in = export_no

@@ -1,8 +1,8 @@
--- with: csv_fields
+-- with: digits, csv_fields
 SELECT file_id, export_no, file_name, ordinal, field_count AS width,
     coalesce(cell, '') AS source_name, coalesce(lower(text), '') AS heading,
     [
-        regexp_replace(regexp_replace(words, '^(\p{Nd})', 'col_\1'), '^$', 'col')
+        regexp_replace(regexp_replace(words, (FROM digits), 'col_\1'), '^$', 'col')
         FOR words IN [
             trim(regexp_replace(lower(name), '[^\pL\pN]+', '_', 'g'), '_')
             FOR name IN [file_name[:-5], coalesce(cell, '')]

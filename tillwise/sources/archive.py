@@ -8,6 +8,7 @@ from urllib.parse import unquote
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tillwise.functions.csv_fields import without_carriage_return
 from tillwise.sources.csv_folders import ExportFolders
 from tillwise.sources.erp import read_table
 from tillwise.sources.exports import ExportFile, Exports, is_table_file
@@ -31,7 +32,8 @@ class ExportArchive(Exports):
         super().__init__(spark, list({file.export_no for file in self._header_texts}), tables)
 
     def texts(self, files: Sequence[ExportFile]) -> DataFrame:
-        return self._records.where(_among(files)).select("file_id", "record_id", "record_text")
+        text = F.expr(without_carriage_return("record_text"))
+        return self._as_written(files).withColumn("record_text", text)
 
     def restore(
         self, files: Sequence[ExportFile] | None = None, root: Location | None = None
@@ -63,6 +65,9 @@ class ExportArchive(Exports):
         """The given files, or all, restored to scratch folders and opened from there."""
         return ExportFolders(self.spark, self.restore(files), name_of=unquote)
 
+    def _as_written(self, files: Sequence[ExportFile]) -> DataFrame:
+        return self._records.where(_among(files)).select("file_id", "record_id", "record_text")
+
     def _csv_lines(self, files: Sequence[ExportFile]) -> DataFrame:
         """Headers and records in order, in even ranges that each open with a header."""
         headers = {file.file_id: self._header_texts[file] for file in files}
@@ -73,7 +78,7 @@ class ExportArchive(Exports):
         opens_range = F.monotonically_increasing_id() % 2**33 == 0
         repeated_header = F.when(opens_range & F.isnotnull("record_id"), header[F.col("file_id")])
         return (
-            self.texts(files)
+            self._as_written(files)
             .unionByName(header_rows, allowMissingColumns=True)
             .repartitionByRange("file_id", "record_id")
             .sortWithinPartitions("file_id", "record_id")

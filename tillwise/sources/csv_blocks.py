@@ -1,95 +1,179 @@
-"""Read one huge CSV file in parallel, although its quoted fields may hold line feeds.
+"""Cut CSV files of any size into records in parallel, although quoted fields may hold line feeds.
 
 Spark's multi-line CSV reader gives each file to one task, because a task that starts mid-file
-cannot know whether it is inside quotes. But that only depends on whether an odd number of quotes
-came before, which the blocks of the file can count independently. As in RFC 4180, quotes must not
-appear in unquoted fields.
+cannot know whether it is inside quotes. Here one aggregation works out how each block of a file
+would end in either case, and from that follows how each one starts. In most blocks every line is
+then a record; only the others are shuffled to have their lines stitched.
+
+Every reader returns :data:`TEXTS`, without headers and empty lines, the ids in file order. A record
+whose quote is never closed would run to the end of its file, so it comes as ``unclosed`` lines.
 """
 
-from pyspark.sql import Column, DataFrame, Window, WindowSpec
+from collections.abc import Iterator, Sequence
+from itertools import groupby
+from typing import NamedTuple
+
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from tillwise.functions.csv_fields import ends_inside_quotes, split_file, without_carriage_return
 from tillwise.sources.filesystem import Location
-from tillwise.sources.scratch import materialize
+from tillwise.sources.scratch import literal_table, materialize
+
+TEXTS = "file_id bigint, record_id bigint, record_text string, unclosed boolean"
 
-_BLOCK = ["part", "block"]
-_ODD_QUOTES = """(octet_length(value) - octet_length(replace(value, '"'))) % 2 = 1"""
+_BLOCK = ["file_id", "start", "block"]
 
 
-def has_plain_lines(location: Location, line_break: str) -> bool:
-    """Whether Spark's line-by-line reader will do: no record spans lines or is only white space."""
-    lines = location.spark.read.text(location.pattern, lineSep=line_break)
-    return lines.where(rf"{_ODD_QUOTES} OR value < '!' AND value RLIKE r'^[\x00- ]+$'").isEmpty()
+class Part(NamedTuple):
+    """A file with records of the table ``file_id``, after ``start`` bytes of other parts."""
 
+    file_id: int
+    start: int
+    header_text: str
+    location: Location
+    size: int
 
-def record_texts(location: Location, line_break: str) -> DataFrame:
-    """(record_id, record_text) of a file or a folder of part files, without their headers."""
-    lines = materialize(_lines_in_blocks(location, line_break))
-    # A record ends at each line that leaves the quotes balanced, so counting ends numbers records.
-    ends_before = "if(opens_quoted, line_no - balanced_before, balanced_before)"
-    placed = (
-        lines.join(_block_offsets(lines), _BLOCK)
-        .where(f"ends_in_part + {ends_before} > 0")
-        .withColumn("record_id", F.expr(f"ends_in_file + {ends_before}"))
-        .withColumn("is_whole", F.expr("NOT toggles AND opens_quoted != balanced"))
+
+def read_whole(parts: Sequence[Part]) -> DataFrame:
+    """The records of parts that are small enough to be cut up in memory."""
+    unclosed = ends_inside_quotes("text")
+    lines = "explode(if(unclosed, split(text, '\\n'), array(text)))"
+    return _finished(
+        _scan(parts, wholetext=True)
+        .selectExpr("file_id", "start", f"posexplode({split_file('value')}) AS (place, text)")
+        .where("place > 0")
+        .selectExpr("file_id", "start + place AS record_id", "text", f"{unclosed} AS unclosed")
+        .selectExpr("file_id", "record_id", lines, "unclosed")
     )
-    pieces = F.sort_array(F.collect_list(F.struct("block", "line_no", "line")))
-    stitched = (
-        placed.where("NOT is_whole")
-        .groupBy("record_id")
-        .agg(F.array_join(pieces["line"], line_break).alias("record_text"))
+
+
+def with_plain_lines(parts: Sequence[Part]) -> list[Part]:
+    """The parts in which every line is a record and none but the first looks like the header."""
+    plain = (
+        _scan(parts)
+        .withColumn("opens", F.expr(ends_inside_quotes("value")))
+        .groupBy("file_id", "start")
+        .agg(F.expr("NOT any(opens) AND count_if(value = header_text) = 1 AS plain"))
+        .where("plain")
     )
-    return stitched.union(placed.where("is_whole AND line != ''").select("record_id", "line"))
+    found = {(row.file_id, row.start) for row in plain.collect()}
+    return [part for part in parts if (part.file_id, part.start) in found]
 
 
-def _lines_in_blocks(location: Location, line_break: str) -> DataFrame:
-    """Each line, with whether the quotes from its block's start to its end are ``balanced``."""
-    in_block = Window.partitionBy(*_BLOCK).orderBy("read_order")
-    through = in_block.rowsBetween(Window.unboundedPreceding, 0)
-    balanced = F.col("balanced").cast("long")
-    return (
-        location.spark.read.text(location.pattern, lineSep=line_break)
-        .selectExpr(
-            "_metadata.file_path AS part",
-            "_metadata.file_block_start AS block",
-            "monotonically_increasing_id() AS read_order",
-            "value AS line",
-            f"{_ODD_QUOTES} AS toggles",
+def read_lines(parts: Sequence[Part]) -> DataFrame:
+    """The records of parts :func:`with_plain_lines`, straight from the files and without ids."""
+    lines = _scan(parts).where("value != header_text")
+    return _finished(lines.selectExpr("file_id", "bigint(NULL)", "value", "false"))
+
+
+def read_blocks(parts: Sequence[Part]) -> DataFrame:
+    """The records of any parts."""
+    # Where Spark splits a file depends on the executors alive, so the blocks are written down.
+    lines = materialize(
+        _scan(parts).selectExpr(
+            *_BLOCK,
+            "value",
+            "monotonically_increasing_id() AS line_no",
+            f"{ends_inside_quotes('value')} AS opens",
+            f"{ends_inside_quotes('value', starts_inside=True)} AS stays",
         )
-        .withColumn("line_no", F.row_number().over(in_block) - 1)
-        .withColumn("balanced", F.count_if("toggles").over(through) % 2 == 0)
-        .withColumn("balanced_before", F.sum(balanced).over(through) - balanced)
-        .drop("read_order")
     )
+    blocks = literal_table(
+        lines.sparkSession,
+        _blocks(lines),
+        "file_id bigint, start bigint, block bigint, last_line_no bigint, last_id bigint,"
+        " stitched boolean, continued_id bigint, continues_header boolean, unclosed_id bigint",
+    )
+    plain = (
+        lines.join(blocks.where("NOT stitched"), _BLOCK)
+        .withColumn("record_id", F.expr("last_id - (last_line_no - line_no)"))
+        .where("record_id > start")
+    )
+    numbered = _numbered(lines.join(blocks.where("stitched"), _BLOCK))
+    pieces = F.sort_array(F.collect_list(F.struct("block", "line_no", "value")))
+    joined = (
+        numbered.where("NOT alone")
+        .groupBy("file_id", "record_id")
+        .agg(F.array_join(pieces["value"], "\n"), F.lit(False))
+    )
+    return _finished(
+        plain.selectExpr("file_id", "record_id", "value", "false")
+        .union(numbered.where("alone").select("file_id", "record_id", "value", "unclosed"))
+        .union(joined)
+    )
+
 
+def _scan(parts: Sequence[Part], wholetext: bool = False) -> DataFrame:
+    """Each line or whole file as ``value``, with its part and its block's first byte."""
+    spark, readable = parts[0].location.spark, [part.location.readable() for part in parts]
+    mounts = {key: value for path in readable for key, value in path.options.items()}
+    reader = spark.read.options(**mounts, lineSep="\n", wholetext=wholetext)
+    rows = reader.load([path.pattern for path in readable], "text").selectExpr(
+        "_metadata.file_path AS uri", "_metadata.file_block_start AS block", "value"
+    )
+    if len(parts) == 1:
+        file_id, start, header_text, *_ = parts[0]
+        rows = rows.selectExpr("*", f"{file_id}L AS file_id", f"{start}L AS start")
+        return rows.withColumn("header_text", F.lit(header_text))
+    listed = literal_table(
+        spark,
+        [(path.uri, *part[:3]) for path, part in zip(readable, parts)],
+        "uri string, file_id bigint, start bigint, header_text string",
+    )
+    known = F.expr("coalesce(file_id, raise_error('unexpected file ' || uri))")
+    return rows.join(listed, "uri", "left").withColumn("file_id", known)
 
-def _block_offsets(lines: DataFrame) -> DataFrame:
-    """For each block: whether it starts inside quotes, and the records that end before it.
 
-    The windows here see one row per block, about eight for each gigabyte.
-    """
-    in_part = Window.partitionBy("part").orderBy("block")
-    in_file = Window.orderBy(*_BLOCK)
+def _blocks(lines: DataFrame) -> Iterator[tuple]:
+    """Follow the quotes through the blocks, of which there are about eight for each gigabyte."""
+    changes = "if(opens OR NOT stays, struct(line_no, opens, stays), NULL)"
+    outcomes = f"""aggregate(sort_array(collect_list({changes})), array(false, true),
+        (states, line) -> transform(states, inside -> if(inside, line.stays, line.opens)))"""
+    never_ends = "min_by(opens, line_no) AND max(if(stays, -1, line_no)) <= min(line_no)"
+    summaries = lines.groupBy(*_BLOCK).agg(
+        F.max("line_no").alias("last_line_no"),
+        F.expr("start + block + count(*) - 1 AS last_id"),
+        F.expr("any(opens) AS opens"),
+        F.expr("NOT every(stays) AS closes"),
+        F.expr(f"{outcomes} AS ends_inside"),
+        F.expr(f"{never_ends} AS one_open_record"),
+    )
+    for _, part in groupby(sorted(summaries.collect()), key=lambda block: block[:2]):
+        found, open_id, in_header = [], None, True
+        for block in part:
+            inside = open_id is not None
+            found.append((*block[:5], inside or block.opens, open_id, in_header))
+            in_header &= not block.closes if inside else block.one_open_record
+            if not block.ends_inside[inside]:
+                open_id = None
+            elif block.closes or not inside:
+                open_id = block.last_id
+        yield from ((*block, open_id) for block in found)
 
-    def before(column: str, window: WindowSpec) -> Column:
-        return F.sum(column).over(window) - F.col(column)
 
-    unclosed = F.sum("toggles").over(Window.partitionBy("part")) % 2 == 1
-    complaint = F.raise_error(F.concat(F.lit("a quote is never closed in "), "part"))
-    opens_quoted = F.when(unclosed, complaint).otherwise(before("toggles", in_part) % 2 == 1)
+def _numbered(lines: DataFrame) -> DataFrame:
+    """The lines below the header, each with its ``record_id`` and whether it stands ``alone``."""
+    block = Window.partitionBy(*_BLOCK)
+    through = block.orderBy("line_no").rowsBetween(Window.unboundedPreceding, 0)
+    earlier = through.rowsBetween(Window.unboundedPreceding, -1)
+    # A line either settles whether it ends inside quotes, or flips that, or leaves it as it was.
+    settled = F.last(F.expr("if(opens = stays, opens != flipped, NULL)"), True).over(earlier)
+    inside = F.coalesce(settled, F.isnotnull("continued_id")) != F.col("flipped")
+    starts = F.count_if(~F.col("inside"))
+    record_id = F.expr("if(started = 0, continued_id, last_id - records + started)")
     return (
-        lines.groupBy(*_BLOCK)
-        .agg(
-            F.count("*").alias("lines"),
-            F.count_if("toggles").alias("toggles"),
-            F.count_if("balanced").alias("balanced"),
-        )
-        .withColumn("opens_quoted", opens_quoted)
-        .withColumn("ends", F.expr("if(opens_quoted, lines - balanced, balanced)"))
-        .select(
-            *_BLOCK,
-            "opens_quoted",
-            before("ends", in_part).alias("ends_in_part"),
-            before("ends", in_file).alias("ends_in_file"),
-        )
+        lines.withColumn("flipped", F.expr("count_if(opens AND NOT stays)").over(earlier) % 2 == 1)
+        .withColumn("inside", inside)
+        .withColumns({"started": starts.over(through), "records": starts.over(block)})
+        .withColumn("record_id", record_id)
+        .where("if(started = 0, NOT continues_header, block > 0 OR started > 1)")
+        .withColumn("unclosed", F.expr("record_id <=> unclosed_id"))
+        .withColumn("alone", F.expr("unclosed OR NOT (inside OR opens)"))
     )
+
+
+def _finished(rows: DataFrame) -> DataFrame:
+    text = F.expr(without_carriage_return("record_text"))
+    named = rows.toDF("file_id", "record_id", "record_text", "unclosed")
+    return named.where(r"record_text NOT IN ('', '\r')").withColumn("record_text", text)

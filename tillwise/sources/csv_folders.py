@@ -1,7 +1,8 @@
 """Exports as the ERP hands them over: one folder each, with one UTF-8 CSV file per table.
 
 A large table may come as a folder ``<table>.csv`` of ``part-*`` files that each start with the
-header, which is how Spark writes CSV.
+header, which is how Spark writes CSV. A file's size decides how the work on it is divided, never
+how it is parsed.
 """
 
 from __future__ import annotations
@@ -10,70 +11,42 @@ import csv
 from collections import defaultdict
 from collections.abc import Callable, Iterator, Mapping, Sequence
 from copy import copy
-from functools import cached_property, reduce
+from functools import reduce
+from itertools import accumulate
 
-from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import DataStreamReader
 
 from tillwise.sources import csv_blocks
+from tillwise.sources.csv_blocks import Part
 from tillwise.sources.exports import ExportFile, Exports, is_table_file
 from tillwise.sources.filesystem import Location
 from tillwise.sources.scratch import literal_table
 
-# Tables below the first size share a scan where they can; a file beyond the second is split.
-SMALL_TABLE_BYTES = 4 * 1024**2
-LARGE_FILE_BYTES = 256 * 1024**2
-
-_READER_OPTIONS = {
-    "header": True,
-    "multiLine": True,
-    "lineSep": "\n",
-    "escape": '"',
-    # No text is spelled like these two non-characters, so only an unquoted empty field is null.
-    "nullValue": chr(0xFFFE) + chr(0xFFFF),
-    "columnNameOfCorruptRecord": "misfit",
-    # A pruning parser would not notice that a record has too many or too few fields.
-    "columnPruning": False,
-}
-
-
-def read_fields(
-    reader: DataFrameReader | DataStreamReader, paths: str | list[str], width: int, **options
-) -> DataFrame:
-    """(path, fields, ragged) of CSV files of one width, as a batch or as a stream."""
-    names = [f"field_{position}" for position in range(width)]
-    schema = ", ".join(f"{name} string" for name in [*names, "misfit"])
-    rows = reader.schema(schema).options(**_READER_OPTIONS | options).csv(paths)
-    return rows.selectExpr(
-        "_metadata.file_path AS path",
-        f"array({', '.join(names)}) AS fields",
-        "misfit IS NOT NULL AS ragged",
-    )
-
-
-class _CsvTable:
-    """A CSV file, or a folder of parts, and what decides how it is read."""
-
-    def __init__(self, location: Location, first_part: Location, part_sizes: Sequence[int]):
-        self.location = location
-        self._has_parts = first_part.path != location.path
-        self.header, self.line_break = _read_header(first_part)
-        self.is_small = sum(part_sizes) < SMALL_TABLE_BYTES
-        self.is_large = max(part_sizes) > LARGE_FILE_BYTES
-
-    def holds(self, path: Column) -> Column:
-        uri = self.location.uri
-        return path.startswith(f"{uri}/") if self._has_parts else path == uri
-
-    @cached_property
-    def needs_blocks(self) -> bool:
-        """Whether it is too large for one task, and Spark's own reader cannot split it."""
-        return self.is_large and not csv_blocks.has_plain_lines(self.location, self.line_break)
-
-    @cached_property
-    def texts(self) -> DataFrame:
-        return csv_blocks.record_texts(self.location, self.line_break)
+# A file beyond this size is shared out among tasks; smaller ones are read whole, many to a scan.
+LARGE_FILE_BYTES = 8 * 1024**2
+
+
+class CsvReader:
+    """Reads parts as :data:`csv_blocks.TEXTS`, and looks a large one through only once."""
+
+    def __init__(self, spark: SparkSession):
+        self._spark = spark
+        self._large: dict[tuple, list[DataFrame]] = {}
+
+    def read(self, parts: Sequence[Part], with_ids: bool = False) -> DataFrame:
+        small, large = defaultdict(list), defaultdict(list)
+        for part in parts:
+            if part.size > LARGE_FILE_BYTES:
+                large[part.file_id, with_ids].append(part)
+            else:
+                small[part.location.path.rpartition("/")[0]].append(part)
+        scans = list(map(csv_blocks.read_whole, small.values()))
+        for key, own in large.items():
+            if key not in self._large:
+                self._large[key] = list(_in_many_tasks(own, with_ids))
+            scans += self._large[key]
+        return reduce(DataFrame.union, scans or [literal_table(self._spark, [], csv_blocks.TEXTS)])
 
 
 class ExportFolders(Exports):
@@ -85,12 +58,19 @@ class ExportFolders(Exports):
     def __init__(
         self, spark: SparkSession, folders: Mapping[int, str], name_of: Callable[[str], str] = str
     ):
-        self._tables: dict[ExportFile, _CsvTable] = {}
+        self._reader = CsvReader(spark)
+        self._parts: dict[ExportFile, list[Part]] = {}
         for export_no, folder in folders.items():
-            for table in _tables_in(Location(spark, folder), name_of):
-                name = name_of(table.location.name)
-                self._tables[ExportFile(len(self._tables), export_no, name, table.header)] = table
-        super().__init__(spark, list(folders), list(self._tables))
+            for name, sizes in _tables_in(Location(spark, folder), name_of):
+                header, header_text = read_header(next(iter(sizes)))
+                if not header:
+                    raise ValueError(f"{name} in {folder} has no header")
+                file = ExportFile(len(self._parts), export_no, name, header)
+                placed = zip(accumulate(sizes.values(), initial=0), sizes.items())
+                self._parts[file] = [
+                    Part(file.file_id, start, header_text, *part) for start, part in placed
+                ]
+        super().__init__(spark, list(folders), list(self._parts))
 
     def as_folders(self, files: Sequence[ExportFile] | None = None) -> ExportFolders:
         chosen = copy(self)
@@ -98,60 +78,19 @@ class ExportFolders(Exports):
         return chosen
 
     def texts(self, files: Sequence[ExportFile]) -> DataFrame:
-        scans = [self._tables[f].texts.selectExpr(f"{f.file_id}L AS file_id", "*") for f in files]
-        return self._union(scans, "file_id bigint, record_id bigint, record_text string")
-
-    def records(self, widths: Mapping[ExportFile, int]) -> DataFrame:
-        in_blocks, alike = {}, defaultdict(list)
-        for file, width in widths.items():
-            if (table := self._tables[file]).needs_blocks:
-                in_blocks[file] = width
-            else:
-                alike[width, table.line_break, table.is_large].append(file)
-        scans = [self._scan(files, *shape) for shape, files in alike.items()]
-        if in_blocks:
-            scans.append(super().records(in_blocks))
-        return self._union(scans, "file_id bigint, fields array<string>, ragged boolean")
-
-    def headed_records(self, files: Sequence[ExportFile]) -> DataFrame:
-        # Padding a record costs a little, but for a small table far less than a scan of its own.
-        small = [file for file in files if self._tables[file].is_small]
-        widest = max((len(file.header) for file in small), default=0)
-        widths = {file: len(file.header) for file in files} | dict.fromkeys(small, widest)
-        padded = self.records(widths).join(self.listing(files), "file_id", "left")
-        return padded.selectExpr("file_id", "slice(fields, 1, column_count) AS fields")
-
-    def _scan(
-        self, files: Sequence[ExportFile], width: int, line_break: str, split: bool
-    ) -> DataFrame:
-        file_id = F.when(F.lit(len(files) == 1), files[0].file_id)
-        for file in files:
-            file_id = file_id.when(self._tables[file].holds(F.col("path")), file.file_id)
-        file_id = file_id.otherwise(F.raise_error(F.concat(F.lit("unexpected file "), "path")))
-        paths = [self._tables[file].location.pattern for file in files]
-        rows = read_fields(self.spark.read, paths, width, lineSep=line_break, multiLine=not split)
-        return rows.select(file_id.cast("long").alias("file_id"), "fields", "ragged")
-
-    def _union(self, scans: Sequence[DataFrame], schema: str) -> DataFrame:
-        return reduce(DataFrame.union, scans) if scans else literal_table(self.spark, [], schema)
-
-
-def _tables_in(folder: Location, name_of: Callable[[str], str]) -> Iterator[_CsvTable]:
-    for name, is_folder, size in folder.entries():
-        table = folder / name
-        if name.startswith(".") or not is_table_file(name_of(name)):
-            continue
-        if is_folder:
-            if parts := [part for part in table.entries() if part.name.startswith("part-")]:
-                yield _CsvTable(table, table / parts[0].name, [part.size for part in parts])
-        elif name.startswith("_"):
-            raise ValueError(f"Spark would skip {table} because its name starts with an underscore")
-        else:
-            yield _CsvTable(table, table, [size])
+        complaint = "raise_error('a quote is never closed at or before: ' || left(record_text, 80))"
+        checked = F.expr(f"if(unclosed, {complaint}, record_text)").alias("record_text")
+        return self._read(files, with_ids=True).select("file_id", "record_id", checked)
 
+    def unordered_texts(self, files: Sequence[ExportFile]) -> DataFrame:
+        return self._read(files).drop("record_id")
 
-def _read_header(file: Location) -> tuple[tuple[str, ...], str]:
-    """The fields of a file's first record, and the line break that ends it."""
+    def _read(self, files: Sequence[ExportFile], with_ids: bool = False) -> DataFrame:
+        return self._reader.read([part for file in files for part in self._parts[file]], with_ids)
+
+
+def read_header(file: Location) -> tuple[tuple[str, ...], str]:
+    """The fields of a file's first record, and its text."""
     consumed = []
 
     def lines() -> Iterator[str]:
@@ -159,7 +98,26 @@ def _read_header(file: Location) -> tuple[tuple[str, ...], str]:
             consumed.append(line)
             yield line
 
-    header = next(csv.reader(lines()), None)
-    if not header:
-        raise ValueError(f"{file} has no header")
-    return tuple(header), "\r\n" if consumed[-1].endswith("\r\n") else "\n"
+    return tuple(next(csv.reader(lines()), ())), "".join(consumed).removesuffix("\n")
+
+
+def _in_many_tasks(parts: Sequence[Part], with_ids: bool) -> Iterator[DataFrame]:
+    plain = [] if with_ids else csv_blocks.with_plain_lines(parts)
+    if plain:
+        yield csv_blocks.read_lines(plain)
+    if others := sorted(set(parts) - set(plain), key=lambda part: part.start):
+        yield csv_blocks.read_blocks(others)
+
+
+def _tables_in(
+    folder: Location, name_of: Callable[[str], str]
+) -> Iterator[tuple[str, dict[Location, int]]]:
+    """The name of each table's file, and the sizes of its parts on disk."""
+    for name, is_folder, size in folder.entries():
+        table = folder / name
+        if name.startswith(".") or not is_table_file(name_of(name)):
+            continue
+        if not is_folder:
+            yield name_of(name), {table: size}
+        elif parts := [part for part in table.entries() if part.name.startswith("part-")]:
+            yield name_of(name), {table / part.name: part.size for part in parts}

@@ -54,6 +54,14 @@ SCHEMAS = {
     "export_records": "record_id bigint, file_id bigint, record_text string",
 }
 
+# The columns that are used of the tables that only come as CSV files.
+EXPORT_ONLY_SCHEMAS = {
+    "returns": "id bigint",
+    "return_items": """
+        id bigint, return_id bigint, order_item_id bigint, quantity decimal(18,4), action string,
+        unit_refund_amount decimal(18,4)""",
+}
+
 # The tables whose CSV file has another name.
 _EXPORTED_AS = {"sales_orders": "orders"}
 
@@ -76,7 +84,7 @@ def read_as_stored(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
 
 def read_loaded(spark: SparkSession, snapshot: Snapshot, table: str) -> DataFrame:
     """A table loaded from exports, in the declared types; empty if the exports did not have it."""
-    schema, name = as_struct(SCHEMAS[table]), _EXPORTED_AS.get(table, table)
+    schema, name = as_struct((SCHEMAS | EXPORT_ONLY_SCHEMAS)[table]), _EXPORTED_AS.get(table, table)
     if name not in snapshot:
         return literal_table(spark, [], schema)
     rows = snapshot.read(name)

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from abc import ABC, abstractmethod
-from collections.abc import Mapping, Sequence
+from collections.abc import Collection, Mapping, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -60,29 +60,44 @@ class Exports(ABC):
     def texts(self, files: Sequence[ExportFile]) -> DataFrame:
         """(file_id, record_id, record_text): the records as written, their ids in file order."""
 
+    def unordered_texts(self, files: Sequence[ExportFile]) -> DataFrame:
+        """(file_id, record_text, unclosed), which may cost less than :meth:`texts`."""
+        return self.texts(files).selectExpr("file_id", "record_text", "false AS unclosed")
+
+    def digests(self, files: Sequence[ExportFile]) -> dict[ExportFile, str]:
+        """For each file a text that changes whenever its records do, their order apart."""
+        total = F.sum(F.xxhash64("record_text", "unclosed").cast("decimal(28,0)"))
+        found = self.unordered_texts(files).groupBy("file_id").agg(total.cast("string"))
+        by_id = dict(found.collect())
+        return {file: by_id.get(file.file_id, "") for file in files}
+
     def records(self, widths: Mapping[ExportFile, int]) -> DataFrame:
         """(file_id, fields, ragged): each record padded with nulls, or cut, to its file's width.
 
-        A record is ``ragged`` if it had any other number of fields.
+        A record is ``ragged`` if it had any other number of fields, or a quote that never closes.
         """
-        sizes = literal_table(
-            self.spark,
-            [(file.file_id, width) for file, width in widths.items()],
-            "file_id bigint, width int",
-        )
-        texts = self.texts(list(widths)).join(sizes, "file_id")
-        return with_fields(texts, "width").select("file_id", "fields", "ragged")
+        sizes = ", ".join(f"{file.file_id}L, {width}" for file, width in widths.items())
+        width = f"map({sizes or '0L, 0'})[file_id]"
+        fields = with_fields(self.unordered_texts(list(widths)), width)
+        return fields.selectExpr("file_id", "fields", "ragged OR unclosed AS ragged")
 
     def headed_records(self, files: Sequence[ExportFile]) -> DataFrame:
         """(file_id, fields): each record padded with nulls, or cut, to the width of its header."""
         return self.records({file: len(file.header) for file in files}).drop("ragged")
 
-    def cells(self, files: Sequence[ExportFile]) -> DataFrame:
-        """(file_id, ordinal, text): every cell under a header field, trimmed; null if blank."""
+    def cells(self, files: Sequence[ExportFile], ordinals: Collection[int] = ()) -> DataFrame:
+        """(file_id, ordinal, text): the cells under header fields, trimmed; null if blank.
+
+        If ``ordinals`` are given, only the cells in those places are looked at.
+        """
+        cell, ordinal = "fields", "position + 1"
+        if ordinals:
+            cell = f"array({', '.join(f'get(fields, {place - 1})' for place in ordinals)})"
+            ordinal = f"array({', '.join(map(str, ordinals))})[position]"
         return (
             self.headed_records(files)
-            .select("file_id", F.posexplode_outer("fields").alias("position", "cell"))
-            .selectExpr("file_id", "position + 1 AS ordinal", f"{trimmed('cell')} AS text")
+            .selectExpr("file_id", f"posexplode_outer({cell}) AS (position, cell)")
+            .selectExpr("file_id", f"{ordinal} AS ordinal", f"{trimmed('cell')} AS text")
         )
 
     def listing(self, files: Sequence[ExportFile]) -> DataFrame:
@@ -95,10 +110,10 @@ class Exports(ABC):
 
 
 def with_fields(texts: DataFrame, width: int | str) -> DataFrame:
-    """Add ``fields`` and ``ragged`` from ``record_text``; ``width`` is a number or a column."""
+    """Add ``fields`` and ``ragged`` from ``record_text``; ``width`` is a number or SQL for one."""
     fitted = f"slice(concat(fields, array_repeat(string(NULL), {width})), 1, {width})"
     return (
-        texts.withColumn("fields", split_record(F.col("record_text")))
+        texts.withColumn("fields", split_record("record_text"))
         .withColumn("ragged", F.expr(f"size(fields) != {width}"))
         .withColumn("fields", F.expr(f"if(ragged, {fitted}, fields)"))
     )

@@ -23,6 +23,14 @@ class Entry(NamedTuple):
     size: int
 
 
+class Readable(NamedTuple):
+    """What to give a reader, with which options, and the ``uri`` that it will report for that."""
+
+    pattern: str
+    options: dict[str, str]
+    uri: str
+
+
 class Location:
     """A file or folder, reached through Hadoop. Meant for listings and small metadata files."""
 
@@ -59,6 +67,17 @@ class Location:
         """The path for Spark's readers, which would take brackets and stars for wildcards."""
         return re.sub(r"([\\*?\[\]{}])", r"\\\1", self.path)
 
+    def readable(self) -> Readable:
+        """How to read this file, even if Spark would skip it for the underscore before its name.
+
+        Such a file is mounted under another name in Hadoop's view file system; nothing is copied.
+        """
+        if not self.name.startswith("_"):
+            return Readable(self.pattern, {}, self.uri)
+        view = f"view{uuid.uuid5(uuid.NAMESPACE_URL, self.uri).hex}"
+        alias = f"viewfs://{view}/file"
+        return Readable(alias, {f"fs.viewfs.mounttable.{view}.link./file": self.uri}, alias)
+
     def exists(self) -> bool:
         return self._fs.exists(self._hadoop_path)
 

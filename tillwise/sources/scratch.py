@@ -1,7 +1,9 @@
 """Intermediate results in the cluster's shared checkpoint folder, where they outlive executors."""
 
 import tempfile
-from collections.abc import Iterable, Sequence
+from collections.abc import Iterable, Iterator, Sequence
+from contextlib import contextmanager
+from contextvars import ContextVar
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -11,6 +13,7 @@ from pyspark.sql.types import StructType
 from tillwise.sources.filesystem import Location, OwnLocation
 
 _application_folders: dict[str, str] = {}
+_short_lived: ContextVar[list[OwnLocation]] = ContextVar("short_lived")
 
 
 def scratch_folder(spark: SparkSession, label: str) -> OwnLocation:
@@ -21,7 +24,22 @@ def scratch_folder(spark: SparkSession, label: str) -> OwnLocation:
         folder.make_folder()
         folder.remove_at_exit()
         _application_folders[shared] = folder.path
-    return Location(spark, _application_folders[shared]).fresh_child(label)
+    fresh = Location(spark, _application_folders[shared]).fresh_child(label)
+    _short_lived.get([]).append(fresh)
+    return fresh
+
+
+@contextmanager
+def short_lived_scratch() -> Iterator[None]:
+    """Remove the scratch folders that this thread takes within the block already at its end."""
+    folders: list[OwnLocation] = []
+    outer = _short_lived.set(folders)
+    try:
+        yield
+    finally:
+        _short_lived.reset(outer)
+        for folder in folders:
+            folder.remove()
 
 
 def materialize(frame: DataFrame) -> DataFrame:

@@ -15,7 +15,8 @@ import threading
 from collections.abc import Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from copy import deepcopy
-from typing import TypedDict
+from functools import reduce
+from typing import NotRequired, TypedDict
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -31,6 +32,9 @@ _LAYER = "_layer"
 _VERSION_FOLDER = "v[0-9]+-[0-9a-f]{32}"
 _COMMITS = threading.Lock()
 
+# The last version seen under each root, so that only its successors need looking for.
+_seen_versions: dict[str, int] = {}
+
 
 class ConcurrentChange(RuntimeError):
     """Another writer changed the same table while a transaction was open."""
@@ -43,6 +47,7 @@ class _Table(TypedDict):
     folders: list[str]
     upserts: list[str]
     key: list[str]
+    partitioned_by: NotRequired[list[str]]
 
 
 class Snapshot:
@@ -50,11 +55,12 @@ class Snapshot:
 
     def __init__(self, root: Location):
         self._root = root
-        latest = (root / "_manifests").last_match("*.json")
-        self._manifest = json.loads(latest.read_text()) if latest else {"tables": {}, "notes": {}}
+        self.version = _latest_version(root)
+        self._manifest = {"tables": {}, "notes": {}}
+        if self.version:
+            self._manifest = json.loads(_manifest_file(root, self.version).read_text())
         self._tables: dict[str, _Table] = self._manifest["tables"]
         self.notes: dict = self._manifest["notes"]
-        self.version = int(latest.name.removesuffix(".json")) if latest else 0
 
     def __contains__(self, name: str) -> bool:
         return name in self._tables
@@ -66,14 +72,29 @@ class Snapshot:
     def schema(self, name: str) -> StructType:
         return StructType.fromJson(self._tables[name]["schema"])
 
+    def revision(self, name: str) -> list[str]:
+        """A value that changes whenever rows are written to the table."""
+        return self._tables[name]["folders"] + self._tables[name]["upserts"]
+
     def read(self, name: str) -> DataFrame:
         table, schema = self._tables[name], self.schema(name)
-        rows = self._scan(table["folders"], schema)
+        rows = self._appended(name, table["folders"])
         if not table["upserts"]:
             return rows
         kept = rows.join(self._scan(table["upserts"], schema), table["key"], "left_anti")
         return kept.select(*schema.names).union(self._latest_upserts(name))
 
+    def _partitioning(self, name: str) -> list[str]:
+        return self._tables[name].get("partitioned_by", [])
+
+    def _appended(self, name: str, folders: Sequence[str]) -> DataFrame:
+        schema = self.schema(name)
+        if not folders or not self._partitioning(name):
+            return self._scan(folders, schema)
+        # Spark discovers partitions below one folder at a time.
+        scans = (self._scan([folder], schema) for folder in folders)
+        return reduce(DataFrame.union, scans).select(*schema.names)
+
     def _latest_upserts(self, name: str) -> DataFrame:
         table = self._tables[name]
         rows = self._scan(table["upserts"], self.schema(name).add(_LAYER, "integer"))
@@ -97,10 +118,14 @@ class Transaction(Snapshot):
         self._opened = deepcopy(self._manifest)
         self._staged: list[OwnLocation] = []
 
-    def create(self, name: str, schema: StructType | str) -> None:
+    def create(self, name: str, schema: StructType | str, *partitioned_by: str) -> None:
         """Make a table empty, whether or not it exists."""
         self._tables[name] = _Table(
-            schema=as_struct(schema).jsonValue(), folders=[], upserts=[], key=[]
+            schema=as_struct(schema).jsonValue(),
+            folders=[],
+            upserts=[],
+            key=[],
+            partitioned_by=list(partitioned_by),
         )
 
     def replace(self, name: str, rows: DataFrame) -> None:
@@ -122,7 +147,7 @@ class Transaction(Snapshot):
     def _add(self, name: str, kind: str, rows: DataFrame) -> None:
         folder = (self._root / name).fresh_child(f"v{self.version + 1}")
         self._staged.append(folder)
-        rows.write.parquet(folder.path)
+        rows.write.parquet(folder.path, partitionBy=self._partitioning(name) or None)
         table = self._tables[name]
         table[kind].append(f"{name}/{folder.name}")
         if len(table["folders"]) + len(table["upserts"]) > MAX_FOLDERS:
@@ -134,10 +159,12 @@ class Transaction(Snapshot):
         (first, *appended), upserts = table["folders"], table["upserts"]
         sizes = [(self._root / folder).size() for folder in [first, *appended, *upserts]]
         if sum(sizes[1:]) > sizes[0]:
-            self.replace(name, self.read(name))
+            rows = self.read(name)
+            table.update(folders=[], upserts=[])
+            self.append(name, rows)
         elif len(appended) > len(upserts):
             table["folders"] = [first]
-            self.append(name, self._scan(appended, self.schema(name)))
+            self.append(name, self._appended(name, appended))
         else:
             merged, table["upserts"] = self._latest_upserts(name), []
             self.upsert(name, merged, table["key"])
@@ -157,10 +184,9 @@ class Transaction(Snapshot):
                 if latest._manifest[section].get(name) != self._opened[section].get(name):
                     raise ConcurrentChange(f"{name} in {self._root}")
                 latest._manifest[section][name] = value
-            manifests = self._root / "_manifests"
-            draft = manifests.fresh_child("draft")
+            draft = (self._root / "_manifests").fresh_child("draft")
             draft.write_text(json.dumps(latest._manifest))
-            draft.move_to(manifests / f"{latest.version + 1:012d}.json")
+            draft.move_to(_manifest_file(self._root, latest.version + 1))
 
     def _abandon(self) -> None:
         for folder in self._staged:
@@ -191,12 +217,12 @@ class Warehouse:
             raise
         transaction._commit()
 
-    def ensure(self, schemas: Mapping[str, StructType | str]) -> None:
+    def ensure(self, schemas: Mapping[str, StructType | str], *partitioned_by: str) -> None:
         """Create those of the given tables that do not exist yet."""
         with self.transaction() as transaction:
             for name, schema in schemas.items():
                 if name not in transaction:
-                    transaction.create(name, schema)
+                    transaction.create(name, schema, *partitioned_by)
 
     def publish(self, name: str, rows: DataFrame) -> DataFrame:
         """Replace one table and return it as a reader sees it."""
@@ -212,3 +238,18 @@ class Warehouse:
             written = {f"{name}/{e.name}" for e in entries if re.fullmatch(_VERSION_FOLDER, e.name)}
             found += sorted(written - {*table["folders"], *table["upserts"]})
         return [(self.root / folder).path for folder in found]
+
+
+def _manifest_file(root: Location, version: int) -> Location:
+    return root / f"_manifests/{version:012d}.json"
+
+
+def _latest_version(root: Location) -> int:
+    version = _seen_versions.get(root.path, 0)
+    if not version or not _manifest_file(root, version).exists():
+        latest = (root / "_manifests").last_match("*.json")
+        version = int(latest.name.removesuffix(".json")) if latest else 0
+    while _manifest_file(root, version + 1).exists():
+        version += 1
+    _seen_versions[root.path] = version
+    return version

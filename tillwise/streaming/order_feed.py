@@ -1,10 +1,11 @@
 """Streams over the order feed. There are no watermarks, because no version is ever too late."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tillwise.functions import money
+from tillwise.functions.dates import from_microseconds, to_microseconds
 from tillwise.operators.feed import (
     best_versions,
     distinct_deliveries,
@@ -15,14 +16,16 @@ from tillwise.operators.feed import (
 from tillwise.operators.weekdays import daily_sales
 from tillwise.sources.scratch import materialize
 from tillwise.sources.warehouse import Transaction, Warehouse
-from tillwise.streaming.sink import keep_current, keep_upserted, stored_for
+from tillwise.streaming.sink import keep_current, keep_upserted
+from tillwise.streaming.state import accumulate
 
 CURRENT_ORDERS = "current_orders"
 REJECTED_ORDERS = "rejected_orders"
 HOURLY_QUALITY = "hourly_quality"
 DAILY_SALES = "daily_store_sales"
 
-_COUNTED_VERSIONS = "daily_store_sales_versions"
+# So many bits of an order's id tell it from the neighbours with which it shares a state row.
+_NEIGHBOUR_BITS = 5
 
 
 def keep_current_orders(
@@ -58,27 +61,43 @@ def keep_daily_sales(
 ) -> StreamingQuery:
     """Keep each store's daily orders and revenue, correcting earlier days.
 
-    When an order changes, the version that was counted is taken out and the new one is put in, so
-    the order may move to another day, store or channel.
+    The state holds each order's current version. When that changes, it gives out both the old one,
+    to be taken out, and the new one, so the order may move to another day, store or channel.
     """
     store, day = ["location_id"], ["location_id", "sale_date"]
-    needed = ["feed_id", "id", "channel", "location_id", "total", "placed_at", "updated_at"]
-    current = best_versions(valid_rows(feed).select(*needed)).drop("version_count")
-    warehouse.ensure(
-        {_COUNTED_VERSIONS: current.schema, DAILY_SALES: daily_sales(current, keys=store).schema}
+    warehouse.ensure({DAILY_SALES: daily_sales(feed, keys=store).schema})
+
+    # As a text that begins with its rank, the current version is simply the greatest.
+    rank = (_sortable(to_microseconds("updated_at")), _sortable(F.col("feed_id")))
+    placed = to_microseconds("placed_at").alias("placed")
+    facts = F.struct("channel", "location_id", "total", placed)
+    versions = valid_rows(feed).select(
+        F.shiftright("id", _NEIGHBOUR_BITS).alias("neighbours"),
+        "id",
+        F.concat(*rank, F.to_json(facts)).alias("version"),
     )
+    changes = accumulate(versions, "neighbours", ["id"], version="max").where("status != 'kept'")
+    layout = f"channel string, location_id bigint, total {money.AMOUNT}, placed bigint"
 
     def apply(transaction: Transaction, changed: DataFrame) -> None:
-        changed = materialize(changed)
-        counted = stored_for(transaction, _COUNTED_VERSIONS, changed, "id")
+        orders = materialize(
+            changed.select("status", F.from_json(F.substr("version", F.lit(33)), layout).alias("o"))
+            .select("status", "o.*")
+            .withColumn("placed_at", from_microseconds("placed"))
+        )
+        old = daily_sales(orders.where("status = 'old'"), keys=store)
         days = (
             transaction.read(DAILY_SALES)
-            .union(daily_sales(counted, keys=store).selectExpr(*day, "-order_count", "-revenue"))
-            .union(daily_sales(changed, keys=store))
+            .union(old.selectExpr(*day, "-order_count", "-revenue"))
+            .union(daily_sales(orders.where("status = 'new'"), keys=store))
             .groupBy(*day)
             .agg(F.sum("order_count").alias("order_count"), money.total("revenue").alias("revenue"))
         )
         transaction.replace(DAILY_SALES, days.where("order_count > 0"))
-        transaction.upsert(_COUNTED_VERSIONS, changed, ["id"])
 
-    return keep_current(current, warehouse, DAILY_SALES, apply, every)
+    return keep_current(changes, warehouse, DAILY_SALES, apply, every)
+
+
+def _sortable(number: Column) -> Column:
+    """A bigint as sixteen characters that sort as it does."""
+    return F.lpad(F.hex(number.bitwiseXOR(F.lit(-(2**63)))), 16, "0")

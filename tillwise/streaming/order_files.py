@@ -7,10 +7,17 @@ from pyspark.sql.streaming import StreamingQuery
 from tillwise.ingest.conversion import convert
 from tillwise.ingest.definitions import ORDERS, ORDERS_FILE
 from tillwise.sources.archive import FOLDER_PREFIX
-from tillwise.sources.csv_folders import read_fields
+from tillwise.sources.csv_blocks import Part
+from tillwise.sources.csv_folders import CsvReader, read_header
+from tillwise.sources.exports import with_fields
 from tillwise.sources.filesystem import NEVER_TOO_OLD, Location
-from tillwise.streaming.sink import checkpointed
+from tillwise.sources.scratch import literal_table
+from tillwise.sources.warehouse import Transaction, Warehouse
+from tillwise.streaming.sink import keep_current
 
+LANDED_ORDERS = "landed_orders"
+
+_FILE_SCHEMA = "path string, modificationTime timestamp, length bigint, content binary"
 _LANDING_SCHEMA = (
     "export_no int, order_id bigint, total decimal(18,4), placed_at timestamp_ntz, ragged boolean"
 )
@@ -19,22 +26,38 @@ _LANDING_SCHEMA = (
 def land_order_files(
     spark: SparkSession, inbox: str, landing_dir: str, every: str | None = None
 ) -> StreamingQuery:
-    """Append each ``inbox/export_<number>/orders.csv`` to a Parquet table, exactly once.
+    """Append each ``inbox/export_<number>/orders.csv`` to a typed table, exactly once.
 
     Files must be moved into the inbox whole. No record stops the stream: what cannot be read
-    becomes null, and a record with too many or too few fields is marked ``ragged``.
+    becomes null, and a record with too many or too few fields is marked ``ragged``. The stream
+    only discovers the files. They are read as in a batch, so a large one takes many tasks.
     """
     watched = f"{Location(spark, inbox).pattern}/{FOLDER_PREFIX}*/{ORDERS_FILE}"
     export_no = F.regexp_extract("path", f".*/{FOLDER_PREFIX}([^/]*)/{ORDERS_FILE}", 1)
-    records = read_fields(spark.readStream.options(**NEVER_TOO_OLD), watched, len(ORDERS.columns))
-    numbered = records.withColumn("export_no", export_no.try_cast("int"))
-    orders = convert(numbered, ORDERS, "export_no", "ragged").selectExpr(
-        "export_no", "id AS order_id", "total", "placed_at", "ragged"
-    )
-    progress = Location(spark, landing_dir) / "_progress"
-    return checkpointed(orders, progress, every).format("parquet").start(landing_dir)
+    files = spark.readStream.load(watched, "binaryFile", _FILE_SCHEMA, **NEVER_TOO_OLD)
+    warehouse = Warehouse(spark, landing_dir)
+    warehouse.ensure({LANDED_ORDERS: _LANDING_SCHEMA})
+
+    def apply(transaction: Transaction, arrived: DataFrame) -> None:
+        parts, numbers = [], []
+        for file_id, (path, size, number) in enumerate(arrived.collect()):
+            file = Location(spark, path)
+            parts.append(Part(file_id, 0, read_header(file)[1], file, size))
+            numbers.append((file_id, number))
+        records = (
+            with_fields(CsvReader(spark).read(parts), len(ORDERS.columns))
+            .withColumn("ragged", F.expr("ragged OR unclosed"))
+            .join(literal_table(spark, numbers, "file_id bigint, export_no int"), "file_id")
+        )
+        orders = convert(records, ORDERS, "export_no", "ragged").selectExpr(
+            "export_no", "id AS order_id", "total", "placed_at", "ragged"
+        )
+        transaction.append(LANDED_ORDERS, orders)
+
+    listed = files.select("path", "length", export_no.try_cast("int").alias("export_no"))
+    return keep_current(listed, warehouse, LANDED_ORDERS, apply, every)
 
 
 def landed_orders(spark: SparkSession, landing_dir: str) -> DataFrame:
     """The rows of the completed micro-batches."""
-    return spark.read.schema(_LANDING_SCHEMA).parquet(landing_dir)
+    return Warehouse(spark, landing_dir).read(LANDED_ORDERS)

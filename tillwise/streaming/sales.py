@@ -1,28 +1,28 @@
-"""Streams of orders, items and payments.
+"""Streams of orders, items and payments, for which no row is ever too late.
 
-Their state is the tables themselves: a micro-batch is aggregated, merged with the stored rows of
-the keys that it touches, and upserted. The joins thus run as batch joins, whose hot keys Spark can
-split, and no row is ever too late.
+A micro-batch never scans the history. Sums live in Spark's state store, and the events that must be
+kept are stored by month. The static tables are narrowed to one lookup each time a stream starts.
 """
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tillwise.defaults import BASELINE_WINDOW, LOYAL_MIN_CATEGORIES
 from tillwise.functions import money
-from tillwise.functions.dates import month_no
-from tillwise.operators.demand import monthly_demand
-from tillwise.operators.payments import completed_payments, settlements
-from tillwise.operators.sales import sales_lines
+from tillwise.functions.dates import from_microseconds, month_no, month_of, to_microseconds
+from tillwise.operators.joins import join_summary
+from tillwise.operators.payments import SETTLEMENT_HOURS, completed_payments, settlements
+from tillwise.operators.sales import catalogue
+from tillwise.sources.scratch import materialize
 from tillwise.sources.warehouse import Transaction, Warehouse
-from tillwise.streaming.sink import keep_current, stored_for
+from tillwise.streaming.sink import keep_current
+from tillwise.streaming.state import accumulate, combine_locally
 
 CUSTOMER_METRICS = "customer_metrics"
 MONTHLY_DEMAND = "monthly_demand"
 SETTLEMENTS = "settlements"
 
-_FIRST_PURCHASES = "customer_metrics_categories"
 _SETTLEMENT_EVENTS = "settlements_events"
 
 
@@ -38,43 +38,51 @@ def keep_customer_metrics(
     """From arriving orders, keep each customer's metrics and when they got ``min_categories``."""
     warehouse.ensure(
         {
-            _FIRST_PURCHASES: "customer_id bigint, category_id bigint, placed_at timestamp_ntz",
             CUSTOMER_METRICS: f"customer_id bigint, revenue {money.TOTAL}, frequency bigint,"
             " ticket decimal(18,2), category_count bigint, qualified_at timestamp_ntz",
         }
     )
-    purchase = ["customer_id", "category_id"]
-
-    def apply(transaction: Transaction, orders: DataFrame) -> None:
-        firsts = (
-            sales_lines(orders, items, variants, products)
-            .select(*purchase, "placed_at")
-            .union(stored_for(transaction, _FIRST_PURCHASES, orders, "customer_id"))
-            .groupBy(*purchase)
-            .agg(F.min("placed_at").alias("placed_at"))
-        )
-        transaction.upsert(_FIRST_PURCHASES, firsts, purchase)
-        nth = F.row_number().over(Window.partitionBy("customer_id").orderBy("placed_at"))
-        diversity = (
-            stored_for(transaction, _FIRST_PURCHASES, orders, "customer_id")
-            .withColumn("qualified_at", F.when(nth == min_categories, F.col("placed_at")))
-            .groupBy("customer_id")
-            .agg(F.count("*").alias("category_count"), F.min("qualified_at").alias("qualified_at"))
-        )
+    categories = materialize(
+        items.join(catalogue(variants, products), "product_variant_id")
+        .selectExpr("order_id AS id", "category_id")
+        .distinct()
+    )
+    # An order is one entry for its amounts, and one more for each category on its lines.
+    orders = arriving.withColumn("first_at", to_microseconds("placed_at"))
+    spent = orders.selectExpr(
+        "customer_id",
+        "false AS is_category",
+        "0L AS category_id",
+        "first_at",
+        f"cast(zeroifnull(total) AS {money.TOTAL}) AS revenue",
+        "1L AS orders",
+    )
+    bought = orders.join(categories, "id")
+    entries = accumulate(
+        spent.union(bought.selectExpr("customer_id", "true", "category_id", "first_at", "0", "0")),
+        "customer_id",
+        ["is_category", "category_id"],
+        first_at="min",
+        revenue="sum",
+        orders="sum",
+    )
+
+    def apply(transaction: Transaction, touched: DataFrame) -> None:
+        firsts = F.sort_array(F.collect_list(F.when(F.col("is_category"), F.col("first_at"))))
         metrics = (
-            stored_for(transaction, CUSTOMER_METRICS, orders, "customer_id")
-            .select("customer_id", "revenue", "frequency")
-            .union(orders.selectExpr("customer_id", "total", "1L"))
-            .groupBy("customer_id")
-            .agg(money.total("revenue").alias("revenue"), F.sum("frequency").alias("frequency"))
-            .withColumn("ticket", money.ticket("revenue", "frequency"))
-            .join(diversity, "customer_id", "left")
-            .fillna(0, ["category_count"])
+            touched.groupBy("customer_id")
+            .agg(
+                money.total("revenue").alias("revenue"),
+                F.sum("orders").alias("frequency"),
+                money.ticket(money.total("revenue"), F.sum("orders")).alias("ticket"),
+                F.count_if("is_category").alias("category_count"),
+                F.get(firsts, min_categories - 1).alias("qualified_at"),
+            )
+            .withColumn("qualified_at", from_microseconds("qualified_at"))
         )
         transaction.upsert(CUSTOMER_METRICS, metrics, ["customer_id"])
 
-    needed = arriving.select("id", "customer_id", "location_id", "channel", "placed_at", "total")
-    return keep_current(needed, warehouse, CUSTOMER_METRICS, apply, every)
+    return keep_current(entries.where("status != 'old'"), warehouse, CUSTOMER_METRICS, apply, every)
 
 
 def keep_monthly_demand(
@@ -94,34 +102,38 @@ def keep_monthly_demand(
     warehouse.ensure(
         {MONTHLY_DEMAND: "product_id bigint, sale_month date, units bigint, next_forecast double"}
     )
-    key = ["product_id", "sale_month"]
+    months = orders.select(F.col("id").alias("order_id"), month_of("placed_at").alias("sale_month"))
+    owners = catalogue(variants, products).select("product_variant_id", "product_id")
+    items = arriving.selectExpr("order_id", "product_variant_id", "bigint(quantity) AS units")
+    dated = items.fillna(0, ["units"]).join(materialize(months), "order_id")
+    # A stream's joins are not split at run time, so a best seller is summed up before its join.
+    sold = combine_locally(dated, ["product_variant_id", "sale_month"], units="sum")
+    lines = sold.join(materialize(owners), "product_variant_id")
+
     month = month_no("sale_month")
     series = Window.partitionBy("product_id").orderBy(month)
-    forecast = F.when(
-        month - (window - 1) >= F.min(month).over(series),
-        F.sum("units").over(series.rangeBetween(1 - window, 0)) / window,
-    )
 
-    def apply(transaction: Transaction, items: DataFrame) -> None:
-        added = monthly_demand(sales_lines(orders, items, variants, products), ["product_id"])
-        touched = variants.join(items.selectExpr("product_variant_id AS id").distinct(), "id")
+    def forecast(units: str) -> Column:
+        first_month = F.min(F.when(F.isnotnull(units), month)).over(series)
+        mean = F.sum(units).over(series.rangeBetween(1 - window, 0)) / window
+        return F.when(month - (window - 1) >= first_month, mean)
+
+    def apply(transaction: Transaction, touched: DataFrame) -> None:
+        key = ["product_id", "sale_month"]
         changed = (
-            stored_for(transaction, MONTHLY_DEMAND, touched, "product_id")
-            .withColumn("stored_units", F.col("units"))
-            .unionByName(added, allowMissingColumns=True)
-            .groupBy(*key)
+            touched.groupBy(*key)
             .agg(
-                F.sum("units").alias("units"),
-                F.max("stored_units").alias("stored_units"),
-                F.max("next_forecast").alias("stored_forecast"),
+                F.expr("max(units) FILTER (WHERE status != 'old') AS units"),
+                F.expr("max(units) FILTER (WHERE status != 'new') AS old_units"),
             )
-            .withColumn("next_forecast", forecast)
-            .where("NOT (units <=> stored_units AND next_forecast <=> stored_forecast)")
+            .withColumn("next_forecast", forecast("units"))
+            .withColumn("old_forecast", forecast("old_units"))
+            .where("NOT (units <=> old_units AND next_forecast <=> old_forecast)")
         )
         transaction.upsert(MONTHLY_DEMAND, changed.select(*key, "units", "next_forecast"), key)
 
-    needed = arriving.select("id", "order_id", "product_variant_id", "quantity", "line_total")
-    return keep_current(needed, warehouse, MONTHLY_DEMAND, apply, every)
+    entries = accumulate(lines, "product_id", ["sale_month"], units="sum")
+    return keep_current(entries, warehouse, MONTHLY_DEMAND, apply, every)
 
 
 def keep_settlements(
@@ -135,22 +147,41 @@ def keep_settlements(
     Spark's own outer join of two streams would hold an unpaid order back until a watermark passed
     it, and drop what came later. Here the order is listed at once and corrected as payments come.
     """
-    events = order_stream.selectExpr("id AS order_id", "placed_at", "total").unionByName(
-        completed_payments(payment_stream), allowMissingColumns=True
+    moment = F.coalesce("placed_at", "paid_at")
+    grace = F.expr(f"INTERVAL {SETTLEMENT_HOURS} HOURS")
+    events = (
+        order_stream.selectExpr("id AS order_id", "placed_at", "total")
+        .unionByName(completed_payments(payment_stream), allowMissingColumns=True)
+        .withColumn("month", month_no(moment))
     )
+    warehouse.ensure({_SETTLEMENT_EVENTS: events.schema}, "month")
     warehouse.ensure(
         {
-            _SETTLEMENT_EVENTS: events.schema,
             SETTLEMENTS: f"order_id bigint, payment_count bigint, paid_amount {money.TOTAL},"
             " last_paid_at timestamp_ntz, settled boolean",
         }
     )
 
     def apply(transaction: Transaction, arrived: DataFrame) -> None:
-        known = stored_for(transaction, _SETTLEMENT_EVENTS, arrived, "order_id").union(arrived)
-        orders = known.where("placed_at IS NOT NULL").withColumnRenamed("order_id", "id")
-        paid = known.where("paid_at IS NOT NULL").select("order_id", "paid_at", "amount")
-        transaction.upsert(SETTLEMENTS, settlements(orders, paid), ["order_id"])
-        transaction.append(_SETTLEMENT_EVENTS, arrived)
+        arrived = materialize(arrived)
+        # An order that an event changes, and all of its payments, lie within the event's grace.
+        reach = F.sequence(month_no(moment - grace), month_no(moment + grace))
+        months = [month for (month,) in arrived.select(F.explode(reach)).distinct().collect()]
+        nearby = transaction.read(_SETTLEMENT_EVENTS).where(F.col("month").isin(months))
+        touched = arrived.select("order_id").distinct()
+        stored = join_summary(nearby, touched, "order_id", "left_semi")
+
+        due = ["order_id", "placed_at", "total"]
+        newly_paid = (
+            stored.select(due)
+            .join(arrived.select("order_id", "paid_at"), "order_id")
+            .where(F.col("paid_at").between(F.col("placed_at"), F.col("placed_at") + grace))
+        )
+        newly_placed = arrived.select(due).dropna(subset="placed_at")
+        orders = newly_paid.select(due).distinct().union(newly_placed)
+        paid = stored.union(arrived).select("order_id", "paid_at", "amount")
+        settled = settlements(orders.withColumnRenamed("order_id", "id"), paid)
+        transaction.upsert(SETTLEMENTS, settled, ["order_id"])
+        transaction.append(_SETTLEMENT_EVENTS, arrived.hint("rebalance", "month"))
 
     return keep_current(events, warehouse, SETTLEMENTS, apply, every)

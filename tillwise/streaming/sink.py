@@ -5,9 +5,9 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-from tillwise.operators.joins import join_summary
 from tillwise.sources.filesystem import Location
-from tillwise.sources.warehouse import Snapshot, Transaction, Warehouse
+from tillwise.sources.scratch import short_lived_scratch
+from tillwise.sources.warehouse import Transaction, Warehouse
 
 
 def checkpointed(stream: DataFrame, progress: Location, every: str | None) -> DataStreamWriter:
@@ -29,12 +29,12 @@ def keep_current(
     """Start calling ``apply`` with the new or changed rows of every micro-batch.
 
     Whatever it stages is published together with the batch number. A batch that Spark delivers
-    again after a crash is thus recognized, and never counted twice.
+    again after a crash is thus recognized, and never counted twice. Its scratch goes when it ends.
     """
     note = f"last batch of {name}"
 
     def handle(batch: DataFrame, batch_no: int) -> None:
-        with warehouse.transaction() as transaction:
+        with short_lived_scratch(), warehouse.transaction() as transaction:
             if batch_no > transaction.notes.get(note, -1):
                 apply(transaction, batch)
                 transaction.notes[note] = batch_no
@@ -58,11 +58,6 @@ def keep_upserted(
     return keep_current(stream, warehouse, name, apply, every)
 
 
-def stored_for(snapshot: Snapshot, table: str, touched: DataFrame, key: str) -> DataFrame:
-    """The stored rows of the keys that a micro-batch touches."""
-    return join_summary(snapshot.read(table), touched.select(key).distinct(), key, "left_semi")
-
-
 def run_to_end(*queries: StreamingQuery) -> None:
     """Wait for all queries; if one fails, stop the others and raise its error."""
     try:
