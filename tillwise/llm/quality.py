@@ -18,8 +18,8 @@ from tillwise.llm.corpus import WORD, or_empty, words
 SYMBOL = "[#*$%&|<>]"
 REPEAT_WINDOW = 5
 
-# Runs of punctuation are tokens of their own, so that markup shows whatever word it clings to.
-_TOKEN = r"[\p{L}\p{M}\p{N}]+|[^\x20\x09-\x0D\p{L}\p{M}\p{N}]+"
+# The words of each window, in a text that has exactly one space before every word.
+_WINDOW = rf" (?=((?:[^ ]++ ){{{REPEAT_WINDOW - 1}}}[^ ]++))"
 
 # Ratios are whole thousandths of a nat, so that their sums are exact in any order.
 _UNITS_PER_NAT = 1000
@@ -42,7 +42,7 @@ class LikelihoodRatios:
 
     def score(self, text: Column | str) -> Column:
         """The mean log-likelihood ratio of a text's n-grams in nats; 0 if it has none."""
-        table = F.from_json(F.lit(json.dumps(self.millinats, separators=",:")), "array<int>")
+        table = F.from_json(F.lit(json.dumps(self.millinats, separators=",:")), "array<bigint>")
 
         def ratios(token: Column, successor: Column) -> Column:
             unigram, bigram = _buckets(token, successor, len(self.millinats))
@@ -53,14 +53,14 @@ class LikelihoodRatios:
             total = F.aggregate(each, F.lit(0).cast("long"), lambda so_far, one: so_far + one)
             return total / F.greatest(F.size(tokens), F.lit(1)) / (2 * _UNITS_PER_NAT)
 
-        return let(words(text, _TOKEN), mean)
+        return let(_tokens(text), mean)
 
 
 def fit_likelihood_ratios(
     docs: DataFrame,
     trusted_ids: DataFrame,
     max_trusted: int = 100_000,
-    buckets: int = 2**15,
+    bucket_bits: int = 15,
     smoothing: float = 8.0,
 ) -> LikelihoodRatios:
     """Compare the n-grams of the documents named in ``trusted_ids`` with those of all documents.
@@ -72,11 +72,11 @@ def fit_likelihood_ratios(
     """
     ids = trusted_ids.select("doc_id").dropna().distinct()
     sample = ids.orderBy(F.xxhash64("doc_id")).limit(max_trusted).withColumn("trusted", F.lit(1))
-    tokens = F.col("token")
+    tokens, buckets = F.col("token"), 2**bucket_bits
     counts = (
         docs.select("doc_id", "text")
         .join(F.broadcast(sample), "doc_id", "left")
-        .select("trusted", words("text", _TOKEN).alias("token"))
+        .select("trusted", _tokens("text").alias("token"))
         .select("trusted", F.inline(F.arrays_zip(tokens, _successors(tokens).alias("successor"))))
         .select("trusted", F.explode(F.array(*_buckets("token", "successor", buckets))).alias("no"))
         .groupBy("no")
@@ -128,13 +128,17 @@ def _verdict(text: Column, ratios: LikelihoodRatios, rules: Rules) -> Column:
     return let(let(words(text), figures), judged)
 
 
+def _tokens(text: Column | str) -> Column:
+    """Words, with runs of punctuation set apart so that markup shows whatever it clings to."""
+    return words(F.regexp_replace(text, r"\p{Punct}+", " $0 "))
+
+
 def _successors(tokens: Column) -> Column:
     return following(tokens, F.lit(""))
 
 
 def _buckets(token: Column | str, successor: Column | str, buckets: int) -> list[Column]:
-    hashes = F.xxhash64(token), F.xxhash64(token, successor)
-    return [F.pmod(value, buckets).cast("int") for value in hashes]
+    return [value.bitwiseAND(buckets - 1) for value in (F.hash(token), F.hash(token, successor))]
 
 
 def _surplus(items: Column) -> Column:
@@ -165,5 +169,5 @@ def _repeated_words(found: Column) -> Column:
         places = let(F.sort_array(entries), repeated_starts)
         return F.when(_surplus(windows) > 0, let(places, covered)).otherwise(0)
 
-    windows = F.transform(starts, lambda at: F.concat_ws(" ", F.slice(found, at, REPEAT_WINDOW)))
+    windows = F.regexp_extract_all(F.concat_ws(" ", F.lit(""), found), F.lit(_WINDOW), 1)
     return F.when(F.size(found) > REPEAT_WINDOW, let(windows, in_repeats)).otherwise(0)
