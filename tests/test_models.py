@@ -113,13 +113,35 @@ def test_segments_are_tight_and_distances_are_to_their_means(spark, awkward, tmp
 
 
 @pytest.mark.parametrize(("size", "mixes"), [(1, 1), (90, 3), (90, 6)])
-def test_equal_mixes_share_a_segment_and_no_segment_is_wasted(spark, monkeypatch, size, mixes):
-    # With one dimension k-means can tell only two of these mixes apart.
-    monkeypatch.setattr(segments, "MAX_DIMENSIONS", 1)
+def test_equal_mixes_share_a_segment_and_no_segment_is_wasted(spark, size, mixes):
     lines = spark.range(size).selectExpr("id % 60 AS customer_id", f"id % {mixes} AS category_id")
+    learned_segments = segments.assign_segments(segments.customer_mixes(lines))
+    from_one = segments.use_all_segments(learned_segments.withColumn("segment", F.lit(0)), 5)
+    for assigned in (learned_segments, from_one):
+        by_mix = set(rows(assigned.selectExpr(f"customer_id % {mixes}", "segment")))
+        assert len(by_mix) == mixes and len({segment for _, segment in by_mix}) == min(mixes, 5)
+
+
+def test_segments_that_differ_only_in_rare_categories_are_found(spark):
+    """Everybody buys from 300 common categories, and each fifth also from one of its own."""
+    lines = spark.range(100 * 400).selectExpr(
+        "id DIV 400 AS customer_id",
+        "if(id % 400 < 300 + id DIV 2000, id % 400 % 300, 1000 + id DIV 400 % 5) AS category_id",
+    )
     assigned = segments.assign_segments(segments.customer_mixes(lines))
-    by_mix = set(rows(assigned.selectExpr(f"customer_id % {mixes}", "segment")))
-    assert len(by_mix) == mixes and len({segment for _, segment in by_mix}) == min(mixes, 5)
+    found = set(rows(assigned.selectExpr("customer_id % 5", "segment")))
+    assert len(found) == len({segment for _, segment in found}) == 5
+
+
+def test_every_training_month_but_a_products_first_gives_an_example(spark):
+    sold = spark.range(72).selectExpr(
+        "1L AS product_id",
+        "1L AS category_id",
+        "add_months(DATE '2020-01-01', int(id)) AS sale_month",
+        "id AS units",
+    )
+    features = demand.demand_features(sold, [date(2026, 1, 1)])
+    assert features.where("sale_month < '2026-01-01'").count() == 71
 
 
 def test_repurchasers_outrank_the_others_and_later_orders_change_no_probability(spark, tmp_path):
@@ -209,3 +231,31 @@ def test_sales_hidden_by_a_stockout_are_recovered(spark, tmp_path):
     assert 20 < stopped.lost_units == stopped.demand_units <= 30
     assert stopped.lost_revenue == pytest.approx(10 * stopped.lost_units, abs=0.01)
     assert (lagging.product_id, lagging.sold_units) == (2, 30) and lagging.lost_units < 1
+
+
+@pytest.mark.parametrize("lost_share", [0, 0.7])
+def test_noise_in_many_products_does_not_add_up_to_a_loss(spark, tmp_path, lost_share):
+    """Made-up random sales of 400 slow products, each out of stock for 30 of 200 days."""
+    source, variants = np.random.default_rng(5), range(1, 401)
+    days = [datetime(2025, 1, 1) + timedelta(days=n) for n in range(200)]
+    sold, movements, at_stake = [], [], 0
+    for variant in variants:
+        rate, start = source.uniform(0.05, 0.6), int(source.integers(10, 160))
+        served = np.where(np.isin(range(200), range(start, start + 30)), 1 - lost_share, 1)
+        units = source.poisson(rate * served)
+        sold += [(day, variant, units[day]) for day in np.flatnonzero(units)]
+        movements += [(variant, n, str(days[d])) for n, d in ((1, 0), (-1, start), (1, start + 30))]
+        at_stake += 30 * rate
+    data_dir = write_shop(
+        tmp_path,
+        products=[{} for _ in variants],
+        product_variants=[{"product_id": variant} for variant in variants],
+        sales_orders=[{"id": n, "placed_at": str(d.replace(hour=12))} for n, d in enumerate(days)],
+        order_items=records("order_id product_variant_id quantity", *sold),
+        stock_movements=records("product_variant_id quantity occurred_at", *movements),
+    )
+    estimate = learned.lost_sales_estimate(spark, data_dir, as_of=days[-1].date())
+    totals = estimate.groupBy().sum("lost_units_low", "lost_units", "lost_units_high")
+    low, lost, high = totals.first()
+    assert lost == pytest.approx(lost_share * at_stake, abs=0.04 * at_stake)
+    assert low <= lost_share * at_stake <= high

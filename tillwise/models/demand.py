@@ -18,9 +18,8 @@ from tillwise.functions.dates import add_months
 from tillwise.operators.demand import fill_missing_months, in_time_order
 from tillwise.sources.scratch import materialize
 
-# The months in each trailing mean, and the recent months whose sales serve as examples.
+# The months in each trailing mean.
 WINDOWS = (1, 3, 12, 24)
-EXAMPLE_MONTHS = 24
 
 # A product's season starts from its category's, and that from none, with the weight of these units.
 SEASON_PRIOR_UNITS = 30
@@ -67,7 +66,7 @@ def season_indices(training: DataFrame) -> DataFrame:
 
 
 def demand_features(demand: DataFrame, months: Sequence[date]) -> DataFrame:
-    """The recent and the test months of every product, each with features from earlier months."""
+    """Every month of every product after its first, each with features from earlier months."""
     test_start, in_order = min(months), in_time_order(["product_id"])
     filled = materialize(fill_missing_months(demand, _PRODUCT, through=max(months)))
     seasons = season_indices(filled.where(F.col("sale_month") < test_start))
@@ -91,7 +90,6 @@ def demand_features(demand: DataFrame, months: Sequence[date]) -> DataFrame:
             *(trailing(window).alias(name) for window, name in _MEANS.items()),
         )
         .where("sale_month > first_month")
-        .where(F.col("sale_month") >= add_months(test_start, -EXAMPLE_MONTHS))
         .withColumn("momentum", steadiness * (F.col("mean_3") - F.col(_LEVEL)))
     )
 

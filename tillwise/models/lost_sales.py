@@ -3,8 +3,12 @@
 Time is measured in a store's orders rather than in days, which takes care of its size, the season
 and the days that it was shut. A variant's loss per order is its sales rate while in stock less its
 rate while out of stock; the latter is not zero, because ledgers lag and customers order ahead.
+
+One variant's gap is mostly noise. So the share of demand that is lost is first estimated for all
+variants together, and each variant departs from that only as far as its own sales can prove.
 """
 
+import math
 from datetime import date, timedelta
 
 from pyspark.sql import Column, DataFrame, Window
@@ -17,8 +21,18 @@ from tillwise.operators.joins import aggregate_joined, join_summary
 from tillwise.operators.weekdays import calendar_dimension
 from tillwise.sources.scratch import materialize
 
-# Both rates start from the variant's overall rate, with the weight of this many units sold.
-PRIOR_UNITS = 10
+# The standard errors on each side of a 95% interval.
+INTERVAL_ERRORS = 1.96
+
+# The noise of a gap is judged as if at least this share of demand were served from empty shelves.
+_MIN_SERVED_SHARE = 0.05
+
+# Even where sales stop, the odd one is booked after the shelf ran empty.
+_MAX_LOST_SHARE = 0.99
+
+# Beside the usual lost shares these get a small chance, so that enough sales can prove any of them.
+_ANY_SHARE = [step / 40 for step in range(41)]
+_ANY_SHARE_CHANCE = 0.02
 
 
 def lost_sales(
@@ -30,6 +44,7 @@ def lost_sales(
 ) -> DataFrame:
     """Per product and month with a stockout: units sold, units lost, and their sum as true demand.
 
+    ``lost_units_low`` and ``lost_units_high`` enclose the expected loss with 95% confidence.
     ``stockout_days`` adds up the time that its shelves were empty, and ``lost_revenue`` is at list
     price. A shelf counts from its first movement. An inactive variant that was never restocked is
     taken to be discontinued, not short.
@@ -52,6 +67,8 @@ def lost_sales(
         .agg(
             F.round(F.sum("days_short"), 4).alias("stockout_days"),
             F.round(F.sum(lost), 4).alias("lost_units"),
+            F.round(F.expr("sum(exposure_short * loss_rate_low)"), 4).alias("lost_units_low"),
+            F.round(F.expr("sum(exposure_short * loss_rate_high)"), 4).alias("lost_units_high"),
             F.round(F.sum(lost * F.col("sale_price")), 2).alias("lost_revenue"),
         )
         .join(sold, ["product_id", "sale_month"], "left")
@@ -125,22 +142,87 @@ def _with_exposure(spans: DataFrame, clock: DataFrame) -> DataFrame:
 
 
 def _loss_rates(ledger: DataFrame, tracked: DataFrame, stockouts: DataFrame) -> DataFrame:
-    """The units that each variant loses per store order while it is out of stock."""
+    """The units that each variant loses per store order while out of stock, and their interval."""
     variant = "product_variant_id"
-    sold, sold_out = F.sum("sold"), F.sum("sold_out")
-    exposure, exposure_out = F.sum("exposure"), F.sum("exposure_out")
-
-    def rate(units: Column, orders: Column) -> Column:
-        return (units + PRIOR_UNITS) / (orders + PRIOR_UNITS * exposure / sold)
-
-    gap = rate(sold - sold_out, exposure - exposure_out) - rate(sold_out, exposure_out)
-    loss = F.greatest(F.when((sold > 0) & (exposure > 0), gap), F.lit(0.0))
-    return (
-        ledger.selectExpr(variant, "sold", "if(balance - quantity > 0, 0, sold) AS sold_out")
+    sums = ("sold", "squares", "sold_out", "exposure", "exposure_out")
+    sold_out = "if(balance - quantity > 0, 0, sold) AS sold_out"
+    evidence = materialize(
+        ledger.selectExpr(variant, "sold", "pow(sold, 2) AS squares", sold_out)
         .unionByName(tracked.select(variant, "exposure"), allowMissingColumns=True)
         .unionByName(stockouts.select(variant, "exposure_out"), allowMissingColumns=True)
         .groupBy(variant)
-        .agg(loss.alias("loss_rate"))
+        .agg(*(F.zeroifnull(F.sum(name)).cast("double").alias(name) for name in sums))
+        .withColumn("out", F.expr("if(sold > 0 AND exposure > 0, exposure_out / exposure, NULL)"))
+    )
+    pooled, pooled_variance, spread = _pooled_share(evidence)
+    share = F.col("share")
+    # Sales fall short of demand by what was lost, and are themselves a noisy count.
+    served = F.greatest(1 - share * F.col("out"), F.lit(_MIN_SERVED_SHARE))
+    demand = F.when(F.isnotnull("out"), F.col("sold") / F.col("exposure") / served)
+    count_variance = F.try_divide(share**2 * F.col("squares"), F.col("sold") ** 2)
+    doubt = INTERVAL_ERRORS * F.sqrt(F.col("variance") + pooled_variance + count_variance)
+    shares = {
+        "loss_rate": share,
+        "loss_rate_low": F.greatest(share - doubt, F.lit(0.0)),
+        "loss_rate_high": share + doubt,
+    }
+    rates = (F.zeroifnull(demand * value).alias(name) for name, value in shares.items())
+    return _with_own_shares(evidence, _prior(pooled, spread)).select(variant, *rates)
+
+
+def _pooled_share(evidence: DataFrame) -> tuple[float, float, float]:
+    """The lost share of all variants together, its variance, and the variance between variants.
+
+    The first is the Mantel-Haenszel estimate, and the last what the gaps scatter beyond chance.
+    """
+    out, sold, sold_out = F.col("out"), F.col("sold"), F.col("sold_out")
+    expected, observed = (sold - sold_out) * out, sold_out * (1 - out)
+    telling = evidence.where((out > 0) & (out < 1))
+    all_expected, all_observed = telling.agg(F.sum(expected), F.sum(observed)).first()
+    if not all_expected or all_expected < 0:
+        return 0.0, 1 / INTERVAL_ERRORS**2, 0.0
+    served = min(max(all_observed / all_expected, 0), 1)
+
+    # Under the pooled share a variant's surprise has mean 0, and grows by scale with its own share.
+    surprise = served * expected - observed
+    noise = F.col("squares") * max(served, _MIN_SERVED_SHARE) * out * (1 - out)
+    scale = sold * out * (1 - out) / (1 - out + served * out)
+    variance, spread = telling.agg(
+        F.sum(noise) / all_expected**2,
+        F.sum((surprise**2 - noise) / sold) / F.sum(scale**2 / sold),
+    ).first()
+    return round(1 - served, 9), round(variance, 12), round(max(spread, 0), 9)
+
+
+def _prior(pooled: float, spread: float) -> list[tuple[float, float]]:
+    """Lost shares and their chances, with about the given mean and variance.
+
+    Usually a variant's sales go on, or stop, or fall by the pooled share.
+    """
+    widest = pooled * (1 - pooled)
+    extreme = min(spread / widest, 1) if widest else 0
+    chances = [(0.0, extreme * (1 - pooled)), (1.0, extreme * pooled), (pooled, 1 - extreme)]
+    chances += [(share, _ANY_SHARE_CHANCE * pooled / len(_ANY_SHARE)) for share in _ANY_SHARE]
+    return [(min(share, _MAX_LOST_SHARE), chance) for share, chance in chances if chance > 0]
+
+
+def _with_own_shares(evidence: DataFrame, prior: list[tuple[float, float]]) -> DataFrame:
+    """Add the mean and ``variance`` of each variant's lost ``share``, given when it sold."""
+    choices = ", ".join(f"struct({s}D AS share, {math.log(p)}D AS odds)" for s, p in prior)
+    fit = "least(greatest(sold_out, 0), sold) * ln(1 - c.share) - sold * ln(1 - c.share * out)"
+    # Units that were sold together are one piece of evidence, not several.
+    log_odds = f"transform(choices, c -> c.odds + coalesce(try_divide(({fit}) * sold, squares), 0))"
+
+    def moment(power: int) -> Column:
+        weight = "exp(x - array_max(log_odds))"
+        terms = f"zip_with(choices, log_odds, (c, x) -> pow(c.share, {power}) * {weight})"
+        return F.expr(f"aggregate({terms}, 0D, (total, term) -> total + term)")
+
+    return (
+        evidence.withColumn("choices", F.expr(f"array({choices})"))
+        .withColumn("log_odds", F.expr(log_odds))
+        .withColumns({"share": moment(1) / moment(0), "square": moment(2) / moment(0)})
+        .withColumn("variance", F.expr("greatest(square - share * share, 0)"))
     )
 
 

@@ -44,12 +44,15 @@ def customer_snapshots(orders: DataFrame, cutoffs: Sequence[date]) -> DataFrame:
     )
 
 
-def repurchase_propensity(orders: DataFrame, cutoff: date = TEST_START) -> DataFrame:
+def repurchase_propensity(
+    orders: DataFrame, cutoff: date = TEST_START, lesson_offsets: Sequence[int] = LESSON_OFFSETS
+) -> DataFrame:
     """Each customer's probability of ordering in the quarter from ``cutoff``, and whether they did.
 
-    Neither the model nor its input sees an order from ``cutoff`` on.
+    Neither the model nor its input sees an order from ``cutoff`` on. The labelled rows are one per
+    customer for each of the quarters that began ``lesson_offsets`` months before it.
     """
-    lessons = [add_months(cutoff, -offset) for offset in LESSON_OFFSETS]
+    lessons = [add_months(cutoff, -offset) for offset in lesson_offsets]
     snapshots = materialize(customer_snapshots(orders, [cutoff, *lessons]))
     examples = snapshots.where(F.col("cutoff") < cutoff)
     total, positive = examples.agg(F.count("*"), F.count_if("repurchased")).first()

@@ -1,17 +1,17 @@
 """Customer segments by category mix: the share of a customer's lines in each category."""
 
 from pyspark.ml.clustering import KMeans
-from pyspark.ml.functions import array_to_vector
+from pyspark.ml.linalg import VectorUDT
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructField, StructType
 
-from tillwise.sources.scratch import materialize
+from tillwise.operators.joins import join_summary
+from tillwise.operators.ordered import running, slice_hot_groups
+from tillwise.sources.scratch import materialize, scratch_folder
 
 SEGMENTS = 5
 
-# k-means gives so many of the most bought categories an axis each, and the rest one together.
-MAX_DIMENSIONS = 256
-
 SEED = 7
 
 
@@ -33,14 +33,13 @@ def customer_mixes(lines: DataFrame) -> DataFrame:
 
 def assign_segments(mixes: DataFrame, k: int = SEGMENTS) -> DataFrame:
     """Add a ``segment`` from 0 to ``k - 1``. All are used if there are ``k`` different mixes."""
-    points = _with_points(materialize(mixes))
+    points = _with_vectors(materialize(mixes))
     assigned = points.withColumn("segment", F.lit(0))
     # k-means fails on fewer than two different points.
-    if points.agg(F.min(F.xxhash64("point")) != F.max(F.xxhash64("point"))).first()[0]:
-        vectors = points.withColumn("features", array_to_vector("point"))
-        model = KMeans(k=k, seed=SEED, tol=1e-3, predictionCol="segment").fit(vectors)
-        assigned = model.transform(vectors)
-    return _use_all_segments(materialize(assigned.drop("point", "features")), k)
+    if points.agg(F.min(F.xxhash64("mix")) != F.max(F.xxhash64("mix"))).first()[0]:
+        model = KMeans(k=k, seed=SEED, tol=1e-3, predictionCol="segment").fit(points)
+        assigned = model.transform(points)
+    return use_all_segments(materialize(assigned.drop("features")), k)
 
 
 def segment_profiles(assigned: DataFrame) -> DataFrame:
@@ -74,19 +73,30 @@ def distances(assigned: DataFrame, profiles: DataFrame) -> DataFrame:
     )
 
 
-def _with_points(mixes: DataFrame) -> DataFrame:
-    """Add each mix as a ``point``, an array of shares of one length for all."""
-    weights = mixes.select(F.inline("mix")).groupBy("category_id").count()
-    leading = weights.orderBy(F.desc("count"), "category_id").take(MAX_DIMENSIONS)
-    axes = F.lit([row["category_id"] for row in leading]).cast("array<bigint>")
-    shares = F.transform(axes, lambda axis: F.coalesce(F.try_element_at("by_id", axis), F.lit(0.0)))
-    others = F.filter("mix", lambda entry: ~F.array_contains(axes, entry["category_id"]))
-    rest = F.aggregate(others["share"], F.lit(0.0), lambda total, share: total + share)
-    point = F.array_append(shares, rest).alias("point")
-    return mixes.withColumn("by_id", F.map_from_entries("mix")).select(*mixes.columns, point)
+def _with_vectors(mixes: DataFrame) -> DataFrame:
+    """Add each mix as ``features``, a sparse vector with an axis for every category."""
+    shares = mixes.select("customer_id", "line_count", F.inline("mix"))
+    categories = materialize(shares.select("category_id").distinct())
+    in_order = slice_hot_groups(categories, [], ["category_id"])
+    axes = running(in_order, [], ["category_id"], "axis", "sum", F.lit(1))
+    entries = F.sort_array(F.collect_list(F.struct("category_id", "share", "axis")))
+    # A vector is stored as this struct, so writing it down converts it without any Python.
+    vector = f"""struct(0Y AS type, {categories.count()} AS size,
+        transform(entries.axis, axis -> int(axis - 1)) AS indices, entries.share AS values)"""
+    mix = "transform(entries, entry -> struct(entry.category_id, entry.share))"
+    folder = scratch_folder(mixes.sparkSession, "vectors")
+    (
+        join_summary(shares, axes, "category_id")
+        .groupBy("customer_id", "line_count")
+        .agg(entries.alias("entries"))
+        .selectExpr("customer_id", "line_count", f"{mix} AS mix", f"{vector} AS features")
+        .write.parquet(folder.path)
+    )
+    schema = StructType([*mixes.schema, StructField("features", VectorUDT())])
+    return mixes.sparkSession.read.schema(schema).parquet(folder.pattern)
 
 
-def _use_all_segments(assigned: DataFrame, k: int) -> DataFrame:
+def use_all_segments(assigned: DataFrame, k: int) -> DataFrame:
     """k-means can leave a segment empty; give it one mix from a segment that has several."""
     signature = F.xxhash64("mix")
     while True:

@@ -19,9 +19,9 @@ NEIGHBOURS = 20
 PRIOR_BUYERS = 5
 
 
-def learn_chances(pairs: DataFrame) -> DataFrame:
+def learn_chances(pairs: DataFrame, neighbours: int = NEIGHBOURS) -> DataFrame:
     """For each product's closest neighbours, the ``chance`` that its buyer also buys them."""
-    return nearest(pairs, "customer_id", "product_id", NEIGHBOURS).selectExpr(
+    return nearest(pairs, "customer_id", "product_id", neighbours).selectExpr(
         "item_a AS product_id",
         "item_b AS offered_id",
         f"shared / (support_a + {PRIOR_BUYERS}) AS chance",

@@ -1,5 +1,6 @@
 """Jobs that learn from the sales. Those that predict also publish how well they did."""
 
+from collections.abc import Sequence
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
@@ -38,6 +39,7 @@ def learned_recommendations(
     data_dir: str,
     test_start: date = TEST_START,
     output_dir: str | None = None,
+    neighbours: int = tastes.NEIGHBOURS,
 ) -> DataFrame:
     """Learn tastes from the purchases before a day, and offer every customer five new products.
 
@@ -46,7 +48,7 @@ def learned_recommendations(
     known, later = holdout.split_purchases(Shop(spark, data_dir).lines, test_start)
     popular = materialize(popular_recommendations(known, buyer_counts(known)))
     with Warehouse(spark, output_dir).transaction() as tables:
-        learned = tastes.recommend(known, tastes.learn_chances(known), popular)
+        learned = tastes.recommend(known, tastes.learn_chances(known, neighbours), popular)
         tables.replace("learned_recommendations", learned)
         offers = {"learned": tables.read("learned_recommendations"), "popularity": popular}
         tables.replace("learned_recommendations_hits", holdout.score_offers(offers, known, later))
@@ -64,10 +66,15 @@ def customer_segments(
 
 
 def repurchase_propensity(
-    spark: SparkSession, data_dir: str, cutoff: date = TEST_START, output_dir: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    cutoff: date = TEST_START,
+    output_dir: str | None = None,
+    lesson_offsets: Sequence[int] = repurchase.LESSON_OFFSETS,
 ) -> DataFrame:
     """Predict who orders again in the next quarter; ``repurchase_quality`` tells how well."""
-    predictions = repurchase.repurchase_propensity(Shop(spark, data_dir).orders, cutoff)
+    orders = Shop(spark, data_dir).orders
+    predictions = repurchase.repurchase_propensity(orders, cutoff, lesson_offsets)
     quality = repurchase.ranking_quality(predictions)
     Warehouse(spark, output_dir).publish("repurchase_quality", quality)
     return predictions
