@@ -70,6 +70,8 @@ def test_neighbours_equal_the_dense_ranking_with_any_heavy_buyers(spark, monkeyp
     monkeypatch.setattr(cooccurrence, "HEAVY_GROUP_ITEMS", 15)
     monkeypatch.setattr(cooccurrence, "MAX_TILE_PAIRS", 200)
     monkeypatch.setattr(cooccurrence, "POPULAR_ITEM_GROUPS", 2)
+    monkeypatch.setattr(cooccurrence, "MAX_TASKS", 4)
+    monkeypatch.setattr(cooccurrence, "MAX_MASKS", 40)
     matrix = purchases(heavy, heavy)
     common = (matrix.T @ matrix).tolist()
     expected = []
@@ -92,6 +94,29 @@ def test_a_buyer_of_a_whole_large_catalogue_forms_no_pairs(spark):
     assert rows(strong) == [(500, 501, 4, 4, 4, 1.0)]
 
 
+def test_fifty_buyers_of_a_whole_large_catalogue_form_no_pairs(spark):
+    """Pairing up these buyers' 20,000 products would take 10 billion steps."""
+    wide = spark.range(10**6).selectExpr("-1 - id % 50 AS customer_id", "id DIV 50 AS product_id")
+    regulars = spark.range(300).selectExpr("id DIV 2", "500 + id % 2")
+    shelves = recommend.neighbours(wide.union(regulars), 2).where("product_id IN (0, 500)")
+    assert rows(shelves) == [(0, 1, 1, 1.0), (0, 2, 2, 1.0), (500, 1, 501, 1.0), (500, 2, 0, 0.5)]
+
+
+def test_tiles_that_share_a_task_are_counted_one_at_a_time(monkeypatch):
+    held = []
+
+    def note_size(items, codes, counts, selection) -> pa.Table:
+        held.append(len(codes))
+        return pa.table({})
+
+    monkeypatch.setattr(kernels, "_selected", note_size)
+    strips = [[{"item": 10 * n + k, "support": 9, "mask": 0} for k in range(10)] for n in range(9)]
+    tiles = sorted([*range(8)] * 3)
+    meetings = [dict(tile=n, diagonal=False, a=strips[8], b=strips[n], copies=1) for n in tiles]
+    list(kernels.count_tiles(pa.Table.from_pylist(meetings).to_batches(5), kernels.Selection(), 0))
+    assert held == [100] * 8
+
+
 def test_two_products_that_everybody_buys_reach_their_tile_as_one_row(spark):
     pairs = spark.range(600_000).selectExpr("id DIV 2 AS customer_id", "id % 2 AS product_id")
     similarities = recommend.product_cosine_similarity(pairs)
@@ -123,8 +148,8 @@ def test_strong_pairs_of_products_with_few_buyers_are_exact(spark):
     assert rows(jobs.approx_similar_products(spark, data_dir)) == expected
 
 
-def test_strong_pairs_of_sampled_products_are_found_and_closely_estimated(spark):
-    """Each product is bought by a range of customers, of up to eight times the sample's size."""
+def test_strong_pairs_of_popular_products_are_found_and_counted_exactly(spark):
+    """Each product is bought by a range of customers, thousands of times its signature's size."""
     ranges = [(9_000 * n, 9_000 * n + size) for n, size in enumerate([160_000, 10_000, 60_000] * 5)]
     spans = literal_table(spark, [(n, *r) for n, r in enumerate(ranges)], "p long, a int, b int")
     pairs = spans.selectExpr("explode(sequence(a, b - 1L)) AS customer_id", "p AS product_id")
@@ -133,9 +158,17 @@ def test_strong_pairs_of_sampled_products_are_found_and_closely_estimated(spark)
         for (p, (a, b)), (q, (c, d)) in combinations(enumerate(ranges), 2)
     }
     found = {row[:2]: row[-1] for row in rows(recommend.strongly_similar_products(pairs))}
-    assert {pair for pair, cosine in true.items() if cosine >= 0.25} <= set(found)
-    errors = [abs(estimate - true[pair]) for pair, estimate in found.items()]
-    assert 0 < max(errors) < 0.02 and min(true[pair] for pair in found) > 0.22
+    assert found == pytest.approx({pair: cosine for pair, cosine in true.items() if cosine >= 0.25})
+
+
+def test_signatures_of_well_sold_products_form_a_small_share_of_the_pairs(spark):
+    """Each of 100 products has 2,000 buyers, and each buyer ten products."""
+    members = spark.range(200_000).selectExpr("id DIV 10 group", "id % 100 item", "2000 support")
+    exact, signed = (
+        cooccurrence.heavy_groups(rows, "group", limit=0)[1]
+        for rows in (members, cooccurrence.signatures(members))
+    )
+    assert signed < exact / 20
 
 
 def test_pairs_that_only_just_reach_the_threshold_are_strong(spark, monkeypatch):
