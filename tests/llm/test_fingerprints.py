@@ -26,7 +26,8 @@ def plain_likeness(*texts: str | None) -> float:
 
 
 def versions(spark, pairs):
-    return spark.createDataFrame([(n, *pair) for n, pair in enumerate(pairs)], "n int, a string, b string")
+    numbered = [(n, *pair) for n, pair in enumerate(pairs)]
+    return spark.createDataFrame(numbered, "n int, a string, b string")
 
 
 def test_peeling_recovers_exactly_the_changed_paragraphs_however_many(spark):
@@ -34,7 +35,8 @@ def test_peeling_recovers_exactly_the_changed_paragraphs_however_many(spark):
     lines = prose(900, line_words=3).split("\n")
     pairs = [["\n".join(source.choices(lines[:n], k=n)) for _ in "ab"] for n in range(0, 300, 3)]
     long = prose(60_000)
-    pairs += [(None, ""), (None, "a"), ("a\na\na", "a"), (long, f"{long}\nmore"), (long, long.upper())]
+    pairs += [(None, ""), (None, "a"), ("a\na\na", "a")]
+    pairs += [(long, f"{long}\nmore"), (long, long.upper())]
     found = rows(versions(spark, pairs).select("n", compare_versions("a", "b")))
     for (old, new), (_, changes) in zip(pairs, found, strict=True):
         assert (changes.removed, changes.added) == (only_in(old, new), only_in(new, old))
@@ -47,7 +49,7 @@ def test_stored_fingerprints_alone_give_small_changes_and_admit_failure_on_large
     text = prose(600)
     pairs = [(text, text), (f"old\n{text}", f"{text}\nnew"), (text, prose(600, 1))]
     stored = versions(spark, pairs).select(
-        "n", fingerprint("a").alias("a"), fingerprint("b").alias("b"), fingerprint("b", 8).alias("wide")
+        "n", *(fingerprint(side).alias(side) for side in "ab"), fingerprint("b", 8).alias("wide")
     )
     others = "b", "wide", F.lit(None).cast("string")
     same, edited, other = rows(stored.select("n", *(compare_fingerprints("a", b) for b in others)))

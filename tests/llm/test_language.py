@@ -15,7 +15,11 @@ def identify(spark):
     lessons = [(n, prose(3000 - n, n, lang), lang) for n, lang in enumerate(SYLLABLES)]
     model = fit_languages(documents(spark, [*lessons, (8, "123", "xx"), (9, prose(50), None)]))
     assert sorted(model.languages) == sorted(SYLLABLES)
-    return lambda *texts: sorted(identify_languages(documents(spark, enumerate(texts)), model).collect())
+
+    def label(*texts: str | None) -> list:
+        return sorted(identify_languages(documents(spark, enumerate(texts)), model).collect())
+
+    return label
 
 
 @pytest.mark.parametrize("penalty", [0, 0.7, 3])
@@ -66,8 +70,8 @@ def test_every_odd_row_gets_a_label(spark, tmp_path):
 
 def test_held_out_documents_get_their_language(spark):
     docs = spark.read.parquet(f"{supplied('sf0.01')}/documents.parquet")
-    found = jobs.language_predictions(spark, supplied("sf0.01")).where("held_out").join(docs, "doc_id")
-    assert found.selectExpr("avg(int(lang_pred = lang))").first()[0] > 0.98
+    found = jobs.language_predictions(spark, supplied("sf0.01")).join(docs, "doc_id")
+    assert found.where("held_out").selectExpr("avg(int(lang_pred = lang))").first()[0] > 0.98
 
 
 def test_without_labels_nothing_is_learned_and_with_too_many_nothing_is_tried(spark):

@@ -47,7 +47,8 @@ def invent(items, source: random.Random) -> str:
 
 def test_base_places_match_brute_force(spark, tmp_path):
     source = random.Random(7)
-    pieces = ["MIT ", "mit_", "Apache-", "lesser ", "general\npublic ", "LICENSE.", "license ", "é", "2 "]
+    pieces = ["MIT ", "mit_", "Apache-", "lesser ", "general\npublic "]
+    pieces += ["LICENSE.", "license ", "é", "2 "]
     corpus = [*ODD_ROWS, *((100 + n, "".join(source.choices(pieces, k=n))) for n in range(150))]
     found = jobs.license_labels(spark, write_corpus(tmp_path, corpus)).collect()
     assert_same_rows([row[:6] for row in found], [(row[0], *plain_base(row[1])) for row in corpus])
@@ -59,7 +60,8 @@ def test_base_places_match_brute_force(spark, tmp_path):
 def test_no_keyword_hides_a_spelling_of_its_rule(spark):
     rules, source = default_rules(), random.Random(0)
     cases = sorted({(r.label, invent(parser.parse(r.pattern), source)) for r in rules * 20})
-    found = rows(scan_licenses(documents(spark, enumerate(text for _, text in cases))), "doc_id", "labels")
+    docs = documents(spark, enumerate(text for _, text in cases))
+    found = rows(scan_licenses(docs), "doc_id", "labels")
     assert len(rules) > 200
     assert [(cases[at], labels) for at, labels in found if cases[at][0] not in labels] == []
 

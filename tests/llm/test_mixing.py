@@ -17,7 +17,7 @@ def plain_targets(sizes: Counter) -> dict:
     while True:
         left = 1.5 * sizes.total() - sum(full.values())
         shares = {source: left * w / sum(weights.values()) for source, w in weights.items()}
-        over = {source: 2.0 * sizes[source] for source in shares if shares[source] > 2 * sizes[source]}
+        over = {name: 2.0 * sizes[name] for name in shares if shares[name] > 2 * sizes[name]}
         if not over:
             return full | shares
         full |= over
@@ -32,7 +32,7 @@ def skewed_rows() -> list[tuple]:
 
 
 @pytest.mark.parametrize("corpus", [skewed_rows(), ODD_ROWS], ids=["skewed", "odd"])
-def test_every_source_comes_within_half_a_document_of_its_target(spark, as_if_large, tmp_path, corpus):
+def test_sources_come_within_half_a_document_of_their_targets(spark, as_if_large, tmp_path, corpus):
     found = jobs.source_mix(spark, write_corpus(tmp_path, corpus)).collect()
     sizes = Counter()
     for _, text, _, source in corpus:
@@ -48,7 +48,8 @@ def test_every_source_comes_within_half_a_document_of_its_target(spark, as_if_la
 
 
 def test_chances_follow_the_preference(spark):
-    corpus = [(n, "w " * (1, 2, 4)[n % 3], "en", "a") for n in range(6000)] + [(-1, "w " * 9, "en", "a")]
+    corpus = [(n, "w " * (1, 2, 4)[n % 3], "en", "a") for n in range(6000)]
+    corpus.append((-1, "w " * 9, "en", "a"))
     recipe = Recipe({"a": 1}, volume=0.45, preference=lambda size: size)
     chances = rows(sample_mix(documents(spark, corpus), recipe).groupBy("size").avg("copies"))
     assert [chance for _, chance in chances] == pytest.approx([0.15, 0.3, 0.6, 1], abs=0.03)

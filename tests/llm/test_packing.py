@@ -5,7 +5,7 @@ import numpy as np
 import pytest
 
 from tests.llm.samples import ODD_ROWS, documents, prose, token_ids, write_corpus
-from tests.support import assert_same_rows, rows
+from tests.support import assert_same_rows
 from tillwise.llm import jobs
 from tillwise.llm.packing import bucket_sequences, decompose, write_buckets
 from tillwise.llm.tokens import Encoder, installed_tokenizer
@@ -21,7 +21,7 @@ def plain_pieces(doc_id: int | None, text: str | None) -> list[tuple]:
     return pieces
 
 
-def test_every_id_lies_in_one_piece_and_every_piece_in_its_own_sequence(spark, as_if_large, tmp_path):
+def test_every_id_lies_in_one_piece_and_every_piece_is_a_sequence(spark, as_if_large, tmp_path):
     corpus = [*ODD_ROWS, *((size, "a " * size) for size in (2046, 2047, 2048, 4095))]
     found = jobs.packed_pieces(spark, write_corpus(tmp_path, corpus)).collect()
     expected = [piece for row in corpus for piece in plain_pieces(*row[:2])]

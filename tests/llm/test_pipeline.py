@@ -28,7 +28,7 @@ def test_each_stage_acts_on_what_the_one_before_kept(spark, tmp_path):
         results.append(docs.collect())
     judged, distinct, redacted, mixed, pieces = results
 
-    survivors = {*range(100, 180), 204, 6, None, -(2**63)}
+    survivors = {*range(100, 180), 204, 5, 6, None, -(2**63)}
     assert {row.doc_id for row in judged} == survivors | {202, 203}
     assert {row.doc_id for row in distinct} == survivors and len(distinct) == len(survivors)
     (changed,) = set(redacted) - set(distinct)

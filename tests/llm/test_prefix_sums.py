@@ -6,7 +6,7 @@ from tillwise.llm.prefix_sums import sums_before
 
 
 def test_ranges_add_up_like_one_window_also_for_a_hot_null_key(spark, as_if_large):
-    frame = spark.range(500).selectExpr("id", "if(id % 4 = 0, id % 7, NULL) AS key", "id % 9 - 3 AS n")
+    frame = spark.range(500).selectExpr("id", "if(id % 4 = 0, id % 7, NULL) key", "id % 9 - 3 n")
     earlier = Window.partitionBy("key").orderBy("id")
     expected = frame.select(
         "*", F.sum("n").over(earlier) - F.col("n"), F.row_number().over(earlier) - 1

@@ -31,9 +31,9 @@ def test_base_rules_match_brute_force_and_decide_alone_without_trusted_text(spar
     texts += [" ".join([*"abcde", *unique[:size], *"abcde"]) for size in (39, 40)]
     texts += [" ".join(unique[:size]) for size in (9, 10)] + ["x " * 5, "x " * 6, "x " * 30_000]
     corpus = [*ODD_ROWS, *enumerate(texts, 100)]
-    expected = [(row[0], *(figures := plain_figures(row[1])), not figures[-1], 0.0) for row in corpus]
+    expected = [(row[0], *plain_figures(row[1])) for row in corpus]
     found = jobs.quality_verdicts(spark, write_corpus(tmp_path, corpus, trusted=[None, 99]))
-    assert_same_rows(rows(found), expected)
+    assert_same_rows(rows(found), [(*row, not row[-1], 0.0) for row in expected])
 
 
 def test_the_score_is_the_mean_smoothed_log_ratio(spark):
@@ -52,7 +52,8 @@ def test_the_filter_drops_markup_without_python_and_keeps_whole_rows(spark):
     ratios = fit_likelihood_ratios(docs, spark.range(15).toDF("doc_id"), max_trusted=10)
     kept = keep_quality(docs, ratios)
     assert rows(kept) == rows(documents(spark, [*clean, clean[20], (None, prose(99))]))
-    assert not re.search("Python|Arrow|Exchange", kept._jdf.queryExecution().executedPlan().toString())
+    plan = kept._jdf.queryExecution().executedPlan().toString()
+    assert not re.search("Python|Arrow|Exchange", plan)
 
 
 def test_documents_that_were_not_learned_from_are_judged_like_their_labels(spark):

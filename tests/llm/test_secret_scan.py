@@ -74,7 +74,7 @@ def test_a_trigram_query_admits_every_text_that_matches(pattern, data):
 
 
 def test_only_rules_without_mandatory_trigrams_scan_everything():
-    assert [rule.kind for rule in DEFAULT_RULES if trigram_query(rule.pattern) == ANYTHING] == ["hex"]
+    assert [r.kind for r in DEFAULT_RULES if trigram_query(r.pattern) == ANYTHING] == ["hex"]
     assert trigram_query("abc|x") == trigram_query(r"\p{L}abc") == ANYTHING
     assert trigram_query("AB[cd]e+(?:xyz)?").trigrams() == {"abc", "abd"}
 
@@ -91,7 +91,8 @@ def test_base_spans_match_brute_force(spark, as_if_large, tmp_path):
     pieces = ["token", "PassWd", "api_key", "apikey", "toKen", "=", "=", " : ", '"', "'", " "]
     pieces += ["\n", "📦é", "AKIA", "X" * 8, "0" * 8, "abcdef" * 2, "short"]
     texts = ["".join(source.choices(pieces, k=60)) for _ in range(300)]
-    texts += ["token=token = abcdefg", "a" * 23, "a" * 24, "AKIA" + "X" * 15, "é secret=xxxxxx" * 5000]
+    texts += ["token=token = abcdefg", "a" * 23, "a" * 24, "AKIA" + "X" * 15]
+    texts += ["é secret=xxxxxx" * 5000]
     corpus = [*ODD_ROWS, *enumerate(texts, 100), (None, "token=xxxxxx"), (6, "AKIA" + "0" * 24)]
     expected = [(row[0], *plain_report(row[1])) for row in corpus]
     assert all(sum(row[kind] > 0 for row in expected) > 10 for kind in (1, 2, 3))

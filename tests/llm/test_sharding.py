@@ -29,7 +29,8 @@ def test_no_way_of_placing_the_bytes_is_cheaper(seed):
     source = np.random.default_rng(seed)
     sizes, capacities = source.multinomial(6, [1 / 4] * 4), source.multinomial(7, [1 / 4] * 4)
     costs = source.integers(0, 6, (4, 4))
-    transfers = cheapest_transfers(dict(enumerate(sizes.tolist())), capacities, lambda old, _: costs[old])
+    by_shard = dict(enumerate(sizes.tolist()))
+    transfers = cheapest_transfers(by_shard, capacities, lambda old, _: costs[old])
     flow = np.zeros((4, 4), int)
     flow[tuple(zip(*transfers))] = list(transfers.values())
     assert (flow.sum(axis=1) == sizes).all() and (flow.sum(axis=0) <= capacities).all()
@@ -44,7 +45,7 @@ def test_only_the_surplus_moves():
         cheapest_transfers({0: 2}, [1])
 
 
-def test_growing_and_shrinking_move_little_and_leave_other_files_alone(spark, as_if_large, tmp_path):
+def test_growing_and_shrinking_move_little_and_spare_other_files(spark, as_if_large, tmp_path):
     source = random.Random(10)
     corpus = [(number, prose(source.randint(0, 20), number)) for number in range(600)]
     table = f"{write_corpus(tmp_path / 'a b[1]%', corpus, files=3)}/documents.parquet"
@@ -55,7 +56,8 @@ def test_growing_and_shrinking_move_little_and_leave_other_files_alone(spark, as
             new = reshard(old, capacities, str(tmp_path / f"step {step}"))
         after = new.rows().collect()
         assert_gapless(after)
-        assert sorted(tuple(row.document) for row in after) == list(zip(*as_table(corpus).to_pydict().values()))
+        moved = sorted(row.document for row in after)
+        assert [document.asDict() for document in moved] == as_table(corpus).to_pylist()
 
         had, has, largest = shard_sizes(before), shard_sizes(after), max(row.size for row in after)
         shares = {n: has.total() * weight / sum(capacities) for n, weight in enumerate(capacities)}

@@ -48,7 +48,8 @@ def test_bit_sliced_counters_agree_with_popcounts(radius):
     ends = np.repeat([1, 64, 70, len(values)], [1, 63, 6, len(values) - 70])
     found = [pair for a, b in close_pairs(values, ends, radius) for pair in zip(a, b)]
     pairs = ((i, j) for i, end in enumerate(ends) for j in range(i + 1, end))
-    assert sorted(found) == [(i, j) for i, j in pairs if (values[i] ^ values[j]).bit_count() <= radius]
+    close = [(i, j) for i, j in pairs if (values[i] ^ values[j]).bit_count() <= radius]
+    assert sorted(found) == close
 
 
 @pytest.mark.parametrize(("key_blocks", "slice_size"), [(1, 16), (2, 40), (3, 4096)])
@@ -76,7 +77,7 @@ def test_groups_match_brute_force_on_copies_and_odd_rows(spark, tmp_path):
     group = groups_of(values, all_links(values))
 
     def lowest(value: int) -> int | None:
-        return min((i for i, other in prints if other in group[value] and i is not None), default=None)
+        return min({i for i, other in prints if other in group[value]} - {None}, default=None)
 
     assert max(map(len, group.values())) > 3
     expected = [(doc_id, f"{value:016x}", lowest(value)) for doc_id, value in prints]
@@ -85,7 +86,8 @@ def test_groups_match_brute_force_on_copies_and_odd_rows(spark, tmp_path):
 
 def test_exactly_one_row_of_each_group_stays_unchanged(spark):
     a, b, c = (prose(50, seed) for seed in range(3))
-    docs = documents(spark, [(2, a), (2, a), (3, a), (None, a), (2, b), (None, c), (8, ""), (7, None)])
+    corpus = [(2, a), (2, a), (3, a), (None, a), (2, b), (None, c), (8, ""), (7, None)]
+    docs = documents(spark, corpus)
     kept = drop_near_duplicates(docs)
     assert kept.columns == docs.columns
     assert rows(kept) == rows(documents(spark, [(2, a), (2, b), (None, c), (7, None)]))

@@ -15,7 +15,7 @@ from tillwise.llm.tokens import Encoder, installed_tokenizer
 
 
 @settings(deadline=None, max_examples=150, database=None)
-@given(st.integers(1, 900), st.integers(0, 32), st.sampled_from([0, 50, 90, 100]), st.integers(0, 99))
+@given(st.integers(1, 900), st.integers(0, 32), st.integers(0, 100), st.integers(0, 99))
 def test_any_range_of_any_ids_comes_back(count, bits, percentile, seed):
     source = np.random.default_rng(seed)
     ids = source.integers(0, 2**bits, count, np.uint32)

@@ -19,7 +19,11 @@ def awkward_texts(seed: int) -> list[str]:
 
 @pytest.mark.parametrize(
     ("name", "wordwise", "memory"),
-    [("word_bpe_49k.json", True, 2**20), ("word_bpe_49k.json", True, 0), ("byte_bpe_50k.json", False, 0)],
+    [
+        ("word_bpe_49k.json", True, 2**20),
+        ("word_bpe_49k.json", True, 0),
+        ("byte_bpe_50k.json", False, 0),
+    ],
 )
 def test_ids_are_those_of_encoding_each_whole_text(spark, monkeypatch, name, wordwise, memory):
     monkeypatch.setattr(tokens, "MEMORY_BYTES", memory)

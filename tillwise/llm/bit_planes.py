@@ -51,7 +51,7 @@ def _lanes_from(first: np.ndarray) -> np.ndarray:
 def _within_radius(
     planes: np.ndarray, queries: np.ndarray, blocks: np.ndarray, lanes: np.ndarray, radius: int
 ) -> tuple[np.ndarray, np.ndarray]:
-    """Compare each query with some lanes of its block. Returns which have a match, and in what lanes.
+    """Compare each query with some lanes of its block. Returns which match, and in what lanes.
 
     The counters start just so high that the difference after the last allowed one overflows them.
     """

@@ -63,7 +63,10 @@ def fingerprint(text: Column | str, width: int = DEFAULT_WIDTH) -> Column:
 
 
 def fingerprint_documents(docs: DataFrame, width: int = DEFAULT_WIDTH) -> DataFrame:
-    """The ``doc_id`` and :func:`fingerprint` of every row; its size is the same for any text."""
+    """The ``doc_id`` and :func:`fingerprint` of every row; its size is the same for any text.
+
+    Null and repeated ids stay as they are, further columns are ignored, and no rows give no rows.
+    """
     return docs.select("doc_id", fingerprint("text", width).alias("fingerprint"))
 
 

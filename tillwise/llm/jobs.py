@@ -121,7 +121,7 @@ def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def balanced_shards(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Reshard the table's files into shards of equal bytes, and report each document as read back."""
+    """Reshard the table's files into equal shards, and report each document as read back."""
     old = Shards.one_per_file(spark, table_location(spark, data_dir, "documents").path)
     new = reshard(old, [1] * SHARDS, output_dir or scratch_folder(spark, "shards").path)
     return new.rows().select(

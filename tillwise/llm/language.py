@@ -106,11 +106,12 @@ def fit_languages(
             for lang in batch["lang"].unique().to_pylist():
                 texts = batch["text"].filter(pc.equal(batch["lang"], lang))
                 words = _words(texts, *alphabet.value, buckets)
-                for features in (words.whole, words.bigrams, words.trigrams, buckets + words.script):
-                    totals[lang] += np.bincount(features, minlength=width)
+                for seen in (words.whole, words.bigrams, words.trigrams, buckets + words.script):
+                    totals[lang] += np.bincount(seen, minlength=width)
         for lang, counts in totals.items():
-            seen = np.flatnonzero(counts)
-            yield pa.record_batch({"lang": pa.repeat(lang, len(seen)), "no": seen, "n": counts[seen]})
+            used = np.flatnonzero(counts)
+            columns = pa.repeat(lang, len(used)), used, counts[used]
+            yield pa.record_batch(list(columns), ["lang", "no", "n"])
 
     partial_counts = labelled.mapInArrow(count, "lang string, no long, n long")
     found = partial_counts.groupBy("lang", "no").agg(F.sum("n").alias("n")).toArrow()
@@ -134,11 +135,12 @@ def identify_languages(
 ) -> DataFrame:
     """Label every row from its text alone: ``doc_id``, ``lang_pred``, ``score`` and ``spans``.
 
-    ``spans`` lists ``(start, end, lang)`` in code points. ``lang_pred`` is the language with the most
-    letters in them; ties go to the one more frequent in training. ``score`` is its share of the
-    letters times its probability on those letters. A text that is null or has no letter is ``und``,
-    with score 0 and no spans, and so is every text if the model has no language. A script that no
-    language uses rules none out.
+    ``spans`` lists ``(start, end, lang)`` in code points. ``lang_pred`` is the language with the
+    most letters in them; ties go to the one more frequent in training. ``score`` is its share of
+    the letters times its probability on those letters. A text that is null or has no letter is
+    ``und``, with score 0 and no spans, and so is every text if the model has no language. A script
+    that no language uses rules none out. Texts are labelled whole, null and repeated ids stay as
+    they are, further columns are ignored, and no rows give no rows.
     """
     languages = model.languages
     tables = (*_alphabet(), model.feature_scores, model.script_scores)

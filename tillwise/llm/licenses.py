@@ -18,7 +18,7 @@ from tillwise.llm.chunks import text_function
 
 
 class LicenseRule(NamedTuple):
-    """A pattern on lower-case words with single spaces. What a ``base`` rule finds always stands."""
+    """A pattern on lower-case words with single spaces. A ``base`` rule is never overruled."""
 
     label: str
     keywords: tuple[str, ...]
@@ -70,11 +70,13 @@ def default_rules() -> list[LicenseRule]:
 
 
 def scan_licenses(docs: DataFrame, rules: Sequence[LicenseRule] | None = None) -> DataFrame:
-    """For every row: ``doc_id``, ``n_words``, ``detections``, their sorted ``labels`` and a ``score``.
+    """For every row: ``doc_id``, ``n_words``, ``detections``, sorted ``labels`` and a ``score``.
 
     A detection has the fields of :class:`Detection`, with words counted from 0 and the end left
     out. ``score`` is the highest priority found, as a share of 100. A text without detections, such
     as a null or empty one, has empty lists and score 0. Ties are settled as in :func:`resolve`.
+    Texts are scanned whole, null and repeated ids stay as they are, further columns are ignored,
+    and no rows give no rows.
     """
     rules = default_rules() if rules is None else rules
     patterns = [re.compile(f" (?:{rule.pattern})(?= )".encode()) for rule in rules]

@@ -38,10 +38,11 @@ def sample_mix(docs: DataFrame, recipe: Recipe) -> DataFrame:
     """How often the mix takes each row.
 
     Returns ``doc_id``, ``source``, ``size`` in words, ``source_size``, the source's ``target``,
-    ``copies`` and the words ``taken``. A source misses its target by at most half of the one rank at
-    which the sample ends. Rows equal in id and text tie in rank and are taken or left together.
+    ``copies`` and the words ``taken``. Rows equal in id and text tie in rank, and are taken or left
+    together. No text is cut, so a source may miss its target by half of the rank where it ends.
     Null is a source like any other. A null or wordless text has size 0, and a source of only such
-    texts has target 0 and gives no copies. Reruns agree, however the rows are partitioned.
+    texts has target 0 and gives no copies. Reruns agree, however the rows are partitioned. Further
+    columns are ignored, and no rows give no rows.
     """
     sizes = materialize(docs.select("doc_id", *_measures(recipe)))
     mixed = _with_copies(sizes, _plan(sizes, recipe), recipe)
@@ -53,23 +54,25 @@ def mix_sources(docs: DataFrame, recipe: Recipe) -> DataFrame:
     """Every row with all its columns, as many times as :func:`sample_mix` takes it."""
     plan = _plan(materialize(docs.select(*_measures(recipe))), recipe)
     mixed = _with_copies(docs.select(whole_row(), *_measures(recipe)), plan, recipe)
-    return mixed.withColumn("copy", F.explode(F.array_repeat(F.lit(0), "copies"))).select("document.*")
+    each_copy = F.explode(F.array_repeat(F.lit(0), "copies"))
+    return mixed.withColumn("copy", each_copy).select("document.*")
 
 
 def source_targets(sources: DataFrame, volume: float, max_repeats: int) -> DataFrame:
     """Add the ``target`` to rows of ``source_size`` and ``weight``.
 
-    What a source cannot give is shared again by weight. In the end all that are not at their limit
-    get the same words per weight, which is the most that the words left over ever come to per weight
-    left over, if sources are filled up in the order in which they run out.
+    What a source cannot give is shared again by weight, until all that are below their limit get
+    the same words per weight. Filling up sources in the order in which they run out, that level is
+    the highest ratio of words left to weight left.
     """
     size, weight = F.col("source_size"), F.col("weight")
     limit = size * max_repeats
     all_words, all_weight = sources.agg(F.sum(size), F.sum(weight)).first()
     queue = sources.where(weight > 0).withColumn("runs_out", limit / weight)
     filled = sums_before(queue, [], ["runs_out"], given=limit, served=weight)
-    left_over = F.lit(all_words) * volume - F.col("given")
-    level = filled.agg(F.max(F.try_divide(left_over, F.lit(all_weight) - F.col("served")))).first()[0]
+    words_left = F.lit(all_words) * volume - F.col("given")
+    weight_left = F.lit(all_weight) - F.col("served")
+    level = filled.agg(F.max(F.try_divide(words_left, weight_left))).first()[0]
     return sources.withColumn("target", F.least(limit, weight * (level or 0.0)))
 
 
@@ -114,7 +117,8 @@ def _weighted(sources: DataFrame, weights: Mapping | Sequence[float]) -> DataFra
     if not values or min(values) < 0:
         raise ValueError("there must be weights, and none may be negative")
     if by_name:
-        given = literal_table(sources.sparkSession, zip(weights, values), "source string, weight double")
+        columns = "source string, weight double"
+        given = literal_table(sources.sparkSession, zip(weights, values), columns)
         return _join_sources(sources, given).fillna({"weight": 0.0})
     ordered = sources.withColumn("is_null", F.col("source").isNull())
     numbered = sums_before(ordered, [], ["is_null", "source"], number=F.lit(1))

@@ -25,7 +25,8 @@ def decompose(docs: DataFrame, encoder: Encoder, max_length: int = 2048) -> Data
 
     Returns ``doc_id``, ``start``, ``length``, ``doc_tokens`` and the piece's ``ids``. A long text
     begins with as many pieces of ``max_length`` as fit. A null or empty one is a single piece, its
-    end id. A repeated row is cut again, and a null id stays null.
+    end id. A repeated row is cut again, and a null id stays null. Further columns are ignored, and
+    no rows give no pieces.
     """
     if max_length < 1 or max_length.bit_count() != 1:
         raise ValueError("max_length must be a power of two")
@@ -64,11 +65,11 @@ def bucket_sequences(pieces: DataFrame, batch_tokens: int = 2**19, seed: int = 0
     sizes = sorted(pieces.groupBy("length").count().collect())
     firsts = [sum(count for length, count in sizes if length < 2**bucket) for bucket in range(32)]
     bucket = F.bit_count(F.col("length") - 1)
-    place = F.col("sequence_id") - F.lit(firsts)[bucket]
+    tokens_before = (F.col("sequence_id") - F.lit(firsts)[bucket]) * F.col("length")
     return (
         sums_before(pieces, [], ["length", "draw"], sequence_id=F.lit(1))
         .withColumns({"offset": F.lit(0).cast("long"), "bucket": bucket})
-        .withColumn("batch_no", F.call_function("div", place * F.col("length"), F.lit(batch_tokens)))
+        .withColumn("batch_no", F.call_function("div", tokens_before, F.lit(batch_tokens)))
         .drop("draw")
     )
 

@@ -94,10 +94,12 @@ def fit_likelihood_ratios(
 def judge_quality(docs: DataFrame, ratios: LikelihoodRatios, rules: Rules = Rules()) -> DataFrame:
     """One verdict for every row, beside its ``doc_id`` and the figures behind it.
 
-    ``n_words``, ``word_chars`` and ``n_symbols`` are counts. ``n_dup_lines`` counts the lines with a
-    word that equal an earlier line, and ``n_repeat_words`` the words inside five-word windows that
-    occur more than once. ``base_failed`` is true for a text with too few words, as a null or empty
-    one has, or with too many repeated ones. ``kept`` also needs a ``score`` that is high enough.
+    ``n_words``, ``word_chars`` and ``n_symbols`` are counts over the whole text. ``n_dup_lines``
+    counts the lines with a word that equal an earlier line, and ``n_repeat_words`` the words inside
+    five-word windows that occur more than once. ``base_failed`` is true for a text with too few
+    words, as a null or empty one has, or with too many repeated ones. ``kept`` also needs a
+    ``score`` that is high enough. Null and repeated ids stay as they are, further columns are
+    ignored, and no rows give no rows.
     """
     return docs.select("doc_id", F.inline(F.array(_verdict(F.col("text"), ratios, rules))))
 

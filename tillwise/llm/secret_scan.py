@@ -60,7 +60,8 @@ def find_secrets(docs: DataFrame, rules: Sequence[SecretRule] = DEFAULT_RULES) -
 
     A span is a whole match, in code points from 0 and without its end. Spans are sorted by start
     and then by rule; those of different rules may overlap. A null or empty text has none. Rows that
-    share an id, or have none, are candidates together, but each is verified on its own text.
+    share an id, or have none, are candidates together, but each is verified on its own whole text.
+    Further columns are ignored, and no rows give no rows.
     """
     return _with_spans(docs.select("doc_id", "text"), rules).select("document.doc_id", "spans")
 
@@ -103,7 +104,8 @@ def _with_spans(docs: DataFrame, rules: Sequence[SecretRule]) -> DataFrame:
         rows = rows.join(found, F.col("document.doc_id").eqNullSafe(F.col("doc_id")), "left")
         to_verify = F.coalesce(F.concat(to_verify, "rule_nos"), to_verify)
 
-    table = F.array(*(F.struct(*(F.lit(v).alias(k) for k, v in r._asdict().items())) for r in rules))
+    columns = zip(SecretRule._fields, zip(*rules))
+    table = F.arrays_zip(*(F.lit(list(values)).alias(name) for name, values in columns))
     text = or_empty("document.text")
     spans = F.flatten(F.transform(to_verify, lambda no: _verified(text, table[no], no)))
     return rows.select("document", F.sort_array(spans).alias("spans"))

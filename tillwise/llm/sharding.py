@@ -76,11 +76,11 @@ class Shards:
         Rows with the same ``split`` lie together in one file and are read by one task.
         """
         if not self.files:
-            places = "shard int, slot long, size long, split long"
-            return literal_table(self.spark, [], StructType.fromDDL(places).add("document", self.schema))
+            places = StructType.fromDDL("shard int, slot long, size long, split long")
+            return literal_table(self.spark, [], places.add("document", self.schema))
         paths = [Location(self.spark, unquote(file.uri)).pattern for file in self.files]
         table = self.spark.read.schema(self.schema).parquet(*paths, recursiveFileLookup=True)
-        listed = literal_table(self.spark, self.files, "uri string, shard int, first long, rows long")
+        listed = literal_table(self.spark, self.files, "uri string, shard int, first long, n long")
         size = F.octet_length(or_empty("document.text")).cast("long") + ROW_BYTES
         return (
             table.select(whole_row(), _origin(table).alias("origin"))
@@ -140,7 +140,7 @@ def reshard(
     Its manifest is written last and goes on naming the unaffected files where they are. Rows are
     known by position alone, so each is placed once, whatever its id and however often it is
     repeated. A null text weighs nothing, and a text is never split, so one that is larger than a
-    shard may leave others empty. An empty corpus has no files.
+    shard may leave others empty. All columns move, whatever their names. No rows give no files.
     """
     spark, folder = old.spark, Location(old.spark, target)
     if folder.exists() and folder.entries():

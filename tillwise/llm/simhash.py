@@ -48,6 +48,7 @@ def near_duplicate_groups(docs: DataFrame, shingle_words: int = 4, radius: int =
     ``component_id`` and whether the row ``is_leader``. Null and wordless texts all have fingerprint
     0 and are linked like any other. Null ids sort last, so ``component_id`` is null only in a group
     without any id. Of rows that tie in id the lower ``text_hash`` leads, with all its repeats.
+    Texts count whole, further columns are ignored, and no rows give no rows.
     """
     prints = materialize(
         docs.select("doc_id", _text_hash(), simhash("text", shingle_words).alias("fingerprint"))

@@ -88,7 +88,7 @@ def write_token_files(
 
     A null or empty text is just the end id, and a long one is never split between segments. Null
     ids come first. Rows that tie in id, repeats included, are all written, ordered by a hash of
-    their text.
+    their text. Further columns are ignored, and no rows give a corpus without segments.
     """
 
     def segments(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -130,7 +130,8 @@ def read_token_files(spark: SparkSession, path: str) -> DataFrame:
 
     def documents(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         files = (memoryview(file.as_buffer()) for batch in batches for file in batch["content"])
-        for range_no, before, doc_ids, bounds, blocks in chain.from_iterable(map(segments_of, files)):
+        segments = chain.from_iterable(map(segments_of, files))
+        for range_no, before, doc_ids, bounds, blocks in segments:
             ids = decode(blocks, 0, int(bounds[-1]))
             yield pa.record_batch(
                 {

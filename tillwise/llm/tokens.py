@@ -52,7 +52,7 @@ class Encoder:
     """Encodes texts inside tasks: no special tokens are added, but each text ends with ``end_id``.
 
     The file is read where the application starts and is broadcast. If the tokenizer treats every
-    word by itself, a worker encodes a word only once, which gives the same ids several times faster.
+    word by itself, a worker encodes a word only once, which gives the same ids much faster.
     """
 
     def __init__(self, spark: SparkSession, tokenizer_file: str, end_id: int):
@@ -94,7 +94,10 @@ class Encoder:
         new = np.delete(np.arange(len(words)), known)
         parts = _plain_parts(words.take(new))
         plain, other = new[parts > 0], new[parts == 0]
-        encoded = self._together(words.take(plain), parts[parts > 0]), self._one_by_one(words.take(other))
+        encoded = [
+            self._together(words.take(plain), parts[parts > 0]),
+            self._one_by_one(words.take(other)),
+        ]
         found = {"words": words.take(np.append(plain, other)), "ids": pa.concat_arrays(encoded)}
         lists = pa.concat_arrays([memory["ids"].filter(places.is_valid()), found["ids"]])
         if sum(part.nbytes for part in (*memory.values(), *found.values())) <= MEMORY_BYTES:
