@@ -7,6 +7,7 @@ import pytest
 
 from tests.shops import ORDERS_HEADER, order_record
 from tests.support import archived, assert_same_rows, records, rows, write_shop
+from tillwise.functions.text import identifier_of
 from tillwise.operators.demand import ShortHistoryError
 from tillwise.operators.recommend import UnknownProductError
 from tillwise.plans import (
@@ -278,3 +279,10 @@ def test_refunds_are_netted_out_of_their_lines_and_strays_are_set_aside(spark, t
     assert rows(strays) == [(7, "no_such_return"), (8, "no_such_line")]
     by_customer = Warehouse(spark, target).read("net_revenue_by_customer")
     assert rows(by_customer) == [(5, 260), (6, Decimal("-10.0001"))]
+
+
+def test_superscripts_are_digits_and_fractions_are_not(spark, tmp_path):
+    names = {"² x": "col_²_x", "①": "col_①", "🄁": "col_🄁", "7": "col_7", "½ x": "½_x", "--": "col"}
+    data_dir = write_shop(tmp_path, products=[{"name": name} for name in names])
+    found = rows(catalogue.normalize_product_names(spark, data_dir), "product_id", "normal_name")
+    assert [name for _, name in found] == list(map(identifier_of, names)) == list(names.values())
