@@ -182,6 +182,11 @@ def awkward_exports() -> dict[int, dict[str, list[str]]]:
         " ",
         '""',
     ]
+    sales = {
+        "products.csv": ["id,name,category_id", "1,,"],
+        "product_variants.csv": ["id,product_id", "1,1"],
+        "order_items.csv": ["id,order_id,product_variant_id,quantity,line_total", "2,9,1,,"],
+    }
     return {
         1: {
             "orders.csv": [ORDERS_HEADER, *sound],
@@ -189,12 +194,14 @@ def awkward_exports() -> dict[int, dict[str, list[str]]]:
             "_pairs 100%.csv": ["x,y,z", "1,a,1", "1,b,2", "2,a,3", "2, b ,4"],
             "notes.csv": ["note", "#1", "\\", " ", '"' + "long, " * 500 + '"', "#1"],
             "empty.csv": ["id,name"],
+            **sales,
             "old/orders.csv": ["id", "1"],
             "orders.CSV": ["id", "1"],
         },
         2: {
             "orders.csv": [ORDERS_HEADER, *sound[4:], order_record(" 2", status='"a,\n""b"""')],
             "_pairs 100%.csv": ["y,x,z", '1,"b",2', "2,b,4", "2,a,5", "3,c,6"],
+            **sales,
         },
         3: {"orders.csv": [ORDERS_HEADER, *damaged], "clash.csv": ["a b,A-B", "1,2"]},
         5: {"readme.txt": ["nothing to load"]},

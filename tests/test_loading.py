@@ -148,7 +148,10 @@ def test_a_refresh_follows_its_folder_and_sql_sees_only_current_rows(spark, tmp_
 def test_tables_with_colliding_names_are_not_created(spark, tmp_path, warehouse):
     files = {"a b.csv": ["x"], "a_b.csv": ["y"], "c.csv": ["a,A"]}
     data_dir = write_shop(tmp_path / "tables", **archived({1: files}))
-    assert rows(jobs.table_create(spark, data_dir, warehouse.root.path)) == []
+    assert rows(jobs.table_create(spark, data_dir, warehouse.root.path), "problem") == [
+        ("c.csv: several columns would be named a",),
+        ("several files would fill the table a_b",),
+    ]
     with pytest.raises(loader.LoadRejected, match="fill the table a_b; c.csv: several columns"):
         jobs.table_create(spark, data_dir, warehouse.root.path, must_load=True)
     assert warehouse.snapshot().table_names == []

@@ -4,7 +4,6 @@ import logging
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.types import StructType
 
 from tillwise.defaults import BASELINE_EXPORT
 from tillwise.ingest import datasets, insights, quarantine
@@ -24,22 +23,24 @@ def table_create(
 ) -> DataFrame:
     """Drop and create an empty typed table for each file of the baseline; list their columns.
 
-    If names collide, nothing is created or listed, and with ``must_load`` that is an error.
+    If names collide, nothing is created. Each ``problem`` is listed, or with ``must_load`` raised.
     """
     exports, warehouse = open_exports(spark, data_dir), Warehouse(spark, output_dir)
     files = exports.files_of(BASELINE_EXPORT)
     tables = table_definitions(infer_profile(exports, files).collect())
-    listing = "table_name string, ordinal int, column_name string, data_type string"
+    listing = "table_name string, ordinal int, column_name string, data_type string, problem string"
     try:
         check_definitions({file: tables[file.name] for file in files})
     except LoadRejected as rejection:
-        return _nothing_loaded(spark, listing, rejection, must_load)
+        if must_load:
+            raise
+        return literal_table(spark, [(*[None] * 4, text) for text in rejection.problems], listing)
     with warehouse.transaction() as transaction:
         for table in tables.values():
             transaction.create(table.name, table.schema)
     stored = warehouse.snapshot()
     columns = [
-        (file.table_name, ordinal, field.name, field.dataType.simpleString())
+        (file.table_name, ordinal, field.name, field.dataType.simpleString(), None)
         for file in files
         for ordinal, field in enumerate(stored.schema(file.table_name), 1)
     ]
@@ -66,7 +67,10 @@ def load_orders_typed(
         with Warehouse(spark, output_dir).transaction() as transaction:
             load_files(folders, dict.fromkeys(folders.files, ORDERS), transaction)
     except LoadRejected as rejection:
-        return _nothing_loaded(spark, ORDERS.schema, rejection, must_load)
+        if must_load:
+            raise
+        _log.error("the orders were not loaded: %s", rejection)
+        return literal_table(spark, [], ORDERS.schema)
     return transaction.read(ORDERS.name)
 
 
@@ -121,12 +125,3 @@ def exports_to_insights(
 def _own_warehouses(exports: Exports, output_dir: str | None) -> dict[int, Warehouse]:
     root = Warehouse(exports.spark, output_dir).root
     return {n: Warehouse(exports.spark, f"{root}/{FOLDER_PREFIX}{n}") for n in exports.numbers}
-
-
-def _nothing_loaded(
-    spark: SparkSession, schema: str | StructType, rejection: LoadRejected, must_load: bool
-) -> DataFrame:
-    if must_load:
-        raise rejection
-    _log.error("nothing was loaded: %s", rejection)
-    return literal_table(spark, [], schema)

@@ -4,8 +4,8 @@ WITH joined AS (
     FROM products
 )
 SELECT id AS product_id,
-    CASE WHEN words = '' THEN 'col' WHEN regexp_matches(words, (FROM digits)) THEN 'col_' || words
+    CASE WHEN words = '' THEN 'col' WHEN regexp_matches(words, leading_digit) THEN 'col_' || words
         ELSE words END AS normal_name,
     count(*) OVER (PARTITION BY normal_name) AS product_count,
     count(DISTINCT name) OVER (PARTITION BY normal_name) AS spelling_count
-FROM joined
+FROM joined, digits
