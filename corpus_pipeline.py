@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from tillwise.llm import jobs
 from tillwise.llm.corpus import read_documents, read_trusted_ids
 from tillwise.llm.mixing import mix_sources
+from tillwise.llm.packing import bucket_sequences
 from tillwise.llm.quality import fit_likelihood_ratios, keep_quality
 from tillwise.llm.secret_scan import redact_secrets
 from tillwise.llm.simhash import drop_near_duplicates
@@ -37,8 +38,8 @@ def mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Cut every row, repeats included, into sequences of binary length; one row per sequence."""
-    return jobs.packing_report(docs)
+    """Cut every row, repeats included, into sequences of binary length, with their token ids."""
+    return bucket_sequences(jobs.checked_pieces(docs))
 
 
 STAGES = [

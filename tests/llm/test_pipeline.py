@@ -1,5 +1,6 @@
 """The stages in their order, on a made-up corpus with made-up credentials."""
 
+import numpy as np
 import pytest
 
 import corpus_pipeline
@@ -37,7 +38,8 @@ def test_each_stage_acts_on_what_the_one_before_kept(spark, tmp_path):
 
     had, has = (sum(len(words_of(row.text)) for row in rows) for rows in (redacted, mixed))
     assert has == pytest.approx(1.5 * had, rel=0.02)
-    assert sum(piece.length for piece in pieces) == sum(len(token_ids(r.text, 1)) for r in mixed)
+    packed = np.frombuffer(b"".join(piece.ids for piece in pieces), "<u4").tolist()
+    assert sorted(packed) == sorted(token for row in mixed for token in token_ids(row.text, 1))
 
 
 def test_an_empty_corpus_gives_no_sequences(spark, empty_corpus):

@@ -48,14 +48,15 @@ def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def packed_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
     """Where each piece of each document lies among the training sequences."""
-    return packing_report(read_documents(spark, data_dir))
+    return bucket_sequences(checked_pieces(read_documents(spark, data_dir)).drop("ids"))
 
 
-def packing_report(docs: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
-    """The sequences of some documents, each with a checksum in place of its token ids."""
+def checked_pieces(docs: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
+    """The pieces of some documents, each with a checksum beside its token ids."""
     tokenizer = installed_tokenizer(TOKENIZER, tokenizer_dir)
     pieces = decompose(docs, Encoder(docs.sparkSession, tokenizer, PACKING_END_ID), SEQUENCE_TOKENS)
-    return bucket_sequences(pieces.select("doc_id", "start", "length", _ids_crc32(), "doc_tokens"))
+    position = ["doc_id", "start", "length"]
+    return pieces.select(*position, _ids_crc32(), *pieces.drop(*position).columns)
 
 
 def token_file_contents(

@@ -9,36 +9,43 @@ from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
+from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillwise.llm.chunks import chunked, offsets
+from tillwise.llm.chunks import chunked, expand, offsets
 from tillwise.llm.prefix_sums import sums_before
 from tillwise.llm.tokens import CHUNK_BYTES, Encoder, as_binaries, encodable
+from tillwise.operators.joins import join_summary
 from tillwise.sources.scratch import materialize
 
-_PIECES = "doc_id long, start long, length long, doc_tokens long, ids binary"
+_PIECES = "doc_id long, start long, length long, doc_tokens long, ids binary, task long, place long"
 
 
 def decompose(docs: DataFrame, encoder: Encoder, max_length: int = 2048) -> DataFrame:
     """Cut every row's tokens into pieces of binary length, longest first, with no shuffle.
 
-    Returns ``doc_id``, ``start``, ``length``, ``doc_tokens`` and the piece's ``ids``. A long text
-    begins with as many pieces of ``max_length`` as fit. A null or empty one is a single piece, its
-    end id. A repeated row is cut again, and a null id stays null. Further columns are ignored, and
-    no rows give no pieces.
+    Returns ``doc_id``, ``start``, ``length``, ``doc_tokens``, the piece's ``ids``, and its
+    ``place`` among the pieces of that length from the same ``task``. A long text begins with as
+    many pieces of ``max_length`` as fit. A null or empty one is a single piece, its end id. A
+    repeated row is cut again, and a null id stays null. Further columns are ignored, and no rows
+    give no pieces.
     """
     if max_length < 1 or max_length.bit_count() != 1:
         raise ValueError("max_length must be a power of two")
     lengths = max_length >> np.arange(max_length.bit_length())
 
     def pieces(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        task, filled = TaskContext.get().partitionId(), np.zeros(len(lengths), np.int64)
         for batch in chunked(batches, CHUNK_BYTES):
             ids, bounds = encoder.encode(batch["text"])
             sizes = np.diff(bounds)
             counts = sizes[:, None] // lengths
             counts[:, 1:] %= 2
-            doc, bucket = np.divmod(np.repeat(np.arange(counts.size), counts.ravel()), len(lengths))
+            cell, repeat_no = expand(counts.ravel())
+            doc, bucket = np.divmod(cell, len(lengths))
+            earlier = filled + counts.cumsum(axis=0) - counts
+            filled += counts.sum(axis=0)
             cuts = offsets(lengths[bucket])
             yield pa.record_batch(
                 {
@@ -47,30 +54,34 @@ def decompose(docs: DataFrame, encoder: Encoder, max_length: int = 2048) -> Data
                     "length": lengths[bucket],
                     "doc_tokens": sizes[doc],
                     "ids": as_binaries(ids, cuts),
+                    "task": np.full(len(doc), task),
+                    "place": earlier[doc, bucket] + repeat_no,
                 }
             )
 
     return encodable(docs).mapInArrow(pieces, _PIECES)
 
 
-def bucket_sequences(pieces: DataFrame, batch_tokens: int = 2**19, seed: int = 0) -> DataFrame:
+def bucket_sequences(pieces: DataFrame, batch_tokens: int = 2**19) -> DataFrame:
     """Make each piece a sequence, and deal the sequences of each length into batches.
 
-    Adds ``bucket`` (the binary logarithm of the length), ``offset`` (always 0), ``sequence_id``
-    (gapless from 0, bucket after bucket, in an order shuffled by ``seed``) and ``batch_no``, which
+    In place of ``task`` and ``place`` come ``sequence_id`` (gapless from 0, bucket after bucket),
+    ``offset`` (always 0), ``bucket`` (the binary logarithm of the length) and ``batch_no``, which
     counts the batches of ``batch_tokens`` within the bucket. Repeated pieces get ids of their own.
+    Only the tasks' counts are sorted and summed, never the pieces.
     """
-    draw = F.xxhash64(F.lit(seed), "doc_id", "start", "doc_tokens")
-    pieces = materialize(pieces.withColumn("draw", draw))
-    sizes = sorted(pieces.groupBy("length").count().collect())
-    firsts = [sum(count for length, count in sizes if length < 2**bucket) for bucket in range(32)]
-    bucket = F.bit_count(F.col("length") - 1)
-    tokens_before = (F.col("sequence_id") - F.lit(firsts)[bucket]) * F.col("length")
-    return (
-        sums_before(pieces, [], ["length", "draw"], sequence_id=F.lit(1))
-        .withColumns({"offset": F.lit(0).cast("long"), "bucket": bucket})
-        .withColumn("batch_no", F.call_function("div", tokens_before, F.lit(batch_tokens)))
-        .drop("draw")
+    pieces, run = materialize(pieces), ["length", "task"]
+    runs = materialize(pieces.groupBy(run).agg((F.max("place") + 1).alias("size")))
+    sizes = runs.groupBy("length").sum("size").collect()
+    firsts = [sum(size for length, size in sizes if length < 2**bucket) for bucket in range(32)]
+    bucket, sequence_id = F.bit_count(F.col("length") - 1), F.col("first_id") + F.col("place")
+    tokens_before = (sequence_id - F.lit(firsts)[bucket]) * F.col("length")
+    return join_summary(pieces, sums_before(runs, [], run, first_id=F.col("size")), run).select(
+        *pieces.drop("task", "place").columns,
+        sequence_id.alias("sequence_id"),
+        F.lit(0).cast("long").alias("offset"),
+        bucket.alias("bucket"),
+        F.call_function("div", tokens_before, F.lit(batch_tokens)).alias("batch_no"),
     )
 
 
