@@ -121,6 +121,9 @@ def test_a_reload_applies_changed_files_and_never_reports_stale_rows(spark, tmp_
     assert tags_after(first) == ["a"]
     assert tags_after(edited) == ["b"]
     assert tags_after(edited, later) == tags_after(first, later) == ["c"]
+    (tmp_path / "2" / "tags.csv").rename(tmp_path / "2" / "tags.csv.withdrawn")
+    assert tags_after(first, {}) == ["a"]
+    assert tags_after(first, later) == ["c"]
     assert tags_after(first) == ["a"]
     warehouse.publish("tags", warehouse.read("tags").limit(0))
     assert tags_after(first) == ["a"]

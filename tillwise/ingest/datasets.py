@@ -91,21 +91,12 @@ def reload_exports(
     """Apply exports in order under the schema of ``baseline``; each file replaces its table's rows.
 
     An export goes in whole or changes no table. A rerun starts at the first export that is new or
-    whose records have changed, so with the same files it changes nothing. If instead the tables
-    have since been filled from elsewhere, it starts over. Returns :func:`load_history`.
+    whose records have changed, so with the same files it changes nothing. If a table holds
+    rows that came from none of these files, it starts over. Returns :func:`load_history`.
     """
     definitions = freeze_schema(exports, warehouse, baseline)
-    digests, snapshot = exports.digests(exports.files), warehouse.snapshot()
-    history, done = snapshot.notes["history"], 0
-    for export_no, attempt in zip(exports.numbers, history):
-        files = {file.name: digests[file] for file in exports.files_of(export_no)}
-        if (attempt["export_no"], attempt["files"]) != (export_no, files):
-            break
-        done += 1
-    outlived = done == len(exports.numbers) < len(history)
-    if outlived or not all(_is_current(snapshot, name) for name in definitions):
-        done = 0
-    for export_no in exports.numbers[done:]:
+    digests = exports.digests(exports.files)
+    for export_no in exports.numbers[_still_applied(exports, digests, warehouse.snapshot()) :]:
         apply_export(exports, export_no, definitions, digests, warehouse)
     return load_history(warehouse)
 
@@ -219,6 +210,22 @@ def reconcile(exports: Exports, export_no: int, warehouse: Warehouse) -> DataFra
     )
 
 
+def _still_applied(exports: Exports, digests: Mapping[ExportFile, str], snapshot: Snapshot) -> int:
+    """How many of the first exports need not be applied again."""
+    history, fills, count = snapshot.notes["history"], snapshot.notes["fills"], 0
+    offered = {(file.export_no, file.table_name) for file in exports.files}
+    for export_no, attempt in zip(exports.numbers, history):
+        files = exports.files_of(export_no)
+        contents = {file.name: digests[file] for file in files}
+        if (attempt["export_no"], attempt["files"]) != (export_no, contents):
+            break
+        for name in () if attempt["problems"] else (file.table_name for file in files):
+            if (fills[name]["export_no"], name) not in offered or not _is_current(snapshot, name):
+                return 0
+        count += 1
+    return 0 if count == len(exports.numbers) < len(history) else count
+
+
 def _is_current(snapshot: Snapshot, name: str) -> bool:
     """Whether nobody else has written to a table since an export last filled it."""
     fill = snapshot.notes["fills"][name]

@@ -13,7 +13,10 @@ from tillwise.sources.warehouse import Warehouse
 def sales_lines_table(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """Publish the fact table that has customer, time, product and category for every order item."""
+    """Publish the fact table that has customer, time, product and category for every order item.
+
+    It is stored by month, so that SQL about a period reads no other.
+    """
     lines = Shop(spark, data_dir).lines.select(
         "item_id",
         "order_id",
@@ -27,7 +30,8 @@ def sales_lines_table(
         "quantity",
         "line_total",
     )
-    return Warehouse(spark, output_dir).publish("sales_lines", lines)
+    by_month = lines.hint("rebalance", "sale_month")
+    return Warehouse(spark, output_dir).publish("sales_lines", by_month, "sale_month")
 
 
 def dashboard_kpis(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:

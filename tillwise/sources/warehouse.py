@@ -128,8 +128,8 @@ class Transaction(Snapshot):
             partitioned_by=list(partitioned_by),
         )
 
-    def replace(self, name: str, rows: DataFrame) -> None:
-        self.create(name, rows.schema)
+    def replace(self, name: str, rows: DataFrame, *partitioned_by: str) -> None:
+        self.create(name, rows.schema, *partitioned_by)
         self.append(name, rows)
 
     def append(self, name: str, rows: DataFrame) -> None:
@@ -224,10 +224,10 @@ class Warehouse:
                 if name not in transaction:
                     transaction.create(name, schema, *partitioned_by)
 
-    def publish(self, name: str, rows: DataFrame) -> DataFrame:
+    def publish(self, name: str, rows: DataFrame, *partitioned_by: str) -> DataFrame:
         """Replace one table and return it as a reader sees it."""
         with self.transaction() as transaction:
-            transaction.replace(name, rows)
+            transaction.replace(name, rows, *partitioned_by)
         return transaction.read(name)
 
     def superseded_folders(self) -> list[str]:
