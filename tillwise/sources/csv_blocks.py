@@ -38,7 +38,7 @@ class Part(NamedTuple):
 def read_whole(parts: Sequence[Part]) -> DataFrame:
     """The records of parts that are small enough to be cut up in memory."""
     unclosed = ends_inside_quotes("text")
-    lines = "explode(if(unclosed, split(text, '\\n'), array(text)))"
+    lines = "explode(if(unclosed, split(text, '\\n'), array(text))) AS value"
     return _finished(
         _scan(parts, wholetext=True)
         .selectExpr("file_id", "start", f"posexplode({split_file('value')}) AS (place, text)")
@@ -64,7 +64,7 @@ def with_plain_lines(parts: Sequence[Part]) -> list[Part]:
 def read_lines(parts: Sequence[Part]) -> DataFrame:
     """The records of parts :func:`with_plain_lines`, straight from the files and without ids."""
     lines = _scan(parts).where("value != header_text")
-    return _finished(lines.selectExpr("file_id", "bigint(NULL)", "value", "false"))
+    return _finished(lines.selectExpr("*", "bigint(NULL) AS record_id", "false AS unclosed"))
 
 
 def read_blocks(parts: Sequence[Part]) -> DataFrame:
@@ -98,7 +98,7 @@ def read_blocks(parts: Sequence[Part]) -> DataFrame:
         .agg(F.array_join(pieces["value"], "\n"), F.lit(False))
     )
     return _finished(
-        plain.selectExpr("file_id", "record_id", "value", "false")
+        plain.selectExpr("file_id", "record_id", "value", "false AS unclosed")
         .union(numbered.where("alone").select("file_id", "record_id", "value", "unclosed"))
         .union(joined)
     )
@@ -109,19 +109,19 @@ def _scan(parts: Sequence[Part], wholetext: bool = False) -> DataFrame:
     spark, readable = parts[0].location.spark, [part.location.readable() for part in parts]
     mounts = {key: value for path in readable for key, value in path.options.items()}
     reader = spark.read.options(**mounts, lineSep="\n", wholetext=wholetext)
-    rows = reader.load([path.pattern for path in readable], "text").selectExpr(
-        "_metadata.file_path AS uri", "_metadata.file_block_start AS block", "value"
-    )
+    rows = reader.load([path.pattern for path in readable], "text")
+    block = F.expr("_metadata.file_block_start AS block")
     if len(parts) == 1:
         file_id, start, header_text, *_ = parts[0]
-        rows = rows.selectExpr("*", f"{file_id}L AS file_id", f"{start}L AS start")
-        return rows.withColumn("header_text", F.lit(header_text))
+        numbers = F.expr(f"{file_id}L AS file_id"), F.expr(f"{start}L AS start")
+        return rows.select(*numbers, F.lit(header_text).alias("header_text"), block, "value")
     listed = literal_table(
         spark,
         [(path.uri, *part[:3]) for path, part in zip(readable, parts)],
         "uri string, file_id bigint, start bigint, header_text string",
     )
     known = F.expr("coalesce(file_id, raise_error('unexpected file ' || uri))")
+    rows = rows.select(F.expr("_metadata.file_path AS uri"), block, "value")
     return rows.join(listed, "uri", "left").withColumn("file_id", known)
 
 
@@ -174,6 +174,6 @@ def _numbered(lines: DataFrame) -> DataFrame:
 
 
 def _finished(rows: DataFrame) -> DataFrame:
-    text = F.expr(without_carriage_return("record_text"))
-    named = rows.toDF("file_id", "record_id", "record_text", "unclosed")
-    return named.where(r"record_text NOT IN ('', '\r')").withColumn("record_text", text)
+    text = f"{without_carriage_return('value')} AS record_text"
+    filled = rows.where(r"value NOT IN ('', '\r')")
+    return filled.selectExpr("file_id", "record_id", text, "unclosed")

@@ -112,8 +112,7 @@ class Exports(ABC):
 def with_fields(texts: DataFrame, width: int | str) -> DataFrame:
     """Add ``fields`` and ``ragged`` from ``record_text``; ``width`` is a number or SQL for one."""
     fitted = f"slice(concat(fields, array_repeat(string(NULL), {width})), 1, {width})"
-    return (
-        texts.withColumn("fields", split_record("record_text"))
-        .withColumn("ragged", F.expr(f"size(fields) != {width}"))
-        .withColumn("fields", F.expr(f"if(ragged, {fitted}, fields)"))
+    ragged = f"size(fields) != {width}"
+    return texts.withColumn("fields", split_record("record_text")).withColumns(
+        {"ragged": F.expr(ragged), "fields": F.expr(f"if({ragged}, {fitted}, fields)")}
     )
