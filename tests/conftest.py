@@ -1,3 +1,5 @@
+import threading
+
 import pytest
 
 from tests.shops import awkward_shop, miniature_shop
@@ -32,3 +34,20 @@ def miniature(spark, tmp_path_factory) -> str:
 @pytest.fixture(scope="session")
 def awkward(spark, tmp_path_factory) -> str:
     return write_shop(tmp_path_factory.mktemp("awkward"), **awkward_shop())
+
+
+@pytest.fixture
+def losing_shuffle_output(spark):
+    scheduler, host = spark._jsc.sc().dagScheduler(), spark.conf.get("spark.driver.host")
+    done = threading.Event()
+
+    def lose_again_and_again() -> None:
+        for _ in range(20):
+            if not done.wait(0.3):
+                scheduler.workerRemoved("worker", host, "simulated loss")
+
+    thread = threading.Thread(target=lose_again_and_again)
+    thread.start()
+    yield
+    done.set()
+    thread.join()

@@ -1,7 +1,5 @@
 """Jobs give the same rows when shuffle output is lost under them, as it is with an executor."""
 
-import threading
-
 import pytest
 
 from tests.support import assert_matches_statement
@@ -9,23 +7,6 @@ from tillwise.operators import ordered
 from tillwise.plans.registry import jobs
 
 
-@pytest.fixture
-def losing_shuffle_output(spark):
-    scheduler, host = spark._jsc.sc().dagScheduler(), spark.conf.get("spark.driver.host")
-    done = threading.Event()
-
-    def lose_again_and_again() -> None:
-        for _ in range(20):
-            if not done.wait(0.3):
-                scheduler.workerRemoved("worker", host, "simulated loss")
-
-    thread = threading.Thread(target=lose_again_and_again)
-    thread.start()
-    yield
-    done.set()
-    thread.join()
-
-
 @pytest.mark.parametrize(
     "job",
     ["stockout_periods", "similar_products", "customer_identity_clusters", "load_orders_typed"],
