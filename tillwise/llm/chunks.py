@@ -38,7 +38,10 @@ def chunked(
 ) -> Iterator[pa.RecordBatch]:
     """The same rows in batches that hold at most ``chunk_bytes`` of ``text`` before their last."""
     for batch in batches:
-        yield from (batch[part] for part in _parts([batch["text"]], chunk_bytes))
+        for part in _parts([batch["text"]], chunk_bytes):
+            yield batch[part]
+            # Arrow would otherwise hold on to a chunk's buffers, also while the worker is idle.
+            pa.default_memory_pool().release_unused()
 
 
 def offsets(sizes: np.ndarray | list[int]) -> np.ndarray:

@@ -18,8 +18,8 @@ from tillwise.llm.corpus import or_empty
 
 ID_TYPE = np.dtype("<u4")
 
-# Each chunk is looked up among all remembered words, so larger chunks are cheaper.
-CHUNK_BYTES = 6 * 2**20
+# Each chunk is looked up among all remembered words, so larger chunks save time and cost memory.
+CHUNK_BYTES = 3 * 2**20
 
 # How much a worker remembers. Frequent words come early, so nothing is ever evicted.
 MEMORY_BYTES = 48 * 2**20
