@@ -40,7 +40,8 @@ def sql_on_current_tables(
     """Apply each export, publish ``customer_metrics``, and report on the customers by plain SQL.
 
     This is the loop behind a live dashboard: its query names tables, and after every attempt sees
-    just their current rows. The command ``sql`` runs any other query on ``output_dir`` later.
+    just their current rows. Every run goes through all exports. The command ``sql`` runs any other
+    query on ``output_dir`` later, without loading anything.
     """
     exports, warehouse = open_exports(spark, data_dir).as_folders(), Warehouse(spark, output_dir)
     definitions = datasets.freeze_schema(exports, warehouse)
