@@ -10,7 +10,7 @@ from tests.llm.samples import ODD_ROWS, documents, prose, words_of, write_corpus
 from tests.support import assert_same_rows, rows
 from tillwise.llm import jobs
 from tillwise.llm.bit_planes import close_pairs
-from tillwise.llm.simhash import drop_near_duplicates, near_links
+from tillwise.llm.simhash import cheapest_key_blocks, drop_near_duplicates, near_links
 
 
 def plain_fingerprint(text: str | None) -> int:
@@ -52,7 +52,7 @@ def test_bit_sliced_counters_agree_with_popcounts(radius):
     assert sorted(found) == close
 
 
-@pytest.mark.parametrize(("key_blocks", "slice_size"), [(1, 16), (2, 40), (3, 4096)])
+@pytest.mark.parametrize(("key_blocks", "slice_size"), [(1, 16), (2, 40), (3, 4096), (4, 64)])
 def test_tiles_connect_what_all_pairs_connect(spark, as_if_large, key_blocks, slice_size):
     values = clustered(600, 1).view(np.int64).tolist()
     frame = spark.createDataFrame([(value,) for value in values], "value long")
@@ -60,6 +60,14 @@ def test_tiles_connect_what_all_pairs_connect(spark, as_if_large, key_blocks, sl
     assert groups_of(values, links) == groups_of(values, all_links(values))
 
 
+def test_keys_lengthen_so_that_buckets_stay_small_at_any_size():
+    chosen = {count: cheapest_key_blocks(count) for count in (0, 10**6, 10**9, 3 * 10**10, 10**12)}
+    assert list(chosen.values()) == [2, 2, 2, 3, 4]
+    assert all(count / 2 ** (64 * blocks / (4 + blocks)) < 500 for count, blocks in chosen.items())
+    with pytest.raises(ValueError, match="radius"):
+        cheapest_key_blocks(10, radius=63)
+
+
 def test_a_dense_group_yields_far_fewer_links_than_it_has_pairs(spark):
     values = [1 << a | 1 << b for a, b in combinations(range(63), 2)]
     links = rows(near_links(spark.createDataFrame([(value,) for value in values], "value long")))

@@ -1,13 +1,15 @@
 """Near-duplicate documents by SimHash (Charikar, 2002; Manku, Jain and Das Sarma, 2007).
 
 Two fingerprints within the radius agree in some whole blocks of bits, so they meet in a bucket
-keyed by those blocks. Crowded buckets are cut into tiles of bounded size. Each tile is searched
-with bit-sliced comparisons and returns a spanning forest of its links, never all of its pairs.
+keyed by those blocks. The keys get longer as the corpus grows, which keeps the usual bucket small,
+and crowded buckets are cut into tiles of bounded size. Each tile is searched with bit-sliced
+comparisons and returns a spanning forest of its links, never all of its pairs.
 """
 
 from collections.abc import Iterable, Iterator
 from functools import partial
 from itertools import combinations, islice, repeat
+from math import comb
 
 import numpy as np
 import pyarrow as pa
@@ -26,6 +28,9 @@ SEED = 42
 
 _SHINGLES_AT_ONCE = 2**15
 
+# Searching a bucket of this size costs a fingerprint roughly as much as being shuffled into it.
+_BUCKET_WORTH_A_SHUFFLE = 1024
+
 
 def simhash(text: Column | str, shingle_words: int = 4) -> Column:
     """A bigint with the bits that are set in over half of the XXH64 hashes of a text's shingles.
@@ -84,14 +89,15 @@ def drop_near_duplicates(docs: DataFrame, shingle_words: int = 4, radius: int =
 
 
 def near_links(
-    fingerprints: DataFrame, radius: int = 4, key_blocks: int = 2, slice_size: int = 4096
+    fingerprints: DataFrame, radius: int = 4, key_blocks: int | None = None, slice_size: int = 4096
 ) -> DataFrame:
     """Pairs ``(a, b)`` that connect just what the links within ``radius`` bits connect.
 
     ``fingerprints`` has one column of distinct values. The other parameters shape the work but not
     the result: more ``key_blocks`` give more and smaller buckets, and a tile holds two slices of
-    about ``slice_size`` fingerprints.
+    about ``slice_size`` fingerprints. The default is :func:`cheapest_key_blocks`.
     """
+    key_blocks = key_blocks or cheapest_key_blocks(fingerprints.count(), radius)
     if not 0 <= radius <= 64 - key_blocks:
         raise ValueError(f"the radius must be between 0 and {64 - key_blocks}")
     value, slices = F.col("fingerprint"), F.col("slices")
@@ -116,6 +122,22 @@ def near_links(
     )
 
 
+def cheapest_key_blocks(count: int, radius: int = 4) -> int:
+    """The blocks per bucket key at which linking ``count`` distinct fingerprints costs least.
+
+    Longer keys make buckets smaller, but more of them are needed to miss no link. At radius 4 this
+    gives 15 keys up to about three billion fingerprints, then 35, and 70 from about 200 billion.
+    """
+
+    def cost(blocks: int) -> float:
+        mean_bucket = count / 2 ** (64 * blocks / (radius + blocks))
+        return comb(radius + blocks, blocks) * (1 + mean_bucket / _BUCKET_WORTH_A_SHUFFLE)
+
+    if not 0 <= radius <= 62:
+        raise ValueError("the radius must be between 0 and 62")
+    return min(range(2, 65 - radius), key=cost)
+
+
 def _text_hash() -> Column:
     return F.xxhash64("text").alias("text_hash")
 
