@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 from tests.llm.samples import ODD_ROWS, documents, prose
 from tests.support import rows
 from tillwise.llm.fingerprints import (
+    compare_corpora,
     compare_fingerprints,
     compare_versions,
     fingerprint,
@@ -35,7 +36,7 @@ def test_peeling_recovers_exactly_the_changed_paragraphs_however_many(spark):
     lines = prose(900, line_words=3).split("\n")
     pairs = [["\n".join(source.choices(lines[:n], k=n)) for _ in "ab"] for n in range(0, 300, 3)]
     long = prose(60_000)
-    pairs += [(None, ""), (None, "a"), ("a\na\na", "a")]
+    pairs += [(None, ""), (None, "a"), ("a\na\na", "a"), ("a\rb\nc", "a\rd\nc")]
     pairs += [(long, f"{long}\nmore"), (long, long.upper())]
     found = rows(versions(spark, pairs).select("n", compare_versions("a", "b")))
     for (old, new), (_, changes) in zip(pairs, found, strict=True):
@@ -68,5 +69,27 @@ def test_fingerprints_have_one_size_and_are_equal_for_equal_texts(spark):
     assert [value for (value,) in with_odd_ids] == sorted(prints)
 
 
+def test_two_versions_of_a_corpus_are_compared_by_id_and_retried_where_needed(spark, as_if_large):
+    text = prose(1200)
+    old = {1: text, 2: text, 3: text, 4: "gone", 6: None, None: "a\nb"}
+    new = {1: text, 2: f"{text}\nmore", 3: prose(600, 1), 5: "come", 6: "", None: "b\nc"}
+    repeated = documents(spark, [*old.items(), *[(2, text)] * 300])
+    found = compare_corpora(repeated, documents(spark, new.items())).collect()
+    assert Counter(row.doc_id for row in found) == Counter(old.keys() | new.keys())
+    for row in found:
+        before, after = old.get(row.doc_id), new.get(row.doc_id)
+        assert (row.removed, row.added) == (only_in(before, after), only_in(after, before))
+        assert row.likeness == pytest.approx(plain_likeness(before, after))
+        assert (row.cells > 12) == (row.doc_id == 3)
+
+
+def test_a_corpus_of_odd_rows_does_not_differ_from_itself_in_another_order(spark):
+    found = compare_corpora(documents(spark, ODD_ROWS), documents(spark, ODD_ROWS[::-1])).collect()
+    assert Counter(row.doc_id for row in found) == Counter({row[0] for row in ODD_ROWS})
+    assert all(row[1:] == ([], [], 1, 12) for row in found)
+
+
 def test_no_documents_give_no_fingerprints(spark):
-    assert fingerprint_documents(documents(spark, [])).collect() == []
+    nothing = documents(spark, [])
+    assert fingerprint_documents(nothing).collect() == []
+    assert compare_corpora(nothing, nothing).collect() == []

@@ -5,19 +5,23 @@ paragraph digests. Each digest is added to one cell in each of three rows, and a
 a sum of digests and a sum of check values. Subtracting two tables cancels the shared paragraphs,
 and the others are peeled off from cells that hold just one (Eppstein et al., 2011).
 
-A paragraph is a line with its line feed. Repeats count separately, and order does not count.
+A paragraph is what lies between line feeds. Repeats count separately, and order does not count.
 """
 
 import base64
 from collections import Counter
+from collections.abc import Iterable, Iterator
+from functools import reduce
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 import xxhash
 from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
-from tillwise.llm.chunks import offsets, text_function
+from tillwise.llm.chunks import CHUNK_BYTES, chunked, offsets, text_function, utf8
+from tillwise.sources.scratch import materialize
 
 ROWS = 3
 DEFAULT_WIDTH = 4
@@ -47,7 +51,7 @@ class _Entries(NamedTuple):
 def paragraph_digests(text: bytes) -> list[int]:
     """The XXH64 of each paragraph, seeded with the number of equal paragraphs before it."""
     seen, digests = Counter(), []
-    for paragraph in (text + b"\n").splitlines(keepends=True) if text else ():
+    for paragraph in text.split(b"\n") if text else ():
         digests.append(xxhash.xxh64_intdigest(paragraph, seen[paragraph]))
         seen[paragraph] += 1
     return digests
@@ -119,6 +123,56 @@ def compare_versions(old: Column | str, new: Column | str, width: int = DEFAULT_
     return text_function(compare, pa.struct(_VERSIONS))(old, new)
 
 
+def compare_corpora(old: DataFrame, new: DataFrame, width: int = DEFAULT_WIDTH) -> DataFrame:
+    """Every ``doc_id`` of two versions of a corpus, with the fields of :func:`compare_fingerprints`.
+
+    The versions meet as fingerprints, not as texts. Only the documents that changed too much for
+    theirs are picked out and sketched again, larger each time, until all are solved.
+
+    A document that one version lacks counts there as empty, like a null text. Null is an id like
+    any other, and of the rows that share an id the text of lowest hash counts. Texts count whole,
+    further columns are ignored, and no rows give no rows.
+    """
+    columns = F.struct("doc_id").alias("key"), utf8("text").alias("text")
+    pending = old.select(*columns, F.lit(False).alias("is_new")).union(
+        new.select(*columns, F.lit(True))
+    )
+    solved = []
+    while True:
+        compared = materialize(_compare_by_key(pending, width))
+        solved.append(compared.where("changes IS NOT NULL").select("key.doc_id", "changes.*"))
+        failed = materialize(compared.where("changes IS NULL").select("key"))
+        if failed.isEmpty():
+            return reduce(DataFrame.union, solved)
+        pending = materialize(pending.join(failed, "key", "left_semi"))
+        width *= _GROWTH
+
+
+def _compare_by_key(versions: DataFrame, width: int) -> DataFrame:
+    blank = np.zeros((1, ROWS, width), _CELL)
+    # A short text gets as large a table as its long counterpart, so the tables bound a batch too.
+    rows_at_once = max(CHUNK_BYTES // blank.nbytes, 1)
+
+    def sketched(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in chunked(batches):
+            for start in range(0, len(batch), rows_at_once):
+                part = batch[start : start + rows_at_once]
+                tables = _tables(_paragraphs(part["text"]), len(part), width)
+                yield part.drop_columns("text").append_column("fingerprint", _serialized(tables))
+
+    def chosen(side: Column) -> Column:
+        lowest = F.min(F.when(side, F.struct("text_hash", "fingerprint")))
+        return F.coalesce(lowest["fingerprint"], F.lit(_serialized(blank)[0].as_py()))
+
+    hashed, is_new = versions.withColumn("text_hash", F.xxhash64("text")), F.col("is_new")
+    return (
+        hashed.mapInArrow(sketched, hashed.drop("text").schema.add("fingerprint", "string"))
+        .groupBy("key")
+        .agg(chosen(~is_new).alias("old"), chosen(is_new).alias("new"))
+        .select("key", compare_fingerprints("old", "new").alias("changes"))
+    )
+
+
 def _paragraphs(texts: pa.Array) -> _Entries:
     # A digest that stood twice in a table could never be peeled, so colliding ones count once.
     each = [set(paragraph_digests(text)) for text in texts.to_pylist()]
