@@ -154,6 +154,14 @@ def awkward_shop(seed: int = 5) -> dict[str, list[dict]]:
             for _ in range(40)
         ],
         "order_feed": feed + feed[:20] + feed[3:4] * 80,
+        "outlet_movements": [
+            shelf(movement_type=kind, quantity=units, occurred_at=str(moment(2025)))
+            for kind, units in [("sale", -1), ("sale", "-0.5"), ("purchase", 2), ("count", 0)] * 99
+        ],
+        "marketplace_items": [
+            {"basket_id": n // 3, "product_variant_id": n % 60, "quantity": pick([-1, 0, 1, 1, 2])}
+            for n in range(600)
+        ],
         **archived(awkward_exports()),
     }
 

@@ -34,6 +34,9 @@ _MAX_LOST_SHARE = 0.99
 _ANY_SHARE = [step / 40 for step in range(41)]
 _ANY_SHARE_CHANCE = 0.02
 
+# For one shelf's sales rate, that of its variant in all outlets is worth this many units.
+_PRIOR_UNITS = 5
+
 
 def lost_sales(
     orders: DataFrame,
@@ -77,6 +80,69 @@ def lost_sales(
     )
 
 
+def turned_away_demand(movements: DataFrame, variants: DataFrame, as_of: date = AS_OF) -> DataFrame:
+    """Per product and month with a stockout: the units lost, from a ledger that books every sale.
+
+    Such a ledger shows what each stockout did. If the balance went on falling, customers ordered
+    ahead and nothing was lost; that time is ``back_order_days``, a part of ``stockout_days``. In
+    any other, the shelf lost its usual share of the outlet's sales, learned from all its other
+    time. ``demand_units`` adds the loss to ``sold_units``, and ``lost_revenue`` is at list price.
+    A shelf counts from its first movement, and unknown variants are left out.
+    """
+    horizon = as_of + timedelta(days=1)
+    end = F.lit(horizon.isoformat()).cast("timestamp_ntz")
+    units = F.expr("if(movement_type = 'sale', -quantity, 0)")
+    movements = movements.where(before("occurred_at", horizon)).withColumn("sold", units)
+    shelves = materialize(
+        movements.groupBy(*SHELF).agg(
+            F.min("occurred_at").alias("started_at"), F.sum("sold").cast("double").alias("sold")
+        )
+    )
+    sales = movements.where("sold > 0").withColumnRenamed("occurred_at", "placed_at")
+    clock = materialize(_store_clock(sales, shelves, horizon))
+    stockouts = materialize(_with_exposure(_by_month(_judged_periods(movements), end), clock))
+    rates = _shelf_rates(_with_exposure(shelves.withColumn("ended_at", end), clock), stockouts)
+    lost = join_summary(stockouts, rates, SHELF).selectExpr(
+        "product_variant_id",
+        "sale_month",
+        "days",
+        "if(back_ordered, days, 0) AS back_order_days",
+        "if(back_ordered, 0, exposure * rate) AS lost",
+    )
+    sold = movements.select(SHELF[0], month_of("occurred_at").alias("sale_month"), "sold")
+    catalogue = variants.selectExpr("id AS product_variant_id", "product_id", "sale_price")
+    months = aggregate_joined(
+        lost.unionByName(sold, allowMissingColumns=True).join(catalogue, "product_variant_id"),
+        ["product_id", "sale_month"],
+        F.round(F.sum("days"), 4).alias("stockout_days"),
+        F.round(F.sum("back_order_days"), 4).alias("back_order_days"),
+        F.round(F.sum("lost"), 4).alias("lost_units"),
+        F.round(F.expr("sum(lost * sale_price)"), 2).alias("lost_revenue"),
+        F.zeroifnull(F.sum("sold")).alias("sold_units"),
+    )
+    demand = F.col("sold_units") + F.col("lost_units")
+    return months.where("stockout_days IS NOT NULL").withColumn("demand_units", demand)
+
+
+def _judged_periods(movements: DataFrame) -> DataFrame:
+    """The stockouts, each ``back_ordered`` if its balance fell below the one that began it."""
+    ledger = materialize(running_balances(movements))
+    empty = ledger.where("balance <= 0").selectExpr(*SHELF, "occurred_at AS started_at", "balance")
+    periods = empty_periods(ledger).join(empty, [*SHELF, "started_at"])
+    return periods.withColumn("back_ordered", F.col("lowest_balance") < F.col("balance"))
+
+
+def _shelf_rates(tracked: DataFrame, stockouts: DataFrame) -> DataFrame:
+    """Each shelf's ``rate``: its units per sale of the outlet, while it turned nobody away."""
+    shut = stockouts.where("NOT back_ordered").selectExpr(*SHELF, "0D AS sold", "-exposure")
+    sums = (F.greatest(F.sum(name), F.lit(0)).alias(name) for name in ("sold", "exposure"))
+    selling = tracked.select(*SHELF, "sold", "exposure").union(shut).groupBy(*SHELF).agg(*sums)
+    everywhere = Window.partitionBy("product_variant_id")
+    per_unit = F.try_divide(F.sum("exposure").over(everywhere), F.sum("sold").over(everywhere))
+    rate = F.try_divide(F.col("sold") + _PRIOR_UNITS, F.col("exposure") + _PRIOR_UNITS * per_unit)
+    return selling.select(*SHELF, F.zeroifnull(rate).alias("rate"))
+
+
 def _ledger_with_sales(movements: DataFrame, lines: DataFrame, shelves: DataFrame) -> DataFrame:
     """Running balances, with the units ``sold`` at each instant since the shelf's ledger began."""
     sales = lines.join(shelves, SHELF).where("placed_at > started_at")
@@ -99,17 +165,15 @@ def _store_clock(orders: DataFrame, shelves: DataFrame, horizon: date) -> DataFr
     )
 
 
-def _monthly_stockouts(
-    periods: DataFrame, end: Column, clock: DataFrame, variants: DataFrame
-) -> DataFrame:
-    """Per variant and month: its exposure while out of stock, and the part that was a shortage."""
+def _by_month(periods: DataFrame, end: Column) -> DataFrame:
+    """Cut stockouts at the turns of the months, closing those that are still open at ``end``."""
     months = F.sequence(month_of("started_at"), month_of("ended_at"), F.expr("INTERVAL 1 MONTH"))
-    pieces = (
+    return (
         periods.withColumn("restocked", F.isnotnull("ended_at"))
         .withColumn("ended_at", F.coalesce("ended_at", end))
         .withColumn("sale_month", F.explode(months))
         .selectExpr(
-            *SHELF,
+            *periods.drop("started_at", "ended_at").columns,
             "sale_month",
             "restocked",
             "greatest(started_at, cast(sale_month AS timestamp_ntz)) AS started_at",
@@ -118,9 +182,15 @@ def _monthly_stockouts(
         .where("started_at < ended_at")
         .withColumn("days", _days_between("started_at", "ended_at"))
     )
+
+
+def _monthly_stockouts(
+    periods: DataFrame, end: Column, clock: DataFrame, variants: DataFrame
+) -> DataFrame:
+    """Per variant and month: its exposure while out of stock, and the part that was a shortage."""
     catalogue = variants.withColumnRenamed("id", "product_variant_id")
     return aggregate_joined(
-        _with_exposure(pieces, clock).join(catalogue, "product_variant_id"),
+        _with_exposure(_by_month(periods, end), clock).join(catalogue, "product_variant_id"),
         ["product_variant_id", "product_id", "sale_price", "sale_month"],
         F.sum("exposure").alias("exposure_out"),
         F.expr("sum(exposure) FILTER (WHERE is_active OR restocked) AS exposure_short"),

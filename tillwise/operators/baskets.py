@@ -22,6 +22,13 @@ def order_baskets(lines: DataFrame) -> DataFrame:
     return aggregate_joined(lines, keys, F.count("*").alias("lines")).select(*keys)
 
 
+def marketplace_baskets(items: DataFrame, variants: DataFrame) -> DataFrame:
+    """:func:`order_baskets` of marketplace lines; those without units or a known variant go."""
+    lines = items.where("quantity > 0").selectExpr("basket_id AS order_id", "product_variant_id")
+    products = variants.selectExpr("id AS product_variant_id", "product_id")
+    return order_baskets(lines.join(products, "product_variant_id"))
+
+
 def basket_complements(baskets: DataFrame, min_baskets: int = 5) -> DataFrame:
     """Both directions of the pairs that share enough baskets, and more than chance would give."""
     wide = "decimal(19,0)"

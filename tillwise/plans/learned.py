@@ -6,10 +6,10 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 
 from tillwise.defaults import AS_OF, SHELF_SIZE, TEST_MONTHS, TEST_START
-from tillwise.functions.dates import add_months
+from tillwise.functions.dates import add_months, before
 from tillwise.models import complements, demand, lost_sales, repurchase, segments, tastes
 from tillwise.operators import holdout
-from tillwise.operators.baskets import order_baskets
+from tillwise.operators.baskets import marketplace_baskets, order_baskets
 from tillwise.operators.demand import monthly_demand
 from tillwise.operators.interactions import buyer_counts
 from tillwise.operators.recommend import popular_recommendations
@@ -94,3 +94,23 @@ def lost_sales_estimate(spark: SparkSession, data_dir: str, as_of: date = AS_OF)
     shop = Shop(spark, data_dir)
     movements = shop.table("stock_movements")
     return lost_sales.lost_sales(shop.orders, shop.lines, movements, shop.variants, as_of)
+
+
+def outlet_lost_sales(spark: SparkSession, data_dir: str, as_of: date = AS_OF) -> DataFrame:
+    """The demand that the outlets turned away per product and month, back orders set apart."""
+    shop = Shop(spark, data_dir)
+    return lost_sales.turned_away_demand(shop.table("outlet_movements"), shop.variants, as_of)
+
+
+def marketplace_complements(
+    spark: SparkSession, data_dir: str, n: int = SHELF_SIZE, until: date | None = None
+) -> DataFrame:
+    """What to offer beside each product on the marketplace, also if it never sold there.
+
+    With ``until``, only the lines sold before that day are learned from, so later ones can test it.
+    """
+    shop = Shop(spark, data_dir)
+    items = shop.table("marketplace_items")
+    known = items.where(before("sold_at", until)) if until else items
+    baskets = materialize(marketplace_baskets(known, shop.variants))
+    return complements.learn_complements(shop.products, shop.categories, baskets, n)

@@ -50,6 +50,12 @@ SCHEMAS = {
     "stock_levels": """
         product_variant_id bigint, location_id bigint, quantity_on_hand decimal(18,4),
         reorder_point string, updated_at timestamp_ntz""",
+    "outlet_movements": """
+        id bigint, product_variant_id bigint, location_id bigint, movement_type string,
+        quantity decimal(18,4), occurred_at timestamp_ntz""",
+    "marketplace_items": """
+        id bigint, basket_id bigint, product_variant_id bigint, quantity int,
+        sold_at timestamp_ntz""",
     "export_files": "file_id bigint, export_no int, file_name string, header_text string",
     "export_records": "record_id bigint, file_id bigint, record_text string",
 }
