@@ -101,5 +101,11 @@ def test_exactly_one_row_of_each_group_stays_unchanged(spark):
     assert rows(kept) == rows(documents(spark, [(2, a), (2, b), (None, c), (7, None)]))
 
 
+def test_a_row_repeated_in_every_partition_stays_once(spark, as_if_large):
+    others = [(n, prose(50, n)) for n in range(1, 30)]
+    docs = documents(spark, [*others, *[(0, prose(50))] * 400, (99, prose(50))]).repartition(4)
+    assert rows(drop_near_duplicates(docs), "doc_id") == [(n,) for n in range(30)]
+
+
 def test_no_documents_give_no_groups(spark, empty_corpus):
     assert jobs.simhash_groups(spark, empty_corpus).collect() == []

@@ -21,7 +21,7 @@ from tillwise.llm.bit_planes import close_pairs
 from tillwise.llm.chunks import text_function
 from tillwise.llm.corpus import whole_row
 from tillwise.operators.components import connected_components
-from tillwise.operators.joins import join_summary
+from tillwise.operators.joins import aggregate_joined, join_summary
 from tillwise.sources.scratch import materialize
 
 SEED = 42
@@ -80,12 +80,18 @@ def near_duplicate_groups(docs: DataFrame, shingle_words: int = 4, radius: int =
 def drop_near_duplicates(docs: DataFrame, shingle_words: int = 4, radius: int = 4) -> DataFrame:
     """Keep exactly one row, the leader, of each of the :func:`near_duplicate_groups`.
 
-    Of rows that are equal in both id and text, any one stays.
+    Of rows that are equal in both id and text, any one stays. Texts are shuffled only if Spark
+    finds the keys of the rows that go too large to broadcast.
     """
     groups = near_duplicate_groups(docs, shingle_words, radius)
-    leaders = groups.where("is_leader").select(F.struct("doc_id", "text_hash").alias("key"))
+    keys = groups.groupBy(F.struct("doc_id", "text_hash").alias("key"), "is_leader").count()
+    surplus = materialize(keys.where("NOT is_leader OR count > 1"))
     keyed = docs.select(F.struct("doc_id", _text_hash()).alias("key"), whole_row())
-    return keyed.dropDuplicates(["key"]).join(leaders, "key", "left_semi").select("document.*")
+    kept = keyed.join(surplus, "key", "left_anti")
+    if not (repeated := surplus.where("is_leader")).isEmpty():
+        repeats = keyed.join(repeated, "key", "left_semi")
+        kept = kept.union(aggregate_joined(repeats, ["key"], F.any_value("document")))
+    return kept.select("document.*")
 
 
 def near_links(
