@@ -127,5 +127,29 @@ def test_redaction_merges_overlaps_and_touches_nothing_else(spark):
     assert redacted.dtypes == docs.dtypes and rows(redacted) == rows(expected)
 
 
+def test_a_rule_may_look_beyond_its_match(spark):
+    rules = [
+        SecretRule("pin", "(?<=pin )[0-9]+", min_length=4),
+        SecretRule("code", "code ([0-9]+)(?=!)", group=1, min_length=2),
+    ]
+    found = find_secrets(documents(spark, [(1, "pin 12 pin 1234 code 1! code 12! code 34")]), rules)
+    assert rows(found) == [(1, [(11, 0, 15, "pin"), (24, 1, 31, "code")])]
+
+
+def test_secrets_are_redacted_whole_however_long_and_also_if_cut_off(spark):
+    begin, end = (f"-----{word} PGP PRIVATE KEY BLOCK-----" for word in ("BEGIN", "END"))
+    line = "\n" + "x" * 64
+    changes = {
+        f"a {begin}{line * 2000}{'-x' * 20_000}\n=xxxx\n{end} b": "a [REDACTED] b",
+        f"a {begin}\nVersion: none\n{line * 20_000}\nand so on": "a [REDACTED]\nand so on",
+        f'"{begin}{line * 3}" b'.replace("\n", "\\n"): '"[REDACTED]" b',
+        f"{begin} b {begin}{line}\n{end}": "[REDACTED] b [REDACTED]",
+        f"db://:{'x' * 500}@host": "db[REDACTED]host",
+        "http://host:8080/a@b": "http://host:8080/a@b",
+    }
+    redacted = redact_secrets(documents(spark, enumerate(changes)))
+    assert rows(redacted, "doc_id", "text") == list(enumerate(changes.values()))
+
+
 def test_no_documents_give_no_secrets(spark, empty_corpus):
     assert jobs.secret_spans(spark, empty_corpus).collect() == []

@@ -4,7 +4,7 @@ from typing import NamedTuple
 
 
 class SecretRule(NamedTuple):
-    """A pattern, in the syntax that Java and Python share.
+    """A pattern, in the syntax that Java and Python share, that matches no empty string.
 
     Its matches are taken leftmost and without overlap. Then those are dropped whose capturing
     ``group`` is shorter than ``min_length``.
@@ -34,7 +34,11 @@ FORMAT_RULES = (
     SecretRule(
         "private_key",
         r"-----BEGIN [A-Z ]{0,20}PRIVATE KEY(?: BLOCK)?-----"
-        r"(?:[\s\S]{0,16384}?-----END [A-Z ]{0,40}-----)?",
+        # All up to the closing line. The search stops at any five dashes, which keeps it linear.
+        r"(?:(?:[^-]++|-(?!----))*+-----END [A-Z ]{0,40}-----"
+        # Or, in a key that was cut off, its headers and Base64, also between escaped line ends.
+        r"|(?:(?:\s|\\[rn])*+"
+        r"(?:(?:Proc-Type|DEK-Info|Version|Comment): [^\r\n\\]*+|[A-Za-z0-9+/=]{16,}+))*+)",
     ),
     SecretRule("session_access", r"\bASIA[A-Z0-9]{16}\b"),
     SecretRule("github", r"\b(?:gh[pousr]_[A-Za-z0-9]{36,}|github_pat_[A-Za-z0-9_]{22,})"),
@@ -52,7 +56,7 @@ FORMAT_RULES = (
         "jwt", r"(?<![A-Za-z0-9_-])eyJ[A-Za-z0-9_-]{8,}\.eyJ[A-Za-z0-9_-]{8,}\.[A-Za-z0-9_-]{8,}"
     ),
     SecretRule("authorization", r"(?i)authorization: (?:bearer|basic) [a-z0-9+/_.=~-]{16,}"),
-    SecretRule("url_password", r"://[^\x00-\x20/:@]{1,64}:[^\x00-\x20/@]{3,128}@"),
+    SecretRule("url_password", r"://[^\x00-\x20/:@]*+:[^\x00-\x20/@]{3,}+@"),
 )
 
 DEFAULT_RULES = BASE_RULES + FORMAT_RULES

@@ -116,9 +116,8 @@ def _verified(text: Column, rule: Column, rule_no: Column) -> Column:
 
     def located(matches: Column) -> Column:
         def spans(ends: Column) -> Column:
-            def span(match: Column, at: Column) -> Column:
-                secret = F.call_function("regexp_extract", match, rule.pattern, rule.group)
-                start, end = ends[at + 1] - F.length(match), ends[at + 1]
+            def span(secret: Column, at: Column) -> Column:
+                start, end = ends[at + 1] - F.length(matches[at]), ends[at + 1]
                 found = F.struct(
                     start.alias("start"),
                     rule_no.alias("rule_no"),
@@ -127,8 +126,11 @@ def _verified(text: Column, rule: Column, rule_no: Column) -> Column:
                 )
                 return F.when(F.length(secret) >= rule.min_length, found)
 
-            return F.array_compact(F.transform(matches, span))
+            return F.array_compact(F.transform(secrets, span))
 
+        # Groups are taken from the whole text, because a pattern may look beyond its match.
+        groups = F.regexp_extract_all(text, rule.pattern, rule.group)
+        secrets = F.when(rule.group == 0, matches).otherwise(groups)
         gaps = F.slice(F.split(text, rule.pattern), 1, F.size(matches))
         steps = F.zip_with(gaps, matches, lambda gap, match: F.length(gap) + F.length(match))
         found = let(scan(steps, operator.add), spans)
