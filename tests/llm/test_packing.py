@@ -44,6 +44,14 @@ def test_written_buckets_hold_full_batches_and_give_the_documents_back(spark, tm
         assert size * length == 32 or size * length < 32 and (length, number + 1) not in batches
 
 
+def test_the_copies_of_a_document_go_to_different_batches(spark):
+    docs = documents(spark, [(number // 2, "a b c") for number in range(120)]).coalesce(1)
+    encoder = Encoder(spark, installed_tokenizer(jobs.TOKENIZER), end_id=1)
+    found = bucket_sequences(decompose(docs, encoder), batch_tokens=40).collect()
+    assert Counter(piece.batch_no for piece in found) == dict.fromkeys(range(12), 10)
+    assert len({(piece.doc_id, piece.batch_no) for piece in found}) == 120
+
+
 def test_other_lengths_than_powers_of_two_are_refused(spark):
     with pytest.raises(ValueError, match="power of two"):
         decompose(documents(spark, []), None, 2000)

@@ -5,6 +5,8 @@ piece is one sequence, and sequences of equal length form a bucket from which ba
 (Pouransari et al., "Dataset decomposition", 2024).
 """
 
+import itertools
+import math
 from collections.abc import Iterable, Iterator
 
 import numpy as np
@@ -20,6 +22,7 @@ from tillwise.operators.joins import join_summary
 from tillwise.sources.scratch import materialize
 
 _PIECES = "doc_id long, start long, length long, doc_tokens long, ids binary, task long, place long"
+_GOLDEN_SECTION = (math.sqrt(5) - 1) / 2
 
 
 def decompose(docs: DataFrame, encoder: Encoder, max_length: int = 2048) -> DataFrame:
@@ -68,14 +71,20 @@ def bucket_sequences(pieces: DataFrame, batch_tokens: int = 2**19) -> DataFrame:
     In place of ``task`` and ``place`` come ``sequence_id`` (gapless from 0, bucket after bucket),
     ``offset`` (always 0), ``bucket`` (the binary logarithm of the length) and ``batch_no``, which
     counts the batches of ``batch_tokens`` within the bucket. Repeated pieces get ids of their own.
-    Only the tasks' counts are sorted and summed, never the pieces.
+    Neighbours, such as the copies of a document, are dealt to batches far apart. Only the tasks'
+    counts are sorted and summed, never the pieces.
     """
     pieces, run = materialize(pieces), ["length", "task"]
     runs = materialize(pieces.groupBy(run).agg((F.max("place") + 1).alias("size")))
-    sizes = runs.groupBy("length").sum("size").collect()
-    firsts = [sum(size for length, size in sizes if length < 2**bucket) for bucket in range(32)]
+    by_length = dict(runs.groupBy("length").sum("size").collect())
+    sizes = [by_length.get(2**bucket, 0) for bucket in range(32)]
     bucket, sequence_id = F.bit_count(F.col("length") - 1), F.col("first_id") + F.col("place")
-    tokens_before = (sequence_id - F.lit(firsts)[bucket]) * F.col("length")
+    first, size, stride = (
+        F.lit(by_bucket)[bucket]
+        for by_bucket in (offsets(sizes).tolist(), sizes, list(map(_stride, sizes)))
+    )
+    turn = (sequence_id - first).cast("decimal(19,0)") * stride % size
+    tokens_before = turn.cast("long") * F.col("length")
     return join_summary(pieces, sums_before(runs, [], run, first_id=F.col("size")), run).select(
         *pieces.drop("task", "place").columns,
         sequence_id.alias("sequence_id"),
@@ -88,3 +97,9 @@ def bucket_sequences(pieces: DataFrame, batch_tokens: int = 2**19) -> DataFrame:
 def write_buckets(pieces: DataFrame, path: str) -> None:
     """Write pieces or sequences into a new folder, with one subfolder for each length."""
     pieces.write.partitionBy("length").parquet(path)
+
+
+def _stride(size: int) -> int:
+    """A step that visits each of ``size`` places on a circle once, and spreads any run evenly."""
+    steps = itertools.count(round(size * _GOLDEN_SECTION))
+    return next(step for step in steps if math.gcd(step, size) == 1)
