@@ -5,10 +5,11 @@ from itertools import permutations
 
 import numpy as np
 import pytest
+from pyspark.sql import DataFrameWriter
 
 from tests.llm.samples import ODD_ROWS, as_table, prose, write_corpus
 from tests.support import assert_same_rows, configured
-from tillwise.llm import jobs
+from tillwise.llm import jobs, sharding
 from tillwise.llm.sharding import Shards, reshard
 from tillwise.llm.transfers import cheapest_transfers
 
@@ -81,5 +82,26 @@ def test_every_odd_row_is_placed_once(spark, tmp_path):
     assert all(0 <= row.shard < 40 and row.grown_shard is None for row in found)
 
 
+@pytest.mark.parametrize("limit", [sharding.MAX_BROADCAST_BYTES, 0])
+def test_texts_are_shuffled_only_beyond_the_size_limit_of_the_lists(
+    spark, as_if_large, tmp_path, monkeypatch, limit
+):
+    write, plans = DataFrameWriter.parquet, []
+
+    def watched(writer: DataFrameWriter, path: str) -> None:
+        if "text" in writer._df.columns:
+            plans.append(writer._df._jdf.queryExecution().executedPlan().toString())
+        write(writer, path)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", watched)
+    monkeypatch.setattr(sharding, "MAX_BROADCAST_BYTES", limit)
+    data_dir = write_corpus(tmp_path, [(number, "text") for number in range(12)])
+    old = Shards.one_per_file(spark, f"{data_dir}/documents.parquet")
+    after = reshard(old, [1, 1, 1], str(tmp_path / "new")).rows().collect()
+    assert ["Exchange hashpartitioning" in plan for plan in plans] == [limit == 0]
+    assert shard_sizes(after) == {0: 80, 1: 80, 2: 80}
+    assert_gapless(after)
+
+
 def test_no_documents_give_no_shards(spark, empty_corpus):
     assert jobs.balanced_shards(spark, empty_corpus).collect() == []

@@ -28,6 +28,9 @@ from tillwise.sources.scratch import literal_table, materialize
 # What a row is taken to weigh beside its text.
 ROW_BYTES = 16
 
+# Lists of files or blocks up to this size are broadcast: enough for about a million files.
+MAX_BROADCAST_BYTES = 192 * 2**20
+
 
 class ShardFile(NamedTuple):
     uri: str
@@ -80,7 +83,7 @@ class Shards:
             return literal_table(self.spark, [], places.add("document", self.schema))
         paths = [Location(self.spark, unquote(file.uri)).pattern for file in self.files]
         table = self.spark.read.schema(self.schema).parquet(*paths, recursiveFileLookup=True)
-        listed = literal_table(self.spark, self.files, "uri string, shard int, first long, n long")
+        listed = _lookup(self.spark, self.files, "uri string, shard int, first long, n long")
         size = F.octet_length(or_empty("document.text")).cast("long") + ROW_BYTES
         return (
             table.select(whole_row(), _origin(table).alias("origin"))
@@ -116,7 +119,7 @@ def plan_blocks(
     for old, new in sorted(transfers, key=stayers_first):
         cuts.append((old, new, dealt[old], dealt[old] + transfers[old, new]))
         dealt[old] += transfers[old, new]
-    ranges = literal_table(rows.sparkSession, cuts, "shard int, new int, low long, high long")
+    ranges = _lookup(rows.sparkSession, cuts, "shard int, new int, low long, high long")
     found = (
         sums_before(rows, ["shard"], ["slot"], before=F.col("size"))
         .join(ranges, "shard")
@@ -155,6 +158,17 @@ def reshard(
     return Shards.open(spark, target)
 
 
+def _lookup(spark: SparkSession, entries: Sequence[Sequence], columns: str) -> DataFrame:
+    """A list to join the rows with. They are shuffled only if it exceeds ``MAX_BROADCAST_BYTES``.
+
+    Spark's own threshold would have every text shuffled from a few hundred thousand files on.
+    """
+    values = (value for entry in entries for value in entry)
+    size = sum(8 + len(value.encode()) if isinstance(value, str) else 8 for value in values)
+    table = literal_table(spark, entries, columns)
+    return F.broadcast(table) if size <= MAX_BROADCAST_BYTES else table
+
+
 def _origin(table: DataFrame) -> Column:
     return table.metadataColumn("_metadata")
 
@@ -176,7 +190,7 @@ def _rewrite(affected: Shards, blocks: Sequence[Block], folder: Location) -> lis
     within = F.expr("shard = old_shard AND slot BETWEEN old_slot AND old_slot + rows - 1")
     moved = (
         affected.rows()
-        .join(literal_table(spark, blocks, columns), within)
+        .join(_lookup(spark, blocks, columns), within)
         .select(
             "document.*",
             F.expr("slot - old_slot + new_slot").alias(slot),
