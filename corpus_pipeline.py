@@ -14,7 +14,8 @@ from tillwise.llm.packing import bucket_sequences
 from tillwise.llm.quality import fit_likelihood_ratios, keep_quality
 from tillwise.llm.secret_scan import redact_secrets
 from tillwise.llm.simhash import drop_near_duplicates
-from tillwise.sources.scratch import materialize
+from tillwise.sources.scratch import scratch_folder, short_lived_scratch
+from tillwise.sources.warehouse import Warehouse
 
 
 def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -52,8 +53,37 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply :data:`STAGES` to the table ``documents`` in ``sf_dir``."""
-    docs = read_documents(spark, sf_dir)
-    for _, stage in STAGES:
-        docs = materialize(stage(spark, docs, sf_dir))
+    """Apply :data:`STAGES` to the table ``documents`` in ``sf_dir``.
+
+    Once a stage's result is written, its scratch and the result before it are removed, so copies of
+    the corpus do not pile up. The last result stays until the application ends.
+    """
+    docs, previous = read_documents(spark, sf_dir), None
+    for name, stage in STAGES:
+        folder = scratch_folder(spark, name)
+        with short_lived_scratch():
+            result = stage(spark, docs, sf_dir)
+            result.write.parquet(folder.path)
+        if previous is not None:
+            previous.remove()
+        docs, previous = spark.read.schema(result.schema).parquet(folder.pattern), folder
+    return docs
+
+
+def publish(
+    spark: SparkSession, sf_dir: str, output_dir: str, start_at: str | None = None
+) -> DataFrame:
+    """Like :func:`run`, but keep each stage's result as a table of its name in ``output_dir``.
+
+    A table appears whole or not at all. After a failure, or to change a later stage, name the stage
+    to ``start_at``: it takes the table of the one before, and the earlier stages are not run again.
+    """
+    warehouse, names = Warehouse(spark, output_dir), [name for name, _ in STAGES]
+    if start_at is not None and start_at not in names:
+        raise ValueError(f"there is no stage {start_at}; the stages: {', '.join(names)}")
+    first = names.index(start_at) if start_at else 0
+    docs = warehouse.read(names[first - 1]) if first else read_documents(spark, sf_dir)
+    for name, stage in STAGES[first:]:
+        with short_lived_scratch():
+            docs = warehouse.publish(name, stage(spark, docs, sf_dir))
     return docs

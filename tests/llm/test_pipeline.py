@@ -1,12 +1,16 @@
 """The stages in their order, on a made-up corpus with made-up credentials."""
 
+from pathlib import Path
+
 import numpy as np
 import pytest
 
 import corpus_pipeline
 from tests.llm.samples import ODD_ROWS, prose, token_ids, words_of, write_corpus
+from tests.support import rows
 from tillwise.llm.corpus import read_documents
-from tillwise.sources.scratch import materialize
+from tillwise.sources.scratch import materialize, scratch_folder
+from tillwise.sources.warehouse import Warehouse
 
 CLEAN = [(100 + n, prose(300, 100 + n), "en", f"src{n % 4}") for n in range(80)]
 PLANTED = [
@@ -18,6 +22,11 @@ PLANTED = [
 ]
 
 
+def dropping(doc_id: int):
+    """A stage that drops one document, and takes some scratch to do so."""
+    return lambda spark, docs, data_dir: materialize(docs.where(docs.doc_id != doc_id))
+
+
 def test_each_stage_acts_on_what_the_one_before_kept(spark, tmp_path):
     odd = [row for row in ODD_ROWS if len(row[1] or "") < 100_000]
     data_dir = write_corpus(tmp_path, [*CLEAN, *PLANTED, *odd], trusted=range(100, 140))
@@ -42,5 +51,29 @@ def test_each_stage_acts_on_what_the_one_before_kept(spark, tmp_path):
     assert sorted(packed) == sorted(token for row in mixed for token in token_ids(row.text, 1))
 
 
+def test_a_run_leaves_only_its_last_result_in_the_shared_folder(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(corpus_pipeline, "STAGES", [(f"no_{n}", dropping(n)) for n in (100, 101)])
+    data_dir, scratch = write_corpus(tmp_path, CLEAN[:3]), Path(scratch_folder(spark, "probe").path)
+    before = set(scratch.parent.iterdir())
+    assert rows(corpus_pipeline.run(spark, data_dir), "doc_id") == [(102,)]
+    assert len(set(scratch.parent.iterdir()) - before) == 1
+    assert read_documents(spark, data_dir).count() == 3
+
+
+def test_a_failed_run_resumes_from_the_last_published_stage(spark, tmp_path, monkeypatch):
+    def failing(*_):
+        raise RuntimeError("stopped")
+
+    data_dir, out = write_corpus(tmp_path, CLEAN[:3]), str(tmp_path / "out")
+    monkeypatch.setattr(corpus_pipeline, "STAGES", [("first", dropping(100)), ("last", failing)])
+    with pytest.raises(RuntimeError, match="stopped"):
+        corpus_pipeline.publish(spark, data_dir, out)
+    monkeypatch.setattr(corpus_pipeline, "STAGES", [("first", failing), ("last", dropping(101))])
+    corpus_pipeline.publish(spark, data_dir, out, start_at="last")
+    assert rows(Warehouse(spark, out).read("last"), "doc_id") == [(102,)]
+    with pytest.raises(ValueError, match="first, last"):
+        corpus_pipeline.publish(spark, data_dir, out, start_at="other")
+
+
 def test_an_empty_corpus_gives_no_sequences(spark, empty_corpus):
     assert corpus_pipeline.run(spark, empty_corpus).collect() == []
