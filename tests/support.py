@@ -43,6 +43,24 @@ def configured(spark: SparkSession, settings: Mapping[str, object]) -> Iterator[
                 spark.conf.set(key, value)
 
 
+def shuffled_rows(frame: DataFrame) -> int:
+    """Run a frame, and add up the rows that all its shuffles wrote."""
+
+    def below(node) -> int:
+        if node.nodeName() == "AdaptiveSparkPlan":
+            return below(node.executedPlan())
+        if node.nodeName().endswith("QueryStage"):
+            return below(node.plan())
+        children = node.children()
+        total = sum(below(children.apply(n)) for n in range(children.size()))
+        if node.nodeName() == "Exchange":
+            total += node.metrics().apply("shuffleRecordsWritten").value()
+        return total
+
+    frame.collect()
+    return below(frame._jdf.queryExecution().executedPlan())
+
+
 def erp_frame(spark: SparkSession, table: str, records: Sequence[Mapping]) -> DataFrame:
     return spark.createDataFrame(erp_rows(table, records), as_struct(SCHEMAS[table]))
 

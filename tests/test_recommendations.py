@@ -7,7 +7,7 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
-from tests.support import assert_same_rows, duck, rows, supplied
+from tests.support import assert_same_rows, configured, duck, rows, shuffled_rows, supplied
 from tillwise.incremental import similarity
 from tillwise.operators import baskets, cooccurrence, kernels, recommend
 from tillwise.plans import recommendations as jobs
@@ -83,6 +83,17 @@ def test_neighbours_equal_the_dense_ranking_with_any_heavy_buyers(spark, monkeyp
     assert_same_rows(rows(recommend.neighbours(pairs_of(spark, matrix))), expected)
 
 
+def test_many_small_blocks_that_share_tasks_give_the_dense_counts(spark, monkeypatch):
+    monkeypatch.setattr(cooccurrence, "MAX_TILE_PAIRS", 200)
+    monkeypatch.setattr(cooccurrence, "MAX_BLOCK_ROWS", 20)
+    monkeypatch.setattr(cooccurrence, "MAX_TASKS", 4)
+    matrix = purchases(4, 4)
+    common = np.triu(matrix.T @ matrix, 1)
+    found = recommend.product_cosine_similarity(pairs_of(spark, matrix))
+    expected = [(a, b, common[a, b]) for a, b in np.argwhere(common)]
+    assert rows(found, "product_a", "product_b", "common_buyers") == expected
+
+
 def test_a_buyer_of_a_whole_large_catalogue_forms_no_pairs(spark):
     """Pairing up this buyer's 200,000 products would take 20 billion steps."""
     walk_in = spark.range(200_000).selectExpr("0L AS customer_id", "id AS product_id")
@@ -184,6 +195,52 @@ def test_pairs_that_only_just_reach_the_threshold_are_strong(spark, monkeypatch)
     assert found == [(a, a + 1, 0.25) for a in range(0, 400, 2)]
 
 
+def test_candidates_are_counted_without_shuffling_their_buyers_for_each(spark):
+    """Nearly all 1,770 pairs of these products are candidates, with about 100 buyers a product."""
+    matrix = (np.random.default_rng(5).random((500, 60)) < 0.2).astype(int)
+    common = (matrix.T @ matrix).tolist()
+    with configured(spark, {"spark.sql.autoBroadcastJoinThreshold": -1}):
+        strong = recommend.strongly_similar_products(pairs_of(spark, matrix))
+        assert shuffled_rows(strong) < 6 * matrix.sum()
+    assert rows(strong, "product_a", "product_b", "common_buyers") == [
+        (a, b, common[a][b])
+        for a, b in combinations(range(60), 2)
+        if 16 * common[a][b] ** 2 >= common[a][a] * common[b][b]
+    ]
+
+
+def test_ten_times_the_purchases_are_not_sent_to_more_blocks_while_they_fit(spark):
+    cores = spark.sparkContext.defaultParallelism
+    few, more, too_many = (
+        cooccurrence._block_count(spark.range(size * cores), 40 * size * cores)
+        for size in (20_000, 200_000, 20_000_000)
+    )
+    assert few == more < too_many
+
+
+@pytest.mark.parametrize("signature_size", [None, 64])
+def test_a_large_tile_is_counted_a_slice_at_a_time(monkeypatch, signature_size):
+    monkeypatch.setattr(kernels, "SLICE_PAIRS", 200)
+    strip = [{"item": item, "support": 4, "mask": 0, "signed": True} for item in range(40)]
+    batch = pa.RecordBatch.from_pylist(
+        [dict(diagonal=True, a=strip, b=strip, copies=copies) for copies in (1, 3)]
+    )
+    selection = kernels.Selection(signature_size=signature_size)
+    slices = [part.to_pylist() for part in kernels.count_tile([batch], selection, 0)]
+    found = [(row["item_a"], row["item_b"], row["shared"]) for part in slices for row in part]
+    assert max(map(len, slices)) <= 200
+    assert sorted(found) == [(a, b, 4) for a, b in combinations(range(40), 2)]
+
+
+def test_slices_return_no_more_neighbours_than_the_whole_tile(monkeypatch):
+    strip = [{"item": item, "support": item + 1, "mask": 0} for item in range(80)]
+    batch = pa.RecordBatch.from_pylist([dict(diagonal=False, a=strip[:40], b=strip[40:], copies=1)])
+    monkeypatch.setattr(kernels, "SLICE_PAIRS", 100)
+    slices = kernels.count_tile([batch], kernels.Selection(nearest=2), 0)
+    found = sorted((row["item_a"], row["item_b"]) for part in slices for row in part.to_pylist())
+    assert found == [(a, b) for a in range(40) for b in range(40, 80) if a < 2 or b < 42]
+
+
 def test_a_kit_bought_again_and_again_yields_only_its_small_subsets(spark):
     kit = spark.range(10 * 14).selectExpr("id DIV 14 AS order_id", "id % 14 AS product_id")
     expected = [(list(ids), n, 10) for n in (2, 3, 4) for ids in combinations(range(14), n)]

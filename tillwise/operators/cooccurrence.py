@@ -3,8 +3,8 @@
 This is the product of the sparse group-by-item matrix with its own transpose, and it is computed
 the way block matrices are. Items are hashed into blocks, and each pair of blocks is one tile of
 bounded size. A group goes to each tile that it touches as two short arrays, so an item is shuffled
-at most once per block; the pairs are formed and counted inside the task. A large group and a best
-seller both spread over many tiles.
+at most once per block; the pairs are formed and counted inside the task, a slice at a time, so that
+blocks can be large and few. A large group and a best seller both spread over many tiles.
 
 A walk-in account that has bought the whole catalogue would still relate every item to every other.
 Wherever the result does not list all those pairs, the heaviest groups are therefore left out of
@@ -40,6 +40,11 @@ MIN_TILE_PAIRS = 500_000
 MAX_TILE_PAIRS = 4_000_000
 MAX_TASKS = 200_000
 
+# Each further block shuffles the rows once more. So as long as its blocks stay within so many rows,
+# a tile takes on up to so many times the pairs.
+MAX_BLOCK_ROWS = 4_000_000
+MAX_TILE_STRETCH = 32
+
 # The groups in an item's signature. A pair with cosine 0.25 has at least four in common on average.
 SIGNATURE_SIZE = 64
 
@@ -120,7 +125,7 @@ def added_overlaps(known: DataFrame, added: DataFrame, group: str, item: str) ->
 
     def strips(condition: str) -> DataFrame:
         rows = touched.where(condition).selectExpr("*", "0L AS support", "0L AS mask")
-        return _strips(rows, blocks)
+        return _strips(rows.drop("is_new"), blocks)
 
     # A pair gains a group if its first item is new there, or else its second.
     fresh = strips("is_new")
@@ -138,25 +143,16 @@ def strong_pairs(
 ) -> DataFrame:
     """Nearly all pairs whose cosine reaches ``threshold``, no others, and all with exact counts.
 
-    Only the :func:`signatures` go through the tiles, so that work follows the number of items and
-    not that of groups. The pairs whose signatures agree well enough are then counted in full.
+    Only the :func:`signatures` form pairs, so that this work follows the number of items and not
+    that of groups. The pairs whose signatures agree well enough are then counted in full by the
+    tile that found them, so no candidate is shuffled.
     """
     least_shared = math.ceil(threshold * min_support)
     matrix = _prepare(members, group, item, min_support, max_heavy=least_shared - 1)
-    signed = materialize(signatures(matrix.light, signature_size))
-    blocks = _block_count(signed, heavy_groups(signed, "group", limit=0)[1])
-    sketch = replace(matrix, light=signed, blocks=blocks, has_popular_pair=False)
-    agreeing = _count_all(sketch, Selection(min_cosine=threshold, signature_size=signature_size))
-    rarer_first = both_directions(agreeing).where("(support_a, item_a) < (support_b, item_b)")
-    candidates, rows = materialize(rarer_first.drop("shared")), _renamed(members, group, item)
-    counted = (
-        candidates.join(rows.toDF("group", "item_a"), "item_a")
-        .join(rows.toDF("group", "item_b"), ["group", "item_b"])
-        .groupBy(*candidates.columns)
-        .agg(F.count("*").alias("shared"))
-        .where(reaches_cosine("shared", "support_a", "support_b", threshold))
-    )
-    return _lower_item_first(counted)
+    marked = replace(matrix, light=matrix.light.withColumn("signed", _in_signature(signature_size)))
+    counted = _count_all(marked, Selection(min_cosine=threshold, signature_size=signature_size))
+    strong = counted.where(reaches_cosine("shared", "support_a", "support_b", threshold))
+    return _lower_item_first(strong)
 
 
 def signatures(rows: DataFrame, size: int = SIGNATURE_SIZE) -> DataFrame:
@@ -165,7 +161,7 @@ def signatures(rows: DataFrame, size: int = SIGNATURE_SIZE) -> DataFrame:
     As in a theta sketch all items prefer the same groups, so a pair is seen at the rate of its more
     popular item.
     """
-    return rows.where(F.pmod(F.xxhash64("group"), F.lit(2**50)) / 2**50 * F.col("support") < size)
+    return rows.where(_in_signature(size))
 
 
 def both_directions(pairs: DataFrame) -> DataFrame:
@@ -220,10 +216,17 @@ def _prepare(
     return _Matrix(items, light, len(heavy), _block_count(rows, pair_count), has_popular_pair)
 
 
+def _in_signature(size: int) -> Column:
+    return F.pmod(F.xxhash64("group"), F.lit(2**50)) / 2**50 * F.col("support") < size
+
+
 def _block_count(rows: DataFrame, pair_count: float) -> int:
     cores = rows.sparkSession.sparkContext.defaultParallelism
-    tiles = max(2, pair_count / MAX_TILE_PAIRS, min(cores, pair_count / MIN_TILE_PAIRS))
-    return round(math.sqrt(2 * tiles))
+    fewest, tiles = max(2, min(cores, pair_count / MIN_TILE_PAIRS)), pair_count / MAX_TILE_PAIRS
+    if tiles > fewest:
+        of_full_blocks = (rows.count() / MAX_BLOCK_ROWS) ** 2 / 2
+        tiles = min(tiles, max(of_full_blocks, tiles / MAX_TILE_STRETCH))
+    return round(math.sqrt(2 * max(fewest, tiles)))
 
 
 def _strips(rows: DataFrame, blocks: int) -> DataFrame:
@@ -231,7 +234,8 @@ def _strips(rows: DataFrame, blocks: int) -> DataFrame:
     block = F.pmod(F.xxhash64("item"), F.lit(blocks)).cast("int")
     # No pre-aggregation: a strip is short, and gathering scattered rows first would save nothing.
     placed = rows.withColumn("block", block).repartition("group", "block")
-    return placed.groupBy("group", "block").agg(F.collect_list(F.struct("item", "support", "mask")))
+    entry = F.struct(*rows.drop("group").columns)
+    return placed.groupBy("group", "block").agg(F.collect_list(entry))
 
 
 def _meetings(left: DataFrame, right: DataFrame) -> DataFrame:

@@ -5,6 +5,7 @@ what the tasks return.
 """
 
 import itertools
+import math
 import sys
 from collections.abc import Iterable, Iterator
 from typing import NamedTuple
@@ -18,7 +19,7 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 
 class Selection(NamedTuple):
-    """Which pairs a tile returns. With a ``signature_size``, the counts come from signatures."""
+    """Which pairs a tile returns. With a ``signature_size``, only signatures form pairs."""
 
     min_shared: int = 1
     min_cosine: float = 0.0
@@ -29,6 +30,55 @@ class Selection(NamedTuple):
 # A count in signatures may fall this many standard errors short, and its pair stays a candidate.
 SLACK_ERRORS = 3
 
+# A tile is counted for a slice of its items at a time, which forms about so many pairs.
+SLICE_PAIRS = 2_000_000
+
+
+class _Lists(NamedTuple):
+    """One side of some meetings: its lists of item numbers end to end, and their ``sizes``."""
+
+    entries: np.ndarray
+    sizes: np.ndarray
+
+    def only(self, kept: np.ndarray) -> "_Lists":
+        ends = np.searchsorted(np.flatnonzero(kept), np.cumsum(self.sizes))
+        return _Lists(self.entries[kept], np.diff(ends, prepend=0))
+
+
+class _Meetings(NamedTuple):
+    a: _Lists
+    b: _Lists
+    copies: np.ndarray
+
+
+class _Attendance:
+    """The meetings that each item of a tile is in, to count chosen pairs without forming others."""
+
+    def __init__(self, tile: list[_Meetings]):
+        keys, first = [], 0
+        for a, b, copies in tile:
+            rows = np.arange(first, first + len(copies))
+            keys += [side.entries << 32 | np.repeat(rows, side.sizes) for side in (a, b)]
+            first += len(copies)
+        keys = np.sort(np.concatenate(keys))
+        self._keys = keys[np.diff(keys, prepend=-1) > 0]
+        self._sizes = np.bincount(self._keys >> 32)
+        self._starts = np.cumsum(self._sizes) - self._sizes
+        self._copies = np.concatenate([part.copies for part in tile])
+
+    def in_common(self, a: np.ndarray, b: np.ndarray) -> np.ndarray:
+        """For each pair, look up the meetings of its rarer item among those of the other."""
+        rare, other = np.where(self._sizes[a] <= self._sizes[b], (a, b), (b, a))
+        order, counts = np.argsort(other), np.zeros(len(a), np.int64)
+        steps = np.cumsum(self._sizes[rare[order]]) // SLICE_PAIRS
+        for pairs in np.split(order, np.flatnonzero(np.diff(steps)) + 1):
+            sizes = self._sizes[rare[pairs]]
+            rows = self._keys[_ranges(self._starts[rare[pairs]], sizes)] & 0xFFFFFFFF
+            sought = np.repeat(other[pairs], sizes) << 32 | rows
+            found = self._keys.take(np.searchsorted(self._keys, sought), mode="clip") == sought
+            np.add.at(counts, np.repeat(pairs, sizes)[found], self._copies[rows[found]])
+        return counts
+
 
 def count_tiles(
     meetings: Iterable[pa.RecordBatch], selection: Selection, buffer: int
@@ -49,26 +99,41 @@ def count_tile(
 ) -> Iterator[pa.RecordBatch]:
     """Count how often an item of a list ``a`` meets one of the list ``b`` beside it.
 
-    List entries are (item, support, mask), and a row stands for some ``copies`` of itself. Pairs
-    are tallied ``buffer`` at a time, so memory follows the distinct pairs and not the meetings.
+    List entries are (item, support, mask), and a row stands for some ``copies`` of itself. The
+    lists are held as numbers and paired up slice by slice, and pairs are tallied ``buffer`` at a
+    time, so memory follows the lists and not the pairs that they form. With signatures, only the
+    entries marked ``signed`` form pairs; the promising ones are then counted in the whole lists.
     """
-    items, pending = None, []
-    codes = counts = np.zeros(0, np.int64)
+    items, whole, pairing = None, [], []
     for batch in meetings:
-        items, a = _numbered(items, batch["a"].flatten())
-        items, b = _numbered(items, batch["b"].flatten())
-        sizes_a, sizes_b = (batch[side].value_lengths().to_numpy() for side in "ab")
-        a, b = _paired(a, sizes_a, b, sizes_b)
-        pairs, copies = a << 32 | b, np.repeat(batch["copies"].to_numpy(), sizes_a * sizes_b)
-        # A tile on the diagonal sees every pair in both orders.
-        once = a < b if batch["diagonal"][0].as_py() else True
-        pending.append(pairs[once & (copies == 1)])
-        if (repeated := once & (copies > 1)).any():
-            codes, counts = np.append(codes, pairs[repeated]), np.append(counts, copies[repeated])
-        if sum(map(len, pending)) > max(buffer, len(codes)):
-            (codes, counts), pending = _tallied(codes, counts, pending), []
-    if items is not None:
-        codes, counts = _tallied(codes, counts, pending)
+        sides, signed, diagonal = [], [], batch["diagonal"][0].as_py()
+        for lists in (batch["a"], batch["b"]):
+            items, numbers = _numbered(items, lists.flatten())
+            sides.append(_Lists(numbers, lists.value_lengths().to_numpy().astype(np.int64)))
+            if selection.signature_size:
+                signed.append(sides[-1].only(np.asarray(lists.flatten().field("signed"))))
+        copies = batch["copies"].to_numpy().copy()
+        whole.append(_Meetings(*sides, copies))
+        pairing.append(_Meetings(*(signed or sides), copies))
+    if items is None:
+        return
+    attendance = _Attendance(whole) if selection.signature_size else None
+    slices = math.ceil(sum(a.sizes @ b.sizes for a, b, _ in pairing) / SLICE_PAIRS)
+    carried = np.zeros((2, 0), np.int64)
+    for part in range(slices):
+        chosen = np.arange(len(items)) % slices == part
+        codes, counts = _count_slice(pairing, chosen, diagonal, buffer)
+        if attendance:
+            codes = codes[_promising(items, codes, counts, selection)]
+            counts = attendance.in_common(codes >> 32, codes & 0xFFFFFFFF)
+        if k := selection.nearest:
+            # The leaders so far compete with the next slice, unless ties make them too many.
+            codes, counts = np.append(carried[0], codes), np.append(carried[1], counts)
+            carried = carried[:, :0]
+            if part + 1 < slices and len(codes) < 4 * k * len(items) + 2 * SLICE_PAIRS:
+                leaders = _wanted(items, codes, counts, selection)[0]
+                carried = np.stack([codes[leaders], counts[leaders]])
+                continue
         yield from _selected(items, codes, counts, selection).to_batches(100_000)
 
 
@@ -98,16 +163,39 @@ def _numbered(
     positions = encoded.indices.to_numpy().astype(np.int64)
     seen_at = np.empty(len(encoded.dictionary), np.int64)
     seen_at[positions] = np.arange(len(both))
-    return both.take(seen_at), positions[len(both) - len(entries) :]
+    return both.take(seen_at), positions[len(both) - len(entries) :].copy()
 
 
-def _paired(
-    a: np.ndarray, sizes_a: np.ndarray, b: np.ndarray, sizes_b: np.ndarray
+def _count_slice(
+    tile: list[_Meetings], chosen: np.ndarray, diagonal: bool, buffer: int
 ) -> tuple[np.ndarray, np.ndarray]:
+    """The codes and counts of the pairs whose item in ``a`` is ``chosen``."""
+    codes = counts = np.zeros(0, np.int64)
+    pending = []
+    for meetings in tile:
+        own = meetings.a.only(chosen[meetings.a.entries])
+        a, b = _paired(own, meetings.b)
+        pairs, copies = a << 32 | b, np.repeat(meetings.copies, own.sizes * meetings.b.sizes)
+        # A tile on the diagonal sees every pair in both orders.
+        once = a < b if diagonal else True
+        pending.append(pairs[once & (copies == 1)])
+        if (repeated := once & (copies > 1)).any():
+            codes, counts = np.append(codes, pairs[repeated]), np.append(counts, copies[repeated])
+        if sum(map(len, pending)) > max(buffer, len(codes)):
+            (codes, counts), pending = _tallied(codes, counts, pending), []
+    return _tallied(codes, counts, pending)
+
+
+def _paired(a: _Lists, b: _Lists) -> tuple[np.ndarray, np.ndarray]:
     """Every entry of each list in ``a`` with every entry of the list in ``b`` beside it."""
-    partners = np.repeat(sizes_b, sizes_a)
-    shift = np.repeat(np.cumsum(sizes_b), sizes_a) - np.cumsum(partners)
-    return np.repeat(a, partners), b[np.arange(partners.sum()) + np.repeat(shift, partners)]
+    partners = np.repeat(b.sizes, a.sizes)
+    starts = np.repeat(np.cumsum(b.sizes) - b.sizes, a.sizes)
+    return np.repeat(a.entries, partners), b.entries[_ranges(starts, partners)]
+
+
+def _ranges(starts: np.ndarray, sizes: np.ndarray) -> np.ndarray:
+    """The ranges with the given starts and sizes, end to end."""
+    return np.arange(sizes.sum()) + np.repeat(starts + sizes - np.cumsum(sizes), sizes)
 
 
 def _tallied(
@@ -119,25 +207,46 @@ def _tallied(
     return merged, totals
 
 
-def _selected(
+def _promising(
     items: pa.StructArray, codes: np.ndarray, counts: np.ndarray, selection: Selection
-) -> pa.Table:
+) -> np.ndarray:
+    """Which pairs may reach the cosine, going by the ``counts`` in their signatures."""
+    a, b = codes >> 32, codes & 0xFFFFFFFF
+    support, mask = (items.field(name).to_numpy() for name in ("support", "mask"))
+    needed = _needed(support[a], support[b], selection.min_cosine)
+    rate = np.minimum(selection.signature_size / np.maximum(support[a], support[b]), 1)
+    expected = np.maximum(needed - np.bitwise_count(mask[a] & mask[b]), 0) * rate
+    # Losing one group is never unlikely, however small the standard error.
+    slack = SLACK_ERRORS * np.sqrt(expected * (1 - rate)) + (rate < 1)
+    return (needed <= np.minimum(support[a], support[b])) & (counts >= expected - slack)
+
+
+def _needed(support_a: np.ndarray, support_b: np.ndarray, cosine: float) -> np.ndarray:
+    """The shared groups that make a cosine, less a margin for rounding."""
+    return cosine * np.sqrt(support_a) * np.sqrt(support_b) * (1 - 1e-9)
+
+
+def _wanted(
+    items: pa.StructArray, codes: np.ndarray, counts: np.ndarray, selection: Selection
+) -> tuple[np.ndarray, np.ndarray]:
+    """Which pairs the selection asks for, and the counts of all with the heavy groups added."""
     a, b = codes >> 32, codes & 0xFFFFFFFF
     support, mask = (items.field(name).to_numpy() for name in ("support", "mask"))
-    in_heavy = np.bitwise_count(mask[a] & mask[b])
-    shared = counts + in_heavy
+    shared = counts + np.bitwise_count(mask[a] & mask[b])
     wanted = shared >= selection.min_shared
-    if size := selection.signature_size:
-        needed = selection.min_cosine * np.sqrt(support)[a] * np.sqrt(support)[b] * (1 - 1e-9)
-        rate = np.minimum(size / np.maximum(support[a], support[b]), 1)
-        expected = np.maximum(needed - in_heavy, 0) * rate
-        wanted &= needed <= np.minimum(support[a], support[b])
-        # Losing one group is never unlikely, however small the standard error.
-        slack = SLACK_ERRORS * np.sqrt(expected * (1 - rate)) + (rate < 1)
-        wanted &= counts >= expected - slack
+    if selection.min_cosine:
+        wanted &= shared >= _needed(support[a], support[b], selection.min_cosine)
     if k := selection.nearest:
         wanted &= _leading(a, shared**2 / support[b], k) | _leading(b, shared**2 / support[a], k)
-    a, b, ids = a[wanted], b[wanted], items.field("item")
+    return wanted, shared
+
+
+def _selected(
+    items: pa.StructArray, codes: np.ndarray, counts: np.ndarray, selection: Selection
+) -> pa.Table:
+    wanted, shared = _wanted(items, codes, counts, selection)
+    a, b = codes[wanted] >> 32, codes[wanted] & 0xFFFFFFFF
+    ids, support = items.field("item"), items.field("support").to_numpy()
     return pa.table(
         [ids.take(a), ids.take(b), support[a], support[b], shared[wanted]],
         ["item_a", "item_b", "support_a", "support_b", "shared"],
