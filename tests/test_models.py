@@ -8,9 +8,9 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from tests.support import duck, erp_frame, records, rows, supplied, write_shop
+from tests.support import duck, erp_frame, records, rows, shuffled_rows, supplied, write_shop
 from tillwise.functions.dates import add_months
-from tillwise.models import complements, demand, repurchase, segments
+from tillwise.models import complements, demand, repurchase, segments, tastes
 from tillwise.operators.demand import monthly_demand
 from tillwise.plans import learned
 from tillwise.plans.shop import Shop
@@ -92,6 +92,32 @@ def test_learned_tastes_get_more_hits_than_the_best_sellers(spark, tmp_path):
     assert dict(rows(report, "method", "hits")) == hits
 
 
+def votes_in_a_row(spark, owned: dict[int, list[int]]):
+    """Recommendations where every product votes for the 20 after it, the nearest most."""
+    bought = [(customer, product) for customer in owned for product in owned[customer]]
+    chances = [(p, p + step, 1 / 2**step) for p in range(1_000) for step in range(1, 21)]
+    return tastes.recommend(
+        literal_table(spark, bought, "customer_id long, product_id long"),
+        literal_table(spark, chances, "product_id long, offered_id long, chance double"),
+        literal_table(spark, [], "customer_id long, product_id long, buyer_count long"),
+    )
+
+
+def test_the_votes_of_a_purchase_are_shuffled_as_one_row(spark):
+    owned = {customer: list(range(customer, 1_000, 25)) for customer in range(25)}
+    assert shuffled_rows(votes_in_a_row(spark, owned)) < 4 * 1_000
+
+
+def test_a_customer_split_over_tasks_gets_every_vote_and_nothing_owned(spark, monkeypatch):
+    monkeypatch.setattr(tastes, "PURCHASES_PER_TASK", 1)
+    offers = votes_in_a_row(spark, {1: [0, 1, 3], 2: [7]})
+    assert rows(offers, "customer_id", "product_id", "score") == [
+        (1, 2, 0.75),
+        *((1, 4 + step, 0.6875 / 2**step) for step in range(4)),
+        *((2, 8 + step, 0.5 / 2**step) for step in range(5)),
+    ]
+
+
 def test_later_purchases_are_neither_learned_from_nor_offered(spark, miniature):
     offers = learned.learned_recommendations(spark, miniature, test_start=date(2025, 4, 1))
     assert rows(offers, "customer_id", "rank_no", "product_id") == [(2, 1, 12)]

@@ -5,19 +5,23 @@ algorithms", 2004). Unlike a factor model it never scores every product for ever
 purchase votes only for the few products that were learned to go with it.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillwise.defaults import SHELF_SIZE
 from tillwise.operators.cooccurrence import nearest
 from tillwise.operators.joins import join_summary
 from tillwise.operators.ranking import top_per_group
+from tillwise.session import task_count
 
 NEIGHBOURS = 20
 
 # Imaginary buyers who bought nothing else; they damp the chances learned from rare products.
 PRIOR_BUYERS = 5
 
+# A task adds up the votes of about so many purchases; a customer with more is split over several.
+PURCHASES_PER_TASK = 50_000
+
 
 def learn_chances(pairs: DataFrame, neighbours: int = NEIGHBOURS) -> DataFrame:
     """For each product's closest neighbours, the ``chance`` that its buyer also buys them."""
@@ -35,17 +39,54 @@ def recommend(
 
     ``popular`` is :func:`~tillwise.operators.recommend.popular_recommendations`. Those products
     also get the chance that anybody buys them, which fills any list that is short.
+
+    The votes of a purchase are shuffled as one row, and unpacked only where they are added up.
     """
     customers = pairs.agg(F.count_distinct("customer_id")).scalar()
+    ballots = chances.groupBy("product_id").agg(
+        F.collect_list(_vote("offered_id", F.col("chance"))).alias("votes")
+    )
+    for_best_seller = F.array(_vote("product_id", F.col("buyer_count") / customers))
+    # A vote without a chance rules out a product that the customer has.
+    veto = F.array(_vote("product_id", F.lit(None)))
     votes = (
-        join_summary(pairs, chances, "product_id")
-        .select("customer_id", "offered_id", "chance")
-        .union(popular.select("customer_id", "product_id", F.col("buyer_count") / customers))
+        join_summary(pairs, ballots, "product_id")
+        .select("customer_id", "votes")
+        .union(popular.select("customer_id", for_best_seller))
+        .union(pairs.where("customer_id IS NOT NULL").select("customer_id", veto))
     )
     scores = (
-        votes.groupBy("customer_id", F.col("offered_id").alias("product_id"))
-        .agg(F.round(F.sum("chance"), 9).alias("score"))
-        .join(pairs, ["customer_id", "product_id"], "left_anti")
+        _deal_votes(votes, pairs)
+        .groupBy("customer_id", "part", "product_id")
+        .agg(
+            F.round(F.sum("chance"), 9).alias("score"),
+            F.bool_or(F.isnull("chance")).alias("owned"),
+        )
+        .where("NOT owned")
     )
     best = top_per_group(scores, ["customer_id"], [F.desc("score"), "product_id"], n)
     return best.select("customer_id", "rank_no", "product_id", "score")
+
+
+def _vote(product: str, chance: Column) -> Column:
+    return F.struct(F.col(product).alias("product_id"), chance.cast("double").alias("chance"))
+
+
+def _deal_votes(votes: DataFrame, pairs: DataFrame) -> DataFrame:
+    """One row per vote, partitioned by customer and by the ``part`` that the product hashes to."""
+    wide = (
+        pairs.groupBy("customer_id")
+        .agg(F.ceil(F.count("*") / PURCHASES_PER_TASK).alias("parts"))
+        .where("parts > 1")
+    )
+    of_part = "filter(votes, vote -> pmod(xxhash64(vote.product_id), parts) = part)"
+    tasks = task_count(pairs.sparkSession, pairs.count(), PURCHASES_PER_TASK)
+    return (
+        join_summary(votes, wide, "customer_id", "left")
+        .withColumn("part", F.expr("explode(sequence(0, coalesce(parts, 1) - 1))"))
+        .withColumn("votes", F.expr(f"if(parts IS NULL, votes, {of_part})"))
+        .where("size(votes) > 0")
+        .select("customer_id", "part", "votes.product_id", "votes.chance")
+        .repartition(tasks, "customer_id", "part")
+        .select("customer_id", "part", F.inline(F.arrays_zip("product_id", "chance")))
+    )

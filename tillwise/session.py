@@ -1,5 +1,6 @@
 """The Spark session that the jobs are tuned for."""
 
+import math
 from collections.abc import Mapping
 
 from pyspark.sql import SparkSession
@@ -35,3 +36,8 @@ def build_session(
 def shuffle_partitions(spark: SparkSession) -> int:
     """How many partitions the session asks a shuffle to have."""
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
+def task_count(spark: SparkSession, rows: int, rows_per_task: int) -> int:
+    """The partitions for rows that multiply after a shuffle, which Spark would size too large."""
+    return max(spark.sparkContext.defaultParallelism, math.ceil(rows / rows_per_task))
