@@ -1,14 +1,15 @@
 """The building blocks that keep a hot key out of a single task."""
 
 import random
+import re
 from itertools import accumulate
 
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from tests.support import configured, rows
-from tillwise.operators import components, lists, ordered
+from tests.support import assert_same_rows, configured, rows
+from tillwise.operators import components, lists, ordered, reporting
 from tillwise.sources.scratch import literal_table
 
 
@@ -76,3 +77,27 @@ def test_pages_bound_the_size_of_a_list_and_join_up_in_order(spark):
     assert pages.agg(F.max(F.size("ids"))).first()[0] <= 2**lists.PAGE_BITS
     whole = lists.sorted_lists(ids, ["key"], "id", "ids").first()["ids"]
     assert whole == list(range(-69_999, 70_001))
+
+
+def test_the_cube_takes_tasks_by_its_lines_and_is_exact_with_hot_keys(spark, monkeypatch):
+    """One order has a third of the lines, and its customer a quarter of the other orders."""
+    monkeypatch.setattr(reporting, "LINES_PER_TASK", 100)
+    monkeypatch.setattr(reporting, "HOT_SHARE", 0.1)
+    items = spark.range(3_000).selectExpr("id", "if(id % 3 = 0, 0, id DIV 5) AS order_id")
+    lines = items.selectExpr(
+        "order_id",
+        "if(order_id % 4 = 0, 0, order_id % 97) AS customer_id",
+        "make_date(int(2020 + order_id % 3), 1, 1) AS sale_month",
+        "if(order_id % 5 = 0, 'pos', 'ecommerce') AS channel",
+        "id % 7 AS category_id",
+        "int(id % 4) AS quantity",
+        "cast(id AS decimal(18,4)) AS line_total",
+    )
+    plain = lines.cube(F.year("sale_month"), "channel", "category_id").agg(
+        *map(F.sum, ["quantity", "line_total"]), *map(F.count_distinct, ["order_id", "customer_id"])
+    )
+    cube = reporting.sales_cube(lines)
+    assert_same_rows(rows(cube), rows(plain))
+    plan = cube._jdf.queryExecution().executedPlan().toString()
+    tasks = re.findall(r"(\d+)\), REPARTITION_BY_NUM", plan)
+    assert tasks and min(map(int, tasks)) >= 30

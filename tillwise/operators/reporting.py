@@ -12,10 +12,15 @@ from tillwise.functions import money
 from tillwise.functions.dates import add_months
 from tillwise.operators import customers, demand, recommend, weekdays
 from tillwise.operators.interactions import purchase_summary
-from tillwise.operators.joins import aggregate_joined
 from tillwise.operators.sales import sales_lines
+from tillwise.session import task_count
 from tillwise.sources.scratch import materialize
 
+# A task of the cube takes about so many lines. A customer or an order with more than this share of
+# all lines is spread over the tasks.
+LINES_PER_TASK = 200_000
+HOT_SHARE = 0.001
+
 
 @dataclass(frozen=True)
 class Analyses:
@@ -168,7 +173,8 @@ def sales_cube(lines: DataFrame) -> DataFrame:
 
     A plain cube with two distinct counts would copy each line 24 times. But an order has one year,
     channel and customer, so orders add up once they are counted per category, and only the far
-    smaller figures per customer need the full cube.
+    smaller figures per customer need the full cube. The lines are dealt out to as many tasks as
+    their number needs, so that more sales make more tasks and not larger ones.
     """
     filters = ["sale_year", "channel", "category_id"]
 
@@ -178,17 +184,29 @@ def sales_cube(lines: DataFrame) -> DataFrame:
     def sums(*columns: str) -> list[Column]:
         return [F.sum(column).alias(column) for column in columns]
 
+    def per_customer(rows: DataFrame, dealt_by: str) -> DataFrame:
+        return (
+            rows.repartition(tasks, dealt_by)
+            .withColumn("category_id", or_all("category_id"))
+            .groupBy(*order_keys)
+            .agg(*sums("units", "line_revenue"))
+            .groupBy("customer_id", *filters)
+            .agg(*sums("units", "line_revenue"), F.count("*").alias("order_count"))
+        )
+
+    order_keys = ["order_id", "customer_id", *filters]
     dated = lines.withColumn("sale_year", F.year("sale_month"))
-    per_order = aggregate_joined(
-        dated.withColumn("category_id", or_all("category_id")),
-        ["order_id", "customer_id", *filters],
-        F.sum("quantity").alias("units"),
-        F.sum("line_total").alias("line_revenue"),
+    sold = materialize(
+        dated.selectExpr(*order_keys, "quantity AS units", "line_total AS line_revenue")
     )
+    tasks = task_count(lines.sparkSession, sold.count(), LINES_PER_TASK)
+    hot_order, hot_customer = _hot_keys(sold, ["order_id", "customer_id"])
+    hot = sold.where(hot_customer)
+    long_orders = hot.where(hot_order).groupBy(*order_keys).agg(*sums("units", "line_revenue"))
     return (
-        per_order.groupBy("customer_id", *filters)
-        .agg(*sums("units", "line_revenue"), F.count("*").alias("order_count"))
-        .repartition("customer_id", "category_id")
+        per_customer(sold.where(~hot_customer), "customer_id")
+        .union(per_customer(hot.where(~hot_order).union(long_orders), "order_id"))
+        .repartition(tasks, "customer_id", "category_id")
         .withColumn("sale_year", or_all("sale_year"))
         .withColumn("channel", or_all("channel"))
         .groupBy("customer_id", *filters)
@@ -197,3 +215,12 @@ def sales_cube(lines: DataFrame) -> DataFrame:
         .agg(*sums("units", "line_revenue", "order_count"), F.count("*").alias("customer_count"))
         .withColumn("line_revenue", F.col("line_revenue").cast(money.TOTAL))
     )
+
+
+def _hot_keys(rows: DataFrame, keys: list[str]) -> list[Column]:
+    """For each key, whether it is null or may have more than ``HOT_SHARE`` of the rows."""
+    frequent = rows.freqItems(keys, HOT_SHARE).first()
+    return [
+        F.isnull(key) | F.col(key).isin([value for value in values if value is not None])
+        for key, values in zip(keys, frequent, strict=True)
+    ]
