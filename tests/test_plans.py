@@ -5,9 +5,9 @@ import re
 import pytest
 from pyspark.sql import DataFrame
 
-from tests.support import configured, supplied
+from tests.support import configured, shuffled_rows, supplied
 from tillwise.operators import baskets, inventory, payments
-from tillwise.operators.joins import join_summary
+from tillwise.operators.joins import join_stored, join_summary
 from tillwise.operators.sales import sales_lines
 from tillwise.plans.registry import jobs
 
@@ -111,6 +111,20 @@ def test_a_hot_key_is_split_when_it_meets_its_own_summary(spark, splits_a_join):
     assert splits_a_join(join_summary(rows, summary, "key"))
 
 
+def test_changes_too_many_to_broadcast_do_not_shuffle_the_stored_table(spark):
+    stored = spark.range(200_000).selectExpr("id DIV 100 AS a", "id % 100 AS b", "id AS old")
+    ids = range(0, 300_000, 301)
+    changes = spark.range(ids.start, ids.stop, ids.step).selectExpr(
+        "id", "int(id DIV 100) AS a", "nullif(id % 100, 7) AS b"
+    )
+    with configured(spark, {"spark.sql.autoBroadcastJoinThreshold": -1}):
+        joined = join_stored(changes, stored, ["a", "b"])
+        assert shuffled_rows(joined) < 10_000
+    assert sorted((row["id"], row["old"]) for row in joined.collect()) == [
+        (n, n if n < 200_000 and n % 100 != 7 else None) for n in ids
+    ]
+
+
 def test_the_ledger_of_a_best_seller_is_split(spark, splits_a_join):
     shelf = ["key AS product_variant_id", "key % 2 AS location_id"]
     levels = facts(spark, *shelf, "1 AS quantity_on_hand", "id AS updated_at")

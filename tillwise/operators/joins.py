@@ -1,10 +1,19 @@
 """Joins that stay even when one key has a third of the rows, and cheap when one side is small."""
 
+from functools import reduce
+from operator import and_
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillwise.sources.scratch import materialize
 
+# A key sets one bit in each word of one block of a Bloom filter, which lets about 1% of other keys
+# pass. The filter is broadcast, so it stops growing at 64 MiB of words and then lets more pass.
+BLOCK_WORDS = 8
+KEYS_PER_BLOCK = 48
+MAX_FILTER_BLOCKS = 2**20
+
 
 def join_summary(
     facts: DataFrame, summary: DataFrame, on: str | list[str], how: str = "inner"
@@ -21,11 +30,11 @@ def join_summary(
 def join_stored(changes: DataFrame, stored: DataFrame, on: str | list[str]) -> DataFrame:
     """Left-join some changes with the large table that they are about to change.
 
-    A left join cannot broadcast its left side and would shuffle the whole table. Picking out the
-    matching rows first only scans it, as long as Spark finds the changes small enough.
+    A left join cannot broadcast its left side and would shuffle the whole table. Sifting the table
+    first only scans it, also when the changes themselves are too many to broadcast.
     """
-    changes = materialize(changes)
-    return changes.join(stored.join(changes.select(on), on, "left_semi"), on, "left")
+    changes, keys = materialize(changes), [on] if isinstance(on, str) else on
+    return changes.join(_sifted(stored, changes.select(keys)), on, "left")
 
 
 def aggregate_joined(joined: DataFrame, keys: list[str], *aggregates: Column) -> DataFrame:
@@ -38,3 +47,27 @@ def aggregate_joined(joined: DataFrame, keys: list[str], *aggregates: Column) ->
         return joined.groupBy(*keys).agg(*aggregates)
     grouped = joined.groupBy(F.struct(*keys).alias("_keys")).agg(*aggregates)
     return grouped.select("_keys.*", *grouped.columns[1:])
+
+
+def _sifted(rows: DataFrame, keys: DataFrame) -> DataFrame:
+    """All rows that have one of the ``keys``, and the few others that pass their Bloom filter."""
+    blocks = min(keys.count() // KEYS_PER_BLOCK + 1, MAX_FILTER_BLOCKS)
+    # Equal values hash alike only if they have the same type.
+    common = rows.select(keys.columns).union(keys).schema
+    code = F.xxhash64(*(F.col(key.name).cast(key.dataType) for key in common)).alias("_code")
+    block = F.pmod(F.hash("_code"), F.lit(blocks))
+    bits = {
+        f"_word{n}": F.expr(f"shiftleft(1L, int(shiftright(_code, {6 * n}) & 63))")
+        for n in range(BLOCK_WORDS)
+    }
+    # No pre-aggregation: the keys of a block are scattered, and a key is far smaller than a block.
+    bloom = (
+        keys.select(code)
+        .withColumn("_block", block)
+        .repartition("_block")
+        .groupBy("_block")
+        .agg(*(F.bit_or(bit).alias(word) for word, bit in bits.items()))
+    )
+    all_set = (F.col(word).bitwiseAND(bit) != 0 for word, bit in bits.items())
+    passes = reduce(and_, all_set, block == F.col("_block"))
+    return rows.select("*", code).join(F.broadcast(bloom), passes, "left_semi").drop("_code")
