@@ -4,6 +4,7 @@ import os
 import re
 import time
 from datetime import date
+from decimal import Decimal
 from pathlib import Path
 
 import pytest
@@ -13,11 +14,12 @@ from pyspark.sql import DataFrameWriter
 from tests.shops import ORDERS_HEADER, awkward_shop, order_record
 from tests.support import assert_matches_statement, configured, deliver, rows, write_shop
 from tillwise.plans import live
+from tillwise.plans.shop import Shop
 from tillwise.sources import csv_folders
 from tillwise.sources.erp import stream_table
 from tillwise.sources.scratch import scratch_folder
 from tillwise.sources.warehouse import Transaction, Warehouse
-from tillwise.streaming import order_feed, order_files
+from tillwise.streaming import order_feed, order_files, sales, sink
 
 STREAMED = {
     "stream_order_upsert": ["order_feed"],
@@ -165,3 +167,66 @@ def test_a_running_stream_keeps_no_scratch_from_its_batches(spark, tmp_path):
         query.awaitTermination()
     assert query.lastProgress["batchId"] == 4 and set(scratch.iterdir()) == before
     assert rows(warehouse.read(order_feed.DAILY_SALES), "order_count") == [(5,)]
+
+
+@pytest.fixture
+def two_buckets(spark, monkeypatch):
+    monkeypatch.setattr(sink, "MIN_BUCKETS_PER_PARTITION", 1)
+    with configured(spark, {"spark.sql.shuffle.partitions": 2}):
+        yield
+
+
+def updated_state_rows(query) -> int:
+    query.awaitTermination()
+    return query.lastProgress["stateOperators"][0]["numRowsUpdated"]
+
+
+def last_written(warehouse: Warehouse, table: str):
+    folder = warehouse.root / warehouse.snapshot().revision(table)[-1]
+    return warehouse.spark.read.parquet(folder.path)
+
+
+def test_customers_share_state_rows_and_only_touched_ones_are_written(spark, tmp_path, two_buckets):
+    data, warehouse = tmp_path / "data", Warehouse(spark, str(tmp_path / "out"))
+    shop = Shop(spark, write_shop(data, sales_orders=[{"customer_id": n} for n in range(200)]))
+
+    def run() -> int:
+        arriving = stream_table(spark, str(data), "sales_orders")
+        static = shop.items, shop.variants, shop.products
+        return updated_state_rows(sales.keep_customer_metrics(arriving, *static, warehouse))
+
+    assert run() == 2
+    deliver(data, "sales_orders", [{"id": 201, "customer_id": 7}])
+    with configured(spark, {"spark.sql.shuffle.partitions": 97}):
+        assert run() == 1
+    written = last_written(warehouse, sales.CUSTOMER_METRICS)
+    assert rows(written, "customer_id", "frequency") == [(7, 2)]
+
+
+def test_state_buckets_grow_with_the_history(spark, tmp_path, two_buckets):
+    warehouse = Warehouse(spark, str(tmp_path))
+    found = [sink.state_buckets(warehouse, "totals", spark.range(n)) for n in (0, 10**5, 10**6)]
+    assert found == [2, 100, 1000]
+
+
+@pytest.mark.parametrize("begun_with_buckets", [True, False])
+def test_null_customers_repeated_orders_and_long_ids_survive_a_restart(
+    spark, tmp_path, two_buckets, begun_with_buckets
+):
+    long_ids = [2**60 + n for n in range(6)]
+    placed = [(1, None, 3), (2, 5, None), (3, 5, 1), (3, 5, 1), *((4, n, 2) for n in long_ids)]
+    orders = [dict(zip(("id", "customer_id", "total"), order)) for order in placed]
+    static = {"order_items": [{"order_id": 1}], "product_variants": [{}], "products": [{}]}
+    data_dir, out = write_shop(tmp_path / "data", sales_orders=orders, **static), tmp_path / "out"
+    with pytest.MonkeyPatch.context() as patch:
+        if not begun_with_buckets:
+            patch.setattr(sales, "state_buckets", lambda *_: None)
+        live.stream_customer_metrics(spark, data_dir, str(out))
+    deliver(tmp_path / "data", "sales_orders", orders)
+    assert rows(live.stream_customer_metrics(spark, data_dir, str(out))) == [
+        # An upsert matches no null key, so the earlier row stays beside the current one.
+        (None, 3, 1, 3, 1, None),
+        (None, 6, 2, 3, 1, None),
+        (5, 4, 6, Decimal("0.67"), 0, None),
+        *((customer, 4, 2, 2, 0, None) for customer in long_ids),
+    ]

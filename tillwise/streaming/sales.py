Let customers share state rows in stream_customer_metrics

Symptom: stream_customer_metrics took 1923 CPU seconds a GB, nearly all in Python, to keep a few sums per customer.
Evidence: On 0.06 GB the stateful stage took 97 s of task time, 3 s of it JVM CPU: Spark called Python and built pandas frames for each of 35,819 customers.
Fix: Customers are hashed into state buckets, one call each. The number follows the data at the first start and is kept for restarts; streams already begun keep their layout. A batch writes only its own customers to the table, but stores each touched bucket whole.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1697 -> 747 s, shuffle 0.80 -> 0.85 GB, spill 0.00 -> 0.00 GB, read 0.36 -> 0.36 GB, longest task 9 -> 6 s, peak JVM execution memory of a task 403 -> 403 MB; at 6 GB of input CPU 7087 -> 2436 s, shuffle 4.85 -> 5.19 GB, spill 0.27 -> 0.27 GB, read 2.14 -> 2.14 GB, longest task 48 -> 30 s, peak JVM execution memory of a task 1548 -> 1548 MB; with hot keys, at 1 GB of input CPU 1633 -> 542 s, shuffle 0.67 -> 0.72 GB, spill 0.00 -> 0.00 GB, read 0.34 -> 0.34 GB, longest task 10 -> 5 s, peak JVM execution memory of a task 503 -> 503 MB.

@@ -16,7 +16,7 @@ from tillwise.operators.payments import SETTLEMENT_HOURS, completed_payments, se
 from tillwise.operators.sales import catalogue
 from tillwise.sources.scratch import materialize
 from tillwise.sources.warehouse import Transaction, Warehouse
-from tillwise.streaming.sink import keep_current
+from tillwise.streaming.sink import keep_current, state_buckets
 from tillwise.streaming.state import accumulate, combine_locally
 
 CUSTOMER_METRICS = "customer_metrics"
@@ -62,6 +62,7 @@ def keep_customer_metrics(
         spent.union(bought.selectExpr("customer_id", "true", "category_id", "first_at", "0", "0")),
         "customer_id",
         ["is_category", "category_id"],
+        state_buckets(warehouse, CUSTOMER_METRICS, categories),
         first_at="min",
         revenue="sum",
         orders="sum",

@@ -5,10 +5,31 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
+from tillwise.session import shuffle_partitions
 from tillwise.sources.filesystem import Location
 from tillwise.sources.scratch import short_lived_scratch
 from tillwise.sources.warehouse import Transaction, Warehouse
 
+# A call into Python costs about as much as adding up this many rows there.
+ROWS_PER_BUCKET = 1_000
+
+# Buckets are hashed to partitions, which takes about so many each to come out even.
+MIN_BUCKETS_PER_PARTITION = 64
+
+
+def state_buckets(warehouse: Warehouse, name: str, history: DataFrame) -> int | None:
+    """The ``buckets`` in which the stream ``name`` accumulates its totals.
+
+    Its first start settles the number, by the size of ``history``, and a restart finds it in the
+    warehouse. A stream that was begun without buckets goes on without.
+    """
+    note = f"state buckets of {name}"
+    with warehouse.transaction() as transaction:
+        if not _progress(warehouse, name).exists():
+            fewest = MIN_BUCKETS_PER_PARTITION * shuffle_partitions(warehouse.spark)
+            transaction.notes[note] = max(fewest, history.count() // ROWS_PER_BUCKET)
+    return transaction.notes.get(note)
+
 
 def checkpointed(stream: DataFrame, progress: Location, every: str | None) -> DataStreamWriter:
     """A writer that records its ``progress``, so that a restart resumes from there.
@@ -42,7 +63,7 @@ def keep_current(
                 # The state store only advances if the batch is computed.
                 batch.write.format("noop").mode("append").save()
 
-    writer = checkpointed(stream, warehouse.root / "_streams" / name, every)
+    writer = checkpointed(stream, _progress(warehouse, name), every)
     return writer.outputMode("update").foreachBatch(handle).start()
 
 
@@ -66,3 +87,7 @@ def run_to_end(*queries: StreamingQuery) -> None:
     finally:
         for query in queries:
             query.stop()
+
+
+def _progress(warehouse: Warehouse, name: str) -> Location:
+    return warehouse.root / "_streams" / name

@@ -13,6 +13,7 @@ import pandas as pd
 import pyarrow as pa
 from pyspark import cloudpickle
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 from pyspark.sql.types import StringType, StructField, StructType
 
@@ -38,30 +39,56 @@ def combine_locally(rows: DataFrame, keys: Sequence[str], **aggregates: str) ->
     return needed.mapInArrow(combine, needed.schema)
 
 
-def accumulate(stream: DataFrame, key: str, entry: Sequence[str], **aggregates: str) -> DataFrame:
+def accumulate(
+    stream: DataFrame, key: str, entry: Sequence[str], buckets: int | None = None, **aggregates: str
+) -> DataFrame:
     """Aggregate columns without nulls by ``key`` and ``entry``; a key must have few entries.
 
     Each micro-batch gives all entries of the keys that it touches, with a ``status``: ``kept`` if
     it left the entry as it was, and otherwise ``new``, beside the ``old`` one if there was any.
+
+    Spark calls Python once for each state row, and the call costs far more than a key's sums. With
+    ``buckets``, the keys share that many rows by their hash; a restart must give the same number.
     """
     combined = combine_locally(stream, [key, *entry], **aggregates)
     output = StructType([*combined.schema, StructField("status", StringType())])
-    merges, width = [_MERGE[kind] for kind in aggregates.values()], len(entry)
+    merges = [_MERGE[kind] for kind in aggregates.values()]
+    places, amounts = slice(1, 1 + len(entry)), slice(1 + len(entry), len(combined.columns))
 
-    def update(name: tuple, arrivals: Iterable[pd.DataFrame], state: GroupState) -> Iterator:
-        before = pickle.loads(state.get[0]) if state.exists else {}
-        after = dict(before)
+    def update(group: tuple, arrivals: Iterable[pd.DataFrame], state: GroupState) -> Iterator:
+        owner = None if pd.isna(group[0]) else group[0]
+        # Each key's table is pickled on its own, so that only the touched ones are unpacked.
+        stored, touched, rows = {}, {}, []
+        if state.exists:
+            stored = pickle.loads(state.get[0]) if buckets else {owner: state.get[0]}
         for frame in arrivals:
-            for _, *row in frame.to_numpy(object).tolist():
-                place, values = tuple(row[:width]), row[width:]
+            for row in frame.to_numpy(object).tolist():
+                name = None if owner is None else row[0]
+                place, values = tuple(row[places]), row[amounts]
+                if name not in touched:
+                    before = pickle.loads(stored[name]) if name in stored else {}
+                    touched[name] = before, dict(before)
+                _, after = touched[name]
                 if place in after:
                     values = list(map(operator.call, merges, after[place], values))
                 after[place] = values
-        state.update((pickle.dumps(after),))
-        rows = [(*name, *p, *v, "kept" if before.get(p) == v else "new") for p, v in after.items()]
-        rows += [(*name, *p, *v, "old") for p, v in before.items() if after[p] != v]
+        for name, (before, after) in touched.items():
+            rows += _with_status(name, before, after)
+            stored[name] = pickle.dumps(after)
+        state.update((pickle.dumps(stored) if buckets else stored[owner],))
         yield pd.DataFrame(rows, columns=output.names)
 
-    return combined.groupBy(key).applyInPandasWithState(
+    if buckets:
+        # A null key stays apart, or pandas would turn the ids beside it into floats.
+        bucket = F.when(F.isnotnull(key), F.pmod(F.xxhash64(key), F.lit(buckets)))
+        groups = combined.withColumn("_bucket", bucket).groupBy("_bucket")
+    else:
+        groups = combined.groupBy(key)
+    return groups.applyInPandasWithState(
         update, output, "entries binary", "update", GroupStateTimeout.NoTimeout
     )
+
+
+def _with_status(name, before: dict, after: dict) -> list[tuple]:
+    rows = [(name, *p, *v, "kept" if before.get(p) == v else "new") for p, v in after.items()]
+    return rows + [(name, *p, *v, "old") for p, v in before.items() if after[p] != v]
