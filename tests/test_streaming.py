@@ -230,3 +230,50 @@ def test_null_customers_repeated_orders_and_long_ids_survive_a_restart(
         (5, 4, 6, Decimal("0.67"), 0, None),
         *((customer, 4, 2, 2, 0, None) for customer in long_ids),
     ]
+
+
+def test_products_share_state_rows_and_only_changed_months_are_written(
+    spark, tmp_path, two_buckets
+):
+    data, warehouse = tmp_path / "data", Warehouse(spark, str(tmp_path / "out"))
+    ids, months = range(1, 51), range(2, 8)
+    data_dir = write_shop(
+        data,
+        sales_orders=[{"placed_at": f"2025-0{month}-15"} for month in (1, *months)],
+        order_items=[{"order_id": m, "product_variant_id": n} for n in ids for m in months],
+        product_variants=[{"product_id": n} for n in ids],
+        products=[{} for _ in ids],
+    )
+    orders, _, *listed = Shop(spark, data_dir).sales_tables
+
+    def run() -> int:
+        arriving = stream_table(spark, data_dir, "order_items")
+        return updated_state_rows(sales.keep_monthly_demand(orders, arriving, *listed, warehouse))
+
+    def written_after(month: int, quantity: int) -> list[tuple]:
+        item = {"order_id": month, "product_variant_id": 7, "quantity": quantity}
+        deliver(data, "order_items", [item])
+        assert run() == 1
+        written = last_written(warehouse, sales.MONTHLY_DEMAND)
+        return rows(written.selectExpr("product_id", "month(sale_month)", "units", "next_forecast"))
+
+    assert run() == 2
+    assert written_after(month=1, quantity=4) == [(7, 1, 4, None), (7, 3, 1, 2)]
+    assert written_after(month=4, quantity=3) == [(7, 4, 4, 2), (7, 5, 1, 2), (7, 6, 1, 2)]
+    assert written_after(month=4, quantity=0) == []
+
+
+def test_monthly_demand_keeps_undated_repeated_and_unquantified_items(spark, tmp_path, two_buckets):
+    sold = [(1, 1, 2), (1, 1, 2), (2, 1, 5), (1, 2, None), (None, 1, 9), (1, None, 9), (1, 3, 9)]
+    data_dir = write_shop(
+        tmp_path,
+        sales_orders=[{}, {"placed_at": None}],
+        order_items=[dict(zip(("order_id", "product_variant_id", "quantity"), s)) for s in sold],
+        product_variants=[{"product_id": n} for n in (1, 2, None)],
+        products=[{}, {}],
+    )
+    assert rows(live.stream_demand_forecast(spark, data_dir)) == [
+        (1, None, 5, None),
+        (1, date(2025, 1, 1), 4, None),
+        (2, date(2025, 1, 1), 0, None),
+    ]

Let products share state rows in stream_demand_forecast

Symptom: stream_demand_forecast took 1202 CPU seconds a GB, mostly in Python, to keep monthly sums.
Evidence: On 0.06 GB the stateful stage took 57 s of task time, 2 s of it JVM CPU: Spark called Python and built pandas frames for every product sold.
Fix: Products are hashed into state buckets, one call each. The number follows the orders at the first start and is kept for restarts; streams already begun keep their layout. A batch still writes only the months that change, but stores each touched bucket whole.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1088 -> 674 s, shuffle 0.60 -> 0.60 GB, spill 0.00 -> 0.00 GB, read 0.21 -> 0.21 GB, longest task 6 -> 5 s, peak JVM execution memory of a task 125 -> 125 MB; at 6 GB of input CPU 4078 -> 1543 s, shuffle 4.04 -> 3.82 GB, spill 0.00 -> 0.00 GB, read 1.25 -> 1.25 GB, longest task 24 -> 6 s, peak JVM execution memory of a task 169 -> 169 MB; with hot keys, at 1 GB of input CPU 1318 -> 546 s, shuffle 0.52 -> 0.51 GB, spill 0.00 -> 0.00 GB, read 0.21 -> 0.21 GB, longest task 7 -> 5 s, peak JVM execution memory of a task 356 -> 356 MB.

@@ -103,10 +103,12 @@ def keep_monthly_demand(
     warehouse.ensure(
         {MONTHLY_DEMAND: "product_id bigint, sale_month date, units bigint, next_forecast double"}
     )
-    months = orders.select(F.col("id").alias("order_id"), month_of("placed_at").alias("sale_month"))
+    months = materialize(
+        orders.select(F.col("id").alias("order_id"), month_of("placed_at").alias("sale_month"))
+    )
     owners = catalogue(variants, products).select("product_variant_id", "product_id")
     items = arriving.selectExpr("order_id", "product_variant_id", "bigint(quantity) AS units")
-    dated = items.fillna(0, ["units"]).join(materialize(months), "order_id")
+    dated = items.fillna(0, ["units"]).join(months, "order_id")
     # A stream's joins are not split at run time, so a best seller is summed up before its join.
     sold = combine_locally(dated, ["product_variant_id", "sale_month"], units="sum")
     lines = sold.join(materialize(owners), "product_variant_id")
@@ -133,7 +135,8 @@ def keep_monthly_demand(
         )
         transaction.upsert(MONTHLY_DEMAND, changed.select(*key, "units", "next_forecast"), key)
 
-    entries = accumulate(lines, "product_id", ["sale_month"], units="sum")
+    buckets = state_buckets(warehouse, MONTHLY_DEMAND, months)
+    entries = accumulate(lines, "product_id", ["sale_month"], buckets, units="sum")
     return keep_current(entries, warehouse, MONTHLY_DEMAND, apply, every)
 
 
