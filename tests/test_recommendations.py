@@ -257,3 +257,46 @@ def test_merged_similarities_equal_a_rebuild_and_repeats_add_nothing(spark, tmp_
     rebuilt = recommend.product_cosine_similarity(pairs_of(spark, earlier | later))
     stored = similarity.stored_similarities(warehouse)
     assert_same_rows(rows(stored), rows(rebuilt, *stored.columns))
+
+
+def next_five_shelves(spark, products: int):
+    """Each product's neighbours are the five after it, the nearer the more similar."""
+    return spark.range(5 * products).selectExpr(
+        "id DIV 5 AS product_id",
+        "id DIV 5 + id % 5 + 1 AS similar_id",
+        "pow(0.5, id % 5) AS similarity",
+    )
+
+
+def test_candidates_are_scored_without_being_shuffled(spark):
+    pairs = spark.range(10_000).selectExpr("id DIV 10 AS customer_id", "id % 20 * 10 AS product_id")
+    with configured(spark, {"spark.sql.autoBroadcastJoinThreshold": -1}):
+        offers = recommend.customer_recommendations(pairs, next_five_shelves(spark, 200))
+        assert shuffled_rows(offers) <= 2 * 10_000 + 200
+
+
+def test_scoring_tasks_follow_the_purchases_and_a_wide_buyer_is_spread(spark, monkeypatch):
+    monkeypatch.setattr(recommend, "PURCHASES_PER_TASK", 10)
+    pairs = spark.range(6_000).selectExpr("if(id % 3 = 0, 0, id) AS customer_id", "id product_id")
+    offers = recommend.customer_recommendations(pairs, next_five_shelves(spark, 6_000))
+    plan = offers._jdf.queryExecution().executedPlan().toString()
+    assert re.search(r"hashpartitioning\(customer_id#\w+, 600\)", plan)
+    assert re.search(r"hashpartitioning\(customer_id#\w+, similar_id#", plan)
+
+
+@pytest.mark.parametrize("wide_from", [1_000, 2, 0])
+def test_offers_with_null_repeated_and_unshelved_purchases(spark, monkeypatch, wide_from):
+    monkeypatch.setattr(cooccurrence, "HEAVY_GROUP_ITEMS", wide_from)
+    bought = [(1, 0), (1, 0), (1, 1), (1, 2), (1, None), (2, 9), (3, 1), (None, 0), (None, 1)]
+    pairs = literal_table(spark, bought, "customer_id long, product_id long")
+    shelves = next_five_shelves(spark, 2)
+    assert rows(recommend.customer_recommendations(pairs, shelves, 2)) == [
+        (None, 1, 2, 1.5),
+        (None, 2, 1, 1.0),
+        (1, 1, 3, 1.0),
+        (1, 2, 4, 0.5),
+        (3, 1, 2, 1.0),
+        (3, 2, 3, 0.5),
+    ]
+    assert recommend.customer_recommendations(pairs.limit(0), shelves).isEmpty()
+    assert recommend.customer_recommendations(pairs, shelves.limit(0)).isEmpty()

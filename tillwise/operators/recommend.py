Score customer_recommendations in one shuffle by customer

Symptom: customer_recommendations wrote 218 MB of shuffle and read 231 MB for 0.06 GB of input.
Evidence: Every purchase became five candidate rows, shuffled to be summed (43 MB) and again to be ranked (30 MB); the purchases were shuffled once more to rule out owned products.
Fix: A purchase goes to its customer's task as one row with its five neighbours, and candidates are summed, weeded and ranked there. Tasks follow the number of purchases, and the widest buyers stay spread over tasks.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 942 -> 608 s, shuffle 2.78 -> 2.18 GB, spill 0.00 -> 0.00 GB, read 0.50 -> 0.54 GB, longest task 13 -> 9 s, peak JVM execution memory of a task 705 -> 286 MB; at 6 GB of input CPU 4858 -> 3532 s, shuffle 24.63 -> 19.63 GB, spill 4.09 -> 3.92 GB, read 3.06 -> 3.29 GB, longest task 51 -> 47 s, peak JVM execution memory of a task 1275 -> 1380 MB; with hot keys, at 1 GB of input CPU 483 -> 540 s, shuffle 2.01 -> 1.59 GB, spill 0.00 -> 0.00 GB, read 0.36 -> 0.39 GB, longest task 6 -> 8 s, peak JVM execution memory of a task 487 -> 311 MB.

@@ -20,11 +20,15 @@ from tillwise.operators.interactions import buyer_counts, product_names
 from tillwise.operators.joins import join_summary
 from tillwise.operators.ordered import running, slice_hot_groups
 from tillwise.operators.ranking import top_per_group, top_rows
+from tillwise.session import task_count
 from tillwise.sources.scratch import materialize
 
 # A customer's stretch of the best-seller chart is dealt out to tasks in ranges of this length.
 PLACES_PER_ROW = 10_000
 
+# A task scores the candidates of about so many purchases, each of which brings a whole shelf.
+PURCHASES_PER_TASK = 50_000
+
 _AS_PRODUCTS = {
     "item_a": "product_a",
     "item_b": "product_b",
@@ -172,15 +176,17 @@ def customer_recommendations(
 
     ``shelves`` is :func:`neighbours`. Scores are compared to nine places, so that the order in
     which they were added up cannot decide a tie.
+
+    A purchase goes to its customer's task as one row with its shelf, and the candidates are formed,
+    summed and ranked there. Only those of the widest buyers are spread over tasks instead.
     """
-    candidates = (
-        join_summary(pairs, shelves, "product_id")
-        .groupBy("customer_id", F.col("similar_id").alias("product_id"))
-        .agg(F.sum("similarity").alias("score"))
-        .join(pairs, ["customer_id", "product_id"], "left_anti")
-    )
-    best = top_per_group(candidates, ["customer_id"], [F.round("score", 9).desc(), "product_id"], n)
-    return best.select("customer_id", "rank_no", "product_id", "score")
+    shelf = F.collect_list(F.struct("similar_id", "similarity")).alias("shelf")
+    bought = join_summary(pairs, shelves.groupBy("product_id").agg(shelf), "product_id", "left")
+    widest, _ = cooccurrence.heavy_groups(pairs, "customer_id")
+    wide = cooccurrence.heavy_bit("customer_id", widest) != 0
+    tasks = task_count(pairs.sparkSession, pairs.count(), PURCHASES_PER_TASK)
+    best = _best_candidates(bought.where(~wide).repartition(tasks, "customer_id"), n)
+    return best.union(_best_candidates(bought.where(wide), n)) if widest else best
 
 
 def popular_recommendations(pairs: DataFrame, counts: DataFrame, n: int = SHELF_SIZE) -> DataFrame:
@@ -244,6 +250,21 @@ def cold_start_recommendations(
     return best.select("product_id", "rank_no", "recommended_id", "same_brand", "buyer_count")
 
 
+def _best_candidates(bought: DataFrame, n: int) -> DataFrame:
+    """Rank what is on a customer's shelves. Each purchase joins its shelf to rule itself out."""
+    itself = F.expr("array(struct(product_id AS similar_id, double(NULL) AS similarity))")
+    offers = F.inline(F.coalesce(F.concat("shelf", itself), itself))
+    owned = F.bool_or(F.isnull("similarity") & F.isnotnull("customer_id"))
+    candidates = (
+        bought.select("customer_id", offers)
+        .groupBy("customer_id", F.col("similar_id").alias("product_id"))
+        .agg(F.sum("similarity").alias("score"), owned.alias("owned"))
+        .where("score IS NOT NULL AND NOT owned")
+    )
+    best = top_per_group(candidates, ["customer_id"], [F.round("score", 9).desc(), "product_id"], n)
+    return best.select("customer_id", "rank_no", "product_id", "score")
+
+
 def _all_shelves(pairs: DataFrame, n: int) -> DataFrame:
     # Zeros tie, so only the lowest ids can ever fill a list. Buyer counts do not matter to a zero.
     sold = pairs.selectExpr("product_id AS item_a").distinct()
