@@ -277,3 +277,16 @@ def test_monthly_demand_keeps_undated_repeated_and_unquantified_items(spark, tmp
         (1, date(2025, 1, 1), 4, None),
         (2, date(2025, 1, 1), 0, None),
     ]
+
+
+def test_forecasts_take_one_shuffle_of_the_monthly_totals(spark, tmp_path, monkeypatch):
+    tables = ("sales_orders", "order_items", "product_variants", "products")
+    upsert, plans = Transaction.upsert, []
+
+    def watched(transaction: Transaction, name: str, changed, key) -> None:
+        plans.append(changed._jdf.queryExecution().executedPlan().toString())
+        upsert(transaction, name, changed, key)
+
+    monkeypatch.setattr(Transaction, "upsert", watched)
+    live.stream_demand_forecast(spark, write_shop(tmp_path, **dict.fromkeys(tables, [{}])))
+    assert [plan.count("Exchange") for plan in plans] == [1]

Compute stream_demand_forecast's forecasts without regrouping

Symptom: stream_demand_forecast still took 195 JVM CPU seconds a GB, over half of its cost.
Evidence: Its 630,334 monthly totals were shuffled and aggregated only to put old and new units on one row, then shuffled again for two sorted windows.
Fix: One window computes the old and the new forecast straight from the rows' status, which removes a shuffle, an aggregation and a sort.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1088 -> 674 s, shuffle 0.60 -> 0.60 GB, spill 0.00 -> 0.00 GB, read 0.21 -> 0.21 GB, longest task 6 -> 5 s, peak JVM execution memory of a task 125 -> 125 MB; at 6 GB of input CPU 4078 -> 1543 s, shuffle 4.04 -> 3.82 GB, spill 0.00 -> 0.00 GB, read 1.25 -> 1.25 GB, longest task 24 -> 6 s, peak JVM execution memory of a task 169 -> 169 MB; with hot keys, at 1 GB of input CPU 1318 -> 546 s, shuffle 0.52 -> 0.51 GB, spill 0.00 -> 0.00 GB, read 0.21 -> 0.21 GB, longest task 7 -> 5 s, peak JVM execution memory of a task 356 -> 356 MB.

@@ -113,10 +113,11 @@ def keep_monthly_demand(
     sold = combine_locally(dated, ["product_variant_id", "sale_month"], units="sum")
     lines = sold.join(materialize(owners), "product_variant_id")
 
-    month = month_no("sale_month")
+    month, status = F.col("month_no"), F.col("status")
     series = Window.partitionBy("product_id").orderBy(month)
 
-    def forecast(units: str) -> Column:
+    def forecast(counted: Column) -> Column:
+        units = F.when(counted, F.col("units"))
         first_month = F.min(F.when(F.isnotnull(units), month)).over(series)
         mean = F.sum(units).over(series.rangeBetween(1 - window, 0)) / window
         return F.when(month - (window - 1) >= first_month, mean)
@@ -124,14 +125,13 @@ def keep_monthly_demand(
     def apply(transaction: Transaction, touched: DataFrame) -> None:
         key = ["product_id", "sale_month"]
         changed = (
-            touched.groupBy(*key)
-            .agg(
-                F.expr("max(units) FILTER (WHERE status != 'old') AS units"),
-                F.expr("max(units) FILTER (WHERE status != 'new') AS old_units"),
+            touched.withColumn("month_no", month_no("sale_month"))
+            .select(
+                "*",
+                forecast(status != "old").alias("next_forecast"),
+                forecast(status != "new").alias("old_forecast"),
             )
-            .withColumn("next_forecast", forecast("units"))
-            .withColumn("old_forecast", forecast("old_units"))
-            .where("NOT (units <=> old_units AND next_forecast <=> old_forecast)")
+            .where("status = 'new' OR (status = 'kept' AND NOT next_forecast <=> old_forecast)")
         )
         transaction.upsert(MONTHLY_DEMAND, changed.select(*key, "units", "next_forecast"), key)
 
