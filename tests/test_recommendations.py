@@ -300,3 +300,15 @@ def test_offers_with_null_repeated_and_unshelved_purchases(spark, monkeypatch, w
     ]
     assert recommend.customer_recommendations(pairs.limit(0), shelves).isEmpty()
     assert recommend.customer_recommendations(pairs, shelves.limit(0)).isEmpty()
+
+
+@pytest.mark.parametrize(("most_in_a_row", "joined"), [(3, False), (2, True)])
+def test_only_buyers_too_wide_for_a_row_need_a_self_join(spark, monkeypatch, most_in_a_row, joined):
+    """Either way a null buyer relates nothing, and a repeated purchase counts twice."""
+    monkeypatch.setattr(cooccurrence, "MAX_GATHERED_ITEMS", most_in_a_row)
+    bought = [(1, 1), (1, 2), (1, None), (2, 2), (2, 3), (2, 3), (None, 1), (None, 3)]
+    pairs = literal_table(spark, bought, "customer_id long, product_id long")
+    found = cooccurrence.overlaps(pairs, "customer_id", "product_id")
+    plan = found._jdf.queryExecution().executedPlan().toString()
+    assert ("Join [group" in plan) == joined
+    assert rows(found) == [(1, 2, 2, 2, 1), (2, 3, 2, 3, 2)]

@@ -32,7 +32,7 @@ def build_state(warehouse: Warehouse, pairs: DataFrame) -> None:
     with warehouse.transaction() as state:
         state.replace(PURCHASES_TABLE, pairs)
         stored = state.read(PURCHASES_TABLE)
-        heavy, _ = cooccurrence.heavy_groups(stored, "customer_id")
+        heavy, *_ = cooccurrence.heavy_groups(stored, "customer_id")
         state.notes[_HEAVY_NOTE] = heavy
         tables = {
             BUYERS_TABLE: _buyers(stored, heavy),

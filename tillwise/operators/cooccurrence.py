Pair a buyer's products without a self-join in customer_recommendations

Symptom: customer_recommendations still wrote 168 MB of shuffle and read 182 MB for 0.06 GB of input.
Evidence: To count common buyers, each buyer's product lists were built in one shuffle, then shuffled again (12 MB) and read twice (25 MB) to be joined with themselves.
Fix: The lists are built by buyer and paired in the same task; the join stays for buyers of over 100,000 products. The other jobs that count common buyers or baskets share this code, and their cost was not measured.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 942 -> 608 s, shuffle 2.78 -> 2.18 GB, spill 0.00 -> 0.00 GB, read 0.50 -> 0.54 GB, longest task 13 -> 9 s, peak JVM execution memory of a task 705 -> 286 MB; at 6 GB of input CPU 4858 -> 3532 s, shuffle 24.63 -> 19.63 GB, spill 4.09 -> 3.92 GB, read 3.06 -> 3.29 GB, longest task 51 -> 47 s, peak JVM execution memory of a task 1275 -> 1380 MB; with hot keys, at 1 GB of input CPU 483 -> 540 s, shuffle 2.01 -> 1.59 GB, spill 0.00 -> 0.00 GB, read 0.36 -> 0.39 GB, longest task 6 -> 8 s, peak JVM execution memory of a task 487 -> 311 MB.

@@ -32,6 +32,9 @@ MAX_HEAVY_GROUPS = 63
 # Masks are compared with each other, so only as many groups are left out as make about so many.
 MAX_MASKS = 1_500
 
+# While no group in the tiles has more items than this, each is gathered into a single row.
+MAX_GATHERED_ITEMS = 100_000
+
 # Two items in more groups than this could flood their tile, so their meetings are merged first.
 POPULAR_ITEM_GROUPS = 250_000
 
@@ -58,6 +61,7 @@ class _Matrix:
     mask_bits: int
     blocks: int
     has_popular_pair: bool
+    widest_group: int
 
 
 def cosine(shared: str, support_a: str, support_b: str) -> Column:
@@ -171,19 +175,21 @@ def both_directions(pairs: DataFrame) -> DataFrame:
 
 def heavy_groups(
     members: DataFrame, group: str, limit: int = MAX_HEAVY_GROUPS
-) -> tuple[list, float]:
-    """Up to ``limit`` groups worth leaving out of the tiles, and the pairs that the rest form."""
+) -> tuple[list, float, int]:
+    """Up to ``limit`` groups to leave out of the tiles; the pairs and largest size of the rest."""
     work = Observation()
     largest = (
         members.groupBy(group)
         .agg(F.count("*").alias("size"))
         .observe(work, F.expr("sum(size / 2 * size) AS pairs"))
         .orderBy(F.desc("size"), group)
-        .take(MAX_HEAVY_GROUPS)
+        .take(MAX_HEAVY_GROUPS + 1)
     )
-    sizes = {key: size for key, size in largest[:limit] if size > HEAVY_GROUP_ITEMS}
+    eligible = largest[:MAX_HEAVY_GROUPS]
+    sizes = {key: size for key, size in eligible[:limit] if size > HEAVY_GROUP_ITEMS}
     all_pairs = work.get["pairs"] if largest else 0
-    return list(sizes), all_pairs - sum(size**2 / 2 for size in sizes.values())
+    widest = max((size for _, size in largest[len(sizes) :]), default=0)
+    return list(sizes), all_pairs - sum(size**2 / 2 for size in sizes.values()), widest
 
 
 def heavy_bit(group: str, heavy: Sequence) -> Column:
@@ -198,7 +204,7 @@ def _prepare(
     members: DataFrame, group: str, item: str, min_support: int, max_heavy: int
 ) -> _Matrix:
     rows = _renamed(members, group, item)
-    heavy, pair_count = heavy_groups(rows, "group", max_heavy)
+    heavy, pair_count, widest = heavy_groups(rows, "group", max_heavy)
     items = materialize(
         rows.groupBy("item")
         .agg(F.count("*").alias("support"), F.bit_or(heavy_bit("group", heavy)).alias("mask"))
@@ -208,12 +214,13 @@ def _prepare(
         narrowed = [F.expr(f"mask & {2**bits - 1}L") for bits in range(len(heavy) + 1)]
         masks = items.select("mask").distinct().agg(*map(F.approx_count_distinct, narrowed)).first()
         bits = max(bits for bits, count in enumerate(masks) if count <= MAX_MASKS)
-        heavy, pair_count = heavy_groups(rows, "group", bits)
+        heavy, pair_count, widest = heavy_groups(rows, "group", bits)
         items = items.withColumn("mask", narrowed[bits])
     light = rows.where(heavy_bit("group", heavy) == 0).join(items, "item")
     popular = items.where(F.col("support") > POPULAR_ITEM_GROUPS)
     has_popular_pair = pair_count > POPULAR_ITEM_GROUPS and popular.count() > 1
-    return _Matrix(items, light, len(heavy), _block_count(rows, pair_count), has_popular_pair)
+    blocks = _block_count(rows, pair_count)
+    return _Matrix(items, light, len(heavy), blocks, has_popular_pair, widest)
 
 
 def _in_signature(size: int) -> Column:
@@ -229,23 +236,41 @@ def _block_count(rows: DataFrame, pair_count: float) -> int:
     return round(math.sqrt(2 * max(fewest, tiles)))
 
 
-def _strips(rows: DataFrame, blocks: int) -> DataFrame:
-    """The items that each group has in each block."""
+def _strips(rows: DataFrame, blocks: int, by: Sequence[str] = ("group", "block")) -> DataFrame:
+    """The items that each group has in each block, partitioned ``by`` both or by the group."""
     block = F.pmod(F.xxhash64("item"), F.lit(blocks)).cast("int")
     # No pre-aggregation: a strip is short, and gathering scattered rows first would save nothing.
-    placed = rows.withColumn("block", block).repartition("group", "block")
+    placed = rows.withColumn("block", block).repartition(*by)
     entry = F.struct(*rows.drop("group").columns)
     return placed.groupBy("group", "block").agg(F.collect_list(entry))
 
 
-def _meetings(left: DataFrame, right: DataFrame) -> DataFrame:
-    both = left.toDF("group", "block_a", "a").join(right.toDF("group", "block_b", "b"), "group")
+def _meetings(left: DataFrame, right: DataFrame | None = None) -> DataFrame:
+    """Each strip with those of its group in ``right``, or without one in ``left`` itself."""
+    left = left.toDF("group", "block_a", "a")
+    if right is None:
+        both = (
+            left.where(F.isnotnull("group"))
+            .groupBy("group")
+            .agg(F.collect_list(F.struct("block_a", "a")).alias("strips"))
+            .selectExpr("strips", "inline(strips)")
+            .selectExpr("block_a", "a", "inline(strips) AS (block_b, b)")
+        )
+    else:
+        both = left.join(right.toDF("group", "block_b", "b"), "group")
     return both.selectExpr("block_a", "block_b", "a", "b", "1L AS copies")
 
 
+def _own_meetings(matrix: _Matrix) -> DataFrame:
+    """Every two strips of a group. Those of groups that fit a row meet where they are made."""
+    if matrix.widest_group > MAX_GATHERED_ITEMS:
+        strips = _strips(matrix.light, matrix.blocks)
+        return _meetings(strips, strips)
+    return _meetings(_strips(matrix.light, matrix.blocks, by=["group"]))
+
+
 def _count_all(matrix: _Matrix, selection: Selection) -> DataFrame:
-    strips = _strips(matrix.light, matrix.blocks)
-    meetings = _meetings(strips, strips).where("block_a != block_b OR size(a) > 1")
+    meetings = _own_meetings(matrix).where("block_a != block_b OR size(a) > 1")
     if matrix.has_popular_pair:
         popular = F.least(F.array_min("a.support"), F.array_min("b.support")) > POPULAR_ITEM_GROUPS
         merged = meetings.where(popular).groupBy("block_a", "block_b", "a", "b").count()

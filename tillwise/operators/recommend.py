@@ -182,7 +182,7 @@ def customer_recommendations(
     """
     shelf = F.collect_list(F.struct("similar_id", "similarity")).alias("shelf")
     bought = join_summary(pairs, shelves.groupBy("product_id").agg(shelf), "product_id", "left")
-    widest, _ = cooccurrence.heavy_groups(pairs, "customer_id")
+    widest, *_ = cooccurrence.heavy_groups(pairs, "customer_id")
     wide = cooccurrence.heavy_bit("customer_id", widest) != 0
     tasks = task_count(pairs.sparkSession, pairs.count(), PURCHASES_PER_TASK)
     best = _best_candidates(bought.where(~wide).repartition(tasks, "customer_id"), n)
